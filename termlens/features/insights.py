@@ -36,7 +36,7 @@ def tfidf_entries(
 ) -> DataFrame:
     """Fit a vocabulary and list each document's terms from it with their ``tf`` and ``tfidf``."""
     vocabulary = build_vocabulary(count_occurrences(docs, None, rules))
-    counts = docs.select(id_col, F.inline(term_occurrences(F.col("tokens"))))
+    counts = docs.select(id_col, F.inline(term_occurrences()))
     known = lookup_join(counts, vocabulary, ["term"], [id_col], max_lookup_rows=rules.size)
     weight = F.col("tf") * F.col("idf")
     return known.select(id_col, "term", "term_idx", "tf", weight.alias("tfidf"))
@@ -52,13 +52,8 @@ def keywords(
     vocabulary = build_vocabulary(count_occurrences(docs, None, rules)).select("term", "idf")
     terms, idf = limits.collect_bounded(vocabulary, rules.size, "terms").sort_by("term").columns
     model = FeatureModel((), tuple(terms.to_pylist()), tuple(idf.to_pylist()))
-    vector = F.col("features")
-    heaviest = largest_entries(vector_indices(vector), vector_values(vector), k)
-    ranked = (
-        model.vectorize(docs, normalize=False)
-        .select(id_col, F.posexplode(heaviest))
-        .select(id_col, "col.*", (F.col("pos") + 1).alias("term_rank"))
-    )
+    heaviest = largest_entries(vector_indices("features"), vector_values("features"), k)
+    ranked = model.vectorize(docs, normalize=False).select(id_col, F.inline(heaviest))
     return model.name_features(ranked).select(
         id_col, "term", F.col("weight").alias("tfidf"), "term_rank"
     )
@@ -66,7 +61,7 @@ def keywords(
 
 def count_known_tokens(docs: DataFrame, terms: Sequence[str], output_col: str) -> DataFrame:
     """Add how many of each document's tokens, repeats included, are among ``terms``."""
-    total = F.aggregate(vector_values(F.col("_tf")), F.lit(0.0), lambda sum_, tf: sum_ + tf)
+    total = F.aggregate(vector_values("_tf"), F.lit(0.0), lambda sum_, tf: sum_ + tf)
     counted = term_frequencies(docs, terms, "_tf")
     return counted.withColumn(output_col, total.cast("bigint")).drop("_tf")
 
@@ -100,7 +95,7 @@ def centroid_similarity(docs: DataFrame, model: FeatureModel) -> DataFrame:
     label_idx = model.label_idx(F.col("category"), allow_unseen=False).alias("label_idx")
     sums = checkpoint(
         model.vectorize(docs)
-        .select(label_idx, F.inline(nonzero_entries(F.col("features"))))
+        .select(label_idx, F.inline(nonzero_entries("features")))
         .groupBy("label_idx", "feature_idx")
         .agg(F.sum("weight").alias("weight"))
     )

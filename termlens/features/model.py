@@ -7,6 +7,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import compress
 
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,7 +80,7 @@ class FeatureModel:
 
     def unnest(self, vectors: DataFrame, *keep: str, vector_col: str = "features") -> DataFrame:
         """One row per non-zero ``weight``, with its term. A zero vector gives one row of nulls."""
-        entries = vectors.select(*keep, F.inline_outer(nonzero_entries(F.col(vector_col))))
+        entries = vectors.select(*keep, F.inline_outer(nonzero_entries(vector_col)))
         return self.name_features(entries).select(*keep, "term", "feature_idx", "weight")
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -157,7 +158,9 @@ def term_frequencies(docs: DataFrame, terms: Sequence[str], output_col: str = "t
     string_array = jvm.java.lang.Class.forName("[Ljava.lang.String;")
     parser = jvm.com.fasterxml.jackson.databind.ObjectMapper()
     vocabulary = parser.readValue(json.dumps(list(terms)), string_array)
-    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary))
+    counter = CountVectorizerModel(
+        jvm.org.apache.spark.ml.feature.CountVectorizerModel("term_frequencies", vocabulary)
+    )
     return counter.setInputCol("tokens").setOutputCol(output_col).transform(docs)
 
 
@@ -165,6 +168,8 @@ def tfidf(
     df: DataFrame, idf: Sequence[float], input_col: str = "tf", output_col: str = "tfidf"
 ) -> DataFrame:
     """Multiply count vectors by fitted weights."""
+    if not idf:
+        return df.withColumn(output_col, F.col(input_col))
     scale = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol=input_col)
     return scale.setOutputCol(output_col).transform(df)
 
@@ -181,11 +186,9 @@ def _collect_models(terms: DataFrame, labels: Sequence[Collection[str]]) -> list
     fetched = limits.collect_bounded(
         terms.select("run", "feature_idx", *per_term), limits.MAX_FEATURES, "features"
     )
-    rows = fetched.sort_by("feature_idx").to_pylist()
-    return [
-        FeatureModel(
-            tuple(names),
-            *(tuple(row[column] for row in rows if row["run"] == run) for column in per_term),
-        )
-        for run, names in enumerate(labels)
-    ]
+    models = []
+    for run, names in enumerate(labels):
+        own = fetched.filter(pc.field("run") == run).sort_by("feature_idx")
+        columns = (tuple(own[column].drop_null().to_pylist()) for column in per_term)
+        models.append(FeatureModel(tuple(names), *columns))
+    return models

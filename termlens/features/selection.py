@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from termlens import limits
 from termlens.functions.expressions import constant
-from termlens.functions.statistics import chi_square_tail, ordered_sum, ratio
+from termlens.functions.statistics import chi_square_tail, repeatable_sum
 from termlens.functions.tokens import term_occurrences
-from termlens.operators.partitioning import lookup_join
+from termlens.operators.counters import count_labels
 from termlens.operators.ranking import number_rows, top_k_per_group
 from termlens.profiles import VocabularyRules
 from termlens.sources.local import local_table
@@ -27,6 +27,8 @@ from termlens.storage import checkpoint
 
 NUM_FEATURES = 2_000
 
+_VOCABULARY = ("run", "term", "term_idx", "term_count", "doc_freq", "idf")
+
 # P-values are compared in steps of 2^-53, the resolution of one minus a probability.
 _P_VALUE_STEPS = float(2**53)
 
@@ -40,11 +42,13 @@ class TermHistogram:
 
     Attributes:
         cells: ``run``, ``label``, ``term``, ``tf`` (at least 1) and ``n_docs``.
+        n_cells: The number of those rows.
         label_sizes: For each run, the documents per label: largest first, then by name.
         rules: The bounds under which terms become features.
     """
 
     cells: DataFrame
+    n_cells: int
     label_sizes: Sequence[dict[str, int]]
     rules: VocabularyRules
 
@@ -65,7 +69,7 @@ class TermHistogram:
 
 def index_labels(docs: DataFrame, label_col: str = "category") -> DataFrame:
     """Number the labels from 0 by descending ``n_docs``, ties to the smaller label."""
-    sizes = docs.groupBy(label_col).agg(F.count("*").alias("n_docs"))
+    sizes = count_labels(docs, label_col)
     return number_rows(sizes, [F.desc("n_docs"), label_col], "label_idx", start=0)
 
 
@@ -77,35 +81,42 @@ def count_occurrences(
 ) -> TermHistogram:
     """Build the histogram of tokenized documents.
 
-    Each condition in ``runs`` picks the documents of one run; runs may overlap. A vocabulary
-    alone needs no labels, so ``label_col`` may be ``None``.
+    Each condition in ``runs`` picks the documents of one run. Runs may overlap: documents are
+    counted once, by the runs they belong to, and only the counts are then copied to each run.
+    A vocabulary alone needs no labels, so ``label_col`` may be ``None``.
     """
     label = F.col(label_col).cast("string") if label_col else F.lit("")
-    conditions = [F.lit(True)] if runs is None else runs
-    member = {f"in_run_{run}": condition for run, condition in enumerate(conditions)}
+    member = {f"in_run_{run}": condition for run, condition in enumerate(runs or ())}
     # The appended null counts the document itself, also if it has no tokens.
-    marked = F.concat(term_occurrences(F.col("tokens")), F.array(F.lit(None)))
-    runs_of_row = F.array(*(F.when(F.col(flag), run) for run, flag in enumerate(member)))
+    marked = F.concat(term_occurrences(), F.array(F.lit(None)))
     counts = (
         docs.withColumns(member)
         .select(*member, label.alias("label"), F.inline(marked))
         .groupBy(*member, "label", "term", "tf")
         .agg(F.count("*").alias("n_docs"))
-        .withColumn("run", F.explode(F.array_compact(runs_of_row)))
-        .drop(*member)
     )
-    if len(conditions) > 1:
-        counts = counts.groupBy("run", "label", "term", "tf").agg(F.sum("n_docs").alias("n_docs"))
+    if member:
+        own_runs = F.array(*(F.when(F.col(flag), run) for run, flag in enumerate(member)))
+        counts = (
+            counts.withColumn("run", F.explode(F.array_compact(own_runs)))
+            .groupBy("run", "label", "term", "tf")
+            .agg(F.sum("n_docs").alias("n_docs"))
+        )
+    else:
+        counts = counts.withColumn("run", F.lit(0))
     counts = checkpoint(counts)
 
-    markers = counts.where(F.col("term").isNull()).select("run", "label", "n_docs")
-    sizes = limits.collect_bounded(markers, limits.MAX_CLASSES * len(conditions), "labels")
-    if sizes["label"].null_count:
+    per_label = counts.groupBy("run", "label").agg(
+        F.expr("sum(n_docs) FILTER (WHERE term IS NULL) AS size"), F.count("term").alias("n_cells")
+    )
+    label_sizes: list[dict[str, int]] = [{} for _ in range(len(member) or 1)]
+    labels = limits.collect_bounded(per_label, limits.MAX_CLASSES * len(label_sizes), "labels")
+    if labels["label"].null_count:
         raise ValueError(f"features cannot be fitted on documents whose {label_col} is null")
-    label_sizes: list[dict[str, int]] = [{} for _ in conditions]
-    for row in sizes.sort_by([("n_docs", "descending"), ("label", "ascending")]).to_pylist():
-        label_sizes[row["run"]][row["label"]] = row["n_docs"]
-    return TermHistogram(counts.where(F.col("term").isNotNull()), label_sizes, rules)
+    for row in labels.sort_by([("size", "descending"), ("label", "ascending")]).to_pylist():
+        label_sizes[row["run"]][row["label"]] = row["size"]
+    n_cells = sum(labels["n_cells"].to_pylist())
+    return TermHistogram(counts.where("term IS NOT NULL"), n_cells, label_sizes, rules)
 
 
 def build_vocabulary(histogram: TermHistogram) -> DataFrame:
@@ -114,23 +125,10 @@ def build_vocabulary(histogram: TermHistogram) -> DataFrame:
     Of the terms within the document frequency bounds, those with the most occurrences are kept
     and numbered from 0 in that order, ties to the smaller term.
     """
-    rules = histogram.rules
-
-    def in_documents(bound: float) -> Column:
-        return F.lit(bound) if bound >= 1 else bound * histogram.n_docs
-
-    terms = histogram.cells.groupBy("run", "term").agg(
-        F.sum(F.col("tf") * F.col("n_docs")).alias("term_count"),
-        F.sum("n_docs").alias("doc_freq"),
+    totals = histogram.cells.groupBy("run", "term").agg(
+        F.expr("sum(tf * n_docs) AS term_count"), F.expr("sum(n_docs) AS doc_freq")
     )
-    terms = terms.where(F.col("doc_freq") >= in_documents(rules.min_df))
-    if rules.max_df is not None:
-        terms = terms.where(F.col("doc_freq") <= in_documents(rules.max_df))
-    kept = top_k_per_group(terms, ["run"], "term_count", "term", rules.size, "place")
-    indexed = kept.select(
-        "run", "term", (F.col("place") - 1).alias("term_idx"), "term_count", "doc_freq"
-    )
-    return idf_weights(indexed, histogram.n_docs, rules.min_idf_df)
+    return _cut_to_vocabulary(totals, histogram)
 
 
 def idf_weights(terms: DataFrame, n_docs: Column, min_doc_freq: int = 0) -> DataFrame:
@@ -140,42 +138,22 @@ def idf_weights(terms: DataFrame, n_docs: Column, min_doc_freq: int = 0) -> Data
     return terms.withColumn("idf", F.when(doc_freq >= min_doc_freq, idf).otherwise(0.0))
 
 
-def chi2_feature_test(histogram: TermHistogram, vocabulary: DataFrame) -> DataFrame:
-    """Add Pearson's test of independence from the label: ``statistic``, ``dof`` and ``p_value``.
+def chi2_feature_test(histogram: TermHistogram) -> DataFrame:
+    """The vocabulary with Pearson's test of each term's independence from the label.
 
-    Every distinct TF-IDF value of a term, 0 included, is a level of its own. Empty cells and the
-    level 0 are never listed: their share of the statistic follows from the cells that exist.
+    Every distinct TF-IDF value of a term, 0 included, is a level of its own. Adds ``statistic``,
+    ``dof`` and ``p_value``.
     """
-    n_runs = len(histogram.label_sizes)
-    label_sizes = local_table(
-        vocabulary.sparkSession,
-        [(run, *size) for run in range(n_runs) for size in histogram.label_sizes[run].items()],
-        "run int, label string, in_label bigint",
-    )
-    term = ["run", "term"]
-    cells = (
-        lookup_join(
-            histogram.cells, vocabulary, term, ["label"], "inner", histogram.rules.size * n_runs
-        )
-        .join(F.broadcast(label_sizes), ["run", "label"])
-        .repartition(*term)
+    terms = _cut_to_vocabulary(_concentrations(histogram), histogram).withColumns(
+        {"n_without": histogram.n_docs - F.col("doc_freq"), "n_labels": histogram.n_labels}
     )
-    total, doc_freq, observed = histogram.n_docs, F.col("doc_freq"), F.col("n_docs")
-    rarity = total / F.col("in_label")
-    at_level = F.sum(observed).over(Window.partitionBy(*term, "tf"))
-    in_label_with_term = F.sum(observed).over(Window.partitionBy(*term, "label"))
-    of_own_level = rarity * observed / at_level - 1
-    of_zero_level = ratio(rarity * in_label_with_term - doc_freq, total - doc_freq)
-    tables = (
-        cells.withColumn("share", observed * (of_own_level + of_zero_level))
-        .groupBy(*vocabulary.columns)
-        .agg(ordered_sum(F.col("share")).alias("sum"), F.size(F.collect_set("tf")).alias("n_tfs"))
-    )
-    n_levels = F.col("n_tfs") + (doc_freq < total).cast("int")
-    dof = F.when(F.col("idf") == 0, 0).otherwise((n_levels - 1) * (histogram.n_labels - 1))
-    statistic = F.greatest(F.when(dof > 0, F.round("sum", _STATISTIC_DECIMALS)), F.lit(0.0))
-    return tables.select(
-        *vocabulary.columns, statistic.alias("statistic"), dof.cast("int").alias("dof")
+    # A level of m documents adds concentration / m - m. The level 0 deviates from expectation by
+    # just the opposite of all others pooled, so neither it nor any empty cell has to be listed.
+    zero_level = "if(n_without = 0, 0, (pooled - double(doc_freq) * doc_freq) / n_without)"
+    statistic = f"greatest(round(levels - doc_freq + {zero_level}, {_STATISTIC_DECIMALS}), 0)"
+    dof = "if(idf = 0, 0, int((n_tfs - int(n_without = 0)) * (n_labels - 1)))"
+    return terms.selectExpr(
+        *_VOCABULARY, f"if({dof} = 0, 0, {statistic}) AS statistic", f"{dof} AS dof"
     ).withColumn("p_value", chi_square_tail(F.col("statistic"), F.col("dof")))
 
 
@@ -196,4 +174,66 @@ def select_features(tests: DataFrame, k: int = NUM_FEATURES) -> DataFrame:
 
 def selected_terms(histogram: TermHistogram, k: int = NUM_FEATURES) -> DataFrame:
     """Build the vocabulary, test it and select ``k`` terms."""
-    return select_features(chi2_feature_test(histogram, build_vocabulary(histogram)), k)
+    return select_features(chi2_feature_test(histogram), k)
+
+
+def _concentrations(histogram: TermHistogram) -> DataFrame:
+    """Each term's totals, and how strongly its documents gather under few labels.
+
+    A set of documents with ``o`` under a label has the *concentration* ``sum(rarity * o ** 2)``,
+    where a label's rarity is 1 over its share of the run. ``pooled`` is that of all documents with
+    the term; ``levels`` adds up that of each ``tf``, divided by its number of documents.
+    """
+    rarities = []
+    for run, sizes in enumerate(histogram.label_sizes):
+        n_docs = sum(sizes.values())
+        rarities += [(run, label, n_docs / size) for label, size in sizes.items()]
+    labels = local_table(
+        histogram.cells.sparkSession, rarities, "run int, label string, rarity double"
+    )
+    # Each cell is counted twice, by level and by label, all within one shuffle by term.
+    margins = (
+        histogram.cells.repartition("run", "term")
+        .join(F.broadcast(labels), ["run", "label"])
+        .withColumn("is_level", F.expr("explode(array(true, false))"))
+        .withColumn("concentration", F.expr("rarity * n_docs * n_docs"))
+        .groupBy(
+            "run",
+            "term",
+            F.expr("if(is_level, tf, NULL) AS tf"),
+            F.expr("if(is_level, NULL, label) AS label"),
+        )
+        .agg(
+            F.expr("sum(n_docs) AS n_docs"),
+            F.expr("max(rarity) AS rarity"),
+            repeatable_sum("concentration").alias("concentration"),
+        )
+        .selectExpr(
+            "*",
+            "if(label IS NULL, concentration / n_docs, 0) AS level",
+            "if(label IS NULL, 0, rarity * n_docs * n_docs) AS pool",
+        )
+    )
+    return margins.groupBy("run", "term").agg(
+        F.expr("sum(tf * n_docs) AS term_count"),
+        F.expr("sum(if(label IS NULL, n_docs, 0)) AS doc_freq"),
+        F.expr("count(tf) AS n_tfs"),
+        repeatable_sum("level").alias("levels"),
+        repeatable_sum("pool").alias("pooled"),
+    )
+
+
+def _cut_to_vocabulary(terms: DataFrame, histogram: TermHistogram) -> DataFrame:
+    rules = histogram.rules
+
+    def in_documents(bound: float) -> Column:
+        return F.lit(bound) if bound >= 1 else bound * histogram.n_docs
+
+    terms = terms.where(F.col("doc_freq") >= in_documents(rules.min_df))
+    if rules.max_df is not None:
+        terms = terms.where(F.col("doc_freq") <= in_documents(rules.max_df))
+    kept = top_k_per_group(
+        terms, ["run"], "term_count", "term", rules.size, "place", histogram.n_cells
+    )
+    indexed = kept.selectExpr("run", "term", "place - 1 AS term_idx", *terms.columns[2:])
+    return idf_weights(indexed, histogram.n_docs, rules.min_idf_df)

@@ -1 +1,5 @@
-"""Column expressions. All of them run in the JVM."""
+"""Column expressions. All of them run in the JVM.
+
+Building an expression takes several calls into the JVM per operator. The large ones are therefore
+made from a column's name and cached.
+"""

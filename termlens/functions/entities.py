@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+from functools import cache
 from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
@@ -32,8 +33,10 @@ _FULL_NAME = r"\A[A-Za-z0-9]{2,32};"
 _BARE_NAME = rf"\A(?:{'|'.join(_BARE_NAMES)})"
 
 
-def unescape_html(text: Column) -> Column:
+@cache
+def unescape_html(text_col: str) -> Column:
     """Decode named and numeric entities once, exactly as ``html.unescape`` does."""
+    text = F.col(text_col)
     pieces = F.transform(
         F.split(text, "&"),
         lambda piece, position: F.when(position == 0, piece).otherwise(_decode_start(piece)),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,21 +29,25 @@ _STRING_MARK = "'"
 _LOOKS_LIKE_JSON = r"\A(?:[-0-9\[{]|(?:true|false)\z)"
 
 
-def is_json(line: Column) -> Column:
-    """True if ``line`` is exactly one JSON value of any type."""
-    return _parse(line, T.StringType()).isNotNull()
+@cache
+def is_json(line_col: str) -> Column:
+    """True if the line is exactly one JSON value of any type."""
+    return _parse(F.col(line_col), T.StringType()).isNotNull()
 
 
-def fields_as_text(line: Column, names: Sequence[str]) -> Column:
-    """The named top-level fields as a struct, or null if ``line`` is not exactly one JSON object.
+@cache
+def fields_as_text(line_col: str, *names: str) -> Column:
+    """The named top-level fields as a struct, or null if the line is not exactly one JSON object.
 
     Values other than strings and nulls are given as compact JSON text.
     """
-    return _parse(line, T.StructType([T.StructField(name, T.StringType()) for name in names]))[0]
+    return _fields(F.col(line_col), names)
 
 
-def string_fields(line: Column, names: Sequence[str]) -> Column:
+@cache
+def string_fields(line_col: str, *names: str) -> Column:
     """Like ``fields_as_text``, but a value that is not a JSON string becomes null."""
+    line = F.col(line_col)
 
     def only_strings(fields: Column) -> Column:
         def masked(marked: Column) -> Column:
@@ -54,14 +58,16 @@ def string_fields(line: Column, names: Sequence[str]) -> Column:
 
         # Prose cannot be the text of another type, so few lines need the second parse.
         in_doubt = reduce(operator.or_, (fields[name].rlike(_LOOKS_LIKE_JSON) for name in names))
-        marked = fields_as_text(_mark_strings(line), [_STRING_MARK + name for name in names])
+        marked = _fields(_mark_strings(line), [_STRING_MARK + name for name in names])
         return F.when(in_doubt, let(marked, masked)).otherwise(fields)
 
-    return let(fields_as_text(line, names), only_strings)
+    return let(_fields(line, names), only_strings)
 
 
-def field_types(line: Column) -> Column:
-    """All top-level ``(field_name, json_type)``, or null if ``line`` is not one JSON object."""
+@cache
+def field_types(line_col: str) -> Column:
+    """All top-level ``(field_name, json_type)``, or null if the line is not one JSON object."""
+    line = F.col(line_col)
 
     def describe(field: Column) -> Column:
         name = F.substr(field["key"], F.lit(len(_STRING_MARK) + 1))
@@ -82,6 +88,10 @@ def field_types(line: Column) -> Column:
     return F.transform(let(F.sort_array(numbered), last_of_each_name), describe)
 
 
+def _fields(line: Column, names: Sequence[str]) -> Column:
+    return _parse(line, T.StructType([T.StructField(name, T.StringType()) for name in names]))[0]
+
+
 def _parse(line: Column, value_type: T.DataType) -> Column:
     """An array that starts with the line's value, or null unless there is exactly one such value.
 

@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LIMB = float(2**44)
+
 
 def ratio(numerator: Column, denominator: Column) -> Column:
     """Divide, giving 0 where the denominator is 0."""
     return F.when(denominator == 0, 0.0).otherwise(numerator / denominator)
 
 
-def association(a: Column, b: Column, c: Column, d: Column) -> Column:
+@cache
+def association(*cell_cols: str) -> Column:
     """``ad - bc`` of a 2x2 table: positive if cell ``a`` is fuller than chance would make it."""
+    a, b, c, d = map(F.col, cell_cols)
     return a.cast("double") * d - b.cast("double") * c
 
 
-def chi_square_2x2(a: Column, b: Column, c: Column, d: Column) -> Column:
+@cache
+def chi_square_2x2(*cell_cols: str) -> Column:
     """Pearson's statistic of a 2x2 table, without continuity correction; 0 if a margin is empty.
 
     The numerator outgrows 64-bit integers at about 11,000 documents, so it is taken in doubles.
     Factors are paired in such a way that mirrored tables get the very same score.
     """
+    a, b, c, d = map(F.col, cell_cols)
     total = (a + b + c + d).cast("double")
-    excess = association(a, b, c, d)
+    excess = association(*cell_cols)
     margins = ((a + b).cast("double") * (c + d)) * ((a + c).cast("double") * (b + d))
     return F.least(ratio(total * (excess * excess), margins), total)
 
@@ -39,9 +47,19 @@ def chi_square_tail(statistic: Column, dof: Column) -> Column:
     return F.when((dof > 0) & (statistic > 0), tail.cast("double")).otherwise(1.0)
 
 
-def ordered_sum(value: Column) -> Column:
-    """Aggregate a small group of doubles to a sum that does not depend on the order of rows."""
-    return F.aggregate(F.sort_array(F.collect_list(value)), F.lit(0.0), lambda sum_, x: sum_ + x)
+@cache
+def repeatable_sum(value_col: str) -> Column:
+    """Add up to half a million doubles, to 13 decimals, with the same result in any row order.
+
+    Each value is cut into three integers, which unlike doubles add up exactly, and unlike wide
+    decimals add up fast.
+    """
+    value = F.col(value_col)
+    high = (value / _LIMB).cast("bigint")
+    rest = value - high * _LIMB
+    whole = rest.cast("bigint")
+    fraction = F.rint((rest - whole) * _LIMB).cast("bigint")
+    return F.sum(high) * _LIMB + (F.sum(whole) + F.sum(fraction) / _LIMB)
 
 
 def unit_hash(key: Column, seed: int) -> Column:

@@ -2,45 +2,60 @@
 
 from __future__ import annotations
 
+from functools import cache
+from string import ascii_lowercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from termlens.functions.expressions import let
 
-ASCII_WHITE_SPACE = " \t\n\v\f\r"
+_ASCII_WHITE_SPACE = " \t\n\v\f\r"
+_BEYOND_16_BITS = r"[\x{10000}-\x{10ffff}]"
 
 
 def split_at_delimiters(
-    text: Column, delimiters: str, any_digit: bool = False, min_length: int = 1
+    text: Column,
+    delimiters: str,
+    any_digit: bool = False,
+    min_length: int = 1,
+    keep_emoji: bool = False,
 ) -> Column:
-    """The stretches between delimiters that have at least ``min_length`` code points, in order."""
-    # Java folds single Latin-1 characters into one bit set, but only up to the first range or
-    # wider character. Listing them one by one in ascending order halves the matching time.
+    """The stretches between delimiters that pass ``is_long_enough``, in order.
+
+    This pattern is the hottest code of most jobs, and two details of Java's matcher shape it.
+    Single Latin-1 characters are folded into one bit set, but only up to the first range or wider
+    character, so the delimiters are listed one by one in ascending order. A plain range is faster
+    still, so runs of ASCII letters are tried first.
+    """
     excluded = "".join(rf"\x{{{ord(character):x}}}" for character in sorted(set(delimiters)))
-    if any_digit:
-        excluded += r"\p{Nd}"
-    return F.regexp_extract_all(text, F.lit(f"[^{excluded}]{{{max(min_length, 1)},}}"), 0)
+    inside = rf"[^{excluded}\p{{Nd}}]" if any_digit else f"[^{excluded}]"
+    length = max(min_length, 1)
+    patterns = [f"{inside}{{{length},}}"]
+    if set(delimiters).isdisjoint(ascii_lowercase):
+        patterns.insert(0, f"[a-z]{{{length},}}{inside}*")
+    if keep_emoji and length > 1:
+        lead = f"{inside}{{0,{length - 2}}}" if length > 2 else ""
+        patterns.append(f"{lead}[{_BEYOND_16_BITS}&&{inside}]{inside}*")
+    return F.regexp_extract_all(text, F.lit("|".join(patterns)), 0)
 
 
 def split_at_white_space(text: Column) -> Column:
     """Split at every single white-space character; empty tokens stay, except at the end."""
     return let(
-        F.rtrim(text, F.lit(ASCII_WHITE_SPACE)),
+        F.rtrim(text, F.lit(_ASCII_WHITE_SPACE)),
         lambda trimmed: F.when(trimmed == "", F.array()).otherwise(F.split(trimmed, r"\s")),
     )
 
 
-def is_long_enough(token: Column, min_length: int, utf16: bool = False) -> Column:
-    """True if ``token`` has at least ``min_length`` code points, or UTF-16 units."""
-    enough_code_points = F.length(token) >= min_length
-    if not utf16:
-        return enough_code_points
-    # Only a four-byte character takes two units, so other tokens need no encoding.
-    enough_units = F.octet_length(F.encode(token, "UTF-16LE")) >= 2 * min_length
-    return enough_code_points | ((F.octet_length(token) >= 4) & enough_units)
+def is_long_enough(token: Column, min_length: int, keep_emoji: bool = False) -> Column:
+    """True for ``min_length`` code points or more, or with ``keep_emoji`` for one beyond U+FFFF."""
+    long_enough = F.length(token) >= min_length
+    return long_enough | token.rlike(_BEYOND_16_BITS) if keep_emoji else long_enough
 
 
-def term_occurrences(tokens: Column) -> Column:
+@cache
+def term_occurrences(tokens_col: str = "tokens") -> Column:
     """Count each distinct token of one document, as an array of ``(term, tf)``.
 
     Sorting and measuring the runs costs ``n log n`` in the document's length and needs no shuffle.
@@ -61,4 +76,4 @@ def term_occurrences(tokens: Column) -> Column:
             ),
         )
 
-    return let(F.sort_array(tokens), measure_runs)
+    return let(F.sort_array(tokens_col), measure_runs)

@@ -2,38 +2,48 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def vector_values(vector: Column) -> Column:
+@cache
+def vector_values(vector_col: str) -> Column:
     """The stored values of a vector."""
-    return F.unwrap_udt(vector)["values"]
+    return F.unwrap_udt(vector_col)["values"]
 
 
-def vector_indices(vector: Column) -> Column:
+@cache
+def vector_indices(vector_col: str) -> Column:
     """The positions that ``vector_values`` belong to, ascending."""
-    dense_positions = F.transform(vector_values(vector), lambda _, position: position)
-    return F.coalesce(F.unwrap_udt(vector)["indices"], dense_positions)
+    dense_positions = F.transform(vector_values(vector_col), lambda _, position: position)
+    return F.coalesce(F.unwrap_udt(vector_col)["indices"], dense_positions)
 
 
-def nonzero_entries(vector: Column) -> Column:
+@cache
+def nonzero_entries(vector_col: str) -> Column:
     """A vector as an array of ``(feature_idx, weight)``."""
     entries = F.arrays_zip(
-        vector_indices(vector).alias("feature_idx"), vector_values(vector).alias("weight")
+        vector_indices(vector_col).alias("feature_idx"), vector_values(vector_col).alias("weight")
     )
     return F.filter(entries, lambda entry: entry["weight"] != 0)
 
 
 def largest_entries(indices: Column, values: Column, k: int) -> Column:
-    """The ``k`` largest values above 0 as ``(feature_idx, weight)``, ties to the lower index."""
+    """The ``k`` largest values above 0 as ``(feature_idx, weight, term_rank)``.
+
+    Ties go to the lower index.
+    """
     keys = F.zip_with(
         values, indices, lambda value, index: F.struct((-value).alias("key"), index.alias("index"))
     )
     best = F.slice(F.sort_array(F.filter(keys, lambda entry: entry["key"] < 0)), 1, k)
     return F.transform(
         best,
-        lambda entry: F.struct(
-            entry["index"].alias("feature_idx"), (-entry["key"]).alias("weight")
+        lambda entry, position: F.struct(
+            entry["index"].alias("feature_idx"),
+            (-entry["key"]).alias("weight"),
+            (position + 1).alias("term_rank"),
         ),
     )

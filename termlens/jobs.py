@@ -30,7 +30,7 @@ from termlens.sources.json_reviews import (
 )
 from termlens.sources.labelled_csv import HEADER, read_labelled_csv
 from termlens.sources.lines import read_numbered_lines
-from termlens.sources.stopwords import collect_stopwords, read_stopwords
+from termlens.sources.stopwords import load_stopwords
 from termlens.storage import checkpoint
 
 TERM_REPORT = "term_report.txt"
@@ -46,7 +46,7 @@ def run_term_report(
     spark: SparkSession, reviews: str, stopwords: str, output: str, k: int = TOP_TERMS
 ) -> None:
     """Report the ``k`` terms that best distinguish each category of JSON Lines reviews."""
-    words = collect_stopwords(read_stopwords(spark, stopwords))
+    words = load_stopwords(spark, stopwords)
     ranked = discriminative_terms(read_json_strict(spark, reviews), "category", REVIEW_TEXT, words, k)
     sinks.write_term_report(ranked, f"{output}/{TERM_REPORT}")
 
@@ -55,7 +55,7 @@ def run_term_selection(
     spark: SparkSession, reviews: str, stopwords: str, output: str, k: int = NUM_FEATURES
 ) -> DataFrame:
     """Write the ``k`` terms that depend most on the category on one line, and return them."""
-    words = collect_stopwords(read_stopwords(spark, stopwords))
+    words = load_stopwords(spark, stopwords)
     terms = checkpoint(
         select_corpus_terms(read_json(spark, reviews), "category", REVIEW_TEXT, words, k)
     )
@@ -75,7 +75,7 @@ def run_classifier(
     Exported reviews have no id, so each is assigned to a split by its text and line number. That
     repeats on any cluster, and copies of one review still spread over the splits.
     """
-    words = collect_stopwords(read_stopwords(spark, stopwords))
+    words = load_stopwords(spark, stopwords)
     docs = select_documents(parse_json(spread_small_input(read_numbered_lines(spark, reviews))), ML)
     docs = split_dataset(docs, F.concat_ws(":", "line_no", "text"))
     docs = checkpoint(tokenize(docs, ML, words).select("category", "tokens", "split_name"))

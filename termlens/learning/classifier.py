@@ -52,14 +52,13 @@ class Classifier:
 
         Only positive contributions count, and ties go to the earlier feature.
         """
-        indices, values = vector_indices(F.col("features")), vector_values(F.col("features"))
+        indices, values = vector_indices("features"), vector_values("features")
         contributions = entrywise_products(self.weights, F.col("prediction_idx"), indices, values)
         ranked = (
             self.predict(docs)
             .where(F.col("prediction").isNotNull())
             .withColumn("parts", contributions)
-            .select(id_col, "prediction", F.posexplode(largest_entries(indices, F.col("parts"), k)))
-            .select(id_col, "prediction", "col.*", (F.col("pos") + 1).alias("term_rank"))
+            .select(id_col, "prediction", F.inline(largest_entries(indices, F.col("parts"), k)))
         )
         return self.features.name_features(ranked).select(
             id_col, "prediction", "term", F.col("weight").alias("contribution"), "term_rank"
@@ -121,20 +120,19 @@ def predict(vectors: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
     Adds ``margins`` (one per class), the ``prediction`` with the largest of them, its position
     ``prediction_idx`` and value ``margin``, and ``n_features``, the model terms in the document.
     """
-    limits.check_size(sum(model.weights.size for model in classifiers), limits.MAX_WEIGHTS, "weights")
-    run, vector, margins = F.col("run"), F.col("features"), F.col("margins")
+    weights = [model.weights for model in classifiers]
+    limits.check_size(sum(matrix.size for matrix in weights), limits.MAX_WEIGHTS, "weights")
+    run, indices, values = F.col("run"), vector_indices("features"), vector_values("features")
     labels = constant([model.features.labels for model in classifiers], "array<array<string>>")
-    intercepts = [model.intercepts.tolist() for model in classifiers]
-    products = dot_products(
-        [model.weights for model in classifiers], vector_indices(vector), vector_values(vector), run
-    )
-    with_intercepts = F.zip_with(
-        margins, constant(intercepts, "array<array<double>>")[run], lambda dot, base: dot + base
-    )
+    intercepts = constant([[*model.intercepts] for model in classifiers], "array<array<double>>")
     return (
-        vectors.withColumns({"margins": products, "n_features": F.size(vector_values(vector))})
-        .withColumn("margins", with_intercepts)
-        .withColumn("margin", F.array_max(margins))
-        .withColumn("prediction_idx", (F.array_position(margins, F.col("margin")) - 1).cast("int"))
+        vectors.withColumn("margins", dot_products(weights, indices, values, run))
+        .withColumn("margins", F.zip_with("margins", intercepts[run], lambda dot, base: dot + base))
+        .select(
+            "*",
+            F.array_max("margins").alias("margin"),
+            F.expr("int(array_position(margins, array_max(margins))) - 1 AS prediction_idx"),
+            F.size(values).alias("n_features"),
+        )
         .withColumn("prediction", labels[run][F.col("prediction_idx")])
     )

@@ -37,6 +37,11 @@ def count_documents(
     return rows.groupBy(*keys, "term").agg(F.sum("n_docs").alias("n_docs"))
 
 
+def count_labels(docs: DataFrame, label_col: str = "category") -> DataFrame:
+    """Documents per label, straight from the documents and without looking at their tokens."""
+    return docs.groupBy(label_col).agg(F.count("*").alias("n_docs"))
+
+
 def add_counters(counters: DataFrame, keys: Sequence[str] = ("category",)) -> DataFrame:
     """Merge stacked counter tables into one, dropping counters that come to 0."""
     merged = counters.groupBy(*keys, "term").agg(F.sum("n_docs").alias("n_docs"))
@@ -53,10 +58,9 @@ def category_term_freq(counters: DataFrame) -> DataFrame:
     return counters.where(F.col("term").isNotNull())
 
 
-def corpus_size(counters: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Documents in all, or in each corpus that the columns ``within`` tell apart."""
-    total = F.coalesce(F.sum("n_docs"), F.lit(0))
-    return category_sizes(counters).groupBy(*within).agg(total.alias("n_docs"))
+def corpus_size(sizes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add up label sizes, in all or for each corpus that the columns ``within`` tell apart."""
+    return sizes.groupBy(*within).agg(F.coalesce(F.sum("n_docs"), F.lit(0)).alias("n_docs"))
 
 
 def term_doc_freq(counters: DataFrame, within: Sequence[str] = ()) -> DataFrame:

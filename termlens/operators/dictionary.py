@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions.text import fixed_decimals
-from termlens.operators.counters import document_terms
+from termlens.operators.counters import count_labels, document_terms
 from termlens.operators.partitioning import lookup_join
 from termlens.operators.ranking import number_rows
 from termlens.storage import checkpoint
@@ -40,10 +40,8 @@ def number_terms(terms: DataFrame) -> DataFrame:
     return number_rows(terms, ["term"], "term_no").select("term", "term_no", *others)
 
 
-def dictionary_reach(
-    docs: DataFrame, id_col: str, ranked: DataFrame, sizes: DataFrame
-) -> DataFrame:
-    """Add to each category's size how many documents the listed terms reach.
+def dictionary_reach(docs: DataFrame, id_col: str, ranked: DataFrame) -> DataFrame:
+    """Count each category's documents, and how many documents the listed terms reach.
 
     ``n_own`` and ``n_any`` count its documents that hold a term of its own list, or of any list.
     ``n_foreign`` counts the documents of other categories that hold a term of its list.
@@ -62,4 +60,4 @@ def dictionary_reach(
         .groupBy("category")
         .agg(*(F.count_if(F.col("figure") == figure).alias(figure) for figure in figures))
     )
-    return sizes.join(reached, "category", "left").fillna(0, figures)
+    return count_labels(docs).join(reached, "category", "left").fillna(0, figures)

@@ -43,7 +43,7 @@ def filter_nonblank(df: DataFrame, text_col: str = "text", profile: Profile = ML
 
 def decode_entities(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Decode HTML5 entities once. Tags and unknown names stay."""
-    return df.withColumn(text_col, unescape_html(F.col(text_col)))
+    return df.withColumn(text_col, unescape_html(text_col))
 
 
 def lowercase_text(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -52,11 +52,15 @@ def lowercase_text(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def tokenize_delimited(
-    df: DataFrame, text_col: str = "text", profile: Profile = REPORT, min_length: int = 1
+    df: DataFrame, text_col: str = "text", profile: Profile = REPORT
 ) -> DataFrame:
-    """Split at runs of the profile's delimiters into ``tokens``, keeping order and repeats."""
+    """Split at the profile's delimiters into ``tokens``, in order and without its short ones."""
     tokens = split_at_delimiters(
-        F.col(text_col), profile.delimiters, profile.splits_at_any_digit, min_length
+        F.col(text_col),
+        profile.delimiters,
+        profile.splits_at_any_digit,
+        profile.min_token_length,
+        profile.keeps_emoji,
     )
     return df.withColumn("tokens", tokens)
 
@@ -67,10 +71,10 @@ def tokenize_whitespace(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def drop_short_tokens(
-    df: DataFrame, tokens_col: str = "tokens", min_length: int = 2, utf16: bool = False
+    df: DataFrame, tokens_col: str = "tokens", min_length: int = 2, keep_emoji: bool = False
 ) -> DataFrame:
-    """Remove tokens of fewer than ``min_length`` code points, or UTF-16 units."""
-    kept = F.filter(tokens_col, lambda token: is_long_enough(token, min_length, utf16))
+    """Remove tokens of fewer than ``min_length`` code points, optionally sparing emoji."""
+    kept = F.filter(tokens_col, lambda token: is_long_enough(token, min_length, keep_emoji))
     return df.withColumn(tokens_col, kept)
 
 
@@ -93,16 +97,13 @@ def tokenize(df: DataFrame, profile: Profile, stopwords: Collection[str] | None)
     if profile.decodes_entities:
         df = decode_entities(df)
     df = lowercase_text(df)
-    length, utf16 = profile.min_token_length, profile.measures_utf16
-    if profile.delimiters is not None and not utf16:
-        # The split pattern can count code points itself, which saves a pass over the tokens.
-        return remove_stopwords(tokenize_delimited(df, "text", profile, length), "tokens", stopwords)
-    if profile.delimiters is None:
-        df = tokenize_whitespace(df)
-    else:
+    if profile.delimiters is not None:
         df = tokenize_delimited(df, "text", profile)
-    df = remove_stopwords(df, "tokens", stopwords)
-    return drop_short_tokens(df, "tokens", length, utf16) if length else df
+    else:
+        df = tokenize_whitespace(df)
+        if profile.min_token_length:
+            df = drop_short_tokens(df, "tokens", profile.min_token_length, profile.keeps_emoji)
+    return remove_stopwords(df, "tokens", stopwords)
 
 
 def select_documents(
@@ -131,6 +132,12 @@ def prepare_documents(
     return tokenize(select_documents(df, profile, label_col, text_cols), profile, stopwords)
 
 
+def list_tokens(docs: DataFrame, *keep: str) -> DataFrame:
+    """The columns in ``keep``, the ``tokens`` joined by single spaces, and ``n_tokens``."""
+    joined, n_tokens = F.array_join("tokens", " "), F.size("tokens")
+    return docs.select(*keep, joined.alias("tokens"), n_tokens.alias("n_tokens"))
+
+
 def _is_among(words: Collection[str]) -> str:
     """A SQL test of ``token``, which Catalyst turns into one hash-set lookup."""
     listed = sql_string_list(sorted({word.lower() for word in words}))

@@ -11,6 +11,9 @@ from termlens.limits import can_broadcast
 
 _SMALL_BYTES_PER_CORE = 32 * 2**20
 
+# Buckets are hashed to tasks, so it takes several per task to load them evenly.
+_BUCKETS_PER_TASK = 8
+
 
 def shuffle_width(df: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
@@ -45,7 +48,7 @@ def salted_join(
     A lookup row is copied only to the buckets in which its key occurs. Hot keys reach every
     task, while the long tail of rare keys is not multiplied at all.
     """
-    salted = rows.withColumn("_salt", salt(spread_by, shuffle_width(rows)))
+    salted = rows.withColumn("_salt", salt(spread_by, _BUCKETS_PER_TASK * shuffle_width(rows)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

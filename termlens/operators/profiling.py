@@ -26,7 +26,7 @@ def token_funnel(
     """Count per category the documents, the tokens that each rule removes, and the terms left."""
     docs = prepare_documents(reviews, replace(profile, min_token_length=0), stopwords=())
     docs = docs.withColumn("n_split", F.size("tokens"))
-    docs = drop_short_tokens(docs, "tokens", profile.min_token_length, profile.measures_utf16)
+    docs = drop_short_tokens(docs, "tokens", profile.min_token_length, profile.keeps_emoji)
     docs = docs.withColumn("n_long", F.size("tokens"))
     docs = remove_stopwords(docs, "tokens", stopwords)
     n_split, n_long, n_kept = F.col("n_split"), F.col("n_long"), F.size("tokens")
@@ -52,7 +52,7 @@ def word_signals(
 ) -> DataFrame:
     """For those of the words that occur: how often, and the category they score highest for."""
     docs = keep_words(prepare_documents(reviews, profile, stopwords=()), "tokens", words)
-    marked = F.concat(term_occurrences(F.col("tokens")), F.array(F.lit(None)))
+    marked = F.concat(term_occurrences(), F.array(F.lit(None)))
     counters = (
         docs.select("category", F.inline(marked))
         .groupBy("category", "term")

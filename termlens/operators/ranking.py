@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -12,17 +13,24 @@ from termlens.functions.expressions import constant
 from termlens.operators.partitioning import salt, shuffle_width
 from termlens.storage import checkpoint
 
-_HEATS_PER_TASK = 32
+_ENTRANTS_PER_PLACE = 32
 _IDS_PER_PARTITION = 2**33
 
 
 def top_k_per_group(
-    df: DataFrame, group: Sequence[str], score: str, tie_breaker: str, k: int, rank: str
+    df: DataFrame,
+    group: Sequence[str],
+    score: str,
+    tie_breaker: str,
+    k: int,
+    rank: str,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Keep each group's ``k`` highest scores, numbered from 1; ties go to the smaller tie breaker.
 
     For a small ``k`` Spark already cuts every partition down to ``k`` rows per group before the
-    shuffle. Beyond its threshold, rows first compete in ever fewer salted heats.
+    shuffle. Beyond its threshold, rows first compete in ever fewer salted heats. If a bound on a
+    group's rows is known, there are just enough heats to give each a few dozen times ``k`` rows.
     """
 
     def best(rows: DataFrame, *heat: Column) -> DataFrame:
@@ -31,9 +39,11 @@ def top_k_per_group(
 
     if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         heats = shuffle_width(df)
+        if max_group_rows is not None:
+            heats = math.ceil(max_group_rows / (_ENTRANTS_PER_PLACE * k))
         while heats > 1:
             df = best(df, salt([tie_breaker], heats))
-            heats = -(-heats // _HEATS_PER_TASK)
+            heats = math.ceil(heats / _ENTRANTS_PER_PLACE)
     return best(df)
 
 

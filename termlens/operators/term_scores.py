@@ -49,30 +49,29 @@ def contingency_cells(
     else:
         terms = term_doc_freq(counters, within).withColumnRenamed("n_docs", "_with_term")
         if within:
-            totals = corpus_size(counters, within).withColumnRenamed("n_docs", "_in_all")
+            totals = corpus_size(category_sizes(counters), within).toDF(*within, "_in_all")
             sizes = salted_join(sizes, totals, within, spread_by=[label_col])
         else:
             sizes = sizes.withColumn("_in_all", F.lit(n_docs))
         margins = salted_join(pairs, terms, [*within, "term"], spread_by=[label_col])
         margins = salted_join(checkpoint(margins), sizes, keys, spread_by=["term"])
 
-    a, in_label, with_term = F.col("a"), F.col("_in_label"), F.col("_with_term")
     return margins.select(
         *pairs.columns,
-        (in_label - a).alias("b"),
-        (with_term - a).alias("c"),
-        (F.col("_in_all") - in_label - with_term + a).alias("d"),
+        F.expr("_in_label - a AS b"),
+        F.expr("_with_term - a AS c"),
+        F.expr("_in_all - _in_label - _with_term + a AS d"),
     )
 
 
 def chi2_scores(cells: DataFrame) -> DataFrame:
     """Add each table's ``chi2``. It has no sign, so terms that a label avoids score high too."""
-    return cells.withColumn("chi2", chi_square_2x2(*map(F.col, CELLS)))
+    return cells.withColumn("chi2", chi_square_2x2(*CELLS))
 
 
 def is_over_represented() -> Column:
     """True for cells whose term is more common under the label than elsewhere."""
-    return association(*map(F.col, CELLS)) > 0
+    return association(*CELLS) > 0
 
 
 def top_terms(scores: DataFrame, group: Sequence[str], k: int = TOP_TERMS) -> DataFrame:

@@ -12,7 +12,7 @@ from termlens.operators.documents import REVIEW_TEXT, prepare_documents
 from termlens.operators.splits import split_dataset
 from termlens.profiles import ML, Profile
 from termlens.sources.lines import write_lines
-from termlens.sources.stopwords import collect_stopwords, parse_stopwords
+from termlens.sources.stopwords import collect_stopwords
 from termlens.sources.tables import read_table, read_text_table, stream_table
 from termlens.storage import new_work_folder
 
@@ -45,7 +45,7 @@ class Inputs:
     @cached_property
     def stopwords(self) -> frozenset[str]:
         """The cleaned stopword list."""
-        return collect_stopwords(parse_stopwords(self.table("stopword_lines")))
+        return collect_stopwords(self.table("stopword_lines"))
 
     def stored_model(self) -> Classifier:
         """The classifier in the folder's model tables."""

@@ -61,8 +61,7 @@ def merged_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reviews each category's top terms reach, inside and outside the category."""
     docs = Inputs(spark, data_dir).reviews(REPORT)
-    sizes = docs.groupBy("category").agg(F.count("*").alias("n_docs"))
-    return dictionary.dictionary_reach(docs, "review_id", rank_terms(count_documents(docs)), sizes)
+    return dictionary.dictionary_reach(docs, "review_id", rank_terms(count_documents(docs)))
 
 
 def rating_terms_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

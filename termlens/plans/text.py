@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.operators import estimates, profiling
-from termlens.operators.documents import REVIEW_TEXT, decode_entities, prepare_documents
+from termlens.operators.documents import (
+    REVIEW_TEXT,
+    decode_entities,
+    list_tokens,
+    prepare_documents,
+)
 from termlens.plans.inputs import Inputs
 from termlens.profiles import BASIC, ML, REPORT
 from termlens.sources.labelled_csv import parse_labelled_csv
@@ -24,18 +29,18 @@ def decoded_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled review's tokens as the term report sees them, with entities decoded."""
-    return _token_listing(Inputs(spark, data_dir).reviews(REPORT), "review_id", "category")
+    return list_tokens(Inputs(spark, data_dir).reviews(REPORT), "review_id", "category")
 
 
 def feature_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled review's tokens as selection and training see them, if it has text."""
-    return _token_listing(Inputs(spark, data_dir).reviews(ML), "review_id", "category")
+    return list_tokens(Inputs(spark, data_dir).reviews(ML), "review_id", "category")
 
 
 def whitespace_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV record's text split at white space, without general English stopwords."""
     records = parse_labelled_csv(Inputs(spark, data_dir).texts("csv_lines"))
-    return _token_listing(prepare_documents(records, BASIC, None, "label", ["text"]), "label")
+    return list_tokens(prepare_documents(records, BASIC, None, "label", ["text"]), "label")
 
 
 def category_token_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +76,3 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six percentiles of review length in tokens, per category."""
     return estimates.length_quantiles(Inputs(spark, data_dir).reviews(ML))
-
-
-def _token_listing(docs: DataFrame, *keep: str) -> DataFrame:
-    joined, n_tokens = F.array_join("tokens", " "), F.size("tokens")
-    return docs.select(*keep, joined.alias("tokens"), n_tokens.alias("n_tokens"))

@@ -51,7 +51,7 @@ class Profile:
             ASCII white-space character instead.
         splits_at_any_digit: Treat the decimal digits of all scripts as delimiters.
         min_token_length: Shorter tokens are dropped.
-        measures_utf16: Measure tokens in UTF-16 units, so that an emoji counts as two.
+        keeps_emoji: A short token stays if it holds a character that takes two UTF-16 units.
         vocabulary: Bounds used when features are fitted.
     """
 
@@ -62,7 +62,7 @@ class Profile:
     delimiters: str | None = DELIMITERS
     splits_at_any_digit: bool = False
     min_token_length: int = 2
-    measures_utf16: bool = False
+    keeps_emoji: bool = False
     vocabulary: VocabularyRules = VocabularyRules()
 
 
@@ -70,7 +70,7 @@ class Profile:
 REPORT = Profile(skips_blank_parts=True, decodes_entities=True, splits_at_any_digit=True)
 
 # For feature selection and classification: rows need text, and entities stay as they are.
-ML = Profile(label=Presence.NOT_ONLY_SPACES, text=Presence.NOT_ONLY_SPACES, measures_utf16=True)
+ML = Profile(label=Presence.NOT_ONLY_SPACES, text=Presence.NOT_ONLY_SPACES, keeps_emoji=True)
 
 # For general labelled text: split at white space only, with no frequency bounds.
 BASIC = Profile(

@@ -19,13 +19,13 @@ REVIEW_FIELDS = {"category": "category", "summary": "summary", "reviewText": "re
 
 def parse_json_strict(lines: DataFrame, fields: Mapping[str, str] = REVIEW_FIELDS) -> DataFrame:
     """Add the fields of each JSON object line, taking strings only; other lines are dropped."""
-    record = json_values.string_fields(F.col("line"), list(fields))
+    record = json_values.string_fields("line", *fields)
     return _with_fields(lines, record, fields).where("is_object").drop("is_object")
 
 
 def parse_json(lines: DataFrame, fields: Mapping[str, str] = REVIEW_FIELDS) -> DataFrame:
     """Like ``parse_json_strict``, but values of other types are taken as their JSON text."""
-    record = json_values.fields_as_text(F.col("line"), list(fields))
+    record = json_values.fields_as_text("line", *fields)
     return _with_fields(lines, record, fields).where("is_object").drop("is_object")
 
 
@@ -49,11 +49,11 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     Lines that are ``blank``, ``malformed``, ``not_object`` or have ``no_category`` are rejected.
     The others are reviews, with the outcome ``no_text`` or ``ok``.
     """
-    line, not_object = F.col("line"), ~F.col("is_object")
-    parsed = _with_fields(lines, json_values.string_fields(line, [*REVIEW_FIELDS]), REVIEW_FIELDS)
+    not_object = ~F.col("is_object")
+    parsed = _with_fields(lines, json_values.string_fields("line", *REVIEW_FIELDS), REVIEW_FIELDS)
     outcome = (
-        F.when(not_object & is_blank(line), "blank")
-        .when(not_object & ~json_values.is_json(line), "malformed")
+        F.when(not_object & is_blank(F.col("line")), "blank")
+        .when(not_object & ~json_values.is_json("line"), "malformed")
         .when(not_object, "not_object")
         .when(~is_present(F.col("category"), REPORT.label), "no_category")
         .when(is_blank(F.col("summary")) & is_blank(F.col("review_text")), "no_text")
@@ -84,7 +84,7 @@ def profile_field_types(lines: DataFrame) -> DataFrame:
     than null, which a reader with a fixed schema would stumble over.
     """
     # The appended null counts the object line itself; lines that are no object explode to nothing.
-    fields = F.concat(json_values.field_types(F.col("line")), F.array(F.lit(None)))
+    fields = F.concat(json_values.field_types("line"), F.array(F.lit(None)))
     counts = checkpoint(
         lines.select(F.inline(fields))
         .groupBy("field_name", "json_type")

@@ -12,8 +12,7 @@ from termlens.sources.lines import scan_lines
 
 def parse_stopwords(lines: DataFrame) -> DataFrame:
     """Strip and lower-case each line, giving one ``word`` row per distinct non-empty result."""
-    words = lines.select(F.lower(strip(F.col("line"))).alias("word"))
-    return words.where(F.col("word") != "").distinct()
+    return _words(lines).distinct()
 
 
 def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
@@ -21,7 +20,16 @@ def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
     return parse_stopwords(scan_lines(spark, path))
 
 
-def collect_stopwords(words: DataFrame) -> frozenset[str]:
-    """Fetch a stopword table as the set that tokenizing takes."""
-    fetched = limits.collect_bounded(words, limits.MAX_STOPWORDS, "stopwords")
+def collect_stopwords(lines: DataFrame) -> frozenset[str]:
+    """The words of a table of stopword lines, as the set that tokenizing takes."""
+    fetched = limits.collect_bounded(_words(lines), limits.MAX_STOPWORDS, "stopword lines")
     return frozenset(fetched["word"].to_pylist())
+
+
+def load_stopwords(spark: SparkSession, path: str) -> frozenset[str]:
+    """The words of a stopword file, as the set that tokenizing takes."""
+    return collect_stopwords(scan_lines(spark, path))
+
+
+def _words(lines: DataFrame) -> DataFrame:
+    return lines.select(F.lower(strip(F.col("line"))).alias("word")).where("word != ''")
