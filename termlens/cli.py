@@ -15,7 +15,6 @@ from termlens.plans.catalog import named_queries
 from termlens.session import open_session
 from termlens.sources.labelled_csv import HEADER
 from termlens.sources.lines import read_numbered_lines
-from termlens.sources.sinks import write_dataset
 
 _LOCATIONS = {
     "reviews": "JSON Lines reviews: a file, folder or pattern, as a path or URI",
@@ -54,7 +53,7 @@ def _run_query(
     """Run a named query over a folder of tables, and show or save its result."""
     result = named_queries()[name](spark, data_dir, *([folder] if folder else []))
     if save:
-        write_dataset(result, save)
+        result.write.parquet(save)
     else:
         result.show(truncate=80)
 
@@ -62,7 +61,7 @@ def _run_query(
 def _audit(spark: SparkSession, reviews: str, output: str) -> None:
     """Count an export's lines by outcome and quarantine the rejected ones."""
     outcomes = jobs.run_export_audit(read_numbered_lines(spark, reviews), output)
-    write_dataset(outcomes, f"{output}/outcomes")
+    outcomes.write.parquet(f"{output}/outcomes")
     outcomes.groupBy("outcome").sum("n_lines").toDF("outcome", "n_lines").orderBy("outcome").show()
 
 
@@ -93,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     add("list", _list_queries)
     query = add("query", _run_query, "name", "data_dir")
     query.add_argument("--folder", help="where a job keeps its files; reuse it to resume")
-    query.add_argument("--save", help="write the result to this folder as Parquet")
+    query.add_argument("--save", help="write the result to this new folder as Parquet")
     return parser
 
 

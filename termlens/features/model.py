@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from itertools import compress
+from itertools import compress, count
 
 import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
@@ -20,7 +20,6 @@ from termlens.functions.text import is_present
 from termlens.functions.vectors import nonzero_entries
 from termlens.profiles import VocabularyRules
 from termlens.sources.local import local_table
-from termlens.sources.sinks import write_dataset
 
 _LABELS_SCHEMA = "label_idx int, label string"
 _TERMS_SCHEMA = "feature_idx int, term string, idf double, strength_rank int"
@@ -84,10 +83,10 @@ class FeatureModel:
         return self.name_features(entries).select(*keep, "term", "feature_idx", "weight")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model as the tables ``labels`` and ``terms``."""
+        """Write the model as the new tables ``labels`` and ``terms``."""
         labels = local_table(spark, enumerate(self.labels), _LABELS_SCHEMA)
-        write_dataset(labels.coalesce(1), f"{folder}/labels")
-        write_dataset(self._term_table(spark).coalesce(1), f"{folder}/terms")
+        labels.coalesce(1).write.parquet(f"{folder}/labels")
+        self._term_table(spark).coalesce(1).write.parquet(f"{folder}/terms")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureModel:
@@ -103,7 +102,7 @@ class FeatureModel:
 
     def _term_table(self, spark: SparkSession) -> DataFrame:
         ranks = self.strength_ranks or [None] * len(self.terms)
-        return local_table(spark, zip(range(len(ranks)), self.terms, self.idf, ranks), _TERMS_SCHEMA)
+        return local_table(spark, zip(count(), self.terms, self.idf, ranks), _TERMS_SCHEMA)
 
 
 def fit_features(
@@ -148,7 +147,10 @@ def vectorize_per_run(
             F.col(f"_features_{run}").alias("features", metadata={}),
         )
         variants.append(F.when(runs[run], variant) if runs else variant)
-    return docs.select(*columns, F.inline(F.array(*variants))).where(F.col("run").isNotNull())
+    # Within one projection, a vector is built only if its run's condition holds. An outer
+    # generator keeps Catalyst from copying that projection into an inferred filter.
+    listed = docs.select(*columns, F.array(*variants).alias("_variants"))
+    return listed.select(*columns, F.inline_outer("_variants")).where("run IS NOT NULL")
 
 
 def term_frequencies(docs: DataFrame, terms: Sequence[str], output_col: str = "tf") -> DataFrame:

@@ -15,18 +15,17 @@ from termlens.features.model import FeatureModel, fit_features
 from termlens.features.selection import NUM_FEATURES, count_occurrences, selected_terms
 from termlens.learning.tuning import DEFAULT_GRID, Setting, train_text_classifier
 from termlens.operators.documents import REVIEW_TEXT, prepare_documents, select_documents, tokenize
-from termlens.operators.partitioning import spread_small_input
 from termlens.operators.splits import split_dataset
 from termlens.operators.term_scores import TOP_TERMS, discriminative_terms
 from termlens.profiles import BASIC, ML, Profile
 from termlens.sources import sinks
 from termlens.sources.json_reviews import (
     is_accepted,
-    judge_lines,
     parse_json,
     read_json,
     read_json_strict,
     rejected_lines,
+    triage_lines,
 )
 from termlens.sources.labelled_csv import HEADER, read_labelled_csv
 from termlens.sources.lines import read_numbered_lines
@@ -47,7 +46,8 @@ def run_term_report(
 ) -> None:
     """Report the ``k`` terms that best distinguish each category of JSON Lines reviews."""
     words = load_stopwords(spark, stopwords)
-    ranked = discriminative_terms(read_json_strict(spark, reviews), "category", REVIEW_TEXT, words, k)
+    records = read_json_strict(spark, reviews)
+    ranked = discriminative_terms(records, "category", REVIEW_TEXT, words, k)
     sinks.write_term_report(ranked, f"{output}/{TERM_REPORT}")
 
 
@@ -76,7 +76,7 @@ def run_classifier(
     repeats on any cluster, and copies of one review still spread over the splits.
     """
     words = load_stopwords(spark, stopwords)
-    docs = select_documents(parse_json(spread_small_input(read_numbered_lines(spark, reviews))), ML)
+    docs = select_documents(parse_json(read_numbered_lines(spark, reviews)), ML)
     docs = split_dataset(docs, F.concat_ws(":", "line_no", "text"))
     docs = checkpoint(tokenize(docs, ML, words).select("category", "tokens", "split_name"))
     model, summary = train_text_classifier(docs, f"{output}/{SEARCH_JOURNAL}", grid)
@@ -112,13 +112,16 @@ def run_csv_features(
 
 
 def run_export_audit(lines: DataFrame, output: str) -> DataFrame:
-    """Quarantine the rejected ones of numbered lines, and count each file's lines by outcome."""
+    """Quarantine the rejected ones of numbered lines, and count each file's lines by outcome.
+
+    A quarantine is evidence, so an existing one is never replaced.
+    """
     only_rejected_text = F.when(~is_accepted(), F.col("line")).alias("line")
-    judged = checkpoint(
-        judge_lines(lines).select("file_name", "line_no", "outcome", only_rejected_text)
+    triaged = checkpoint(
+        triage_lines(lines).select("file_name", "line_no", "outcome", only_rejected_text)
     )
-    sinks.write_dataset(rejected_lines(judged), f"{output}/{QUARANTINE}")
-    return judged.groupBy("file_name", "outcome").agg(
+    rejected_lines(triaged).write.parquet(f"{output}/{QUARANTINE}")
+    return triaged.groupBy("file_name", "outcome").agg(
         F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no")
     )
 

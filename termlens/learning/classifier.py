@@ -17,7 +17,7 @@ from termlens.functions.expressions import constant
 from termlens.functions.vectors import largest_entries, vector_indices, vector_values
 from termlens.learning.kernels import dot_products, entrywise_products
 from termlens.sources.local import local_table
-from termlens.sources.sinks import write_dataset
+from termlens.sources.sinks import replace_dataset
 from termlens.sources.tables import SCHEMAS, read_table, table_path
 
 
@@ -45,7 +45,8 @@ class Classifier:
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Vectorize and score tokenized documents, as a batch or a stream. See ``predict``."""
-        return predict(self.features.vectorize(docs).withColumn("run", F.lit(0)), [self]).drop("run")
+        vectors = self.features.vectorize(docs).withColumn("run", F.lit(0))
+        return predict(vectors, [self]).drop("run")
 
     def explain(self, docs: DataFrame, id_col: str, k: int = 3) -> DataFrame:
         """Rank the ``k`` terms that add most to each document's predicted margin.
@@ -65,7 +66,7 @@ class Classifier:
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the tables ``model_terms``, ``model_classes`` and ``model_weights``."""
+        """Write or replace the tables ``model_terms``, ``model_classes`` and ``model_weights``."""
         labels, terms = self.features.labels, self.features.terms
         rows, columns = np.indices(self.weights.shape)
         weights = pa.table(
@@ -75,15 +76,14 @@ class Classifier:
                 "weight": self.weights.ravel(),
             }
         )
+        idf, intercepts = zip(terms, self.features.idf), zip(labels, self.intercepts)
         tables = {
-            "model_terms": local_table(spark, zip(terms, self.features.idf), SCHEMAS["model_terms"]),
-            "model_classes": local_table(
-                spark, zip(labels, self.intercepts), SCHEMAS["model_classes"]
-            ),
+            "model_terms": local_table(spark, idf, SCHEMAS["model_terms"]),
+            "model_classes": local_table(spark, intercepts, SCHEMAS["model_classes"]),
             "model_weights": spark.createDataFrame(weights),
         }
         for name, table in tables.items():
-            write_dataset(table.coalesce(1), table_path(folder, name))
+            replace_dataset(table.coalesce(1), table_path(folder, name))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Classifier:

@@ -26,7 +26,7 @@ def worst_errors(docs: DataFrame, model: Classifier, id_col: str, k: int = 100)
 
 
 def class_quality(docs: DataFrame, model: Classifier) -> DataFrame:
-    """Judge each class's binary SVM alone, by its hinge loss and area under the ROC curve."""
+    """Rate each class's binary SVM alone, by its hinge loss and area under the ROC curve."""
     scored = (
         model.predict(docs)
         .withColumn("own_idx", model.features.label_idx(F.col("category")))
@@ -36,5 +36,5 @@ def class_quality(docs: DataFrame, model: Classifier) -> DataFrame:
     classes = local_table(
         docs.sparkSession, enumerate(model.features.labels), "label_idx int, category string"
     )
-    judged = classes.join(binary_quality(scored, ["label_idx"]), "label_idx", "left")
-    return judged.drop("label_idx").fillna(0, ["n_positive", "n_negative"])
+    triaged = classes.join(binary_quality(scored, ["label_idx"]), "label_idx", "left")
+    return triaged.drop("label_idx").fillna(0, ["n_positive", "n_negative"])

@@ -5,6 +5,7 @@ Spark SQL has no product of sparse vectors with a matrix. These few NumPy functi
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
@@ -19,27 +20,23 @@ from pyspark.sql import functions as F
 # The functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_SCHEMA = "run int, labels binary, rows binary, columns binary, values binary"
-_BLOCK_TYPES = (np.int32, np.int32, np.int32, np.float64)
+BLOCK_SCHEMA = "run int, block binary"
+
+# A tile times a few dozen weight vectors still fits into the processor's cache.
+_CELLS_PER_TILE = 4_096
 
 Batches = Iterator[pa.RecordBatch]
 
+# Rows of a sparse matrix, then their columns and values as two rectangles padded with zeros.
+Tile = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class Block(NamedTuple):
-    """A few thousand labelled vectors: ``values[i]`` lies at ``rows[i]``, ``columns[i]``."""
+    """A few thousand labelled vectors, tiled once by document and once by feature."""
 
     labels: np.ndarray
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-
-class Request(NamedTuple):
-    """Asks for a measure of ``size`` numbers to be summed over the blocks of one run."""
-
-    run: int
-    size: int
-    arguments: tuple
+    by_document: list[Tile]
+    by_feature: list[Tile]
 
 
 def pack_blocks(batches: Batches) -> Batches:
@@ -47,24 +44,21 @@ def pack_blocks(batches: Batches) -> Batches:
     for batch in batches:
         for run in pc.unique(batch["run"]):
             own = batch.filter(pc.equal(batch["run"], run))
-            parts = (own["label_idx"].to_numpy(), *_coordinates(own["indices"], own["values"]))
-            packed = [[part.astype(kind).tobytes()] for part, kind in zip(parts, _BLOCK_TYPES)]
-            yield pa.record_batch([pa.array([run]), *packed], names=["run", *Block._fields])
+            docs, features, values = _coordinates(own["indices"], own["values"])
+            labels = own["label_idx"].to_numpy()
+            block = labels, _tiles(docs, features, values), _tiles(features, docs, values)
+            yield pa.record_batch([pa.array([run]), [pickle.dumps(block)]], names=["run", "block"])
 
 
-def sum_over_blocks(measure: Callable, requests: Sequence[Request], batches: Batches) -> Batches:
-    """Answer all requests for one task's blocks, as a single row."""
-    totals = [np.zeros(size) for _, size, _ in requests]
+def sum_over_blocks(measure: Callable, requests: Sequence[tuple], batches: Batches) -> Batches:
+    """Sum a measure over one task's blocks for each ``(run, shape, arguments)``, as one row."""
+    totals = [np.zeros(shape) for _, shape, _ in requests]
     for batch in batches:
-        for block_run, *packed in zip(*batch.columns):
-            labels, rows, columns, values = (
-                np.frombuffer(part.as_py(), kind) for part, kind in zip(packed, _BLOCK_TYPES)
-            )
-            block = Block(labels, rows.astype(np.intp), columns.astype(np.intp), values)
+        for block_run, packed in zip(batch["run"].to_pylist(), batch["block"]):
             for total, (run, _, arguments) in zip(totals, requests):
-                if run == block_run.as_py():
-                    total += measure(block, *arguments)
-    yield _total_row(np.concatenate(totals))
+                if run == block_run:
+                    total += measure(Block(*pickle.loads(packed.as_buffer())), *arguments)
+    yield _total_row(np.concatenate(totals, axis=None))
 
 
 def add_totals(batches: Batches) -> Batches:
@@ -76,30 +70,35 @@ def add_totals(batches: Batches) -> Batches:
 
 def feature_sums(block: Block, n_features: int, n_labels: int) -> np.ndarray:
     """Each feature's sum, then each feature's sum of squares, then each label's vectors."""
-    sums = (np.bincount(block.columns, block.values**power, n_features) for power in (1, 2))
+    sums = np.zeros((2, n_features))
+    for features, _, values in block.by_feature:
+        sums[:, features] = values.sum(axis=1), np.square(values).sum(axis=1)
     return np.concatenate([*sums, np.bincount(block.labels, minlength=n_labels)])
 
 
-def hinge_sums(block: Block, positive: int, coefficients: np.ndarray, width: float) -> np.ndarray:
-    """Sum the hinge loss of telling one label from the rest, with its kink smoothed over ``width``.
+def hinge_sums(
+    block: Block, positives: np.ndarray, coefficients: np.ndarray, widths: np.ndarray
+) -> np.ndarray:
+    """Sum the hinge losses of several binary problems, each with its kink smoothed over a width.
 
-    ``coefficients`` are the weights followed by the intercept. The result is the exact loss, the
-    smoothed loss, the duality gap that the smoothing causes, and then the smoothed gradient.
+    Problem ``j`` tells the label ``positives[j]`` from the rest, and column ``j`` of
+    ``coefficients`` holds its weights and then its intercept. The same column of the result holds
+    the exact loss, the smoothed loss, the duality gap that smoothing causes, and the gradient.
     """
-    labels, rows, columns, values = block
-    signs = np.where(labels == positive, 1.0, -1.0)
-    margins = np.bincount(rows, coefficients[columns] * values, len(labels)) + coefficients[-1]
-    losses = np.maximum(1 - signs * margins, 0)
-    slopes = np.minimum(losses / width, 1)
-    pulls = -signs * slopes
-    exact, linear = losses.sum(), slopes @ losses
-    return np.concatenate(
-        [
-            [exact, linear - width / 2 * (slopes @ slopes), exact - linear],
-            np.bincount(columns, pulls[rows] * values, len(coefficients) - 1),
-            [pulls.sum()],
-        ]
-    )
+    signs = np.where(block.labels[:, None] == positives, np.int8(-1), np.int8(1))
+    losses = _multiply(block.by_document, coefficients, len(block.labels))
+    losses += coefficients[-1]
+    losses *= signs
+    losses += 1
+    np.maximum(losses, 0, out=losses)
+    slopes = np.minimum(losses, widths)
+    slopes /= widths
+    exact, linear = losses.sum(axis=0), np.einsum("ij,ij->j", slopes, losses)
+    smoothed = linear - widths / 2 * np.einsum("ij,ij->j", slopes, slopes)
+    slopes *= signs
+    gradient = _multiply(block.by_feature, slopes, len(coefficients))
+    gradient[-1] = slopes.sum(axis=0)
+    return np.vstack([exact, smoothed, exact - linear, gradient])
 
 
 def dot_products(
@@ -120,7 +119,8 @@ def dot_products(
             own = np.flatnonzero(choices == choice)
             rows, columns, entries = _coordinates(indices.take(own), values.take(own))
             for at, weights in enumerate(matrices[choice]):
-                products[offsets[own] + at] = np.bincount(rows, weights[columns] * entries, len(own))
+                terms = weights[columns] * entries
+                products[offsets[own] + at] = np.bincount(rows, terms, len(own))
         return pa.ListArray.from_arrays(offsets, products)
 
     # Declared non-deterministic only so that Catalyst does not repeat the call inside filters.
@@ -145,5 +145,29 @@ def _coordinates(indices: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.nd
     return rows, indices.flatten().to_numpy(), values.flatten().to_numpy()
 
 
+def _tiles(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> list[Tile]:
+    """Group a sparse matrix's rows by length, so that little padding makes them rectangles."""
+    order = np.argsort(rows, kind="stable")
+    columns = columns.astype(np.min_scalar_type(columns.max(initial=0)))
+    lengths = np.bincount(rows)
+    starts = np.cumsum(lengths) - lengths
+    waiting = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+    tiles = []
+    while len(waiting):
+        slots = np.arange(lengths[waiting[0]])
+        own, waiting = np.split(waiting, [max(1, _CELLS_PER_TILE // len(slots))])
+        is_filled = slots < lengths[own, None]
+        entries = order[(starts[own, None] + slots) * is_filled]
+        tiles.append((own, columns[entries], values[entries] * is_filled))
+    return tiles
+
+
+def _multiply(tiles: list[Tile], dense: np.ndarray, n_rows: int) -> np.ndarray:
+    product = np.zeros((n_rows, dense.shape[1]))
+    for rows, columns, values in tiles:
+        product[rows] = np.matmul(values[:, None], dense.take(columns, axis=0))[:, 0]
+    return product
+
+
 def _total_row(total: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([[total.tobytes()]], names=["total"])

@@ -12,12 +12,13 @@ from termlens import limits
 from termlens.functions.expressions import constant
 from termlens.functions.text import is_present
 from termlens.learning.classifier import Classifier, predict
-from termlens.learning.kernels import Request, hinge_sums
-from termlens.learning.training_set import TrainingSet
+from termlens.learning.training_set import TrainingSet, Trial
 from termlens.sources.local import local_table
 from termlens.storage import checkpoint
 
-LEARNER_SCHEMA = "label_idx int, category string, coefficients array<double>, travelled array<double>"
+LEARNER_SCHEMA = (
+    "label_idx int, category string, coefficients array<double>, travelled array<double>"
+)
 
 _MAX_PERIOD_LABELS = 1_000_000
 _KINK_WIDTH = 0.5
@@ -67,7 +68,7 @@ class OnlineLearner:
             {"run": run.cast("int"), "label_idx": final.label_idx(F.col("label"))}
         )
         versions = []
-        with TrainingSet(vectors.where(F.col("label").isNotNull())) as training:
+        with TrainingSet(vectors.where(F.col("label").isNotNull()), [final]) as training:
             for run, current in enumerate(periods):
                 versions.append(self.classifier)
                 self._add_classes(tuple(name for since, name in newcomers if since == current))
@@ -100,12 +101,8 @@ class OnlineLearner:
 
     def _step(self, training: TrainingSet, run: int) -> None:
         coefficients = self.classifier.coefficients
-        requests = [
-            Request(run, own.size + 3, (label_idx, own, _KINK_WIDTH))
-            for label_idx, own in enumerate(coefficients)
-        ]
-        if requests:
-            gradient = np.array(training.total(hinge_sums, requests))[:, 3:]
-            self._travelled = self._travelled + gradient**2
-            step = self._learning_rate * gradient / np.sqrt(self._inertia + self._travelled)
-            self.classifier = Classifier(self.classifier.features, coefficients - step)
+        trials = [Trial(run, label, own, _KINK_WIDTH) for label, own in enumerate(coefficients)]
+        gradient = np.reshape([s.gradient for s in training.evaluate(trials)], coefficients.shape)
+        self._travelled = self._travelled + gradient**2
+        step = self._learning_rate * gradient / np.sqrt(self._inertia + self._travelled)
+        self.classifier = Classifier(self.classifier.features, coefficients - step)

@@ -86,7 +86,7 @@ def grid_search(
     recorded = journal.scores()
     pending = [setting for setting in grid if setting not in recorded]
     if pending:
-        with TrainingSet(vectors.where(in_split(TRAIN))) as training:
+        with TrainingSet(vectors.where(in_split(TRAIN)), [*features.values()]) as training:
             for models in _train(training, features, pending):
                 scores = _validate(vectors.where(in_split(VALIDATION)), sizes, models)
                 journal.record(models, scores)
@@ -152,7 +152,7 @@ def _train(
     Settings that differ only in ``max_iter`` are stops along the same descent.
     """
     sizes = list(features)
-    moments = training.moments(features.values())
+    moments = training.moments()
     descents: dict[Setting, list[Setting]] = defaultdict(list)
     for setting in pending:
         descents[setting._replace(max_iter=0)].append(setting)
@@ -190,4 +190,5 @@ def _validate(
 def _fingerprint(vectors: DataFrame, features: FeatureModel) -> str:
     """A digest of the search's input that does not depend on row order or partitioning."""
     content = vectors.agg(F.sum(F.xxhash64(*vectors.columns).cast("decimal(38, 0)"))).first()[0]
-    return hashlib.sha256(repr((content, features.labels, features.terms)).encode()).hexdigest()[:16]
+    description = repr((content, features.labels, features.terms))
+    return hashlib.sha256(description.encode()).hexdigest()[:16]

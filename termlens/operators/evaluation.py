@@ -190,7 +190,8 @@ def binary_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     def merge(pieces: DataFrame, into: Sequence[str], order: str) -> DataFrame:
         below = F.sum(negatives).over(Window.partitionBy(*into).orderBy(order)) - negatives
         sums = (F.sum(name).alias(name) for name in ("n_positive", "n_negative", "loss", "wins"))
-        return pieces.withColumn("wins", F.col("wins") + positives * below).groupBy(*into).agg(*sums)
+        with_wins = pieces.withColumn("wins", F.col("wins") + positives * below)
+        return with_wins.groupBy(*into).agg(*sums)
 
     band = F.floor(F.col("level") * _MARGIN_BANDS_PER_UNIT / 10**_MARGIN_DECIMALS)
     levels = levels.withColumns({"band": band, "wins": positives * negatives / 2})

@@ -1,4 +1,4 @@
-"""Judging classifiers by the prediction log. A retried scoring counts once."""
+"""Rating classifiers by the prediction log. A retried scoring counts once."""
 
 from __future__ import annotations
 

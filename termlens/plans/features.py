@@ -15,7 +15,6 @@ from termlens.operators.splits import TRAIN, fold_of, in_split, split_dataset
 from termlens.operators.term_scores import rank_terms
 from termlens.plans.inputs import Inputs
 from termlens.profiles import ML, REPORT
-from termlens.sources.sinks import write_dataset
 from termlens.storage import new_work_folder
 
 N_FOLDS = 5
@@ -51,7 +50,7 @@ def review_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_independence_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vocabulary term's chi-square test against the category, one level per distinct count."""
     histogram = selection.count_occurrences(Inputs(spark, data_dir).reviews(ML))
-    tests = selection.chi2_feature_test(histogram, selection.build_vocabulary(histogram))
+    tests = selection.chi2_feature_test(histogram)
     return tests.select("term", "term_idx", "statistic", "dof", "p_value")
 
 
@@ -75,7 +74,7 @@ def split_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ("review_id", "split_name", "label_idx")
     vectors = _labelled_vectors(docs, model).select(*keys, "features")
     folder = new_work_folder(spark, "split_vectors")
-    write_dataset(vectors, folder, partition_by=["split_name"])
+    vectors.write.parquet(folder, partitionBy="split_name")
     return model.unnest(spark.read.schema(vectors.schema).parquet(folder), *keys)
 
 

@@ -75,7 +75,7 @@ def stream_predictions(spark: SparkSession, data_dir: str, folder: str | None =
 def stream_online_classifier(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Each feed message's prediction by a model that learns from the labelled messages before it."""
+    """Each feed message's prediction by a model that has learned from those before it."""
     inputs = Inputs(spark, data_dir)
     folder = folder or new_work_folder(spark, "online_classifier")
     job = OnlineClassifier(spark, folder, inputs.stopwords, inputs.stored_model())

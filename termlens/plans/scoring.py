@@ -50,7 +50,7 @@ def stored_model_class_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain the stored model from its own weights, publish it anew and report each class's gain."""
+    """Retrain the stored model from its own weights, publish it, and report each class's gain."""
     inputs = Inputs(spark, data_dir)
     docs, model = inputs.reviews(ML), inputs.stored_model()
     fit = retrain(docs, model, RETRAINING)

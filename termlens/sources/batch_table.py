@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,15 @@ from pyspark.sql import types as T
 from termlens import storage
 from termlens.sources.local import local_table
 
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class BatchTable:
     """A table that grows by one ``batch=<n>`` folder per numbered batch.
 
     A batch counts once its write has finished, and writing it again does nothing, so a job can
-    repeat a batch after a crash. An update costs as much as its batch, not as much as the table.
+    repeat a batch after a crash. Each attempt has a folder of its own, and what a crashed one left
+    behind is simply not read. An update costs as much as its batch, not as much as the table.
 
     With ``merge`` the batches are changes, which that function folds into the current rows when
     they are read; it sees their number in ``batch``. Every ``compact_every`` batches the folded
@@ -42,10 +46,10 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches that are still stored, ascending."""
-        return self._finished(self._folder)
+        return sorted(self._finished(self._folder))
 
     def write(self, batch: int, rows: DataFrame) -> None:
-        """Store a batch, unless it is there already."""
+        """Store the table's columns of ``rows`` as a batch, unless it is there already."""
         self._write_once(self._folder, batch, rows)
         if self._merge:
             snapshot = max(self._finished(self._snapshots), default=-1)
@@ -60,40 +64,48 @@ class BatchTable:
         self.write(batch, rows)
         return batch
 
-    def read(self, through: float = float("inf")) -> DataFrame:
+    def read(self, through: float = math.inf) -> DataFrame:
         """The table as it is now, or as it was after the batch ``through``."""
-        snapshots = [n for n in self._finished(self._snapshots) if n <= through][-1:]
-        changes = [n for n in self.batches() if max(snapshots, default=-1) < n <= through]
+        snapshots = self._finished(self._snapshots, through)
+        base = max(snapshots, default=-1)
+        changes = [path for n, path in self._finished(self._folder, through).items() if n > base]
         rows = self._scan(self._folder, changes)
         if snapshots:
-            rows = rows.unionByName(self._scan(self._snapshots, snapshots))
-        needs_merge = self._merge and len(snapshots) + len(changes) > 1
+            rows = rows.unionByName(self._scan(self._snapshots, [snapshots[base]]))
+        needs_merge = self._merge and bool(snapshots) + len(changes) > 1
         return (self._merge(rows) if needs_merge else rows).select(self._fields.names)
 
-    def read_last(self, through: float = float("inf")) -> DataFrame:
+    def read_last(self, through: float = math.inf) -> DataFrame:
         """Only the newest batch up to ``through``, for tables whose batches are whole versions."""
-        newest = [n for n in self.batches() if n <= through][-1:]
-        return self._scan(self._folder, newest).drop("batch")
+        batches = self._finished(self._folder, through)
+        return self._scan(self._folder, [batches[max(batches)]] if batches else []).drop("batch")
 
     def forget_before(self, batch: int) -> None:
-        """Remove the older folders that this very object wrote. Those of earlier runs stay."""
+        """Remove the older folders that this very object made. Those of earlier runs stay."""
         for folder in [folder for folder, number in self._own_folders.items() if number < batch]:
             storage.discard_own_folder(self._spark, folder)
             del self._own_folders[folder]
 
     def _write_once(self, parent: str, batch: int, rows: DataFrame) -> None:
         folder = f"{parent}/batch={batch}"
-        if not storage.is_complete(self._spark, folder):
-            columns = (F.col(field.name).cast(field.dataType) for field in self._fields)
-            rows.select(*columns).write.parquet(folder, mode="overwrite")
-            self._own_folders[folder] = batch
-
-    def _finished(self, parent: str) -> list[int]:
-        markers = storage.find_paths(self._spark, parent, "batch=*/_SUCCESS")
-        return sorted(int(marker.split("/")[0].removeprefix("batch=")) for marker in markers)
-
-    def _scan(self, parent: str, batches: list[int]) -> DataFrame:
-        if not batches:
+        if storage.find_paths(self._spark, folder, "attempt=*/_SUCCESS"):
+            return
+        earlier_attempts = len(storage.find_paths(self._spark, folder, "attempt=*"))
+        attempt = f"{folder}/attempt={earlier_attempts}"
+        columns = (F.col(field.name).cast(field.dataType) for field in self._fields)
+        rows.select(*columns).write.options(**_MARK_SUCCESS).parquet(attempt)
+        self._own_folders[attempt if earlier_attempts else folder] = batch
+
+    def _finished(self, parent: str, through: float = math.inf) -> dict[int, str]:
+        """The folder of each batch's successful attempt."""
+        finished = {}
+        for marker in storage.find_paths(self._spark, parent, "batch=*/attempt=*/_SUCCESS"):
+            batch, attempt, _ = marker.split("/")
+            finished[int(batch.removeprefix("batch="))] = f"{parent}/{batch}/{attempt}"
+        return {number: folder for number, folder in finished.items() if number <= through}
+
+    def _scan(self, parent: str, folders: list[str]) -> DataFrame:
+        if not folders:
             return local_table(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", parent)
-        return reader.parquet(*(f"{parent}/batch={batch}" for batch in batches))
+        return reader.parquet(*folders).drop("attempt")

@@ -1,4 +1,4 @@
-"""Reviews from raw JSON Lines. Every line is judged by itself, so a bad one never stops a job."""
+"""Reviews from raw JSON Lines. Every line is parsed by itself, so a bad one never stops a job."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ def read_json(
     return parse_json(read_lines(spark, path), fields).select(*fields.values())
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def triage_lines(lines: DataFrame) -> DataFrame:
     """Add the strictly parsed review fields and an ``outcome`` to every line.
 
     Lines that are ``blank``, ``malformed``, ``not_object`` or have ``no_category`` are rejected.
@@ -63,18 +63,18 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 
 def is_accepted() -> Column:
-    """True for judged lines that are reviews."""
+    """True for triaged lines that are reviews."""
     return F.col("outcome").isin("ok", "no_text")
 
 
-def accepted_reviews(judged: DataFrame) -> DataFrame:
-    """The reviews among numbered, judged lines, with the place that each came from."""
-    return judged.where(is_accepted()).select("file_name", "line_no", *REVIEW_FIELDS.values())
+def accepted_reviews(triaged: DataFrame) -> DataFrame:
+    """The reviews among numbered, triaged lines, with the place that each came from."""
+    return triaged.where(is_accepted()).select("file_name", "line_no", *REVIEW_FIELDS.values())
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(triaged: DataFrame) -> DataFrame:
     """All other lines, unchanged, with their place and the reason."""
-    return judged.where(~is_accepted()).select("file_name", "line_no", "outcome", "line")
+    return triaged.where(~is_accepted()).select("file_name", "line_no", "outcome", "line")
 
 
 def profile_field_types(lines: DataFrame) -> DataFrame:

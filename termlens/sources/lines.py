@@ -25,21 +25,20 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Each input split numbers its own lines and is then shifted by the splits before it, so even a
     single huge file is read in parallel and the numbers don't depend on how it was split.
     """
-    lines = checkpoint(
-        scan_lines(spark, path).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            "line",
-        )
+    placed = scan_lines(spark, path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        "line",
     )
+    lines = checkpoint(spread_small_input(placed))
     splits = lines.groupBy("file_name", "split").agg(
         F.count("*").alias("n_lines"), F.max("position").alias("last_position")
     )
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (last_line_no - F.col("last_position")).alias("by"))
-    numbered = lookup_join(lines, checkpoint(shifts), ["file_name", "split"], ["position"])
-    return numbered.select("file_name", (F.col("position") + F.col("by")).alias("line_no"), "line")
+    shifts = checkpoint(splits.withColumn("shift", last_line_no - F.col("last_position")))
+    numbered = lookup_join(lines, shifts, ["file_name", "split"], spread_by=["position"])
+    return numbered.selectExpr("file_name", "position + shift AS line_no", "line")
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

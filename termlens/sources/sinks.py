@@ -1,4 +1,4 @@
-"""Writers for reports and datasets. A rerun replaces what an earlier run wrote, and nothing else."""
+"""Writers for reports and datasets. A rerun replaces its earlier result, and nothing else."""
 
 from __future__ import annotations
 
@@ -21,24 +21,17 @@ FEATURES_SCHEMA = T.StructType().add("label", T.StringType()).add("selectedFeatu
 _SPARK_OUTPUT = re.compile(r"\.?(part-\d+.*|_SUCCESS(\.crc)?|_temporary)")
 
 
-def write_dataset(
-    df: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
-) -> None:
-    """Write a dataset in parallel, in place of an earlier one.
+def replace_dataset(df: DataFrame, folder: str, file_format: str = "parquet") -> None:
+    """Write one of a job's fixed outputs in parallel, in place of its earlier version.
 
     Raises:
         FileExistsError: If ``folder`` holds anything that such a write would not have left there.
     """
     spark = df.sparkSession
-    partitions = tuple(f"{column}=" for column in partition_by)
-    foreign = [
-        name
-        for name in storage.find_paths(spark, folder, "*")
-        if not (_SPARK_OUTPUT.fullmatch(name) or name.startswith(partitions))
-    ]
-    if foreign or storage.is_file(spark, folder):
+    entries = storage.find_paths(spark, folder, "*")
+    if storage.is_file(spark, folder) or not all(map(_SPARK_OUTPUT.fullmatch, entries)):
         raise FileExistsError(f"{folder} exists and is not an earlier output of this job")
-    df.write.save(folder, file_format, mode="overwrite", partitionBy=list(partition_by))
+    df.write.save(folder, file_format, mode="overwrite")
 
 
 def write_text_file(lines: DataFrame, path: str, order: Sequence[str] = ("line",)) -> None:
@@ -102,7 +95,7 @@ def write_features_json(
     df: DataFrame, folder: str, label_col: str = "label", features_col: str = "features"
 ) -> None:
     """Write JSON Lines with each document's ``label`` and sparse ``selectedFeatures`` vector."""
-    write_dataset(df.select(label_col, features_col).toDF(*FEATURES_SCHEMA.names), folder, "json")
+    replace_dataset(df.select(label_col, features_col).toDF(*FEATURES_SCHEMA.names), folder, "json")
 
 
 def read_features_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,12 +53,6 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Tell whether a Spark write into ``folder`` has finished."""
-    filesystem, marker = _resolve(spark, f"{folder}/_SUCCESS")
-    return filesystem.exists(marker)
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Tell whether ``path`` exists and is not a folder."""
     filesystem, location = _resolve(spark, path)

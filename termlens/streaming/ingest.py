@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termlens.operators.versions import latest_versions, overlay
 from termlens.sources.batch_table import BatchTable
-from termlens.sources.json_reviews import accepted_reviews, judge_lines, rejected_lines
+from termlens.sources.json_reviews import accepted_reviews, rejected_lines, triage_lines
 from termlens.sources.tables import SCHEMAS
 from termlens.streaming.job import StreamJob
 
 _PLACE = "file_name string, line_no int"
+_REVISION = f"{SCHEMAS['reviews']}, message_id bigint"
 
 
 class JsonIngest(StreamJob):
@@ -25,7 +26,7 @@ class JsonIngest(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return judge_lines(stream)
+        return triage_lines(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.reviews.write(batch_id, accepted_reviews(batch))
@@ -42,9 +43,7 @@ class ReviewUpsert(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._archive = BatchTable(spark, f"{folder}/archive", SCHEMAS["reviews"])
-        self._revisions = BatchTable(
-            spark, f"{folder}/revisions", f"{SCHEMAS['reviews']}, message_id bigint", latest_versions
-        )
+        self._revisions = BatchTable(spark, f"{folder}/revisions", _REVISION, latest_versions)
 
     def seed(self, reviews: DataFrame) -> None:
         """Copy the archive into the table, unless an earlier run has done so."""

@@ -11,6 +11,7 @@ from termlens.operators.evaluation import confusion_counts, usable_scorings, wei
 from termlens.profiles import REPORT
 from termlens.sources.batch_table import BatchTable
 from termlens.streaming.job import StreamJob
+from termlens.streaming.redeliveries import drop_redeliveries
 from termlens.streaming.weeks import in_weeks_of, newest_batch_of_each_week
 
 _LATE_AFTER_MICROSECONDS = SECONDS_PER_DAY * 1_000_000
@@ -34,7 +35,7 @@ class DailyCategoryCounts(StreamJob):
             F.lit(1).alias("n_messages"),
             (delay > _LATE_AFTER_MICROSECONDS).cast("int").alias("n_late"),
         )
-        return messages.dropDuplicates(["message_id"])
+        return drop_redeliveries(messages, "message_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.write(batch_id, self._add_up(batch))
@@ -62,12 +63,12 @@ class WeeklyModelMetrics(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
+        scorings = (
             usable_scorings(stream.where(F.col("scored_at").isNotNull()))
             .withColumn("week_start", utc_week("scored_at"))
             .select("prediction_id", *self._KEYS, "label", "prediction")
-            .dropDuplicates(["prediction_id"])
         )
+        return drop_redeliveries(scorings, "prediction_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.confusion.write(batch_id, confusion_counts(batch, self._KEYS))

@@ -17,6 +17,7 @@ from termlens.profiles import REPORT
 from termlens.sources.batch_table import BatchTable
 from termlens.sources.json_reviews import parse_json_strict
 from termlens.streaming.job import StreamJob
+from termlens.streaming.redeliveries import drop_redeliveries
 from termlens.streaming.weeks import in_weeks_of, newest_batch_of_each_week
 
 _COUNTERS = "category string, term string, n_docs bigint"
@@ -73,7 +74,7 @@ class WeeklyTopTerms(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.where(F.col("written_at").isNotNull())
         docs = select_documents(dated, REPORT).withColumn("week_start", utc_week("written_at"))
-        return docs.select("message_id", *self._KEYS, "text").dropDuplicates(["message_id"])
+        return drop_redeliveries(docs.select("message_id", *self._KEYS, "text"), "message_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         docs = tokenize(batch, REPORT, self._stopwords)

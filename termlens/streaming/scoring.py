@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from termlens.operators.documents import select_documents, tokenize
 from termlens.profiles import ML
 from termlens.sources.batch_table import BatchTable
 from termlens.streaming.job import StreamJob
+from termlens.streaming.redeliveries import drop_redeliveries
 
 _PREDICTION = "message_id bigint, review_id bigint, prediction string, margin double"
 
@@ -59,14 +61,15 @@ class OnlineClassifier(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         learner = self._learner(through=batch_id - 1)
         docs = tokenize(batch, ML, self._stopwords)
-        self.predictions.write(batch_id, learner.predict_then_learn(docs, F.unix_date("week_start")))
+        predictions = learner.predict_then_learn(docs, period=F.unix_date("week_start"))
+        self.predictions.write(batch_id, predictions)
         self._versions.write(batch_id, learner.state(self.spark))
 
     def model(self) -> Classifier:
         """The classifier after everything that has been learned so far."""
         return self._learner().classifier
 
-    def _learner(self, through: float = float("inf")) -> OnlineLearner:
+    def _learner(self, through: float = math.inf) -> OnlineLearner:
         learner = OnlineLearner(self._first_model)
         learner.restore(self._versions.read_last(through))
         return learner
@@ -75,4 +78,4 @@ class OnlineClassifier(StreamJob):
 def _new_messages(stream: DataFrame) -> DataFrame:
     messages = select_documents(stream, ML, label_col=None)
     columns = ("message_id", "review_id", "category", "received_at", "text")
-    return messages.select(*columns).dropDuplicates(["message_id"])
+    return drop_redeliveries(messages.select(*columns), "message_id")

@@ -129,9 +129,10 @@ def test_runs_sharing_a_pass_equal_separate_fits(docs):
 
 
 def test_a_saved_model_loads_unchanged(spark, model, tmp_path):
-    for version in (model, FeatureModel(("é",), ("", "a\nb"), (0.0, 1.5))):
-        version.save(spark, str(tmp_path))
-        assert FeatureModel.load(spark, str(tmp_path)) == version
+    versions = {"fitted": model, "given": FeatureModel(("é",), ("", "a\nb"), (0.0, 1.5))}
+    for name, version in versions.items():
+        version.save(spark, str(tmp_path / name))
+        assert FeatureModel.load(spark, str(tmp_path / name)) == version
 
 
 def test_unseen_labels_get_the_next_index_or_fail(spark):

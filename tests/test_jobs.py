@@ -120,15 +120,16 @@ def test_the_audit_command_quarantines_lines_with_their_place(spark, tmp_path, c
     cli.main(["audit", str(tmp_path / "export.jsonl"), str(tmp_path)])
     assert "malformed" in capsys.readouterr().out
     quarantined = spark.read.parquet(str(tmp_path / jobs.QUARANTINE)).collect()
-    assert {row.outcome for row in quarantined} == {"blank", "malformed", "not_object", "no_category"}
+    outcomes = {row.outcome for row in quarantined}
+    assert outcomes == {"blank", "malformed", "not_object", "no_category"}
     assert all(row.line == awkward.EXPORT_LINES[row.line_no - 1] for row in quarantined)
 
 
 def test_queries_can_be_listed_and_saved(spark, tmp_path, awkward_dir, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
-    cli.main(["query", "corpus_size", awkward_dir, "--save", str(tmp_path)])
-    assert rows_of(spark.read.parquet(str(tmp_path))) == [(15,)]
+    cli.main(["query", "corpus_size", awkward_dir, "--save", str(tmp_path / "result")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(15,)]
 
 
 @pytest.mark.parametrize(

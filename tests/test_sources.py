@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from termlens import limits
 from termlens.sources import sinks
 from termlens.sources.json_reviews import (
-    judge_lines,
     profile_field_types,
     read_json,
     read_json_strict,
+    triage_lines,
 )
 from termlens.sources.labelled_csv import read_labelled_csv
 from termlens.sources.lines import read_numbered_lines
@@ -54,8 +54,8 @@ def parse_by_hand(line: str):
     return (None, value) if isinstance(value, dict) else ("not_object", None)
 
 
-def test_damaged_lines_are_judged_like_a_standard_parser_would(spark):
-    def judge(line):
+def test_damaged_lines_are_triaged_like_a_standard_parser_would(spark):
+    def triage(line):
         outcome, record = parse_by_hand(line)
         values = [(record or {}).get(name) for name in ("category", "summary", "reviewText")]
         category, *parts = (value if isinstance(value, str) else None for value in values)
@@ -64,7 +64,8 @@ def test_damaged_lines_are_judged_like_a_standard_parser_would(spark):
         return line, category, *parts, outcome
 
     lines = damaged_lines()
-    assert_same_rows(judge_lines(local_table(spark, zip(lines), "line string")), map(judge, lines))
+    triaged = triage_lines(local_table(spark, zip(lines), "line string"))
+    assert_same_rows(triaged, map(triage, lines))
 
 
 def test_field_types_of_damaged_lines(spark):
@@ -141,11 +142,11 @@ def test_a_text_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
 
 def test_a_dataset_never_replaces_foreign_files(spark, tmp_path):
     rows = spark.range(3)
-    sinks.write_dataset(rows, str(tmp_path))
-    sinks.write_dataset(rows, str(tmp_path))
+    sinks.replace_dataset(rows, str(tmp_path))
+    sinks.replace_dataset(rows, str(tmp_path))
     assert spark.read.parquet(str(tmp_path)).count() == 3
     (tmp_path / "notes.txt").write_text("keep me")
     for target in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(FileExistsError):
-            sinks.write_dataset(rows, str(target))
+            sinks.replace_dataset(rows, str(target))
     assert (tmp_path / "notes.txt").read_text() == "keep me"

@@ -52,7 +52,7 @@ def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
     table.write(0, local_table(spark, [("a", 1)], SCHEMA))
     local_table(spark, [("half", 1)], SCHEMA).write.option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
-    ).parquet(str(tmp_path / "t" / "batch=1"))
+    ).parquet(str(tmp_path / "t" / "batch=1" / "attempt=0"))
     assert rows_of(table.read()) == [("a", 1)]
     assert table.append(local_table(spark, [("b", 2)], SCHEMA)) == 1
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]

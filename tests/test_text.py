@@ -55,7 +55,8 @@ def test_numeric_entities_follow_the_standard(spark):
 
 
 def test_jumbled_entities_are_decoded_exactly_once(spark):
-    assert_decodes_like_python(spark, ["", "&", "&amp;quot;", *random_texts(ENTITY_FRAGMENTS, 3000)])
+    jumbled = random_texts(ENTITY_FRAGMENTS, 3000)
+    assert_decodes_like_python(spark, ["", "&", "&amp;quot;", *jumbled])
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -137,7 +138,8 @@ def test_profiles_can_be_varied(spark, profile, expected):
 
 def test_stopwords_may_hold_any_character(spark):
     words = {"it's", "a\\b", "${x}", '"', "é😀"}
-    assert tokens_of(spark, [" ".join([*words, "kept", "kept"])], BASIC, words) == [["kept", "kept"]]
+    text = " ".join([*words, "kept", "kept"])
+    assert tokens_of(spark, [text], BASIC, words) == [["kept", "kept"]]
 
 
 def test_a_very_long_text_is_processed_whole(spark):

@@ -1,4 +1,4 @@
-"""The training queries at their full settings, judged by objective and held-out quality."""
+"""The training queries at their full settings, measured by objective and held-out quality."""
 
 from __future__ import annotations
 

@@ -43,12 +43,14 @@ def search(docs, journal):
 
 
 def metrics_of(model, docs):
-    return classification_metrics(model.predict(docs).withColumn("label", F.col("category"))).first()
+    predictions = model.predict(docs).withColumn("label", F.col("category"))
+    return classification_metrics(predictions).first()
 
 
 def test_the_default_grid_varies_its_last_value_fastest():
     assert len(set(DEFAULT_GRID)) == 24
-    assert DEFAULT_GRID[:3] == ((2000, 0.01, True, 50), (2000, 0.01, True, 100), (2000, 0.01, False, 50))
+    assert DEFAULT_GRID[:2] == ((2000, 0.01, True, 50), (2000, 0.01, True, 100))
+    assert DEFAULT_GRID[2] == (2000, 0.01, False, 50)
     assert DEFAULT_GRID[-1] == (500, 1.0, False, 100)
 
 
