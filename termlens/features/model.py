@@ -144,7 +144,7 @@ def vectorize_per_run(
         variant = F.struct(
             F.lit(run).alias("run"),
             model.label_idx(F.col(label_col)).alias("label_idx"),
-            F.col(f"_features_{run}").alias("features", metadata={}),
+            F.col(f"_features_{run}").alias("features"),
         )
         variants.append(F.when(runs[run], variant) if runs else variant)
     # Within one projection, a vector is built only if its run's condition holds. An outer
@@ -171,7 +171,8 @@ def tfidf(
 ) -> DataFrame:
     """Multiply count vectors by fitted weights."""
     if not idf:
-        return df.withColumn(output_col, F.col(input_col))
+        # Spark ML refuses to describe vectors of size 0 in a column's metadata.
+        return df.select("*", F.col(input_col).alias(output_col, metadata={"size": 0}))
     scale = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol=input_col)
     return scale.setOutputCol(output_col).transform(df)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from termlens.functions.expressions import let
+from termlens.functions.expressions import constant, let
 from termlens.functions.text import strip
 
 _OPTIONS = {
@@ -26,6 +26,14 @@ _OPTIONS = {
 }
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)("|\z)'
 _STRING_MARK = "'"
+_TYPE_BY_START = {
+    _STRING_MARK: "string",
+    "[": "array",
+    "{": "object",
+    "n": "null",
+    "t": "boolean",
+    "f": "boolean",
+}
 _LOOKS_LIKE_JSON = r"\A(?:[-0-9\[{]|(?:true|false)\z)"
 
 
@@ -67,25 +75,25 @@ def string_fields(line_col: str, *names: str) -> Column:
 @cache
 def field_types(line_col: str) -> Column:
     """All top-level ``(field_name, json_type)``, or null if the line is not one JSON object."""
-    line = F.col(line_col)
 
-    def describe(field: Column) -> Column:
-        name = F.substr(field["key"], F.lit(len(_STRING_MARK) + 1))
-        return F.struct(name.alias("field_name"), _type_of(field["value"]).alias("json_type"))
-
-    def last_of_each_name(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda field, at: ~field["key"].eqNullSafe(F.get(ordered, at + 1)["key"])
-        )
-
-    members = _parse(_mark_strings(line), T.MapType(T.StringType(), T.StringType()))[0]
-    numbered = F.transform(
-        F.map_entries(members),
-        lambda member, at: F.struct(
-            member["key"].alias("key"), at.alias("at"), member["value"].alias("value")
-        ),
-    )
-    return F.transform(let(F.sort_array(numbered), last_of_each_name), describe)
+    def describe(member: Column) -> Column:
+        name = F.substr(member["key"], F.lit(len(_STRING_MARK) + 1))
+        first = F.substring(F.coalesce(member["value"], F.lit("null")), 1, 1)
+        kind = F.coalesce(constant(_TYPE_BY_START, "map<string, string>")[first], F.lit("number"))
+        return F.struct(name.alias("field_name"), kind.alias("json_type"))
+
+    record = _parse(_mark_strings(F.col(line_col)), T.MapType(T.StringType(), T.StringType()))[0]
+    return F.transform(let(F.map_entries(record), _last_of_each_name), describe)
+
+
+def _last_of_each_name(members: Column) -> Column:
+    def run_ends(places: Column) -> Column:
+        return F.filter(places, lambda one, n: ~one["key"].eqNullSafe(F.get(places, n + 1)["key"]))
+
+    places = F.transform(members, lambda one, at: F.struct(one["key"].alias("key"), at.alias("at")))
+    winners = F.transform(let(F.sort_array(places), run_ends), lambda place: members[place["at"]])
+    has_repeats = F.size(F.array_distinct(members["key"])) < F.size(members)
+    return F.when(has_repeats, winners).otherwise(members)
 
 
 def _fields(line: Column, names: Sequence[str]) -> Column:
@@ -116,15 +124,3 @@ def _parse(line: Column, value_type: T.DataType) -> Column:
 def _mark_strings(line: Column) -> Column:
     """Start every JSON string, names included, with a mark that no other value starts with."""
     return F.regexp_replace(line, _STRING_LITERAL, f'"{_STRING_MARK}$1$2')
-
-
-def _type_of(marked_value: Column) -> Column:
-    first = F.substring(marked_value, 1, 1)
-    return (
-        F.when(first.isNull(), "null")
-        .when(first == _STRING_MARK, "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )

@@ -20,6 +20,7 @@ def spark():
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.driver.memory", "4g")
         .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -15,6 +15,7 @@ from termlens.learning.tuning import Setting
 from termlens.plans import reports, text
 from termlens.plans.catalog import named_queries
 from tests import awkward
+from tests.selection_by_hand import select_by_hand
 from tests.support import assert_same_rows, rows_of, topical_corpus
 
 GRID = [Setting(40, 0.01, True, 8), Setting(1, 1.0, False, 8)]
@@ -70,18 +71,14 @@ def test_the_classifier_job_repeats_its_split_and_spreads_copies(spark, location
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_csv_features_equal_tfidf_worked_out_from_the_tokens(spark, request, folder):
+def test_csv_features_equal_those_worked_out_from_the_tokens(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     docs = [
         (label, Counter(tokens.split(" ") if n_tokens else []))
         for label, tokens, n_tokens in rows_of(text.whitespace_tokens(spark, data_dir))
     ]
     doc_freq = Counter(term for _, counts in docs for term in counts)
-    totals = Counter(term for _, counts in docs for term in counts.elements())
-    result = rows_of(reports.csv_features_job(spark, data_dir))
-    selected = sorted({row[2] for row in result} - {None}, key=lambda term: (-totals[term], term))
-    assert len(selected) == min(2000, len(doc_freq))
-    index = {term: position for position, term in enumerate(selected)}
+    index = {term: position for position, term in enumerate(select_by_hand(docs, 2000))}
 
     expected = []
     for label, counts in docs:
@@ -91,7 +88,7 @@ def test_csv_features_equal_tfidf_worked_out_from_the_tokens(spark, request, fol
             if term in index
         ]
         expected += entries or [(label, None, None, None)]
-    assert_same_rows(result, expected)
+    assert_same_rows(reports.csv_features_job(spark, data_dir), expected)
 
 
 def test_the_csv_command_writes_sparse_vectors_as_json_lines(spark, tmp_path):
