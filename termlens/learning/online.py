@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import replace
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +30,8 @@ class OnlineLearner:
     """AdaGrad on the one-vs-rest hinge loss, starting from a trained classifier.
 
     Terms and IDF weights stay as they are. A category that the classifier lacks becomes a class
-    as soon as it has been seen as a label.
+    as soon as it has been seen as a label. A weight moves by at most ``learning_rate`` per step,
+    and the less the more squared gradient it has already seen, which starts at ``inertia``.
     """
 
     def __init__(
@@ -44,34 +47,25 @@ class OnlineLearner:
 
         Returns the predictions, each made by the model as it was before the document's period.
         """
-        features = self.classifier.features
+        known = self.classifier.features
         label = F.when(is_present(F.col("category")), F.col("category"))
-        vectors = checkpoint(
-            features.vectorize(docs.withColumns({"period": period, "label": label})).drop(
-                "text", "tokens"
-            )
-        )
-        seen = limits.collect_bounded(
-            vectors.select("period", "label").distinct(), _MAX_PERIOD_LABELS, "periods and labels"
-        ).sort_by([("period", "ascending"), ("label", "ascending")])
-        periods = seen["period"].unique().to_pylist()
-        first_seen = {row["label"]: row["period"] for row in reversed(seen.drop_null().to_pylist())}
-        newcomers = sorted(
-            (since, name) for name, since in first_seen.items() if name not in features.labels
-        )
-        final = replace(features, labels=features.labels + tuple(name for _, name in newcomers))
-        n_weights = len(periods) * len(final.labels) * len(final.terms)
+        docs = known.vectorize(docs).withColumns({"period": period, "label": label})
+        vectors = checkpoint(docs.drop("text", "tokens"))
+        newcomers = _new_labels_by_period(vectors, known.labels)
+        final = replace(known, labels=(*known.labels, *chain(*newcomers.values())))
+        n_weights = len(newcomers) * len(final.labels) * len(final.terms)
         limits.check_size(n_weights, limits.MAX_WEIGHTS, "weights over all periods")
 
-        run = F.array_position(constant(periods, "array<bigint>"), F.col("period")) - 1
+        # Each period is a run, with its own training vectors and its own version of the model.
+        position = F.array_position(constant(list(newcomers), "array<bigint>"), F.col("period"))
         vectors = vectors.withColumns(
-            {"run": run.cast("int"), "label_idx": final.label_idx(F.col("label"))}
+            {"run": (position - 1).cast("int"), "label_idx": final.label_idx(F.col("label"))}
         )
         versions = []
-        with TrainingSet(vectors.where(F.col("label").isNotNull()), [final]) as training:
-            for run, current in enumerate(periods):
+        with TrainingSet(vectors.where("label IS NOT NULL"), [final]) as training:
+            for run, names in enumerate(newcomers.values()):
                 versions.append(self.classifier)
-                self._add_classes(tuple(name for since, name in newcomers if since == current))
+                self._add_classes(tuple(names))
                 self._step(training, run)
         return predict(vectors, versions)
 
@@ -106,3 +100,16 @@ class OnlineLearner:
         self._travelled = self._travelled + gradient**2
         step = self._learning_rate * gradient / np.sqrt(self._inertia + self._travelled)
         self.classifier = Classifier(self.classifier.features, coefficients - step)
+
+
+def _new_labels_by_period(docs: DataFrame, known: Collection[str]) -> dict[int, list[str]]:
+    """All periods in order, each with the labels that first turn up in it."""
+    pairs = docs.select("period", "label").distinct()
+    fetched = limits.collect_bounded(pairs, _MAX_PERIOD_LABELS, "periods and labels")
+    seen, newcomers = {None, *known}, {}
+    for row in fetched.sort_by([("period", "ascending"), ("label", "ascending")]).to_pylist():
+        names = newcomers.setdefault(row["period"], [])
+        if row["label"] not in seen:
+            seen.add(row["label"])
+            names.append(row["label"])
+    return newcomers

@@ -134,7 +134,7 @@ class _Journal:
 
     def record(self, models: Mapping[Setting, Classifier], scores: Mapping[Setting, float]) -> None:
         rows = [(*key, scores[key], model.coefficients.ravel()) for key, model in models.items()]
-        self._table.append(local_table(self._spark, rows, self._schema))
+        self._table.append(local_table(self._spark, rows, self._schema).coalesce(1))
 
     def classifier(self, setting: Setting, features: FeatureModel) -> Classifier:
         rows = self._table.read()

@@ -29,11 +29,13 @@ def spread_small_input(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a scan out to all cores if it is too small to be split well; else leave it alone.
 
     Text is cheap to read and costly to tokenize, so one row group would keep one core busy while
-    the others wait. Large inputs split by themselves and are never shuffled here.
+    the others wait. Large inputs and many files split by themselves and are never shuffled here.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return scan.repartition(cores, *keys) if size < cores * _SMALL_BYTES_PER_CORE else scan
+    if size >= cores * _SMALL_BYTES_PER_CORE or len(scan._jdf.inputFiles()) >= cores:
+        return scan
+    return scan.repartition(cores, *keys)
 
 
 def salted_join(

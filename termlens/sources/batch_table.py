@@ -24,7 +24,8 @@ class BatchTable:
 
     With ``merge`` the batches are changes, which that function folds into the current rows when
     they are read; it sees their number in ``batch``. Every ``compact_every`` batches the folded
-    rows are stored as a snapshot, so reading does not get slower with age.
+    rows are stored as a snapshot, so reading does not get slower with age. Files are sorted by
+    the column ``cluster_by``, which lets a filter on it skip most of each file.
     """
 
     def __init__(
@@ -34,6 +35,7 @@ class BatchTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         compact_every: int = 16,
+        cluster_by: str | None = None,
     ) -> None:
         self._spark = spark
         self._folder = folder
@@ -42,6 +44,7 @@ class BatchTable:
         self._schema = f"{schema}, batch bigint"
         self._merge = merge
         self._compact_every = compact_every
+        self._cluster_by = cluster_by
         self._own_folders: dict[str, int] = {}
 
     def batches(self) -> list[int]:
@@ -93,7 +96,10 @@ class BatchTable:
         earlier_attempts = len(storage.find_paths(self._spark, folder, "attempt=*"))
         attempt = f"{folder}/attempt={earlier_attempts}"
         columns = (F.col(field.name).cast(field.dataType) for field in self._fields)
-        rows.select(*columns).write.options(**_MARK_SUCCESS).parquet(attempt)
+        rows = rows.select(*columns)
+        if self._cluster_by:
+            rows = rows.sortWithinPartitions(self._cluster_by)
+        rows.write.options(**_MARK_SUCCESS).parquet(attempt)
         self._own_folders[attempt if earlier_attempts else folder] = batch
 
     def _finished(self, parent: str, through: float = math.inf) -> dict[int, str]:

@@ -66,6 +66,7 @@ class WeeklyTopTerms(StreamJob):
             f"{folder}/counters",
             f"week_start date, {_COUNTERS}",
             partial(add_counters, keys=self._KEYS),
+            cluster_by="week_start",
         )
         self._rankings = BatchTable(
             spark, f"{folder}/ranking", f"week_start date, {_RANKING}", newest_batch_of_each_week

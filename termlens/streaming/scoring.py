@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termlens.functions.dates import utc_week
 from termlens.learning.classifier import Classifier
 from termlens.learning.online import LEARNER_SCHEMA, OnlineLearner
-from termlens.operators.documents import select_documents, tokenize
+from termlens.operators.documents import prepare_documents, select_documents, tokenize
 from termlens.profiles import ML
 from termlens.sources.batch_table import BatchTable
 from termlens.streaming.job import StreamJob
@@ -31,10 +31,13 @@ class LivePredictions(StreamJob):
         self.predictions = BatchTable(spark, f"{folder}/predictions", _PREDICTION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _new_messages(stream)
+        # Scoring comes first, so that four short values per message are shuffled and no text.
+        scored = self._model.predict(prepare_documents(stream, ML, self._stopwords, label_col=None))
+        predictions = scored.select("message_id", "review_id", "prediction", "margin")
+        return drop_redeliveries(predictions, "message_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.predictions.write(batch_id, self._model.predict(tokenize(batch, ML, self._stopwords)))
+        self.predictions.write(batch_id, batch)
 
 
 class OnlineClassifier(StreamJob):
@@ -56,7 +59,10 @@ class OnlineClassifier(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _new_messages(stream).withColumn("week_start", utc_week("received_at"))
+        docs = select_documents(stream, ML, label_col=None)
+        week_start = utc_week("received_at").alias("week_start")
+        messages = docs.select("message_id", "review_id", "category", week_start, "text")
+        return drop_redeliveries(messages, "message_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         learner = self._learner(through=batch_id - 1)
@@ -73,9 +79,3 @@ class OnlineClassifier(StreamJob):
         learner = OnlineLearner(self._first_model)
         learner.restore(self._versions.read_last(through))
         return learner
-
-
-def _new_messages(stream: DataFrame) -> DataFrame:
-    messages = select_documents(stream, ML, label_col=None)
-    columns = ("message_id", "review_id", "category", "received_at", "text")
-    return drop_redeliveries(messages.select(*columns), "message_id")
