@@ -110,7 +110,7 @@ def count_occurrences(
         F.expr("sum(n_docs) FILTER (WHERE term IS NULL) AS size"), F.count("term").alias("n_cells")
     )
     label_sizes: list[dict[str, int]] = [{} for _ in range(len(member) or 1)]
-    labels = limits.collect_bounded(per_label, limits.MAX_CLASSES * len(label_sizes), "labels")
+    labels = limits.collect_bounded(per_label, limits.MAX_LABELS, "labels")
     if labels["label"].null_count:
         raise ValueError(f"features cannot be fitted on documents whose {label_col} is null")
     for row in labels.sort_by([("size", "descending"), ("label", "ascending")]).to_pylist():

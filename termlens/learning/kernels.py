@@ -50,14 +50,14 @@ def pack_blocks(batches: Batches) -> Batches:
             yield pa.record_batch([pa.array([run]), [pickle.dumps(block)]], names=["run", "block"])
 
 
-def sum_over_blocks(measure: Callable, requests: Sequence[tuple], batches: Batches) -> Batches:
-    """Sum a measure over one task's blocks for each ``(run, shape, arguments)``, as one row."""
+def sum_over_blocks(add: Callable, requests: Sequence[tuple], batches: Batches) -> Batches:
+    """Add one task's blocks to a total for each ``(run, shape, arguments)``, giving one row."""
     totals = [np.zeros(shape) for _, shape, _ in requests]
     for batch in batches:
         for block_run, packed in zip(batch["run"].to_pylist(), batch["block"]):
             for total, (run, _, arguments) in zip(totals, requests):
                 if run == block_run:
-                    total += measure(Block(*pickle.loads(packed.as_buffer())), *arguments)
+                    add(total, Block(*pickle.loads(packed.as_buffer())), *arguments)
     yield _total_row(np.concatenate(totals, axis=None))
 
 
@@ -68,37 +68,43 @@ def add_totals(batches: Batches) -> Batches:
         yield _total_row(total)
 
 
-def feature_sums(block: Block, n_features: int, n_labels: int) -> np.ndarray:
-    """Each feature's sum, then each feature's sum of squares, then each label's vectors."""
-    sums = np.zeros((2, n_features))
+def add_feature_sums(total: np.ndarray, block: Block, n_features: int) -> None:
+    """Add each feature's sum, then each feature's sum of squares, then each label's vectors."""
+    sums, squares, label_sizes = np.split(total, [n_features, 2 * n_features])
     for features, _, values in block.by_feature:
-        sums[:, features] = values.sum(axis=1), np.square(values).sum(axis=1)
-    return np.concatenate([*sums, np.bincount(block.labels, minlength=n_labels)])
+        sums[features] += values.sum(axis=1)
+        squares[features] += np.square(values).sum(axis=1)
+    label_sizes += np.bincount(block.labels, minlength=len(label_sizes))
 
 
-def hinge_sums(
-    block: Block, positives: np.ndarray, coefficients: np.ndarray, widths: np.ndarray
-) -> np.ndarray:
-    """Sum the hinge losses of several binary problems, each with its kink smoothed over a width.
+def add_hinge_sums(
+    total: np.ndarray,
+    block: Block,
+    positives: np.ndarray,
+    coefficients: np.ndarray,
+    widths: np.ndarray,
+) -> None:
+    """Add the hinge losses of several binary problems, each with its kink smoothed over a width.
 
     Problem ``j`` tells the label ``positives[j]`` from the rest, and column ``j`` of
-    ``coefficients`` holds its weights and then its intercept. The same column of the result holds
+    ``coefficients`` holds its weights and then its intercept. The same column of ``total`` gains
     the exact loss, the smoothed loss, the duality gap that smoothing causes, and the gradient.
     """
-    signs = np.where(block.labels[:, None] == positives, np.int8(-1), np.int8(1))
-    losses = _multiply(block.by_document, coefficients, len(block.labels))
-    losses += coefficients[-1]
-    losses *= signs
+    # The arrays are large, so margins turn into losses, and slopes into pulls, in place.
+    minus_y = np.where(block.labels[:, None] == positives, np.int8(-1), np.int8(1))
+    losses = np.tile(coefficients[-1], (len(block.labels), 1))
+    _add_product(losses, block.by_document, coefficients)
+    losses *= minus_y
     losses += 1
     np.maximum(losses, 0, out=losses)
     slopes = np.minimum(losses, widths)
     slopes /= widths
     exact, linear = losses.sum(axis=0), np.einsum("ij,ij->j", slopes, losses)
     smoothed = linear - widths / 2 * np.einsum("ij,ij->j", slopes, slopes)
-    slopes *= signs
-    gradient = _multiply(block.by_feature, slopes, len(coefficients))
-    gradient[-1] = slopes.sum(axis=0)
-    return np.vstack([exact, smoothed, exact - linear, gradient])
+    slopes *= minus_y
+    total[:3] += exact, smoothed, exact - linear
+    _add_product(total[3:], block.by_feature, slopes)
+    total[-1] += slopes.sum(axis=0)
 
 
 def dot_products(
@@ -162,11 +168,9 @@ def _tiles(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> list[Ti
     return tiles
 
 
-def _multiply(tiles: list[Tile], dense: np.ndarray, n_rows: int) -> np.ndarray:
-    product = np.zeros((n_rows, dense.shape[1]))
+def _add_product(total: np.ndarray, tiles: list[Tile], dense: np.ndarray) -> None:
     for rows, columns, values in tiles:
-        product[rows] = np.matmul(values[:, None], dense.take(columns, axis=0))[:, 0]
-    return product
+        total[rows] += np.matmul(values[:, None], dense.take(columns, axis=0))[:, 0]
 
 
 def _total_row(total: np.ndarray) -> pa.RecordBatch:

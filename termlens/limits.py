@@ -9,8 +9,14 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# A larger lookup table is joined by a salted shuffle instead.
 MAX_BROADCAST_ROWS = 300_000
+
+# Non-blank lines of a stopword list, and distinct labels that terms are tested against.
 MAX_STOPWORDS = 100_000
+MAX_LABELS = 300_000
+
+# The size of a model; its weights take 200 MB at most.
 MAX_CLASSES = 10_000
 MAX_FEATURES = 1_000_000
 MAX_WEIGHTS = 25_000_000

@@ -25,17 +25,21 @@ def salt(columns: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(buckets))
 
 
+def is_small_input(scan: DataFrame) -> bool:
+    """Tell whether a scan has too few bytes and files to give every core a share by itself."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return size < cores * _SMALL_BYTES_PER_CORE and len(scan._jdf.inputFiles()) < cores
+
+
 def spread_small_input(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan out to all cores if it is too small to be split well; else leave it alone.
+    """Deal a small scan out to all cores; a large one is never shuffled here.
 
     Text is cheap to read and costly to tokenize, so one row group would keep one core busy while
-    the others wait. Large inputs and many files split by themselves and are never shuffled here.
+    the others wait.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    if size >= cores * _SMALL_BYTES_PER_CORE or len(scan._jdf.inputFiles()) >= cores:
-        return scan
-    return scan.repartition(cores, *keys)
+    return scan.repartition(cores, *keys) if is_small_input(scan) else scan
 
 
 def salted_join(

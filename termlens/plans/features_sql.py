@@ -91,6 +91,11 @@ def _fitted(docs: str, result: str) -> str:
     """
 
 
+def vocabulary(docs: str) -> str:
+    """The vocabulary with its indices and weights."""
+    return _fitted(docs, "FROM vocabulary")
+
+
 def selection(docs: str) -> str:
     """The 2,000 selected terms."""
     return _fitted(docs, "FROM selected")
@@ -124,7 +129,7 @@ LABEL_INDEX = labels(_REVIEWS)
 
 REVIEW_SPLIT = f"SELECT review_id, category, {SPLIT_NAME} AS split_name FROM ({_REVIEWS})"
 
-TERM_VOCABULARY = _fitted(_REVIEWS, "FROM vocabulary")
+TERM_VOCABULARY = vocabulary(_REVIEWS)
 
 TFIDF_VECTORS = f"""
     SELECT review_id, term, term_idx, tf, tf * idf AS tfidf

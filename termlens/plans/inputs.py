@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termlens.learning.classifier import Classifier
 from termlens.operators.documents import REVIEW_TEXT, prepare_documents
+from termlens.operators.partitioning import is_small_input
 from termlens.operators.splits import split_dataset
 from termlens.profiles import ML, Profile
 from termlens.sources.lines import write_lines
@@ -36,6 +37,11 @@ class Inputs:
         """A table's files as a stream."""
         return stream_table(self._spark, self._data_dir, name)
 
+    def text_stream(self, name: str) -> DataFrame:
+        """A stream whose text is processed before any shuffle, spread like ``texts``."""
+        stream, cores = self.stream(name), self._spark.sparkContext.defaultParallelism
+        return stream.repartition(cores) if is_small_input(self.table(name)) else stream
+
     def files(self, name: str) -> str:
         """Write a table of raw lines out as text files for the jobs that read files."""
         folder = new_work_folder(self._spark, name)

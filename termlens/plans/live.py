@@ -21,7 +21,7 @@ from termlens.streaming.scoring import LivePredictions, OnlineClassifier
 def stream_json_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The valid reviews among the arriving export lines; all other lines are quarantined."""
     job = JsonIngest(spark, folder or new_work_folder(spark, "json_ingest"))
-    job.catch_up(Inputs(spark, data_dir).stream("review_lines"))
+    job.catch_up(Inputs(spark, data_dir).text_stream("review_lines"))
     return job.reviews.read()
 
 
@@ -68,7 +68,7 @@ def stream_predictions(spark: SparkSession, data_dir: str, folder: str | None =
     inputs = Inputs(spark, data_dir)
     folder = folder or new_work_folder(spark, "predictions")
     job = LivePredictions(spark, folder, inputs.stopwords, inputs.stored_model())
-    job.catch_up(inputs.stream("review_feed"))
+    job.catch_up(inputs.text_stream("review_feed"))
     return job.predictions.read()
 
 

@@ -147,7 +147,7 @@ def test_unseen_labels_get_the_next_index_or_fail(spark):
 def test_null_labels_and_too_many_labels_are_refused(spark, docs, monkeypatch):
     with pytest.raises(ValueError, match="category is null"):
         count_occurrences(documents(spark, [(None, "aa")]))
-    monkeypatch.setattr(limits, "MAX_CLASSES", 2)
+    monkeypatch.setattr(limits, "MAX_LABELS", 2)
     with pytest.raises(limits.LimitExceeded):
         count_occurrences(docs)
 

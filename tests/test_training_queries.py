@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import json
+from datetime import timedelta
+
 import numpy as np
 import pytest
 
 from termlens.plans import reports, scoring, training
-from termlens.plans.features_sql import REVIEW_SPLIT, selection, unit_vectors
+from termlens.plans.features_sql import REVIEW_SPLIT, selection, unit_vectors, vocabulary
 from termlens.plans.ingest_sql import LENIENT_JSON_REVIEWS
-from termlens.plans.inputs_sql import MESSAGES, SPLIT_NAME, ml_documents, utc_date
-from tests.support import rows_of, run_sql, weighted_f1
+from termlens.plans.inputs_sql import MESSAGES, SPLIT_NAME, ml_documents, report_documents, utc_date
+from termlens.plans.reports_sql import SELECTED_TERMS_JOB, TERM_REPORT_JOB
+from termlens.plans.terms_sql import ranking
+from tests import awkward
+from tests.support import rows_of, run_sql, topical_corpus, utc, weighted_f1, write_tables
 from tests.svm_by_hand import lowest_possible_objective, objective
 
 ALL_DOCS = ml_documents()
@@ -17,6 +23,24 @@ TRAINING_DOCS = f"FROM ({ALL_DOCS}) WHERE {SPLIT_NAME} = 'train'"
 USEFUL_F1 = 0.5
 
 
+@pytest.fixture(scope="module")
+def review_dir(tmp_path_factory) -> str:
+    """The awkward tables, with enough learnable reviews added to archive, feed and export."""
+    arrival = utc("2024-01-01")
+    reviews = [
+        (1000 + n, n % 9, label, None, text, 5 if label == "Book" else n % 6, arrival)
+        for n, (label, text) in enumerate(topical_corpus(800))
+    ]
+    messages = [(r[0], *r, arrival + timedelta(days=r[0] % 60)) for r in reviews[600:]]
+    lines = [
+        (r[0], "more.jsonl", r[0], json.dumps({"category": r[2], "reviewText": r[4]}))
+        for r in reviews
+    ]
+    added = {"reviews": reviews[:600], "review_feed": messages, "review_lines": lines}
+    tables = {name: rows + added.get(name, []) for name, rows in awkward.TABLES.items()}
+    return write_tables(tmp_path_factory.mktemp("reviews"), **tables)
+
+
 def sql_rows(statement: str, data_dir: str) -> list[tuple]:
     return sorted(run_sql(statement, data_dir)[1])
 
@@ -33,20 +57,20 @@ def vectors_by_sql(data_dir: str, docs: str, features: str):
     return np.array(categories), terms, matrix
 
 
-def test_praise_and_complaint_weights_nearly_minimise_their_objective(spark, sample_dir):
+def test_praise_and_complaint_weights_nearly_minimise_their_objective(spark, review_dir):
     docs = f"""SELECT * REPLACE (rating > 3 AS category) FROM ({TRAINING_DOCS})
         WHERE rating IN (1, 2, 4, 5)"""
-    is_praise, terms, matrix = vectors_by_sql(sample_dir, docs, selection(docs))
-    weights = dict(rows_of(training.binary_rating_svm(spark, sample_dir)))
+    is_praise, terms, matrix = vectors_by_sql(review_dir, docs, selection(docs))
+    weights = dict(rows_of(training.binary_rating_svm(spark, review_dir)))
     assert weights.keys() == {*terms, None}
     signs, penalty = np.where(is_praise, 1.0, -1.0), 0.01 * matrix.var(axis=0, ddof=1)
     reached = objective(matrix, signs, np.array([weights[t] for t in (*terms, None)]), penalty)
     assert reached - lowest_possible_objective(matrix, signs, penalty) < 0.002
 
 
-def test_the_loss_history_falls_from_one_to_nearly_the_minimum(spark, sample_dir):
-    categories, _, matrix = vectors_by_sql(sample_dir, TRAINING_DOCS, selection(TRAINING_DOCS))
-    iterations, names, values = zip(*rows_of(training.svm_loss_history(spark, sample_dir)))
+def test_the_loss_history_falls_from_one_to_nearly_the_minimum(spark, review_dir):
+    categories, _, matrix = vectors_by_sql(review_dir, TRAINING_DOCS, selection(TRAINING_DOCS))
+    iterations, names, values = zip(*rows_of(training.svm_loss_history(spark, review_dir)))
     assert iterations == tuple(range(101))
     assert set(names) == {max(set(categories), key=list(categories).count)}
     assert values[0] == 1.0 and list(values) == sorted(values, reverse=True)
@@ -54,10 +78,10 @@ def test_the_loss_history_falls_from_one_to_nearly_the_minimum(spark, sample_dir
     assert 0 <= values[-1] - lowest_possible_objective(matrix, signs, penalty) < 0.002
 
 
-def test_the_published_weights_classify_the_test_split(spark, sample_dir):
-    model = training.one_vs_rest_model(spark, sample_dir).toPandas()
+def test_the_published_weights_classify_the_test_split(spark, review_dir):
+    model = training.one_vs_rest_model(spark, review_dir).toPandas()
     test_docs = f"FROM ({ALL_DOCS}) WHERE {SPLIT_NAME} = 'test'"
-    categories, terms, matrix = vectors_by_sql(sample_dir, test_docs, selection(TRAINING_DOCS))
+    categories, terms, matrix = vectors_by_sql(review_dir, test_docs, selection(TRAINING_DOCS))
     weights = model.pivot(index="term", columns="category", values="weight").loc[terms]
     intercepts = model.groupby("category")["intercept"].first()[weights.columns]
     margins = matrix @ weights.to_numpy() + intercepts.to_numpy()
@@ -65,19 +89,19 @@ def test_the_published_weights_classify_the_test_split(spark, sample_dir):
     assert weighted_f1(list(zip(categories, weights.columns[margins.argmax(axis=1)]))) > USEFUL_F1
 
 
-def test_every_held_out_review_is_predicted(spark, sample_dir):
-    rows = rows_of(training.held_out_predictions(spark, sample_dir))
+def test_every_held_out_review_is_predicted(spark, review_dir):
+    rows = rows_of(training.held_out_predictions(spark, review_dir))
     held_out = f"SELECT review_id, split_name, category FROM ({REVIEW_SPLIT})"
-    assert [r[:3] for r in rows] == sql_rows(f"{held_out} WHERE split_name <> 'train'", sample_dir)
+    assert [r[:3] for r in rows] == sql_rows(f"{held_out} WHERE split_name <> 'train'", review_dir)
     assert weighted_f1([row[2:4] for row in rows]) > USEFUL_F1
 
 
-def test_retraining_improves_each_stored_class_to_nearly_the_minimum(spark, sample_dir):
-    categories, terms, matrix = vectors_by_sql(sample_dir, ALL_DOCS, "FROM model_terms")
-    weights = {row[:2]: row[2] for row in sql_rows("FROM model_weights", sample_dir)}
-    intercepts = dict(sql_rows("FROM model_classes", sample_dir))
+def test_retraining_improves_each_stored_class_to_nearly_the_minimum(spark, review_dir):
+    categories, terms, matrix = vectors_by_sql(review_dir, ALL_DOCS, "FROM model_terms")
+    weights = {row[:2]: row[2] for row in sql_rows("FROM model_weights", review_dir)}
+    intercepts = dict(sql_rows("FROM model_classes", review_dir))
     penalty = np.full(len(terms), 0.01)
-    rows = rows_of(scoring.stored_model_retraining(spark, sample_dir))
+    rows = rows_of(scoring.stored_model_retraining(spark, review_dir))
     assert [row[0] for row in rows] == list(intercepts)
     for name, n_positive, before, after, _ in rows:
         signs = np.where(categories == name, 1.0, -1.0)
@@ -88,31 +112,34 @@ def test_retraining_improves_each_stored_class_to_nearly_the_minimum(spark, samp
         assert 0 <= after - lowest_possible_objective(matrix, signs, penalty) < 0.001
 
 
-def test_the_grid_marks_its_best_setting(spark, sample_dir):
-    grid = training.grid_search_scores(spark, sample_dir).orderBy("grid_idx").toPandas()
+def test_the_grid_marks_its_best_setting(spark, review_dir):
+    grid = training.grid_search_scores(spark, review_dir).orderBy("grid_idx").toPandas()
     assert list(grid["grid_idx"]) == list(range(24))
     assert list(grid.index[grid["is_best"]]) == [grid["validation_f1"].idxmax()]
     assert grid["validation_f1"].max() > USEFUL_F1
 
 
-def test_every_fold_is_classified_usefully(spark, sample_dir):
-    folds = training.cross_validated_scores(spark, sample_dir).toPandas()
-    n_docs = len(sql_rows(REVIEW_SPLIT, sample_dir))
+def test_every_fold_is_classified_usefully(spark, review_dir):
+    folds = training.cross_validated_scores(spark, review_dir).toPandas()
+    n_docs = len(sql_rows(REVIEW_SPLIT, review_dir))
     assert list(folds["n_train"] + folds["n_test"]) == [n_docs] * 5 == [folds["n_test"].sum()] * 5
     assert folds["f1"].min() > USEFUL_F1
 
 
-def test_more_training_reviews_help(spark, sample_dir):
-    percents, sizes, _, _, scores = zip(*rows_of(training.learning_curve(spark, sample_dir)))
+def test_more_training_reviews_help(spark, review_dir):
+    percents, sizes, _, _, scores = zip(*rows_of(training.learning_curve(spark, review_dir)))
     assert percents == (10, 25, 50, 100)
-    assert [(sizes[-1],)] == sql_rows(f"SELECT count(*) {TRAINING_DOCS}", sample_dir)
+    assert [(sizes[-1],)] == sql_rows(f"SELECT count(*) {TRAINING_DOCS}", review_dir)
     assert scores[-1] > max(scores[0], USEFUL_F1)
 
 
-def test_all_three_feature_sets_are_compared(spark, sample_dir):
-    names, sizes, scores, _ = zip(*rows_of(training.feature_set_comparison(spark, sample_dir)))
+def test_all_three_feature_sets_are_compared(spark, review_dir):
+    names, sizes, scores, _ = zip(*rows_of(training.feature_set_comparison(spark, review_dir)))
     assert names == ("dictionary", "selected", "vocabulary")
-    assert 0 < sizes[0] < sizes[1] == 2000 < sizes[2]
+    known = {row[0] for row in sql_rows(vocabulary(TRAINING_DOCS), review_dir)}
+    same_reviews = f"(FROM reviews SEMI JOIN ({TRAINING_DOCS}) USING (review_id))"
+    reported = {row[2] for row in sql_rows(ranking(report_documents(same_reviews)), review_dir)}
+    assert sizes == (len(known & reported), min(2000, len(known)), len(known))
     assert max(scores) > USEFUL_F1
 
 
@@ -123,19 +150,30 @@ def test_unlabelled_reviews_get_the_category_that_their_words_suggest(spark, awk
     assert all(None not in row for row in rows)
 
 
-def test_the_backtest_covers_each_new_labelled_message_once(spark, sample_dir):
+def test_the_backtest_covers_each_new_labelled_message_once(spark, review_dir):
     months = f"""
         SELECT date_trunc('month', {utc_date("received_at")})::DATE, count(*),
             count(*) FILTER (category NOT IN (SELECT category FROM ({ALL_DOCS})))
         FROM ({ml_documents(MESSAGES)}) ANTI JOIN reviews USING (review_id) GROUP BY 1
     """
-    rows = rows_of(training.feed_backtest(spark, sample_dir))
-    assert [row[:3] for row in rows] == sql_rows(months, sample_dir)
+    rows = rows_of(training.feed_backtest(spark, review_dir))
+    assert [row[:3] for row in rows] == sql_rows(months, review_dir)
     assert all(0.4 < f1 <= 1 - unseen / messages for _, messages, unseen, f1, _ in rows)
 
 
-def test_the_classifier_job_learns_from_a_raw_export(spark, sample_dir):
-    summary = reports.classifier_job(spark, sample_dir).first()
-    assert summary.n_docs == len(run_sql(LENIENT_JSON_REVIEWS, sample_dir)[1])
+def test_the_classifier_job_learns_from_a_raw_export(spark, review_dir):
+    summary = reports.classifier_job(spark, review_dir).first()
+    assert summary.n_docs == len(run_sql(LENIENT_JSON_REVIEWS, review_dir)[1])
     assert summary.test_f1 > 0.4
     assert summary.test_weighted_recall == summary.test_accuracy
+
+
+def test_one_call_writes_all_three_reports(spark, review_dir):
+    files = {}
+    for report, line_no, line in rows_of(reports.all_reports_job(spark, review_dir)):
+        files.setdefault(report, []).append((line_no, line))
+    terms = " ".join(term for term, _ in sql_rows(SELECTED_TERMS_JOB, review_dir))
+    assert files["term_report"] == sql_rows(TERM_REPORT_JOB, review_dir)
+    assert files["selected_terms"] == [(1, terms.replace("\n", "\\n").replace("\r", "\\r"))]
+    names = [line.split(" : ")[0].strip() for _, line in files["classifier_summary"]]
+    assert names == ["Best params", "Best validation F1", "Test F1"]
