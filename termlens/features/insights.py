@@ -17,7 +17,6 @@ from termlens.features.selection import (
     selected_terms,
 )
 from termlens.functions.expressions import constant
-from termlens.functions.tokens import term_occurrences
 from termlens.functions.vectors import (
     largest_entries,
     nonzero_entries,
@@ -25,6 +24,7 @@ from termlens.functions.vectors import (
     vector_values,
 )
 from termlens.learning.kernels import dot_products
+from termlens.operators.counters import term_occurrences
 from termlens.operators.partitioning import lookup_join
 from termlens.profiles import VocabularyRules
 from termlens.sources.local import local_table
@@ -36,7 +36,7 @@ def tfidf_entries(
 ) -> DataFrame:
     """Fit a vocabulary and list each document's terms from it with their ``tf`` and ``tfidf``."""
     vocabulary = build_vocabulary(count_occurrences(docs, None, rules))
-    counts = docs.select(id_col, F.inline(term_occurrences()))
+    counts = term_occurrences(docs, id_col)
     known = lookup_join(counts, vocabulary, ["term"], [id_col], max_lookup_rows=rules.size)
     weight = F.col("tf") * F.col("idf")
     return known.select(id_col, "term", "term_idx", "tf", weight.alias("tfidf"))

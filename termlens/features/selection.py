@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from termlens import limits
 from termlens.functions.expressions import constant
 from termlens.functions.statistics import chi_square_tail, repeatable_sum
-from termlens.functions.tokens import term_occurrences
-from termlens.operators.counters import count_labels
+from termlens.operators.counters import count_labels, term_occurrences
 from termlens.operators.ranking import number_rows, top_k_per_group
 from termlens.profiles import VocabularyRules
 from termlens.sources.local import local_table
@@ -87,11 +86,8 @@ def count_occurrences(
     """
     label = F.col(label_col).cast("string") if label_col else F.lit("")
     member = {f"in_run_{run}": condition for run, condition in enumerate(runs or ())}
-    # The appended null counts the document itself, also if it has no tokens.
-    marked = F.concat(term_occurrences(), F.array(F.lit(None)))
     counts = (
-        docs.withColumns(member)
-        .select(*member, label.alias("label"), F.inline(marked))
+        term_occurrences(docs.withColumns({**member, "label": label}), *member, "label")
         .groupBy(*member, "label", "term", "tf")
         .agg(F.count("*").alias("n_docs"))
     )

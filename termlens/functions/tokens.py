@@ -1,8 +1,7 @@
-"""Splitting text into tokens and counting tokens within a document."""
+"""Splitting text into tokens."""
 
 from __future__ import annotations
 
-from functools import cache
 from string import ascii_lowercase
 
 from pyspark.sql import Column
@@ -52,28 +51,3 @@ def is_long_enough(token: Column, min_length: int, keep_emoji: bool = False) ->
     """True for ``min_length`` code points or more, or with ``keep_emoji`` for one beyond U+FFFF."""
     long_enough = F.length(token) >= min_length
     return long_enough | token.rlike(_BEYOND_16_BITS) if keep_emoji else long_enough
-
-
-@cache
-def term_occurrences(tokens_col: str = "tokens") -> Column:
-    """Count each distinct token of one document, as an array of ``(term, tf)``.
-
-    Sorting and measuring the runs costs ``n log n`` in the document's length and needs no shuffle.
-    """
-
-    def measure_runs(ordered: Column) -> Column:
-        positions = F.transform(
-            ordered, lambda term, at: F.when(~term.eqNullSafe(F.get(ordered, at + 1)), at)
-        )
-        return let(
-            F.array_compact(positions),
-            lambda run_ends: F.transform(
-                run_ends,
-                lambda end, run: F.struct(
-                    ordered[end].alias("term"),
-                    (end - F.coalesce(F.get(run_ends, run - 1), F.lit(-1))).alias("tf"),
-                ),
-            ),
-        )
-
-    return let(F.sort_array(tokens_col), measure_runs)

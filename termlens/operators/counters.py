@@ -25,6 +25,27 @@ def document_terms(docs: DataFrame, *keep: str, mark_documents: bool = False) ->
     return docs.select(*keep, F.explode(terms).alias("term"))
 
 
+def term_occurrences(docs: DataFrame, *keep: str) -> DataFrame:
+    """Like ``document_terms`` with marked documents, and each term's count in it as ``tf``.
+
+    A document sorts its own tokens and measures the runs of equal ones, which needs no shuffle.
+    The position -1 both opens the first run and yields the marker row, with null ``term``.
+    """
+    ends_run = "i -> i < 0 OR NOT get(sorted, i) <=> get(sorted, i + 1)"
+    return (
+        docs.selectExpr(*keep, "sort_array(tokens) AS sorted")
+        .selectExpr("*", f"filter(sequence(-1, size(sorted) - 1), {ends_run}) AS run_end")
+        .selectExpr(
+            *keep,
+            "transform(run_end, i -> get(sorted, i)) AS term",
+            "run_end",
+            "slice(array_prepend(run_end, NULL), 1, size(run_end)) AS previous_end",
+        )
+        .selectExpr(*keep, "inline(arrays_zip(term, run_end, previous_end))")
+        .selectExpr(*keep, "term", "run_end - previous_end AS tf")
+    )
+
+
 def count_documents(
     docs: DataFrame, keys: Sequence[str] = ("category",), weight: Column | None = None
 ) -> DataFrame:

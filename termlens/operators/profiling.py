@@ -8,8 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlens.functions.tokens import term_occurrences
-from termlens.operators.counters import document_terms
+from termlens.operators.counters import document_terms, term_occurrences
 from termlens.operators.documents import (
     drop_short_tokens,
     keep_words,
@@ -52,9 +51,8 @@ def word_signals(
 ) -> DataFrame:
     """For those of the words that occur: how often, and the category they score highest for."""
     docs = keep_words(prepare_documents(reviews, profile, stopwords=()), "tokens", words)
-    marked = F.concat(term_occurrences(), F.array(F.lit(None)))
     counters = (
-        docs.select("category", F.inline(marked))
+        term_occurrences(docs, "category")
         .groupBy("category", "term")
         .agg(F.count("*").alias("n_docs"), F.sum("tf").alias("n_tokens"))
     )

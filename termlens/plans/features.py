@@ -11,6 +11,7 @@ from termlens.functions.dates import utc_week
 from termlens.operators.counters import count_documents
 from termlens.operators.dictionary import merged_dictionary
 from termlens.operators.documents import prepare_documents, select_documents
+from termlens.operators.partitioning import spread_small_input
 from termlens.operators.splits import TRAIN, fold_of, in_split, split_dataset
 from termlens.operators.term_scores import rank_terms
 from termlens.plans.inputs import Inputs
@@ -93,7 +94,8 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     vocabulary = fit_features(inputs.reviews(ML), k=ML.vocabulary.size)
     selected = vocabulary.strongest(selection.NUM_FEATURES)
-    docs = prepare_documents(inputs.texts("review_feed"), ML, inputs.stopwords, label_col=None)
+    feed = spread_small_input(inputs.table("review_feed"))
+    docs = prepare_documents(feed, ML, inputs.stopwords, label_col=None)
     docs = insights.count_known_tokens(docs, vocabulary.terms, "n_known")
     docs = insights.count_known_tokens(docs, selected.terms, "n_selected")
     # Redeliveries are dropped after counting, so that a few numbers are shuffled and no text.

@@ -30,7 +30,7 @@ class Inputs:
         return read_table(self._spark, self._data_dir, name)
 
     def texts(self, name: str = "reviews") -> DataFrame:
-        """A table whose text is about to be processed."""
+        """A table with unique ids whose text is about to be processed."""
         return read_text_table(self._spark, self._data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
@@ -68,5 +68,5 @@ class Inputs:
     def messages(self, profile: Profile, label_col: str | None = "category") -> DataFrame:
         """The feed's documents with their tokens. Redeliveries are copies and count once."""
         columns = ("message_id", "review_id", "category", "received_at", *REVIEW_TEXT)
-        delivered_once = self.texts("review_feed").select(*columns).distinct()
+        delivered_once = self.table("review_feed").select(*columns).distinct()
         return prepare_documents(delivered_once, profile, self.stopwords, label_col)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import html
 from html.entities import html5
 
+# Character classes: white space, the signs between words, and what decides on a final sigma.
 _SPACE = r"[\pZ\t-\r\x{85}]"
 _SIGNS = r"""()\[\]{}.!?,;:+=\-_"''`~#@&*%€$§\\/"""
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"

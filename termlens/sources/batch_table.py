@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 from termlens import storage
 from termlens.sources.local import local_table
 
+COMPACT_EVERY = 16
+
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -23,7 +25,7 @@ class BatchTable:
     behind is simply not read. An update costs as much as its batch, not as much as the table.
 
     With ``merge`` the batches are changes, which that function folds into the current rows when
-    they are read; it sees their number in ``batch``. Every ``compact_every`` batches the folded
+    they are read; it sees their number in ``batch``. Every ``COMPACT_EVERY`` batches the folded
     rows are stored as a snapshot, so reading does not get slower with age. Files are sorted by
     the column ``cluster_by``, which lets a filter on it skip most of each file.
     """
@@ -34,7 +36,6 @@ class BatchTable:
         folder: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        compact_every: int = 16,
         cluster_by: str | None = None,
     ) -> None:
         self._spark = spark
@@ -43,7 +44,6 @@ class BatchTable:
         self._fields = T.StructType.fromDDL(schema)
         self._schema = f"{schema}, batch bigint"
         self._merge = merge
-        self._compact_every = compact_every
         self._cluster_by = cluster_by
         self._own_folders: dict[str, int] = {}
 
@@ -56,7 +56,7 @@ class BatchTable:
         self._write_once(self._folder, batch, rows)
         if self._merge:
             snapshot = max(self._finished(self._snapshots), default=-1)
-            if batch - snapshot >= self._compact_every:
+            if batch - snapshot >= COMPACT_EVERY:
                 self._write_once(self._snapshots, batch, self.read(through=batch))
                 # The previous snapshot and its successors stay for readers that are under way.
                 self.forget_before(snapshot)

@@ -73,6 +73,7 @@ def write_term_list(terms: DataFrame, path: str) -> None:
 
 def write_model_summary(summary: DataFrame, path: str) -> None:
     """Write a one-row tuning result as three lines: best setting, validation F1 and test F1."""
+    # The fixed wording of the summary file: parameter names, then the three line labels.
     setting = F.format_string(
         "{'numTopFeatures': %d, 'regParam': %s, 'standardization': %s, 'maxIter': %d}",
         "num_features",

@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table whose text is about to be parsed or tokenized, using all cores."""
+    """Scan a table with unique ids for parsing or tokenizing its text on all cores."""
     table = read_table(spark, data_dir, name)
     return spread_small_input(table, table.columns[0])
 
@@ -61,4 +61,5 @@ def stream_table(
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     pattern = f"{escape_glob(str(data_dir))}/{{{name}}}.parquet"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark would skip a file that is dated a week before the newest one.
     return reader.option("maxFileAge", "36500d").parquet(pattern)

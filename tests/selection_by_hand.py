@@ -22,16 +22,22 @@ def select_by_hand(docs: Sequence[tuple[str, Counter]], k: int) -> list[str]:
     return [term for term in vocabulary if term in chosen]
 
 
-def _p_value(levels: list[Counter], sizes: Counter) -> float:
-    without_term = sizes - sum(levels, Counter())
-    if not without_term:
-        return 1.0
+def pearson_statistic(levels: list[Counter]) -> float:
+    """The statistic of a table, given as the documents per label of each level."""
+    sizes = sum(levels, Counter())
     statistic = Fraction(0)
-    for level in (*levels, without_term):
+    for level in levels:
         for label, size in sizes.items():
             expected = Fraction(level.total() * size, sizes.total())
             statistic += (level[label] - expected) ** 2 / expected
-    dof, z = len(levels) * (len(sizes) - 1), float(statistic / 2)
+    return float(statistic)
+
+
+def _p_value(levels: list[Counter], sizes: Counter) -> float:
+    without_term = sizes - sum(levels, Counter())
+    if not without_term:
+        return 1.0
+    dof, z = len(levels) * (len(sizes) - 1), pearson_statistic([*levels, without_term]) / 2
     if z == 0:
         return 1.0
     powers = (dof / 2 - n for n in range(1, dof // 2 + 1))

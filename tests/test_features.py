@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -21,13 +22,19 @@ from pyspark.sql import functions as F
 
 from termlens import limits
 from termlens.features.model import FeatureModel, fit_features, fit_features_per_run
-from termlens.features.selection import build_vocabulary, chi2_feature_test, count_occurrences
+from termlens.features.selection import (
+    TermHistogram,
+    build_vocabulary,
+    chi2_feature_test,
+    count_occurrences,
+)
 from termlens.operators.documents import prepare_documents
 from termlens.operators.splits import fold_of, split_dataset
 from termlens.profiles import BASIC, ML, VocabularyRules
 from termlens.sources.local import local_table
 from termlens.sources.tables import SCHEMAS
 from tests import awkward
+from tests.selection_by_hand import pearson_statistic
 from tests.support import assert_same_rows, dense_matrix, documents, rows_of, topical_corpus
 
 
@@ -108,6 +115,27 @@ def test_a_term_without_weight_has_no_signal(spark):
     )
 
 
+def test_the_statistic_holds_up_for_a_quarter_trillion_documents(spark):
+    sizes = Counter(A=2 * 10**11, B=5 * 10**10, C=3)
+    tables = {
+        "common": [Counter(A=10**11, B=10**9, C=1), Counter(A=10**9, B=10**10)],
+        "nearly_even": [Counter(A=4 * 10**6, B=10**6 + 2000)],
+        "rare": [Counter(A=1), Counter(C=2)],
+    }
+    rows = [
+        (0, label, term, tf, n_docs)
+        for term, levels in tables.items()
+        for tf, level in enumerate(levels, 1)
+        for label, n_docs in level.items()
+    ]
+    cells = local_table(spark, rows, "run int, label string, term string, tf int, n_docs bigint")
+    tests = chi2_feature_test(TermHistogram(cells, len(rows), [sizes], VocabularyRules()))
+    _, statistics, p_values = zip(*rows_of(tests.select("term", "statistic", "p_value")))
+    exact = [pearson_statistic([*t, sizes - sum(t, Counter())]) for t in tables.values()]
+    assert statistics == pytest.approx(exact, rel=1e-8)
+    assert p_values == pytest.approx([0, math.exp(-exact[1] / 2), 0])
+
+
 def test_vanishing_p_values_tie_and_go_to_the_more_frequent_term(spark):
     rows = [("A", "perfect strong")] * 200 + [("B", "strong")] * 50 + [("B", "")] * 150
     assert fit_features(documents(spark, rows), k=1).terms == ("strong",)

@@ -88,6 +88,14 @@ def test_json_files_may_be_compressed_and_use_any_field_names(spark, tmp_path):
     assert_same_rows(read_json(spark, str(tmp_path), fields), [("é", "x"), ("7", '[1,"a"]')])
 
 
+def test_long_fields_full_of_escapes_are_read_whole(spark, tmp_path):
+    text = "1" + ' "quoted" \\' * 100_000
+    (tmp_path / "a.jsonl").write_text(json.dumps({"category": "A", "reviewText": text}))
+    (tmp_path / "a.csv").write_text(f"label,text\nA,{json.dumps(text)},surplus")
+    assert rows_of(read_json_strict(spark, str(tmp_path / "a.jsonl"))) == [("A", None, text)]
+    assert rows_of(read_labelled_csv(spark, str(tmp_path / "a.csv"))) == [("A", text)]
+
+
 def test_csv_files_each_have_a_header_and_may_be_very_ragged(spark, tmp_path):
     long_text = "plot, " * 5000
     (tmp_path / "a.csv").write_bytes(b'label,text\r\nA,"x, y"\r\n\r\nB,\r\nC,"never closed\r\n')

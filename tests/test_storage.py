@@ -60,10 +60,11 @@ def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
     assert rows_of(table.read_last()) == [("b", 2)]
 
 
-def test_compaction_keeps_the_rows_and_removes_only_its_own_folders(spark, tmp_path):
+def test_compaction_keeps_the_rows_and_removes_only_its_own_folders(spark, tmp_path, monkeypatch):
     def open_table():
-        return BatchTable(spark, str(tmp_path / "t"), SCHEMA, add_up, compact_every=2)
+        return BatchTable(spark, str(tmp_path / "t"), SCHEMA, add_up)
 
+    monkeypatch.setattr("termlens.sources.batch_table.COMPACT_EVERY", 2)
     one = local_table(spark, [("a", 1)], SCHEMA)
     open_table().write(0, one)
     table = open_table()

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from termlens.functions.entities import unescape_html
 from termlens.functions.text import fixed_decimals, strip
-from termlens.functions.tokens import term_occurrences
-from termlens.operators.documents import select_documents, tokenize
+from termlens.operators.counters import count_documents, term_occurrences
+from termlens.operators.documents import prepare_documents, select_documents, tokenize
 from termlens.plans.text import whitespace_tokens
 from termlens.profiles import BASIC, DELIMITERS, ML, REPORT
 from termlens.sources.local import local_table
-from tests.support import assert_same_rows, random_texts, rows_of
+from termlens.sources.tables import read_table
+from tests.support import assert_same_rows, plan_of, random_texts, rows_of
 
 ENTITY_FRAGMENTS = ["&", "&#", "&#x", ";", "amp", "not", "in", "lt", "0", "1", "28", "D8", "X", " "]
 TEXT_FRAGMENTS = [*DELIMITERS, *"abcXYZ\n\r\xa0“<^|é٣３²😀𝐚İß", "the", "plot", "Twist"]
@@ -144,9 +145,19 @@ def test_stopwords_may_hold_any_character(spark):
 
 def test_a_very_long_text_is_processed_whole(spark):
     text = " ".join(["plot&amp;twist", "a😀" * 5000] * 3 + ["filler"] * 100_000 + ["last"])
-    counts = column(tokenize(texts(spark, [text]), REPORT, ()), term_occurrences().alias("counts"))
-    expected = {"plot": 3, "twist": 3, "a😀" * 5000: 3, "filler": 100_000, "last": 1}
-    assert {entry["term"]: entry["tf"] for entry in counts[0]} == expected
+    counts = term_occurrences(tokenize(texts(spark, [text]), REPORT, ()))
+    expected = {"plot": 3, "twist": 3, "a😀" * 5000: 3, "filler": 100_000, "last": 1, None: None}
+    assert dict(rows_of(counts)) == expected
+
+
+@pytest.mark.parametrize("count", [count_documents, term_occurrences])
+def test_text_is_scanned_narrowly_and_tokenized_once_in_the_jvm(spark, awkward_dir, count):
+    docs = prepare_documents(read_table(spark, awkward_dir, "reviews"), REPORT, {"the"})
+    plan = plan_of(count(docs))
+    assert plan.count("lower(") == 1
+    assert "Python" not in plan
+    assert "ReadSchema: struct<category:string,summary:string,review_text:string>" in plan
+    assert "PushedFilters: [IsNotNull(category)" in plan
 
 
 @pytest.mark.parametrize(("profile", "ids"), [(REPORT, [1, 4, 5, 6, 7]), (ML, [1, 7])])
