@@ -13,6 +13,7 @@ _SMALL_BYTES_PER_CORE = 32 * 2**20
 
 # Buckets are hashed to tasks, so it takes several per task to load them evenly.
 _BUCKETS_PER_TASK = 8
+_MIN_BUCKET_ROWS = 64
 
 
 def shuffle_width(df: DataFrame) -> int:
@@ -48,15 +49,45 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``lookup`` to ``rows`` with each key's rows spread over all tasks by ``spread_by``.
+    """Join ``lookup`` to ``rows`` by a shuffle in which hot keys are split up by ``spread_by``.
 
-    A lookup row is copied only to the buckets in which its key occurs. Hot keys reach every
-    task, while the long tail of rare keys is not multiplied at all.
+    A key gets buckets in proportion to its rows, and its lookup rows are copied to each of them.
+    All other keys have one bucket and one copy. The rows of each key are counted first, unless
+    ``key_sizes`` already holds the keys with their ``count``.
     """
-    salted = rows.withColumn("_salt", salt(spread_by, _BUCKETS_PER_TASK * shuffle_width(rows)))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    hot = _hot_keys(rows.groupBy(*keys).count() if key_sizes is None else key_sizes, keys)
+    if hot is None:
+        return rows.join(lookup, list(keys), how)
+
+    def with_salt(df: DataFrame, value: Column) -> DataFrame:
+        same_key = [df[key].eqNullSafe(hot[f"_hot_{key}"]) for key in keys]
+        salted = df.join(F.broadcast(hot), same_key, "left").withColumn("_salt", value)
+        return salted.drop(*hot.columns)
+
+    buckets = F.coalesce("_buckets", F.lit(1))
+    spread = with_salt(rows, F.pmod(F.xxhash64(*spread_by), buckets))
+    copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), buckets - 1)))
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(key_sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that need several buckets, if any; there are at most a few per shuffle task.
+
+    A bucket holds the mean size of the largest keys, which no other key can exceed.
+    """
+    largest = (
+        key_sizes.where(F.col("count") > _MIN_BUCKET_ROWS)
+        .select(*(F.col(key).alias(f"_hot_{key}") for key in keys), "count")
+        .orderBy(F.desc("count"))
+        .limit(n_buckets := _BUCKETS_PER_TASK * shuffle_width(key_sizes))
+        .toArrow()
+    )
+    sizes = largest["count"].to_numpy()
+    buckets = -(-sizes // max(_MIN_BUCKET_ROWS, -(-int(sizes.sum()) // n_buckets)))
+    hot = largest.drop_columns("count").append_column("_buckets", [buckets]).filter(buckets > 1)
+    return key_sizes.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
 def lookup_join(

@@ -48,7 +48,7 @@ def top_k_per_group(
 
 
 def number_rows(
-    df: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+    df: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, data_type: str = "int"
 ) -> DataFrame:
     """Number all rows in the given total order, by a range sort and per-partition offsets."""
     placed = checkpoint(
@@ -63,4 +63,4 @@ def number_rows(
     in_order = (sizes.get(partition, 0) for partition in range(max(sizes, default=0)))
     offsets = constant(list(accumulate(in_order, initial=start)), "array<bigint>")
     number = offsets[F.col("_partition")] + F.col("_place")
-    return placed.select(*df.columns, number.cast("int").alias(name))
+    return placed.select(*df.columns, number.cast(data_type).alias(name))

@@ -62,13 +62,33 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed):
     assert max(map(tasks.count, set(tasks))) < 4500 / 3
 
 
+def test_a_salted_join_copies_only_the_lookup_rows_of_hot_keys(spark, skewed):
+    lookup = spark.range(50).selectExpr("id AS key", "-id AS value")
+    sizes = spark.range(50).selectExpr("id AS key", "if(id = 0, 100000, 1000) AS count")
+    copies = salted_join(skewed.limit(0), lookup, ["key"], ["id"], "right", key_sizes=sizes)
+    n_copies = dict(rows_of(copies.groupBy("key").count()))
+    assert n_copies.pop(0) > 8
+    assert n_copies == dict.fromkeys(range(1, 50), 1)
+
+
+def test_a_salted_join_spreads_rows_without_a_key(spark, skewed):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(0)))
+    lookup = spark.range(50).selectExpr("id AS key", "-id AS value")
+    with session_settings(spark, PLAIN_SHUFFLES):
+        joined = salted_join(rows, lookup, ["key"], ["id"], "left")
+        placed = rows_of(joined.select("value", F.spark_partition_id()))
+    tasks = [task for value, task in placed if value is None]
+    assert len(tasks) == 4500
+    assert max(map(tasks.count, set(tasks))) < 4500 / 3
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, monkeypatch, broadcast_limit):
     monkeypatch.setattr(limits, "MAX_BROADCAST_ROWS", broadcast_limit)
     lookup = spark.range(30).selectExpr("id % 20 AS key", "id AS value")
     with session_settings(spark, PLAIN_SHUFFLES):
         joined = lookup_join(skewed, lookup, ["key"], ["id"], "left")
-        assert ("Broadcast" in plan_of(joined)) == bool(broadcast_limit)
+        assert ("SortMergeJoin" in plan_of(joined)) != bool(broadcast_limit)
         assert_same_rows(joined, rows_of(skewed.join(lookup, "key", "left")))
 
 
