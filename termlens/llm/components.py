@@ -15,8 +15,6 @@ from termlens.storage import checkpoint
 # A graph that has shrunk to this many links, 16 MB, is finished by one task.
 MAX_TASK_LINKS = 1_000_000
 
-LINK_SCHEMA = "a bigint, b bigint"
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between ``a`` and ``b``, map each ``node`` to the smallest one it can reach.
@@ -32,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = _flattened(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
     contracted = with_root(with_root(links, roots, "a", "a", "b"), roots, "b", "b", "a")
     later = connected_components(contracted)
-    return checkpoint(with_root(roots, later, "root", "root", "node").unionByName(later))
+    return checkpoint(later.unionByName(with_root(roots, later, "root", "root", "node")))
 
 
 def with_root(df: DataFrame, roots: DataFrame, node: str, name: str, spread_by: str) -> DataFrame:

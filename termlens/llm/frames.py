@@ -37,6 +37,13 @@ def other_columns(df: DataFrame, *names: str) -> list[str]:
     return [name for name in df.columns if name.lower() not in taken]
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all values of a row. Spark does not hash maps, so their text stands in."""
+    return F.xxhash64(
+        *(named(name).cast("string") if "map<" in kind else named(name) for name, kind in df.dtypes)
+    )
+
+
 def wrap(columns: Iterable[str]) -> Column:
     """Carry a caller's columns in one struct, where their names cannot clash with working ones."""
     fields = [named(name).alias(f"field{n}") for n, name in enumerate(columns)]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions.expressions import let
-from termlens.llm.frames import named, other_columns, unwrap, wrap
+from termlens.llm.frames import named, other_columns, row_hash, unwrap, wrap
 from termlens.operators.ranking import number_rows
 
 _FEISTEL_STEPS = 8
@@ -31,12 +31,8 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
     kept = other_columns(rows, "shard", "slot")
-    # Spark does not hash maps, but it hashes their text.
-    values = [
-        named(name).cast("string") if "map<" in kind else named(name) for name, kind in rows.dtypes
-    ]
     keyed = rows.select(
-        named(id_col).alias("id"), F.xxhash64(*values).alias("tie"), wrap(kept).alias("row")
+        named(id_col).alias("id"), row_hash(rows).alias("tie"), wrap(kept).alias("row")
     )
     numbered = number_rows(keyed, ["id", "tie"], "number", start=0, data_type="bigint")
     place = permuted(F.col("number"), numbered.count(), seed)

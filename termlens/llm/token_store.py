@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import math
 import uuid
 from collections.abc import Iterator
 from itertools import accumulate, chain
@@ -31,7 +30,8 @@ from pyspark.sql import functions as F
 
 from termlens.limits import MAX_BROADCAST_ROWS
 from termlens.llm.arrays import equal_runs, offsets_of, pack, row_slices, unpack
-from termlens.llm.frames import ROW_OVERHEAD_BYTES, map_texts, named, sample_texts, share, text_of
+from termlens.llm.blocks import count_parts
+from termlens.llm.frames import map_texts, named, sample_texts, share, text_of
 from termlens.llm.tokenizing import ID_DTYPE, DocumentEncoder
 from termlens.sources.local import local_table
 
@@ -41,7 +41,6 @@ _INDEX = (
 )
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
-_MIN_SHARD_BYTES = 2**18
 _READ_BATCH_IDS = 2**20
 
 # The trainer needs some documents, and several times the bytes of the dictionary that it makes.
@@ -110,7 +109,8 @@ def write_token_store(
                 tokens_before += token_bounds[-1]
 
     order = "id", F.xxhash64("text")
-    ordered = texts.repartitionByRange(_count_shards(texts, shard_text_bytes), *order)
+    n_shards = min(count_parts(texts, shard_text_bytes), MAX_BROADCAST_ROWS)
+    ordered = texts.repartitionByRange(n_shards, *order)
     index = ordered.sortWithinPartitions(*order).mapInArrow(write_shard, _INDEX)
     index.write.parquet(f"{path}/index")
 
@@ -181,14 +181,6 @@ def _train_dictionary(
     return zstandard.train_dictionary(size, arrays, k=64, d=6, level=level).as_bytes()
 
 
-def _count_shards(texts: DataFrame, shard_text_bytes: int) -> int:
-    """Enough shards to keep each within its size and every core busy, but few enough to list."""
-    total = texts.agg(F.sum(F.octet_length("text") + ROW_OVERHEAD_BYTES)).first()[0] or 1
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    wanted = max(total / shard_text_bytes, min(cores, total / _MIN_SHARD_BYTES))
-    return min(math.ceil(wanted), MAX_BROADCAST_ROWS)
-
-
 def _adjacent_frames(index: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of index rows whose frames can be fetched with one read."""
     shard = index["shard"].dictionary_encode().indices.to_numpy()
