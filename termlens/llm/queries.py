@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termlens.llm.decontamination import find_contamination
+from termlens.llm.embedding_dedup import embedding_components
+from termlens.llm.jaccard_join import jaccard_components
 from termlens.llm.language_id import fit_language_model, identify_languages
 from termlens.llm.packing import pack_documents
 from termlens.llm.quality import fit_quality_model, score_quality
 from termlens.llm.sharding import assign_shards
+from termlens.llm.substring_dedup import remove_repeated_passages
 from termlens.llm.token_store import read_token_store, write_token_store
 from termlens.llm.tokenizing import DocumentEncoder, tokenizer_file
 from termlens.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
@@ -25,6 +29,9 @@ N_SHARDS = 40
 # What a stored row takes besides its text.
 RECORD_HEADER_BYTES = 16
 
+# ASCII white space other than one plain space.
+_UNEVEN_SPACE = r"\s(?:\s+|(?<! ))"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``documents``, ``labels``, ``benchmark`` or ``embeddings``."""
@@ -50,6 +57,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to repeated runs of 35 words, and a digest of the words left."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _UNEVEN_SPACE, " "))
+    digest = F.sha2(words, 256).alias("kept_sha256")
+    cut = remove_repeated_passages(documents, window=35)
+    return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a new token store, and describe each as it is read back."""
     path = new_work_folder(spark, "token-store")
@@ -59,6 +75,24 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many matches, and the closest of them."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    closest = F.get("matches", 0)
+    return find_contamination(_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").alias("n_matches"),
+        closest["item_id"].alias("item_id"),
+        closest["edits"].alias("edits"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links and group among those of its label with a cosine of 0.98 or more."""
+    return embedding_components(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that never saw the labels of a third of them."""
     scored = score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir))
@@ -77,6 +111,12 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(described, N_SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where documents link if their word trigrams are 90% alike."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_components(documents, threshold=0.9, shingle_words=3)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, learned from the good labels alone, with a quarter held out."""
     held_out = _held_out(4, 2)
