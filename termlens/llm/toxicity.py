@@ -37,6 +37,9 @@ _SURROUNDING_WORDS = 5
 _NEUTRAL_WORDS = 100
 
 _CALIBRATION_PARTS = 4
+_CALIBRATION_PENALTY = 1e-4
+_NEWTON_STEPS = 40
+
 _VERDICT = "struct<toxic_loglik: double, ordinary_loglik: double, margin: double, score: double>"
 _CLASSES = ("ordinary", "toxic")
 
@@ -236,19 +239,24 @@ def _shared_unless(telling: np.ndarray, counts: np.ndarray, shares: np.ndarray)
 
 
 def _calibrate(judged: pa.Table, n_toxic: int, n_ordinary: int) -> tuple[float, float]:
-    """Platt scaling with smoothed targets, shifted from the sample's class odds to the corpus's."""
+    """Fit a logistic curve to margins, and shift it from the sample's class odds to the corpus's.
+
+    Margins are clipped to the two class medians, so that a few wrong labels cannot flatten it.
+    """
     judged = judged.sort_by([("margin", "ascending"), ("label", "ascending")])
     margins, labels = judged["margin"].to_numpy(), judged["label"].to_numpy().astype(bool)
     corpus_odds = float(np.log((n_toxic + 1) / (n_ordinary + 1)))
-    n_true, n_false = labels.sum(), (~labels).sum()
-    if not (n_true and n_false) or margins[labels].mean() <= margins[~labels].mean():
+    if labels.all() or not labels.any():
+        return 0.0, corpus_odds
+    low = np.median(margins[~labels])
+    width = np.median(margins[labels]) - low
+    if width <= 0:
         return 0.0, corpus_odds
-    inputs = np.column_stack([margins / margins.std(), np.ones(len(margins))])
-    targets = np.where(labels, (n_true + 1) / (n_true + 2), 1 / (n_false + 2))
-    # The loss never curves more than this, so every step lowers it.
-    step = np.linalg.pinv(inputs.T @ inputs / 4)
-    weights = np.zeros(2)
-    while np.abs(change := step @ ((sigmoid(inputs @ weights) - targets) @ inputs)).max() > 1e-5:
-        weights -= change
-    shift = corpus_odds - np.log((n_true + 1) / (n_false + 1))
-    return float(weights[0] / margins.std()), float(weights[1] + shift)
+    inputs = np.column_stack([np.clip((margins - low) / width, 0, 1), np.ones(len(margins))])
+    weights, penalty = np.zeros(2), _CALIBRATION_PENALTY * np.eye(2)
+    for _ in range(_NEWTON_STEPS):
+        chance = sigmoid(inputs @ weights)
+        curvature = inputs.T * (chance * (1 - chance)) @ inputs + penalty
+        weights -= np.linalg.solve(curvature, (chance - labels) @ inputs + penalty @ weights)
+    slope, sample_odds = weights[0] / width, np.log(labels.sum() / (~labels).sum())
+    return float(slope), float(weights[1] - slope * low + corpus_odds - sample_odds)
