@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import uuid
 from collections.abc import Iterator
 from itertools import accumulate, chain
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,9 @@ _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 _READ_BATCH_IDS = 2**20
 
+# Short texts gain most from the dictionary, and get half of its sample.
+_SHORT_TEXT_BYTES = 2048
+
 # The trainer needs some documents, and several times the bytes of the dictionary that it makes.
 _MIN_SAMPLE_DOCS = 16
 _SAMPLE_BYTES_PER_DICTIONARY_BYTE = 8
@@ -173,7 +178,8 @@ def _train_dictionary(
     texts: DataFrame, encoder: DocumentEncoder, size: int, max_sample_bytes: int, level: int
 ) -> bytes:
     encoded = map_texts(texts.sparkSession, encoder.encode, "text", "binary")
-    sample = sample_texts(texts.withColumn("label", F.lit(0)), max_sample_bytes).select(encoded)
+    is_short = F.octet_length("text") <= _SHORT_TEXT_BYTES
+    sample = sample_texts(texts.withColumn("label", is_short), max_sample_bytes).select(encoded)
     arrays = sorted(sample.toArrow()[0].to_pylist(), key=lambda ids: hashlib.sha256(ids).digest())
     size = min(size, sum(map(len, arrays)) // _SAMPLE_BYTES_PER_DICTIONARY_BYTE)
     if len(arrays) < _MIN_SAMPLE_DOCS or size < _MIN_DICTIONARY_BYTES:
@@ -197,4 +203,9 @@ def _read_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    """PyArrow's view of a path in Spark's notation, which escapes no characters."""
+    scheme, found, rest = path.partition(":/")
+    if not found:
+        return fs.LocalFileSystem(), os.path.abspath(path)
+    scheme = "s3" if scheme == "s3a" else scheme
+    return fs.FileSystem.from_uri(f"{scheme}:/{quote(rest, safe='/:@')}")
