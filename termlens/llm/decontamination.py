@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from termlens.llm.arrays import equal_runs, owners_of, pack, ranges, scale, unpack
 from termlens.llm.cgk import KEYS_PER_WALK, best_alignment, lsh_keys, walks_for_recall
-from termlens.llm.frames import map_texts, named, text_of
+from termlens.llm.frames import map_texts, named
 from termlens.llm.words import folded_words, window_hashes
 from termlens.storage import checkpoint
 

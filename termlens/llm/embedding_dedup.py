@@ -91,7 +91,7 @@ def embedding_components(
 
 
 def quantise(vectors: pa.Array) -> pa.Array:
-    """Each vector's direction as int8 ``codes`` times a ``step``, and the length of the ``error``."""
+    """Each unit vector as int8 ``codes`` times a ``step``, and the length of the ``error``."""
     values, offsets = _scaled_values(vectors)
     lengths = np.diff(offsets)
     unit = values / np.repeat(np.sqrt(run_sums(values**2, offsets)), lengths)

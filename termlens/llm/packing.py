@@ -70,7 +70,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
-    """Join packed pieces into rows of ``sequence_id``, padded ``ids`` and the pieces' ``lengths``."""
+    """Join pieces into rows of ``sequence_id``, padded ``ids`` and the pieces' ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padding = F.lit(np.array([pad_id], ID_DTYPE).tobytes())

@@ -64,7 +64,7 @@ class Signatures:
         place, signing = ranges(_PARTS * bounds[signings], n_keys), np.repeat(signings, n_keys)
         order = np.lexsort([self.keys[place], -self._weights[place], frequencies[place], signing])
         rank = np.argsort(order).reshape(-1, _PARTS)
-        gains = (rank == rank.min(axis=1, keepdims=True)) | (rank == rank.max(axis=1, keepdims=True))
+        gains = (rank == rank.min(axis=1)[:, None]) | (rank == rank.max(axis=1)[:, None])
         before = offsets_of(gains.ravel()[order])
         before = before[:-1] - np.repeat(before[offsets_of(n_keys)[:-1]], n_keys)
         place = place[order]

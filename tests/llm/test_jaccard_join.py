@@ -40,7 +40,7 @@ def links_by_hand(rows, percent, width):
 
 
 def families():
-    """Near copies on both sides of the threshold, a chain, and texts that are mostly boilerplate."""
+    """Near copies on both sides of the threshold, a chain, and texts of mostly boilerplate."""
     dice = random.Random(2)
 
     def edited(text, n_edits):
@@ -53,7 +53,8 @@ def families():
     texts = []
     for n_words, n_copies in ((12, 5), (40, 10), (120, 150), (900, 6)):
         base = prose(dice, n_words)
-        texts += [base, *(edited(base, dice.randint(1, 2 + n_words // 40)) for _ in range(n_copies))]
+        texts.append(base)
+        texts += [edited(base, dice.randint(1, 2 + n_words // 40)) for _ in range(n_copies)]
     texts.append(prose(dice, 100))
     for _ in range(25):
         texts.append(edited(texts[-1], 1))
@@ -65,15 +66,16 @@ def families():
 
 
 @pytest.mark.parametrize(
-    ("percent", "width", "cramped"), [(90, 3, False), (80, 5, True), (50, 2, False), (100, 3, False)]
+    ("percent", "width", "cramped"),
+    [(90, 3, False), (80, 5, True), (50, 2, False), (100, 3, False)],
 )
 def test_components_equal_brute_force(spark, monkeypatch, percent, width, cramped):
     if cramped:
         monkeypatch.setattr(set_links, "HOME_WEIGHT", 8000)
         monkeypatch.setattr(limits, "MAX_BROADCAST_ROWS", 0)
     rows = families()
-    rows += [(1000 + n, rows[0][1]) for n in range(100)] + [(None, rows[0][1]), (999, ""), (998, "")]
-    rows += odd_rows()
+    rows += [(1000 + n, rows[0][1]) for n in range(100)]
+    rows += [(None, rows[0][1]), (999, ""), (998, ""), *odd_rows()]
     roots = smallest_reachable(link[:2] for link in links_by_hand(rows, percent, width))
     expected = [(id_, len(shingles(text, width)), roots.get(id_, id_)) for id_, text in rows]
     result = jaccard_components(corpus(spark, rows), percent / 100, width, block_bytes=60_000)

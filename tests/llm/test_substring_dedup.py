@@ -30,7 +30,9 @@ def by_hand(rows, window):
         yield doc_id, kept, len(words), len(removed), sorted(removed)
 
 
-@pytest.mark.parametrize(("window", "block_bytes"), [(35, 2**23), (35, 9000), (3, 20_000), (1, 2**20)])
+@pytest.mark.parametrize(
+    ("window", "block_bytes"), [(35, 2**23), (35, 9000), (3, 20_000), (1, 2**20)]
+)
 def test_removal_equals_brute_force(spark, window, block_bytes):
     dice = random.Random(1)
     passages = [prose(dice, n) for n in (34, 35, 36, 90)]

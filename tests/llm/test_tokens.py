@@ -44,7 +44,7 @@ def as_ids(value: bytes, dtype="<u4") -> list[int]:
 
 def some_rows(count):
     dice = random.Random(3)
-    return [(doc_id, prose(dice, dice.randint(1, 90))) for doc_id in dice.sample(range(5000), count)]
+    return [(n, prose(dice, dice.randint(1, 90))) for n in dice.sample(range(5000), count)]
 
 
 def assert_encodes_like_its_file(encoder, path, specials_as_text=False):
@@ -52,7 +52,8 @@ def assert_encodes_like_its_file(encoder, path, specials_as_text=False):
     tokenizer.encode_special_tokens = specials_as_text
     texts = [*random_texts(FRAGMENTS, 4000), *ODD_TEXTS[1:]]
     for part in (texts[:2000], texts[1500:], [""], []):
-        expected = [[*tokenizer.encode(t, add_special_tokens=False).ids, encoder.end_id] for t in part]
+        whole = (tokenizer.encode(text, add_special_tokens=False) for text in part)
+        expected = [[*encoding.ids, encoder.end_id] for encoding in whole]
         encoded = encoder.encode(pa.array(part, pa.string())).to_pylist()
         assert [as_ids(ids, encoder.dtype) for ids in encoded] == expected
 
@@ -132,7 +133,8 @@ def test_a_store_gives_back_all_ids_in_order(spark, tmp_path, encoder, ids_of, n
     assert_same_rows(
         [(row.doc_id, as_ids(row.ids)) for row in stored], [(n, ids_of(text)) for n, text in rows]
     )
-    assert [row.doc_id for row in stored] == [None, None, *sorted(n for n, _ in rows if n is not None)]
+    ascending = sorted(n for n, _ in rows if n is not None)
+    assert [row.doc_id for row in stored] == [None, None, *ascending]
     assert [row.start for row in stored[1:]] == [*accumulate(row.n_tokens for row in stored[:-1])]
 
     wanted = dict(rows[:8:3])
