@@ -1,8 +1,8 @@
 """Standard JSON parsing on top of ``from_json``.
 
-By itself ``from_json`` ignores whatever follows the first value, salvages parts of broken input
-and reads ``7`` and ``"7"`` alike. These expressions close the three gaps. Where an object gives a
-name twice, its last value wins.
+By itself ``from_json`` ignores whatever follows the first value, salvages parts of broken input,
+reads ``7`` and ``"7"`` alike and rewrites numbers. These expressions close those gaps. Where an
+object gives a name twice, its last value wins.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)("|\z)'
 _STRING_MARK = "'"
@@ -34,6 +34,9 @@ _TYPE_BY_START = {
     "t": "boolean",
     "f": "boolean",
 }
+_SEAL = "_seal"
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+_MAY_HOLD_NUMBER = r'\A(?:[-0-9\[{]|"-?Infinity"\z)'
 _LOOKS_LIKE_JSON = r"\A(?:[-0-9\[{]|(?:true|false)\z)"
 
 
@@ -47,9 +50,24 @@ def is_json(line_col: str) -> Column:
 def fields_as_text(line_col: str, *names: str) -> Column:
     """The named top-level fields as a struct, or null if the line is not exactly one JSON object.
 
-    Values other than strings and nulls are given as compact JSON text.
+    Values other than strings and nulls are given as compact JSON text, with numbers as written.
     """
-    return _fields(F.col(line_col), names)
+    line = F.col(line_col)
+    mark = F.concat(F.lit("<"), _seal(line), F.lit(">"))
+    opening, closing = F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"'))
+
+    def unquoted(quoted: Column) -> Column:
+        texts = (reduce(F.replace, (opening, closing, mark), quoted[name]) for name in names)
+        return F.struct(*(text.alias(name) for text, name in zip(texts, names)))
+
+    def with_own_numbers(fields: Column) -> Column:
+        # Few lines need the second parse, in which numbers pass as marked strings.
+        in_doubt = reduce(operator.or_, (fields[name].rlike(_MAY_HOLD_NUMBER) for name in names))
+        as_string = F.concat(F.lit("$1"), opening, F.lit("$2"), closing)
+        quoted = _fields(F.regexp_replace(line, F.lit(_UP_TO_NUMBER), as_string), names)
+        return F.when(in_doubt, let(quoted, unquoted)).otherwise(fields)
+
+    return let(_fields(line, names), with_own_numbers)
 
 
 @cache
@@ -97,28 +115,38 @@ def _last_of_each_name(members: Column) -> Column:
 
 
 def _fields(line: Column, names: Sequence[str]) -> Column:
-    return _parse(line, T.StructType([T.StructField(name, T.StringType()) for name in names]))[0]
+    fields = [T.StructField(name, T.StringType()) for name in (*names, _SEAL)]
+    return let(_parse(line, T.StructType(fields))[0], lambda record: record.dropFields(_SEAL))
 
 
 def _parse(line: Column, value_type: T.DataType) -> Column:
-    """An array that starts with the line's value, or null unless there is exactly one such value.
+    """An array that holds the line's value, or null unless there is exactly one such value.
 
-    The line is parsed inside an envelope whose end is reached only if nothing is left over.
+    The line is parsed as the middle one of three array elements. The others hold a digest of the
+    line, so no line can end the array early and still supply them.
     """
-    bare = F.when(line.startswith("{") & line.endswith("}"), line).otherwise(strip(line))
-    envelope = F.concat(F.lit('{"values":['), bare, F.lit(',null],"closed":true}'))
-    schema = (
-        T.StructType()
-        .add("values", T.ArrayType(value_type))
-        .add("closed", T.BooleanType())
-        .add("damage", T.StringType())
-    )
-
-    def if_intact(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["damage"].isNull() & (F.size(parsed["values"]) == 2)
-        return F.when(intact, parsed["values"])
-
-    return let(F.from_json(envelope, schema, _OPTIONS), if_intact)
+    schema = T.StructType().add("values", T.ArrayType(value_type)).add("damage", T.StringType())
+
+    def between_seals(digest: Column) -> Column:
+        bare = F.when(line.startswith("{") & line.endswith("}"), line).otherwise(strip(line))
+        seal = F.concat(F.lit(f'{{"{_SEAL}":"'), digest, F.lit('"}'))
+        envelope = F.concat(F.lit('{"values":['), F.concat_ws(",", seal, bare, seal), F.lit("]}"))
+
+        def is_seal(value: Column) -> Column:
+            return value == seal if isinstance(value_type, T.StringType) else value[_SEAL] == digest
+
+        def if_intact(parsed: Column) -> Column:
+            values = parsed["values"]
+            sealed = (F.size(values) == 3) & is_seal(F.get(values, 0)) & is_seal(F.get(values, 2))
+            return F.when(parsed["damage"].isNull() & sealed, F.array(values[1]))
+
+        return let(F.from_json(envelope, schema, _OPTIONS), if_intact)
+
+    return let(_seal(line), between_seals)
+
+
+def _seal(line: Column) -> Column:
+    return F.md5(line)
 
 
 def _mark_strings(line: Column) -> Column:

@@ -12,7 +12,8 @@ from termlens.sources.lines import scan_lines
 
 def parse_stopwords(lines: DataFrame) -> DataFrame:
     """Strip and lower-case each line, giving one ``word`` row per distinct non-empty result."""
-    return _words(lines).distinct()
+    words = lines.select(F.lower(strip(F.col("line"))).alias("word"))
+    return words.where("word != ''").distinct()
 
 
 def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
@@ -22,14 +23,11 @@ def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
 
 def collect_stopwords(lines: DataFrame) -> frozenset[str]:
     """The words of a table of stopword lines, as the set that tokenizing takes."""
-    fetched = limits.collect_bounded(_words(lines), limits.MAX_STOPWORDS, "stopword lines")
+    words = parse_stopwords(lines.coalesce(1))
+    fetched = limits.collect_bounded(words, limits.MAX_STOPWORDS, "distinct stopwords")
     return frozenset(fetched["word"].to_pylist())
 
 
 def load_stopwords(spark: SparkSession, path: str) -> frozenset[str]:
     """The words of a stopword file, as the set that tokenizing takes."""
     return collect_stopwords(scan_lines(spark, path))
-
-
-def _words(lines: DataFrame) -> DataFrame:
-    return lines.select(F.lower(strip(F.col("line"))).alias("word")).where("word != ''")
