@@ -25,8 +25,12 @@ def parse_json_strict(lines: DataFrame, fields: Mapping[str, str] = REVIEW_FIELD
 
 def parse_json(lines: DataFrame, fields: Mapping[str, str] = REVIEW_FIELDS) -> DataFrame:
     """Like ``parse_json_strict``, but values of other types are taken as their JSON text."""
-    record = json_values.fields_as_text("line", *fields)
-    return _with_fields(lines, record, fields).where("is_object").drop("is_object")
+    return parse_every_line(lines, fields).where("is_object").drop("is_object")
+
+
+def parse_every_line(lines: DataFrame, fields: Mapping[str, str] = REVIEW_FIELDS) -> DataFrame:
+    """Like ``parse_json``, but other lines stay, with null fields and ``is_object`` false."""
+    return _with_fields(lines, json_values.fields_as_text("line", *fields), fields)
 
 
 def read_json_strict(

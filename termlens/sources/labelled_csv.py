@@ -1,4 +1,9 @@
-"""Labelled text from CSV files with one record per line."""
+"""Labelled text from CSV files with one record per line.
+
+Commas separate fields. A field may stand in double quotes; inside them commas are text, and a
+backslash escapes a quote or a backslash. Absent and empty fields are null, surplus fields are
+ignored, and nothing is trimmed. Each line is matched on its own, so none can affect another.
+"""
 
 from __future__ import annotations
 
@@ -7,36 +12,102 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.sources.lines import read_lines
+from termlens.functions.expressions import let
+from termlens.operators.partitioning import lookup_join
+from termlens.sources.lines import read_lines, read_numbered_lines
+from termlens.storage import checkpoint
 
 HEADER = ("label", "text")
 
-_PARSER_MAX_FIELDS = 20_480
-_FIELD = r'(?:"(?:[^"\\]++|\\.)*+")?+[^,]*+'
+_QUOTED_TEXT = r'(?:[^"\\]++|\\.)*+'
+_FIELD_AND_COMMA = rf'(?s)((?:"{_QUOTED_TEXT}")?+[^,]*+),'
 
 
 def parse_labelled_csv(lines: DataFrame, header: Sequence[str] = HEADER) -> DataFrame:
-    """Parse CSV lines into one string column per name in ``header``.
+    """Parse CSV lines into one string column per name in a ``header`` that all files share.
 
     Blank lines are skipped, and so are headers wherever they stand, so files may be concatenated
-    or split freely. Inside double quotes a backslash escapes a quote or a backslash. Absent and
-    empty fields are null, surplus fields are ignored, and nothing is trimmed.
+    or split freely.
     """
+    records = _filled_lines(lines).where(F.col("content") != ",".join(header))
+
+    def record(fields: Column) -> Column:
+        return F.struct(*(_value(F.get(fields, n)).alias(name) for n, name in enumerate(header)))
+
+    return records.select(F.inline(F.array(let(_split(F.col("content")), record))))
+
+
+def triage_csv(lines: DataFrame) -> DataFrame:
+    """Parse numbered lines by their own file's header, adding ``label``, ``text`` and ``outcome``.
+
+    The header is a file's first line that is not blank; blank lines and copies of the header are
+    skipped. The outcome is ``bad_header`` unless the header names both columns exactly once, else
+    ``no_label``, ``no_text`` or ``ok``.
+    """
+    lines = _filled_lines(lines)
+    # Finding the first numbers before fetching their lines keeps all other text out of the shuffle.
+    firsts = checkpoint(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+    headers = (
+        lookup_join(lines, firsts, ["file_name", "line_no"], ["content"])
+        .groupBy("file_name")
+        .agg(F.min("content").alias("header"))
+        .withColumn("names", F.transform(_split(F.col("header")), _value))
+        .withColumns({f"{name}_at": _only_position(name) for name in HEADER})
+        .drop("names")
+    )
+    records = lookup_join(lines, checkpoint(headers), ["file_name"], ["line_no"])
+    is_readable = F.col("label_at").isNotNull() & F.col("text_at").isNotNull()
+
+    def record(fields: Column) -> Column:
+        return F.struct(*(_value(F.get(fields, f"{name}_at")).alias(name) for name in HEADER))
+
+    parsed = F.when(is_readable, let(_split(F.col("content")), record))
+    outcome = (
+        F.when(~is_readable, "bad_header")
+        .when(F.col("label").isNull(), "no_label")
+        .when(F.col("text").isNull(), "no_text")
+        .otherwise("ok")
+    )
+    return (
+        records.where("content != header")
+        .select("*", F.inline(F.array(parsed)))
+        .select("file_name", "line_no", *HEADER, outcome.alias("outcome"), "line")
+    )
+
+
+def read_labelled_csv(
+    spark: SparkSession, path: str, header: Sequence[str] | None = None
+) -> DataFrame:
+    """Read ``label`` and ``text`` by each file's own header, or all columns of a common ``header``.
+
+    Raises:
+        ValueError: If a file has records under a header that does not name both columns once.
+    """
+    if header is not None:
+        return parse_labelled_csv(read_lines(spark, path), header)
+    records = triage_csv(read_numbered_lines(spark, path))
+    if unreadable := records.where("outcome = 'bad_header'").select("file_name").first():
+        raise ValueError(f"the header of {unreadable[0]} must name label and text exactly once")
+    return records.select(*HEADER)
+
+
+def _filled_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are not blank, with their ``content`` before a final carriage return."""
     raw = F.col("line")
-    line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
-    records = lines.where(raw.rlike(r"\S") & (line != ",".join(header)))
-    schema = ", ".join(f"`{name}` string" for name in header)
-    record = F.from_csv(_without_excess_fields(line, len(header)), schema)
-    return records.select(F.inline(F.array(record)))
+    content = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
+    return lines.where(raw.rlike(r"\S")).withColumn("content", content)
+
+
+def _split(content: Column) -> Column:
+    return F.regexp_extract_all(F.concat(content, F.lit(",")), F.lit(_FIELD_AND_COMMA))
 
 
-def read_labelled_csv(spark: SparkSession, path: str, header: Sequence[str] = HEADER) -> DataFrame:
-    """Read CSV files whose header line lists the names in ``header``."""
-    return parse_labelled_csv(read_lines(spark, path), header)
+def _value(field: Column) -> Column:
+    inside = F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})', 1)
+    unquoted = F.when(field.startswith('"'), F.regexp_replace(inside, r'\\(["\\])', "$1"))
+    return F.when(~field.isin("", '""'), unquoted.otherwise(field))
 
 
-def _without_excess_fields(line: Column, n_fields: int) -> Column:
-    """Cut surplus fields off a line that could hold more than the CSV parser accepts."""
-    wanted = rf"(?s)\A{_FIELD}(?:,{_FIELD}){{0,{n_fields - 1}}}"
-    is_long = F.octet_length(line) >= _PARSER_MAX_FIELDS
-    return F.when(is_long, F.regexp_extract(line, wanted, 0)).otherwise(line)
+def _only_position(name: str) -> Column:
+    is_unique = F.size(F.filter("names", lambda other: other == name)) == 1
+    return F.when(is_unique, F.array_position("names", name).cast("int") - 1)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termlens.operators.partitioning import lookup_join, spread_small_input
 from termlens.storage import checkpoint
 
+LINES_PER_PART = 250_000
+
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan UTF-8 files into ``line``. Only a line feed ends a line; parsers drop a CR before it."""
@@ -19,11 +23,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread_small_input(scan_lines(spark, path).select("line"))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, path: str, digest: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """Read text files into ``file_name``, ``line_no`` (from 1) and ``line``.
 
     Each input split numbers its own lines and is then shifted by the splits before it, so even a
-    single huge file is read in parallel and the numbers don't depend on how it was split.
+    single huge file is read in parallel and the numbers don't depend on how it was split. The
+    lines are stored in between. To store something smaller, ``digest`` may replace ``line`` by
+    other columns; it must keep every row and the remaining columns.
     """
     placed = scan_lines(spark, path).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -31,16 +39,41 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         "line",
     )
-    lines = checkpoint(spread_small_input(placed))
+    lines = checkpoint(digest(spread_small_input(placed)))
     splits = lines.groupBy("file_name", "split").agg(
         F.count("*").alias("n_lines"), F.max("position").alias("last_position")
     )
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = checkpoint(splits.withColumn("shift", last_line_no - F.col("last_position")))
     numbered = lookup_join(lines, shifts, ["file_name", "split"], spread_by=["position"])
-    return numbered.selectExpr("file_name", "position + shift AS line_no", "line")
+    content = lines.drop("file_name", "split", "position").columns
+    return numbered.selectExpr("file_name", "position + shift AS line_no", *content)
+
+
+def read_named_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files into ``file_name`` and ``line``, in one pass."""
+    named = scan_lines(spark, path).select(F.col("_metadata.file_path").alias("file_name"), "line")
+    return spread_small_input(named)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write a table's ``line`` column as text files into a new folder, one file per task."""
     lines.select("line").write.text(folder)
+
+
+def restore_files(lines: DataFrame, folder: str) -> None:
+    """Write numbered lines out as their files, in order, each under ``file=<its file_key>``.
+
+    A file is cut at fixed line numbers, so no task gets a huge one, and the result is the same
+    however the table is stored.
+    """
+    part = F.floor(F.col("line_no") / LINES_PER_PART)
+    keyed = lines.withColumns({"file": file_key(F.col("file_name")), "part": part})
+    folders = ("file", "part")
+    ordered = keyed.repartition(*folders).sortWithinPartitions(*folders, "line_no", "line")
+    ordered.select(*folders, "line").write.partitionBy(*folders).text(folder)
+
+
+def file_key(file_name: Column) -> Column:
+    """A stand-in for a file name that is safe in any path."""
+    return F.concat(F.lit("f"), F.md5(file_name))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from termlens import storage
 from termlens.functions.text import escape_line_breaks, fixed_decimals
 from termlens.operators.dictionary import category_lines, term_line
+from termlens.sources.lines import read_numbered_lines
 
 FEATURES_SCHEMA = T.StructType().add("label", T.StringType()).add("selectedFeatures", VectorUDT())
 
@@ -52,9 +53,7 @@ def write_text_file(lines: DataFrame, path: str, order: Sequence[str] = ("line",
 
 def read_text_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a written report back as ``line_no`` (from 1) and ``line``."""
-    lines = F.regexp_extract_all("value", F.lit("([^\n]*)\n"))
-    numbered = spark.read.text(path, wholetext=True).select(F.posexplode(lines))
-    return numbered.select((F.col("pos") + 1).alias("line_no"), F.col("col").alias("line"))
+    return read_numbered_lines(spark, path).select(F.col("line_no").cast("int"), "line")
 
 
 def write_term_report(ranked: DataFrame, path: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import json
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -18,14 +19,21 @@ from termlens.sources.json_reviews import (
     read_json_strict,
     triage_lines,
 )
-from termlens.sources.labelled_csv import read_labelled_csv
+from termlens.sources.labelled_csv import HEADER, read_labelled_csv
 from termlens.sources.lines import read_numbered_lines
 from termlens.sources.local import local_table
 from termlens.sources.stopwords import load_stopwords, read_stopwords
 from tests import awkward
-from tests.support import assert_same_rows, rows_of, session_settings
+from tests.support import assert_same_rows, random_texts, rows_of, session_settings
 
 JSON_TYPES = {str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+ENVELOPE_BREAKERS = [
+    '{"category":"inj1","summary":"x y"},null],"closed":true}',
+    '{"category":"first"}],"values":[{"category":"inj2","summary":"x"}',
+    '{"category":"first"}],"values":[{},{"category":"inj2","summary":"x"}',
+    '{"category":"inj3","summary":"x"},null],"z":[1',
+    '{"category":"inj4"},{}]}',
+]
 
 
 def damaged_lines() -> list[str]:
@@ -33,11 +41,13 @@ def damaged_lines() -> list[str]:
     dice = random.Random(1)
     sound = [line for line in awkward.EXPORT_LINES if 2 < len(line) < 200 and "\\ud" not in line]
     lines = [*sound, '{"category":NaN}', '{"category":"a","summary":"\\x,"k":1}', "-1.5e3", "tru"]
+    lines += ENVELOPE_BREAKERS
+    insertions = ["", *'"\\,:{}[] \t7x\uffff', ",null]", '],"values":[', ',{"_seal":""}]}']
     for _ in range(6000):
         line = dice.choice(sound)
         start = dice.randrange(len(line))
         end = dice.choice([start, start + 1, start + 5, len(line)])
-        lines.append(line[:start] + dice.choice(["", *'"\\,:{}[] \t7x']) + line[end:])
+        lines.append(line[:start] + dice.choice(insertions) + line[end:])
     return lines
 
 
@@ -80,6 +90,23 @@ def test_field_types_of_damaged_lines(spark):
     )
 
 
+def test_huge_numbers_and_deep_nesting_in_other_fields_do_not_matter(spark, tmp_path):
+    others = ["9" * 1100, "0." + "1" * 5000, "[" * 1100 + "]" * 1100]
+    others.append('{"a":' * 3000 + "1" + "}" * 3000)
+    lines = [f'{{"other":{other},"category":"A","summary":"7"}}' for other in others]
+    (tmp_path / "a.jsonl").write_text("\n".join(lines))
+    for read in (read_json, read_json_strict):
+        assert rows_of(read(spark, str(tmp_path))) == [("A", "7", None)] * len(lines)
+
+
+def test_numbers_taken_as_text_are_not_rewritten(spark, tmp_path):
+    values = ["12345678.5", "0.1234567890123456789012", "1e400", "-1E400", "-0", "2.50", "7"]
+    values += ['[1.0e3,"1.0e3 \\" 5",-2.50]', '{"9":{"x":1.10}}']
+    lines = [f'{{"id":-1.5,"category": {value},"summary":"1.50 \\"x\\""}}' for value in values]
+    (tmp_path / "a.jsonl").write_text("\n".join(lines))
+    assert_same_rows(read_json(spark, str(tmp_path)), [(v, '1.50 "x"', None) for v in values])
+
+
 def test_json_files_may_be_compressed_and_use_any_field_names(spark, tmp_path):
     (tmp_path / "a.jsonl").write_bytes('﻿{"tag":"é","body.text":"x"}\r\n{bad\n'.encode())
     (tmp_path / "b.jsonl.gz").write_bytes(gzip.compress(b'{"tag":7,"body.text":[1, "a"]}'))
@@ -106,6 +133,30 @@ def test_csv_files_each_have_a_header_and_may_be_very_ragged(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("header", [HEADER, None])
+def test_csv_records_come_back_whatever_their_neighbours(spark, tmp_path, header):
+    def field(value):
+        needs_quotes = "," in value or '"' in value or len(value) % 2
+        return '"' + re.sub(r'(["\\])', r"\\\1", value) + '"' if needs_quotes else value
+
+    texts = random_texts(["a", " ", ",", '"', "\\", "\uffff", "\x00", "#", "\t", "\u2028"], 3000)
+    records = [(f"sound{n}", text) for n, text in enumerate(texts)] + [("sound", "a\uffffb c.")]
+    lines = [line for label, text in records for line in (f"x,{text}", f"{label},{field(text)}")]
+    (tmp_path / "a.csv").write_text("\n".join(["label,text", *lines]))
+    parsed = read_labelled_csv(spark, str(tmp_path), header)
+    assert parsed.count() == len(lines)
+    assert_same_rows(parsed.where("label != 'x'"), records)
+
+
+def test_csv_columns_follow_each_file_s_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('\n"text",id,label\nplot,1,Book\n')
+    (tmp_path / "b.csv").write_text("label,text\nTech,cable\n")
+    assert rows_of(read_labelled_csv(spark, str(tmp_path))) == [("Book", "plot"), ("Tech", "cable")]
+    (tmp_path / "c.csv").write_text("label,body\nToys,ball\n")
+    with pytest.raises(ValueError, match="c.csv"):
+        read_labelled_csv(spark, str(tmp_path))
+
+
 def test_csv_columns_follow_the_given_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,text,label\n1,plot,Book\n")
     records = read_labelled_csv(spark, str(tmp_path), ("id", "text", "label"))
@@ -125,11 +176,13 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, spli
     )
 
 
-def test_stopword_file_is_cleaned_and_bounded(spark, tmp_path, monkeypatch):
+def test_stopwords_are_cleaned_and_only_distinct_ones_are_bounded(spark, tmp_path, monkeypatch):
     path = tmp_path / "stop.txt"
     path.write_bytes("The\r\n\n  the \nÜBER\ntwo words".encode())
     assert rows_of(read_stopwords(spark, path.as_uri())) == [("the",), ("two words",), ("über",)]
     assert load_stopwords(spark, str(path)) == {"the", "two words", "über"}
+    monkeypatch.setattr(limits, "MAX_STOPWORDS", 3)
+    assert len(load_stopwords(spark, str(path))) == 3
     monkeypatch.setattr(limits, "MAX_STOPWORDS", 2)
     with pytest.raises(limits.LimitExceeded):
         load_stopwords(spark, str(path))
