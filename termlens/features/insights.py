@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens import limits
-from termlens.features.model import FeatureModel, term_frequencies
+from termlens.features.model import FeatureModel
 from termlens.features.selection import (
     NUM_FEATURES,
     build_vocabulary,
@@ -17,19 +16,24 @@ from termlens.features.selection import (
     selected_terms,
 )
 from termlens.functions.expressions import constant
+from termlens.functions.statistics import association
 from termlens.functions.vectors import (
     largest_entries,
     nonzero_entries,
     vector_indices,
     vector_values,
 )
-from termlens.learning.kernels import dot_products
-from termlens.operators.counters import term_occurrences
-from termlens.operators.partitioning import lookup_join
+from termlens.learning.kernels import COSINE_SCHEMA, PAIR_COUNT_SCHEMA, cosines_in_tile, count_pairs
+from termlens.operators.counters import term_frequencies, term_occurrences
+from termlens.operators.partitioning import lookup_join, salt
+from termlens.operators.ranking import top_k_per_group
+from termlens.operators.term_scores import CELLS, is_over_represented
 from termlens.profiles import VocabularyRules
-from termlens.sources.local import local_table
 from termlens.storage import checkpoint
 
+_CENTROIDS_PER_BLOCK = 512
+_CORRELATION_DECIMALS = 9
+
 
 def tfidf_entries(
     docs: DataFrame, id_col: str, rules: VocabularyRules = VocabularyRules()
@@ -87,41 +91,65 @@ def selection_frequencies(
 def centroid_similarity(docs: DataFrame, model: FeatureModel) -> DataFrame:
     """The cosine between the mean vectors of every two categories, and the terms they share.
 
-    The centroids form a matrix of the size of a linear model. Each centroid is multiplied by that
-    matrix, as a document is when it is scored, so no join has to pair up categories per term.
+    The categories are dealt into blocks, and every two blocks are multiplied in a task of their
+    own. So nothing is collected, and no join has to pair up categories per term.
     """
-    n_labels, n_terms = len(model.labels), len(model.terms)
-    limits.check_size(2 * n_labels * n_terms, limits.MAX_WEIGHTS, "centroid weights")
-    label_idx = model.label_idx(F.col("category"), allow_unseen=False).alias("label_idx")
-    sums = checkpoint(
+    cell = F.when(F.col("feature_idx").isNotNull(), F.struct("feature_idx", "weight"))
+    centroids = checkpoint(
         model.vectorize(docs)
-        .select(label_idx, F.inline(nonzero_entries("features")))
-        .groupBy("label_idx", "feature_idx")
+        .select("category", F.inline_outer(nonzero_entries("features")))
+        .groupBy("category", "feature_idx")
         .agg(F.sum("weight").alias("weight"))
+        .groupBy("category")
+        .agg(F.collect_list(cell).alias("cells"))
+        .selectExpr("category AS name", "cells.feature_idx AS indices", "cells.weight AS values")
     )
-    rows, columns, weights = limits.collect_bounded(sums, limits.MAX_WEIGHTS, "weights").columns
-    centroids = np.zeros((n_labels, n_terms))
-    centroids[rows.to_numpy(), columns.to_numpy()] = weights.to_numpy()
-    lengths = np.linalg.norm(centroids, axis=1)
-    lengths[lengths == 0] = 1.0
-
-    labels = local_table(docs.sparkSession, enumerate(model.labels), "label_idx int, name string")
-    entries = F.collect_list(F.struct("feature_idx", "weight")).alias("entries")
-    indices, values = F.col("entries.feature_idx"), F.col("entries.weight")
-    products = F.arrays_zip(
-        constant(model.labels, "array<string>").alias("other"),
-        dot_products([np.sign(centroids)], indices, F.transform(values, F.sign)).alias("shared"),
-        dot_products([centroids / lengths[:, None]], indices, values).alias("projection"),
-    )
-    own_length = constant(lengths.tolist(), "array<double>")[F.col("label_idx")]
+    fitting = limits.MAX_WEIGHTS // (8 * len(model.terms) + 1)
+    n_blocks = centroids.count() // min(max(fitting, 1), _CENTROIDS_PER_BLOCK) + 1
     return (
-        labels.join(sums.groupBy("label_idx").agg(entries), "label_idx", "left")
-        .select("label_idx", "name", F.inline(products))
-        .where(F.col("name") < F.col("other"))
+        centroids.withColumn("block", salt(["name"], n_blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .groupBy("low", "high")
+        .applyInArrow(cosines_in_tile, COSINE_SCHEMA)
+        .toDF("category_a", "category_b", "n_shared_terms", "cosine")
+    )
+
+
+def correlated_features(docs: DataFrame, model: FeatureModel, k: int = 5) -> DataFrame:
+    """Rank, for each feature, the ``k`` others whose presence correlates most with its own.
+
+    Each task adds its documents to one matrix of features by features, and only its filled cells
+    are shuffled. That suits a selection of a few thousand terms, not a whole vocabulary.
+    """
+    # One more feature, which every document has, counts the documents.
+    everywhere = len(model.terms)
+    indices = F.array_append(vector_indices("tf"), everywhere).alias("indices")
+    counts = checkpoint(
+        term_frequencies(docs, model.terms)
+        .select(indices)
+        .mapInArrow(lambda batches: count_pairs(everywhere + 1, batches), PAIR_COUNT_SCHEMA)
+        .groupBy("low", "high")
+        .agg(F.sum("n_both").alias("a"))
+    )
+    holders = dict(counts.where("low = high").select("low", "a").collect())
+    doc_freq = constant([holders.get(n, 0) for n in range(everywhere)], "array<bigint>")
+    a, b, c, d = map(F.col, CELLS)
+    spread = F.sqrt(((a + b).cast("double") * (c + d)) * ((a + c).cast("double") * (b + d)))
+    terms = constant(model.terms, "array<string>")
+    pairs = (
+        counts.where((F.col("low") < F.col("high")) & (F.col("high") < everywhere))
+        .withColumns({"b": doc_freq[F.col("low")] - a, "c": doc_freq[F.col("high")] - a})
+        .withColumn("d", holders.get(everywhere, 0) - a - b - c)
+        .where(is_over_represented())
+        .withColumn("correlation", F.least(association(*CELLS) / spread, F.lit(1.0)))
+        .withColumn("own", F.explode(F.array("low", "high")))
         .select(
-            F.col("name").alias("category_a"),
-            F.col("other").alias("category_b"),
-            F.col("shared").cast("int").alias("n_shared_terms"),
-            F.least(F.col("projection") / own_length, F.lit(1.0)).alias("cosine"),
+            terms[F.col("own")].alias("term"),
+            terms[F.expr("low + high - own")].alias("partner"),
+            a.alias("n_both"),
+            "correlation",
+            F.round("correlation", _CORRELATION_DECIMALS).alias("rounded"),
         )
     )
+    return top_k_per_group(pairs, ["term"], "rounded", "partner", k, "partner_rank").drop("rounded")

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import compress, count
 
 import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from termlens.features.selection import NUM_FEATURES, count_occurrences, selecte
 from termlens.functions.expressions import constant
 from termlens.functions.text import is_present
 from termlens.functions.vectors import nonzero_entries
+from termlens.operators.counters import term_frequencies
 from termlens.profiles import VocabularyRules
 from termlens.sources.local import local_table
 
@@ -30,7 +30,7 @@ class FeatureModel:
     """Everything that is needed to treat new documents exactly like the training documents.
 
     Attributes:
-        labels: The classes, in ``label_idx`` order.
+        labels: The classes in ``label_idx`` order, if a classifier is to be trained.
         terms: The features, in ``feature_idx`` order.
         idf: Each feature's weight.
         strength_ranks: Each feature's place in the selection, from 1, if it was selected here.
@@ -105,6 +105,16 @@ class FeatureModel:
         return local_table(spark, zip(count(), self.terms, self.idf, ranks), _TERMS_SCHEMA)
 
 
+def fit_terms(
+    docs: DataFrame,
+    label_col: str = "category",
+    k: int = NUM_FEATURES,
+    rules: VocabularyRules = VocabularyRules(),
+) -> FeatureModel:
+    """Like ``fit_features``, but the model has no classes, so there may be any number of labels."""
+    return _collect_models(selected_terms(count_occurrences(docs, label_col, rules), k), [()])[0]
+
+
 def fit_features(
     docs: DataFrame,
     label_col: str = "category",
@@ -124,7 +134,7 @@ def fit_features_per_run(
 ) -> list[FeatureModel]:
     """Fit an independent model on the documents of each condition, reading the text only once."""
     histogram = count_occurrences(docs, label_col, rules, runs)
-    return _collect_models(selected_terms(histogram, k), histogram.label_sizes)
+    return _collect_models(selected_terms(histogram, k), histogram.classes())
 
 
 def vectorize_per_run(
@@ -153,19 +163,6 @@ def vectorize_per_run(
     return listed.select(*columns, F.inline_outer("_variants")).where("run IS NOT NULL")
 
 
-def term_frequencies(docs: DataFrame, terms: Sequence[str], output_col: str = "tf") -> DataFrame:
-    """Count ``tokens`` into a sparse vector over ``terms``; other tokens are ignored."""
-    # ``from_vocabulary`` would hand the terms to the JVM one call at a time.
-    jvm = docs.sparkSession._jvm
-    string_array = jvm.java.lang.Class.forName("[Ljava.lang.String;")
-    parser = jvm.com.fasterxml.jackson.databind.ObjectMapper()
-    vocabulary = parser.readValue(json.dumps(list(terms)), string_array)
-    counter = CountVectorizerModel(
-        jvm.org.apache.spark.ml.feature.CountVectorizerModel("term_frequencies", vocabulary)
-    )
-    return counter.setInputCol("tokens").setOutputCol(output_col).transform(docs)
-
-
 def tfidf(
     df: DataFrame, idf: Sequence[float], input_col: str = "tf", output_col: str = "tfidf"
 ) -> DataFrame:

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from termlens import limits
 from termlens.functions.expressions import constant
-from termlens.functions.statistics import chi_square_tail, repeatable_sum
+from termlens.functions.statistics import chi_square_tail, repeatable_sum, round_significant
+from termlens.functions.text import is_present
 from termlens.operators.counters import count_labels, term_occurrences
+from termlens.operators.partitioning import lookup_join, salted_join
 from termlens.operators.ranking import number_rows, top_k_per_group
 from termlens.profiles import VocabularyRules
-from termlens.sources.local import local_table
 from termlens.storage import checkpoint
 
 NUM_FEATURES = 2_000
@@ -32,7 +33,7 @@ _VOCABULARY = ("run", "term", "term_idx", "term_count", "doc_freq", "idf")
 _P_VALUE_STEPS = float(2**53)
 
 # Different tables often have the same statistic; this keeps rounding noise from parting them.
-_STATISTIC_DECIMALS = 9
+_STATISTIC_DIGITS = 11
 
 
 @dataclass(frozen=True)
@@ -42,28 +43,36 @@ class TermHistogram:
     Attributes:
         cells: ``run``, ``label``, ``term``, ``tf`` (at least 1) and ``n_docs``.
         n_cells: The number of those rows.
-        label_sizes: For each run, the documents per label: largest first, then by name.
+        labels: ``run``, ``label`` and its ``size`` in documents.
+        docs_per_run: The number of documents in each run.
+        labels_per_run: The number of labels in each run.
         rules: The bounds under which terms become features.
     """
 
     cells: DataFrame
     n_cells: int
-    label_sizes: Sequence[dict[str, int]]
+    labels: DataFrame
+    docs_per_run: Sequence[int]
+    labels_per_run: Sequence[int]
     rules: VocabularyRules
 
     @property
     def n_docs(self) -> Column:
         """The number of documents in a row's run."""
-        return self._of_run([sum(sizes.values()) for sizes in self.label_sizes])
+        return constant(self.docs_per_run, "array<bigint>")[F.col("run")]
 
     @property
     def n_labels(self) -> Column:
         """The number of labels in a row's run."""
-        return self._of_run([len(sizes) for sizes in self.label_sizes])
+        return constant(self.labels_per_run, "array<bigint>")[F.col("run")]
 
-    @staticmethod
-    def _of_run(values: list[int]) -> Column:
-        return constant(values, "array<bigint>")[F.col("run")]
+    def classes(self) -> list[list[str]]:
+        """Fetch each run's labels, as a classifier needs them: largest first, then by name."""
+        limits.check_size(max(self.labels_per_run), limits.MAX_CLASSES, "classes")
+        names: list[list[str]] = [[] for _ in self.labels_per_run]
+        for row in sorted(self.labels.collect(), key=lambda row: (-row["size"], row["label"])):
+            names[row["run"]].append(row["label"])
+        return names
 
 
 def index_labels(docs: DataFrame, label_col: str = "category") -> DataFrame:
@@ -72,6 +81,19 @@ def index_labels(docs: DataFrame, label_col: str = "category") -> DataFrame:
     return number_rows(sizes, [F.desc("n_docs"), label_col], "label_idx", start=0)
 
 
+def with_label_idx(
+    docs: DataFrame, labels: DataFrame, id_col: str, label_col: str = "category"
+) -> DataFrame:
+    """Add the ``label_idx`` from a stored table of ``index_labels``, however large that is.
+
+    Unseen labels get the next free index, and missing ones null.
+    """
+    n_labels, lookup = labels.count(), labels.select(label_col, "label_idx")
+    found = lookup_join(docs, lookup, [label_col], [id_col], "left", max_lookup_rows=n_labels)
+    unseen = F.when(is_present(F.col(label_col)), n_labels)
+    return found.withColumn("label_idx", F.coalesce("label_idx", unseen))
+
+
 def count_occurrences(
     docs: DataFrame,
     label_col: str | None = "category",
@@ -105,14 +127,34 @@ def count_occurrences(
     per_label = counts.groupBy("run", "label").agg(
         F.expr("sum(n_docs) FILTER (WHERE term IS NULL) AS size"), F.count("term").alias("n_cells")
     )
-    label_sizes: list[dict[str, int]] = [{} for _ in range(len(member) or 1)]
-    labels = limits.collect_bounded(per_label, limits.MAX_LABELS, "labels")
-    if labels["label"].null_count:
+    few = per_label.limit(limits.MAX_BROADCAST_ROWS + 1).toArrow()
+    if limits.can_broadcast(few.num_rows):
+        labels = docs.sparkSession.createDataFrame(few)
+        totals = few.group_by("run").aggregate(
+            [("size", "sum"), ("n_cells", "sum"), ("run", "count"), ("label", "count")]
+        )
+    else:
+        labels = checkpoint(per_label)
+        totals = labels.groupBy("run").agg(
+            *(F.sum(name).alias(f"{name}_sum") for name in ("size", "n_cells")),
+            *(F.count(name).alias(f"{name}_count") for name in ("run", "label")),
+        )
+        totals = totals.toArrow()
+    if totals["label_count"].to_pylist() != totals["run_count"].to_pylist():
         raise ValueError(f"features cannot be fitted on documents whose {label_col} is null")
-    for row in labels.sort_by([("size", "descending"), ("label", "ascending")]).to_pylist():
-        label_sizes[row["run"]][row["label"]] = row["size"]
-    n_cells = sum(labels["n_cells"].to_pylist())
-    return TermHistogram(counts.where("term IS NOT NULL"), n_cells, label_sizes, rules)
+
+    def per_run(total: str) -> list[int]:
+        values = dict(zip(totals["run"].to_pylist(), totals[total].to_pylist()))
+        return [values.get(run, 0) for run in range(len(member) or 1)]
+
+    return TermHistogram(
+        cells=counts.where("term IS NOT NULL"),
+        n_cells=sum(per_run("n_cells_sum")),
+        labels=labels.drop("n_cells"),
+        docs_per_run=per_run("size_sum"),
+        labels_per_run=per_run("label_count"),
+        rules=rules,
+    )
 
 
 def build_vocabulary(histogram: TermHistogram) -> DataFrame:
@@ -140,17 +182,16 @@ def chi2_feature_test(histogram: TermHistogram) -> DataFrame:
     Every distinct TF-IDF value of a term, 0 included, is a level of its own. Adds ``statistic``,
     ``dof`` and ``p_value``.
     """
-    terms = _cut_to_vocabulary(_concentrations(histogram), histogram).withColumns(
+    terms = _cut_to_vocabulary(_deviations(histogram), histogram).withColumns(
         {"n_without": histogram.n_docs - F.col("doc_freq"), "n_labels": histogram.n_labels}
     )
-    # A level of m documents adds concentration / m - m. The level 0 deviates from expectation by
-    # just the opposite of all others pooled, so neither it nor any empty cell has to be listed.
-    zero_level = "if(n_without = 0, 0, (pooled - double(doc_freq) * doc_freq) / n_without)"
-    statistic = f"greatest(round(levels - doc_freq + {zero_level}, {_STATISTIC_DECIMALS}), 0)"
-    dof = "if(idf = 0, 0, int((n_tfs - int(n_without = 0)) * (n_labels - 1)))"
-    return terms.selectExpr(
-        *_VOCABULARY, f"if({dof} = 0, 0, {statistic}) AS statistic", f"{dof} AS dof"
-    ).withColumn("p_value", chi_square_tail(F.col("statistic"), F.col("dof")))
+    # The level 0 deviates from expectation by just the opposite of all others pooled, so it does
+    # not have to be listed.
+    statistic = F.expr("levels + if(n_without = 0, 0, pooled * doc_freq / n_without)")
+    dof = F.expr("if(idf = 0, 0, int((n_tfs - int(n_without = 0)) * (n_labels - 1)))")
+    statistic = F.when(dof == 0, 0.0).otherwise(round_significant(statistic, _STATISTIC_DIGITS))
+    tests = terms.select(*_VOCABULARY, statistic.alias("statistic"), dof.alias("dof"))
+    return tests.withColumn("p_value", chi_square_tail(F.col("statistic"), F.col("dof")))
 
 
 def select_features(tests: DataFrame, k: int = NUM_FEATURES) -> DataFrame:
@@ -173,49 +214,51 @@ def selected_terms(histogram: TermHistogram, k: int = NUM_FEATURES) -> DataFrame
     return select_features(chi2_feature_test(histogram), k)
 
 
-def _concentrations(histogram: TermHistogram) -> DataFrame:
-    """Each term's totals, and how strongly its documents gather under few labels.
+def _deviations(histogram: TermHistogram) -> DataFrame:
+    """Each term's totals, and sums of ``(observed - expected) ** 2 / expected`` over all labels.
 
-    A set of documents with ``o`` under a label has the *concentration* ``sum(rarity * o ** 2)``,
-    where a label's rarity is 1 over its share of the run. ``pooled`` is that of all documents with
-    the term; ``levels`` adds up that of each ``tf``, divided by its number of documents.
+    ``levels`` is that sum over the documents of each ``tf``, and ``pooled`` the one for all
+    documents with the term taken together, which go by the ``tf`` 0 here. A label without such
+    documents adds just its expected count, so empty cells do not have to be listed.
     """
-    rarities = []
-    for run, sizes in enumerate(histogram.label_sizes):
-        n_docs = sum(sizes.values())
-        rarities += [(run, label, n_docs / size) for label, size in sizes.items()]
-    labels = local_table(
-        histogram.cells.sparkSession, rarities, "run int, label string, rarity double"
+    level = ["run", "term", "tf"]
+    has_few_labels = limits.can_broadcast(sum(histogram.labels_per_run))
+    if has_few_labels:
+        # A term then has few cells, and one shuffle serves all the steps below.
+        by_term = histogram.cells.repartition("run", "term")
+        cells = by_term.join(F.broadcast(histogram.labels), ["run", "label"])
+    else:
+        cells = salted_join(histogram.cells, histogram.labels, ["run", "label"], ["term"])
+    cells = (
+        cells.withColumn("tf", F.expr("explode(array(tf, 0))"))
+        .groupBy(*level, "label")
+        .agg(F.expr("sum(n_docs) AS observed"), F.expr("max(size) AS size"))
     )
-    # Each cell is counted twice, by level and by label, all within one shuffle by term.
-    margins = (
-        histogram.cells.repartition("run", "term")
-        .join(F.broadcast(labels), ["run", "label"])
-        .withColumn("is_level", F.expr("explode(array(true, false))"))
-        .withColumn("concentration", F.expr("rarity * n_docs * n_docs"))
-        .groupBy(
-            "run",
-            "term",
-            F.expr("if(is_level, tf, NULL) AS tf"),
-            F.expr("if(is_level, NULL, label) AS label"),
-        )
+    if has_few_labels:
+        cells = cells.withColumn("at_level", F.sum("observed").over(Window.partitionBy(*level)))
+    else:
+        cells = checkpoint(cells)
+        totals = cells.groupBy(*level).agg(F.expr("sum(observed) AS at_level"))
+        cells = salted_join(cells, totals, level, ["label"])
+
+    expected = F.col("at_level") * (F.col("size") / histogram.n_docs)
+    excess = F.col("observed") - expected
+    unlisted = F.sum("observed") * ((histogram.n_docs - F.sum("size")) / histogram.n_docs)
+    levels = (
+        cells.withColumn("deviation", excess * excess / expected)
+        .groupBy(*level)
         .agg(
-            F.expr("sum(n_docs) AS n_docs"),
-            F.expr("max(rarity) AS rarity"),
-            repeatable_sum("concentration").alias("concentration"),
-        )
-        .selectExpr(
-            "*",
-            "if(label IS NULL, concentration / n_docs, 0) AS level",
-            "if(label IS NULL, 0, rarity * n_docs * n_docs) AS pool",
+            F.sum("observed").alias("n_docs"),
+            (repeatable_sum("deviation") + unlisted).alias("total"),
         )
+        .withColumn("own", F.expr("if(tf > 0, total, 0)"))
     )
-    return margins.groupBy("run", "term").agg(
+    return levels.groupBy("run", "term").agg(
         F.expr("sum(tf * n_docs) AS term_count"),
-        F.expr("sum(if(label IS NULL, n_docs, 0)) AS doc_freq"),
-        F.expr("count(tf) AS n_tfs"),
-        repeatable_sum("level").alias("levels"),
-        repeatable_sum("pool").alias("pooled"),
+        F.expr("max(n_docs) AS doc_freq"),
+        F.expr("count(*) - 1 AS n_tfs"),
+        repeatable_sum("own").alias("levels"),
+        F.expr("max(if(tf = 0, total, 0)) AS pooled"),
     )
 
 

@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LIMB = float(2**44)
+_LIMB = float(2**30)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -49,17 +49,23 @@ def chi_square_tail(statistic: Column, dof: Column) -> Column:
 
 @cache
 def repeatable_sum(value_col: str) -> Column:
-    """Add up to half a million doubles, to 13 decimals, with the same result in any row order.
+    """Add up to billions of doubles, to 18 decimals, with the same result in any row order.
 
-    Each value is cut into three integers, which unlike doubles add up exactly, and unlike wide
+    Each value is cut into four integers, which unlike doubles add up exactly, and unlike wide
     decimals add up fast.
     """
-    value = F.col(value_col)
-    high = (value / _LIMB).cast("bigint")
-    rest = value - high * _LIMB
-    whole = rest.cast("bigint")
-    fraction = F.rint((rest - whole) * _LIMB).cast("bigint")
-    return F.sum(high) * _LIMB + (F.sum(whole) + F.sum(fraction) / _LIMB)
+    rest, sums = F.col(value_col), []
+    for unit in (_LIMB, 1.0, 1 / _LIMB, 1 / _LIMB**2):
+        limb = (rest / unit).cast("bigint")
+        sums.append(F.sum(limb) * unit)
+        rest = rest - limb * unit
+    return sums[0] + (sums[1] + (sums[2] + sums[3]))
+
+
+def round_significant(value: Column, digits: int, smallest: float = 1e-6) -> Column:
+    """Round a value of at least 0 to ``digits`` digits, but no finer than at ``smallest``."""
+    scale = F.pow(10.0, digits - F.ceil(F.log10(F.greatest(value, F.lit(smallest)))))
+    return F.rint(value * scale) / scale
 
 
 def unit_hash(key: Column, seed: int) -> Column:

@@ -1,7 +1,7 @@
 """Size bounds for everything that is broadcast or held outside the executors.
 
-Only model state is ever collected: stopwords, class labels, a capped vocabulary and weights. None
-of it grows with the corpus, and each piece is checked against its bound first.
+Only model state is ever collected: stopwords, class names, a capped vocabulary and weights. Each
+piece is checked against its bound first.
 """
 
 from __future__ import annotations
@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 # A larger lookup table is joined by a salted shuffle instead.
 MAX_BROADCAST_ROWS = 300_000
 
-# Non-blank lines of a stopword list, and distinct labels that terms are tested against.
-MAX_STOPWORDS = 100_000
-MAX_LABELS = 300_000
+# More weights than these 200 MB stay in a table, and are trained and applied in blocks of classes.
+MAX_WEIGHTS = 25_000_000
 
-# The size of a model; its weights take 200 MB at most.
-MAX_CLASSES = 10_000
+# The words of a stopword list, and the names of a model's classes and features.
+MAX_STOPWORDS = 100_000
+MAX_CLASSES = 1_000_000
 MAX_FEATURES = 1_000_000
-MAX_WEIGHTS = 25_000_000
 
 
 class LimitExceeded(ValueError):

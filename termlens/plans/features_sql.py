@@ -76,7 +76,8 @@ def _fitted(docs: str, result: str) -> str:
             WHERE at_level > 0
         ),
         statistics AS (
-            SELECT term, round(fsum(pow(coalesce(observed, 0) - expected, 2) / expected), 9)
+            SELECT term,
+                printf('%.10e', fsum(pow(coalesce(observed, 0) - expected, 2) / expected))::DOUBLE
                 AS statistic, statistic / 2 AS z,
                 ((count(DISTINCT tf) - 1) * (count(DISTINCT category) - 1))::INTEGER AS dof
             FROM expectations LEFT JOIN cells USING (term, tf, category) GROUP BY term

@@ -115,13 +115,8 @@ def test_a_term_without_weight_has_no_signal(spark):
     )
 
 
-def test_the_statistic_holds_up_for_a_quarter_trillion_documents(spark):
-    sizes = Counter(A=2 * 10**11, B=5 * 10**10, C=3)
-    tables = {
-        "common": [Counter(A=10**11, B=10**9, C=1), Counter(A=10**9, B=10**10)],
-        "nearly_even": [Counter(A=4 * 10**6, B=10**6 + 2000)],
-        "rare": [Counter(A=1), Counter(C=2)],
-    }
+def histogram_of(spark, tables, sizes):
+    """A histogram from each term's documents per label, at the counts 1, 2 and so on."""
     rows = [
         (0, label, term, tf, n_docs)
         for term, levels in tables.items()
@@ -129,7 +124,29 @@ def test_the_statistic_holds_up_for_a_quarter_trillion_documents(spark):
         for label, n_docs in level.items()
     ]
     cells = local_table(spark, rows, "run int, label string, term string, tf int, n_docs bigint")
-    tests = chi2_feature_test(TermHistogram(cells, len(rows), [sizes], VocabularyRules()))
+    labels = local_table(spark, sizes.items(), "label string, size bigint").selectExpr("*", "0 run")
+    return TermHistogram(cells, len(rows), labels, [sizes.total()], [len(sizes)], VocabularyRules())
+
+
+@pytest.mark.parametrize("n", [1000, 10**10])
+def test_p_values_of_nearly_even_tables_are_precise_and_mirrored_tables_tie(spark, n):
+    sizes = Counter(A=2 * n - 1, B=2 * n + 1)
+    tables = {"term": [Counter(A=n, B=n + 1)], "mirrored": [Counter(A=n - 1, B=n)]}
+    (first,), (second,) = rows_of(
+        chi2_feature_test(histogram_of(spark, tables, sizes)).select("p_value")
+    )
+    exact = pearson_statistic([*tables["term"], *tables["mirrored"]])
+    assert first == second == pytest.approx(math.erfc(math.sqrt(exact / 2)), abs=1e-8)
+
+
+def test_the_statistic_holds_up_for_a_quarter_trillion_documents(spark):
+    sizes = Counter(A=2 * 10**11, B=5 * 10**10, C=3)
+    tables = {
+        "common": [Counter(A=10**11, B=10**9, C=1), Counter(A=10**9, B=10**10)],
+        "nearly_even": [Counter(A=4 * 10**6, B=10**6 + 2000)],
+        "rare": [Counter(A=1), Counter(C=2)],
+    }
+    tests = chi2_feature_test(histogram_of(spark, tables, sizes))
     _, statistics, p_values = zip(*rows_of(tests.select("term", "statistic", "p_value")))
     exact = [pearson_statistic([*t, sizes - sum(t, Counter())]) for t in tables.values()]
     assert statistics == pytest.approx(exact, rel=1e-8)
@@ -172,12 +189,16 @@ def test_unseen_labels_get_the_next_index_or_fail(spark):
         labels.select(model.label_idx(F.col("label"), allow_unseen=False)).collect()
 
 
-def test_null_labels_and_too_many_labels_are_refused(spark, docs, monkeypatch):
+def test_null_labels_are_refused(spark):
     with pytest.raises(ValueError, match="category is null"):
         count_occurrences(documents(spark, [(None, "aa")]))
-    monkeypatch.setattr(limits, "MAX_LABELS", 2)
-    with pytest.raises(limits.LimitExceeded):
-        count_occurrences(docs)
+
+
+def test_labels_too_many_to_broadcast_give_the_same_tests(docs, monkeypatch):
+    runs = [F.col("doc_id") % 3 != 0, F.col("doc_id") < 0, F.col("doc_id") < 100]
+    usual = rows_of(chi2_feature_test(count_occurrences(docs, runs=runs)))
+    monkeypatch.setattr(limits, "MAX_BROADCAST_ROWS", 2)
+    assert rows_of(chi2_feature_test(count_occurrences(docs, runs=runs))) == usual
 
 
 def test_splits_and_folds_have_the_right_sizes_and_ignore_other_rows(spark):
