@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +15,18 @@ from termlens import limits
 from termlens.features.model import FeatureModel
 from termlens.functions.expressions import constant
 from termlens.functions.vectors import largest_entries, vector_indices, vector_values
-from termlens.learning.kernels import dot_products, entrywise_products
+from termlens.learning.kernels import entrywise_products, linear_functions
+from termlens.learning.weights import (
+    Weights,
+    class_blocks,
+    fits_in_memory,
+    from_class_rows,
+    to_class_rows,
+)
 from termlens.sources.local import local_table
 from termlens.sources.sinks import replace_dataset
 from termlens.sources.tables import SCHEMAS, read_table, table_path
+from termlens.storage import checkpoint
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,17 +39,7 @@ class Classifier:
     """
 
     features: FeatureModel
-    coefficients: np.ndarray
-
-    @property
-    def weights(self) -> np.ndarray:
-        """Classes by terms."""
-        return self.coefficients[:, :-1]
-
-    @property
-    def intercepts(self) -> np.ndarray:
-        """Each class's margin for a zero vector."""
-        return self.coefficients[:, -1]
+    coefficients: Weights
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Vectorize and score tokenized documents, as a batch or a stream. See ``predict``."""
@@ -54,36 +52,38 @@ class Classifier:
         Only positive contributions count, and ties go to the earlier feature.
         """
         indices, values = vector_indices("features"), vector_values("features")
-        contributions = entrywise_products(self.weights, F.col("prediction_idx"), indices, values)
-        ranked = (
-            self.predict(docs)
-            .where(F.col("prediction").isNotNull())
-            .withColumn("parts", contributions)
-            .select(id_col, "prediction", F.inline(largest_entries(indices, F.col("parts"), k)))
-        )
+        scored = self.predict(docs).where(F.col("prediction").isNotNull()).drop("margins")
+        scored = scored.withColumn("parts", F.lit(None).cast("array<double>"))
+        for block in class_blocks(self.coefficients.shape):
+            row = F.col("prediction_idx") - block.start
+            nearest = F.least(F.greatest(row, F.lit(0)), F.lit(block.stop - block.start - 1))
+            parts = entrywise_products(self.coefficients[block], nearest, indices, values)
+            scored = _finished(scored) if block.start else scored
+            scored = scored.withColumn("parts", F.when(row >= 0, parts).otherwise(F.col("parts")))
+        heaviest = largest_entries(indices, F.col("parts"), k)
+        ranked = scored.select(id_col, "prediction", F.inline(heaviest))
         return self.features.name_features(ranked).select(
             id_col, "prediction", "term", F.col("weight").alias("contribution"), "term_rank"
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write or replace the tables ``model_terms``, ``model_classes`` and ``model_weights``."""
-        labels, terms = self.features.labels, self.features.terms
-        rows, columns = np.indices(self.weights.shape)
-        weights = pa.table(
-            {
-                "category": pa.array(labels, pa.string()).take(rows.ravel()),
-                "term": pa.array(terms, pa.string()).take(columns.ravel()),
-                "weight": self.weights.ravel(),
-            }
+        classes, terms = _name_tables(spark, self.features)
+        entries = (
+            to_class_rows(spark, self.coefficients)
+            .join(F.broadcast(classes), "label_idx")
+            .selectExpr("category", "inline(arrays_zip(places, coefficients)) AS (place, weight)")
         )
-        idf, intercepts = zip(terms, self.features.idf), zip(labels, self.intercepts)
+        idf = zip(self.features.terms, self.features.idf)
+        intercepts = entries.where(F.col("place") == len(self.features.terms))
+        weights = entries.join(F.broadcast(terms), "place")
         tables = {
-            "model_terms": local_table(spark, idf, SCHEMAS["model_terms"]),
-            "model_classes": local_table(spark, intercepts, SCHEMAS["model_classes"]),
-            "model_weights": spark.createDataFrame(weights),
+            "model_terms": local_table(spark, idf, SCHEMAS["model_terms"]).coalesce(1),
+            "model_classes": intercepts.selectExpr("category", "weight AS intercept"),
+            "model_weights": weights.select("category", "term", "weight"),
         }
         for name, table in tables.items():
-            replace_dataset(table.coalesce(1), table_path(folder, name))
+            replace_dataset(table, table_path(folder, name))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Classifier:
@@ -97,8 +97,13 @@ class Classifier:
 
         terms = fetch("model_terms", limits.MAX_FEATURES).sort_by("term")
         classes = fetch("model_classes", limits.MAX_CLASSES).sort_by("category")
-        limits.check_size(len(classes) * len(terms), limits.MAX_WEIGHTS, "weights")
-        weights = fetch("model_weights", limits.MAX_WEIGHTS)
+        parts = (classes["category"], terms["term"], terms["idf"])
+        features = FeatureModel(*(tuple(part.to_pylist()) for part in parts))
+        shape = (len(classes), len(terms) + 1)
+        stored = read_table(spark, folder, "model_weights")
+        weights = stored.limit(limits.MAX_WEIGHTS + 1).toArrow() if fits_in_memory(shape) else None
+        if weights is None or len(weights) > limits.MAX_WEIGHTS:
+            return cls(features, from_class_rows(_read_class_rows(spark, folder, features), shape))
         placed = pa.table(
             {
                 "row": pc.index_in(weights["category"], classes["category"]),
@@ -107,11 +112,10 @@ class Classifier:
             }
         )
         rows, columns, values = (column.to_numpy() for column in placed.drop_null().columns)
-        coefficients = np.zeros((len(classes), len(terms) + 1))
+        coefficients = np.zeros(shape)
         coefficients[rows, columns] = values
         coefficients[:, -1] = classes["intercept"].to_numpy()
-        parts = (classes["category"], terms["term"], terms["idf"])
-        return cls(FeatureModel(*(tuple(part.to_pylist()) for part in parts)), coefficients)
+        return cls(features, coefficients)
 
 
 def predict(vectors: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
@@ -119,20 +123,59 @@ def predict(vectors: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
 
     Adds ``margins`` (one per class), the ``prediction`` with the largest of them, its position
     ``prediction_idx`` and value ``margin``, and ``n_features``, the model terms in the document.
+    Weights that are too many for one process are applied in several passes, by blocks of classes.
     """
-    weights = [model.weights for model in classifiers]
-    limits.check_size(sum(matrix.size for matrix in weights), limits.MAX_WEIGHTS, "weights")
     run, indices, values = F.col("run"), vector_indices("features"), vector_values("features")
+    for number, matrices in enumerate(_passes(classifiers)):
+        margins = linear_functions(matrices, indices, values, run)
+        if number:
+            vectors, margins = _finished(vectors), F.concat("margins", margins)
+        vectors = vectors.withColumn("margins", margins)
     labels = constant([model.features.labels for model in classifiers], "array<array<string>>")
-    intercepts = constant([[*model.intercepts] for model in classifiers], "array<array<double>>")
+    return vectors.select(
+        "*",
+        F.array_max("margins").alias("margin"),
+        F.expr("int(array_position(margins, array_max(margins))) - 1 AS prediction_idx"),
+        F.size(values).alias("n_features"),
+    ).withColumn("prediction", labels[run][F.col("prediction_idx")])
+
+
+def _passes(classifiers: Sequence[Classifier]) -> Iterator[list[np.ndarray]]:
+    """For each pass, the coefficients of every classifier's classes that are scored in it."""
+    no_classes = [np.zeros((0, 1))] * len(classifiers)
+    matrices, load = [*no_classes], 0
+    for run, model in enumerate(classifiers):
+        for block in class_blocks(model.coefficients.shape):
+            size = (block.stop - block.start) * model.coefficients.shape[1]
+            if load and load + size > limits.MAX_WEIGHTS:
+                yield matrices
+                matrices, load = [*no_classes], 0
+            matrices[run] = model.coefficients[block]
+            load += size
+    yield matrices
+
+
+def _finished(scored: DataFrame) -> DataFrame:
+    """End a pass, so that its weights can be let go. A stream has to chain its passes instead."""
+    return scored if scored.isStreaming else checkpoint(scored)
+
+
+def _name_tables(spark: SparkSession, features: FeatureModel) -> tuple[DataFrame, DataFrame]:
+    classes = local_table(spark, enumerate(features.labels), "label_idx int, category string")
+    return classes, local_table(spark, enumerate(features.terms), "place int, term string")
+
+
+def _read_class_rows(spark: SparkSession, folder: str, features: FeatureModel) -> DataFrame:
+    classes, terms = _name_tables(spark, features)
+    weights = read_table(spark, folder, "model_weights").join(F.broadcast(terms), "term")
+    intercepts = read_table(spark, folder, "model_classes").select(
+        "category", F.lit(len(features.terms)), "intercept"
+    )
     return (
-        vectors.withColumn("margins", dot_products(weights, indices, values, run))
-        .withColumn("margins", F.zip_with("margins", intercepts[run], lambda dot, base: dot + base))
-        .select(
-            "*",
-            F.array_max("margins").alias("margin"),
-            F.expr("int(array_position(margins, array_max(margins))) - 1 AS prediction_idx"),
-            F.size(values).alias("n_features"),
-        )
-        .withColumn("prediction", labels[run][F.col("prediction_idx")])
+        weights.select("category", "place", "weight")
+        .union(intercepts)
+        .join(F.broadcast(classes), "category")
+        .groupBy("label_idx")
+        .agg(F.collect_list(F.struct("place", "weight")).alias("own"))
+        .selectExpr("label_idx", "own.place AS places", "own.weight AS coefficients")
     )

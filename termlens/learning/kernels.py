@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SCHEMA = "run int, block binary"
+COSINE_SCHEMA = "first string, second string, n_shared int, cosine double"
+PAIR_COUNT_SCHEMA = "low bigint, high bigint, n_both bigint"
 
 # A tile times a few dozen weight vectors still fits into the processor's cache.
 _CELLS_PER_TILE = 4_096
+_PAIRS_AT_ONCE = 2**21
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -107,10 +110,10 @@ def add_hinge_sums(
     total[-1] += slopes.sum(axis=0)
 
 
-def dot_products(
-    matrices: Sequence[np.ndarray], indices: Column, values: Column, which: Column | None = None
+def linear_functions(
+    matrices: Sequence[np.ndarray], indices: Column, values: Column, which: Column
 ) -> Column:
-    """Multiply each sparse vector by all rows of the matrix that ``which`` picks, or of the first.
+    """Apply to each sparse vector all rows, weights and then intercept, of the matrix ``which``.
 
     A vector's terms are added in their own order, so equal vectors get identical results.
     """
@@ -126,11 +129,11 @@ def dot_products(
             rows, columns, entries = _coordinates(indices.take(own), values.take(own))
             for at, weights in enumerate(matrices[choice]):
                 terms = weights[columns] * entries
-                products[offsets[own] + at] = np.bincount(rows, terms, len(own))
+                products[offsets[own] + at] = np.bincount(rows, terms, len(own)) + weights[-1]
         return pa.ListArray.from_arrays(offsets, products)
 
     # Declared non-deterministic only so that Catalyst does not repeat the call inside filters.
-    return multiply.asNondeterministic()(F.lit(0) if which is None else which, indices, values)
+    return multiply.asNondeterministic()(which, indices, values)
 
 
 def entrywise_products(matrix: np.ndarray, row: Column, indices: Column, values: Column) -> Column:
@@ -145,6 +148,42 @@ def entrywise_products(matrix: np.ndarray, row: Column, indices: Column, values:
     return weigh.asNondeterministic()(row, indices, values)
 
 
+def cosines_in_tile(tile: pa.Table) -> pa.Table:
+    """Compare the named sparse vectors of the blocks ``low`` and ``high``, smaller name first."""
+    tile = tile.sort_by("name")
+    sparse = (tile[name].combine_chunks() for name in ("indices", "values"))
+    rows, columns, values = _coordinates(*sparse)
+    unit = np.zeros((len(tile), columns.max(initial=0) + 1))
+    unit[rows, columns] = values / np.sqrt(np.bincount(rows, values**2))[rows]
+    present = np.abs(np.sign(unit))
+    low, high = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
+    wanted = (low[:, None] < high) | (tile["low"][0] != tile["high"][0])
+    a, b = (side[places] for side, places in zip((low, high), np.nonzero(wanted)))
+    return pa.table(
+        {
+            "first": tile["name"].take(np.minimum(a, b)),
+            "second": tile["name"].take(np.maximum(a, b)),
+            "n_shared": (present[low] @ present[high].T)[wanted].astype(np.int32),
+            "cosine": np.minimum((unit[low] @ unit[high].T)[wanted], 1.0),
+        }
+    )
+
+
+def count_pairs(n_features: int, batches: Batches) -> Batches:
+    """Count a task's vectors that hold both ``low`` and ``high`` among their ``indices``."""
+    counts = np.zeros(n_features**2, np.int64)
+    for batch in batches:
+        lengths = pc.list_value_length(batch["indices"]).to_numpy()
+        for length in np.unique(lengths[lengths > 0]):
+            vectors = batch["indices"].filter(lengths == length).flatten().to_numpy()
+            low, high = np.triu_indices(length)
+            n_parts = 1 + len(vectors) * int(length) // _PAIRS_AT_ONCE
+            for some in np.array_split(vectors.reshape(-1, length), n_parts):
+                np.add.at(counts, (some[:, low] * n_features + some[:, high]).ravel(), 1)
+    cells = np.flatnonzero(counts)
+    yield pa.record_batch([*np.divmod(cells, n_features), counts[cells]], ["low", "high", "n_both"])
+
+
 def _coordinates(indices: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lengths = pc.list_value_length(indices).fill_null(0).to_numpy()
     rows = np.repeat(np.arange(len(lengths)), lengths)

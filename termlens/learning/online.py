@@ -1,10 +1,9 @@
-"""Updating a linear classifier one mini-batch at a time."""
+"""Updating a linear classifier period by period."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import replace
-from itertools import chain
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,102 +13,129 @@ from termlens import limits
 from termlens.functions.expressions import constant
 from termlens.functions.text import is_present
 from termlens.learning.classifier import Classifier, predict
+from termlens.learning.svm import in_waves
 from termlens.learning.training_set import TrainingSet, Trial
 from termlens.sources.local import local_table
 from termlens.storage import checkpoint
 
 LEARNER_SCHEMA = (
-    "label_idx int, category string, coefficients array<double>, travelled array<double>"
+    "label_idx int, category string, coefficients array<double>, travelled array<double>,"
+    " pending array<double>, is_live boolean, open_period bigint"
 )
 
-_MAX_PERIOD_LABELS = 1_000_000
 _KINK_WIDTH = 0.5
 
 
 class OnlineLearner:
     """AdaGrad on the one-vs-rest hinge loss, starting from a trained classifier.
 
+    The model stands still during a period, while the gradient of its documents is added up, and
+    takes one step when a later period begins. So it does not matter how a period is cut into
+    batches. A document from an earlier period counts towards the one that is open.
+
     Terms and IDF weights stay as they are. A category that the classifier lacks becomes a class
-    as soon as it has been seen as a label. A weight moves by at most ``learning_rate`` per step,
-    and the less the more squared gradient it has already seen, which starts at ``inertia``.
+    after the period in which it was first a label. A weight moves by at most ``learning_rate`` per
+    step, and the less the more squared gradient it has already seen, which starts at ``inertia``.
     """
 
     def __init__(
         self, classifier: Classifier, learning_rate: float = 0.5, inertia: float = 1.0
     ) -> None:
-        self.classifier = classifier
-        self._learning_rate = learning_rate
-        self._inertia = inertia
-        self._travelled = np.zeros_like(classifier.coefficients)
+        self._learning_rate, self._inertia = learning_rate, inertia
+        self._features, self._coefficients = classifier.features, classifier.coefficients[:]
+        self._travelled, self._pending = np.zeros((2, *self._coefficients.shape))
+        self._n_live = len(self._coefficients)
+        self._open_period: int | None = None
+
+    def classifier(self) -> Classifier:
+        """The model as it would be if the open period ended now."""
+        scale = np.sqrt(self._inertia + self._travelled + self._pending**2)
+        step = self._learning_rate * self._pending / scale
+        return Classifier(self._features, self._coefficients - step)
 
     def predict_then_learn(self, docs: DataFrame, period: Column) -> DataFrame:
         """Go through the whole-numbered periods in order: predict one, then learn from its labels.
 
         Returns the predictions, each made by the model as it was before the document's period.
+        However long a backlog is, only as many versions are kept as fit into memory together.
         """
-        known = self.classifier.features
         label = F.when(is_present(F.col("category")), F.col("category"))
-        docs = known.vectorize(docs).withColumns({"period": period, "label": label})
+        period = F.greatest(period, F.lit(self._open_period))
+        docs = self._features.vectorize(docs).withColumns({"period": period, "label": label})
         vectors = checkpoint(docs.drop("text", "tokens"))
-        newcomers = _new_labels_by_period(vectors, known.labels)
-        final = replace(known, labels=(*known.labels, *chain(*newcomers.values())))
-        n_weights = len(newcomers) * len(final.labels) * len(final.terms)
-        limits.check_size(n_weights, limits.MAX_WEIGHTS, "weights over all periods")
+        periods = sorted(row.period for row in vectors.select("period").distinct().collect())
+        debuts = self._new_labels(vectors)
+        final = replace(self._features, labels=(*self._features.labels, *debuts))
 
         # Each period is a run, with its own training vectors and its own version of the model.
-        position = F.array_position(constant(list(newcomers), "array<bigint>"), F.col("period"))
+        position = F.array_position(constant(periods, "array<bigint>"), F.col("period"))
         vectors = vectors.withColumns(
             {"run": (position - 1).cast("int"), "label_idx": final.label_idx(F.col("label"))}
         )
-        versions = []
+        at_once = max(1, limits.MAX_WEIGHTS // (1 + len(final.labels) * (len(final.terms) + 1)))
+        predictions = []
         with TrainingSet(vectors.where("label IS NOT NULL"), [final]) as training:
-            for run, names in enumerate(newcomers.values()):
-                versions.append(self.classifier)
-                self._add_classes(tuple(names))
-                self._step(training, run)
-        return predict(vectors, versions)
+            for first in range(0, len(periods), at_once):
+                versions = []
+                for run, current in enumerate(periods[first : first + at_once], first):
+                    versions.append(self._enter(current))
+                    self._add_classes([name for name in debuts if debuts[name] == current])
+                    self._add_gradient(training, run)
+                own = vectors.withColumn("run", F.col("run") - first)
+                scored = predict(own.where(F.col("run").between(0, len(versions) - 1)), versions)
+                scored = scored.drop("features", "margins")
+                predictions.append(checkpoint(scored) if len(periods) > at_once else scored)
+        return reduce(DataFrame.union, predictions)
 
     def state(self, spark: SparkSession) -> DataFrame:
         """What has been learned, as one row per class."""
-        labels = self.classifier.features.labels
-        rows = zip(range(len(labels)), labels, self.classifier.coefficients, self._travelled)
+        per_class = zip(self._features.labels, self._coefficients, self._travelled, self._pending)
+        rows = [(n, *own, n < self._n_live, self._open_period) for n, own in enumerate(per_class)]
         return local_table(spark, rows, LEARNER_SCHEMA).coalesce(1)
 
     def restore(self, state: DataFrame) -> None:
         """Continue from a stored ``state``; an empty one changes nothing."""
         rows = limits.collect_bounded(state, limits.MAX_CLASSES, "classes").sort_by("label_idx")
         if rows.num_rows:
-            features = replace(self.classifier.features, labels=tuple(rows["category"].to_pylist()))
-            self.classifier = Classifier(features, np.array(rows["coefficients"].to_pylist()))
-            self._travelled = np.array(rows["travelled"].to_pylist())
-
-    def _add_classes(self, names: tuple[str, ...]) -> None:
-        """Start new classes as an SVM without positives would be: no weights, intercept -1."""
-        features, coefficients = self.classifier.features, self.classifier.coefficients
-        fresh = np.zeros((len(names), coefficients.shape[1]))
+            self._features = replace(self._features, labels=tuple(rows["category"].to_pylist()))
+            self._coefficients, self._travelled, self._pending = (
+                np.stack(rows[name].to_numpy()) for name in ("coefficients", "travelled", "pending")
+            )
+            self._n_live = sum(rows["is_live"].to_pylist())
+            self._open_period = rows["open_period"][0].as_py()
+
+    def _enter(self, period: int) -> Classifier:
+        """Close the open period unless it is this one, and return the model that predicts in it."""
+        if period != self._open_period:
+            self._coefficients = self.classifier().coefficients
+            self._travelled = self._travelled + self._pending**2
+            self._pending = np.zeros_like(self._pending)
+            self._n_live, self._open_period = len(self._coefficients), period
+        live = replace(self._features, labels=self._features.labels[: self._n_live])
+        return Classifier(live, self._coefficients[: self._n_live])
+
+    def _new_labels(self, docs: DataFrame) -> dict[str, int]:
+        """The labels that are no classes yet, in order, with the period in which they turn up."""
+        debuts = docs.where("label IS NOT NULL").groupBy("label").agg(F.min("period"))
+        labels, periods = limits.collect_bounded(debuts, limits.MAX_CLASSES, "classes").columns
+        known = set(self._features.labels)
+        in_order = sorted(zip(periods.to_pylist(), labels.to_pylist()))
+        return {label: period for period, label in in_order if label not in known}
+
+    def _add_classes(self, names: list[str]) -> None:
+        """Start new classes as an SVM without positives would be: no weights, intercept -1.
+
+        The negatives that such a class has missed in the open period would have added no gradient.
+        """
+        fresh = np.zeros((len(names), self._coefficients.shape[1]))
         self._travelled = np.vstack([self._travelled, fresh])
+        self._pending = np.vstack([self._pending, fresh])
         fresh[:, -1] = -1.0
-        self.classifier = Classifier(
-            replace(features, labels=features.labels + names), np.vstack([coefficients, fresh])
-        )
-
-    def _step(self, training: TrainingSet, run: int) -> None:
-        coefficients = self.classifier.coefficients
-        trials = [Trial(run, label, own, _KINK_WIDTH) for label, own in enumerate(coefficients)]
-        gradient = np.reshape([s.gradient for s in training.evaluate(trials)], coefficients.shape)
-        self._travelled = self._travelled + gradient**2
-        step = self._learning_rate * gradient / np.sqrt(self._inertia + self._travelled)
-        self.classifier = Classifier(self.classifier.features, coefficients - step)
-
-
-def _new_labels_by_period(docs: DataFrame, known: Collection[str]) -> dict[int, list[str]]:
-    """All periods in order, each with the labels that first turn up in it."""
-    pairs = docs.select("period", "label").distinct()
-    fetched = limits.collect_bounded(pairs, _MAX_PERIOD_LABELS, "periods and labels")
-    seen, newcomers = {None, *known}, {}
-    for row in fetched.sort_by([("period", "ascending"), ("label", "ascending")]).to_pylist():
-        names = newcomers.setdefault(row["period"], [])
-        if row["label"] not in seen:
-            seen.add(row["label"])
-            names.append(row["label"])
-    return newcomers
+        self._coefficients = np.vstack([self._coefficients, fresh])
+        self._features = replace(self._features, labels=(*self._features.labels, *names))
+
+    def _add_gradient(self, training: TrainingSet, run: int) -> None:
+        trials = [Trial(run, n, own, _KINK_WIDTH) for n, own in enumerate(self._coefficients)]
+        for wave in in_waves(trials, lambda trial: trial.coefficients.size):
+            for trial, sums in zip(wave, training.evaluate(wave)):
+                self._pending[trial.positive] += sums.gradient

@@ -8,7 +8,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from itertools import product
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +15,9 @@ from termlens.features.model import FeatureModel, fit_features, vectorize_per_ru
 from termlens.functions.expressions import constant
 from termlens.learning.classifier import Classifier, predict
 from termlens.learning.solver import SvmSettings
-from termlens.learning.svm import OneVsRest, in_waves, solve
-from termlens.learning.training_set import TrainingSet
+from termlens.learning.svm import OneVsRest, in_waves, train
+from termlens.learning.training_set import TrainingSet, vector_entries
+from termlens.learning.weights import CLASS_ROW_SCHEMA, WeightTable, from_class_rows, matrix_rows
 from termlens.operators.evaluation import METRICS, classification_metrics
 from termlens.operators.splits import TEST, TRAIN, VALIDATION, in_split
 from termlens.profiles import VocabularyRules
@@ -82,11 +82,13 @@ def grid_search(
             "split_name", F.col("category").alias("label"), "run", "label_idx", "features"
         )
     )
-    journal = _Journal(docs.sparkSession, f"{folder}/{_fingerprint(vectors, widest)}")
+    fingerprint, n_entries = _describe(vectors, widest)
+    journal = _Journal(docs.sparkSession, f"{folder}/{fingerprint}")
     recorded = journal.scores()
     pending = [setting for setting in grid if setting not in recorded]
     if pending:
-        with TrainingSet(vectors.where(in_split(TRAIN)), [*features.values()]) as training:
+        training = TrainingSet(vectors.where(in_split(TRAIN)), [*features.values()], n_entries)
+        with training:
             for models in _train(training, features, pending):
                 scores = _validate(vectors.where(in_split(VALIDATION)), sizes, models)
                 journal.record(models, scores)
@@ -121,27 +123,37 @@ def train_text_classifier(
 
 
 class _Journal:
-    """One row per finished setting, with its score and coefficients."""
+    """The finished settings: each has a row with its score, and the rows of its classes."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._schema = f"{_SCORE_SCHEMA}, coefficients array<double>"
+        self._schema = f"{_SCORE_SCHEMA}, {CLASS_ROW_SCHEMA}"
         self._table = BatchTable(spark, folder, self._schema)
 
     def scores(self) -> dict[Setting, float]:
-        rows = self._table.read().select(*Setting._fields, "validation_f1").collect()
-        return {Setting(*setting): score for *setting, score in rows}
+        rows = self._table.read().where("label_idx IS NULL")
+        scored = rows.select(*Setting._fields, "validation_f1").collect()
+        return {Setting(*setting): score for *setting, score in scored}
 
     def record(self, models: Mapping[Setting, Classifier], scores: Mapping[Setting, float]) -> None:
-        rows = [(*key, scores[key], model.coefficients.ravel()) for key, model in models.items()]
-        self._table.append(local_table(self._spark, rows, self._schema).coalesce(1))
+        rows, tables = [(*setting, scores[setting], None, None, None) for setting in models], []
+        for setting, model in models.items():
+            if isinstance(model.coefficients, WeightTable):
+                names = {name: F.lit(value) for name, value in setting._asdict().items()}
+                tables.append(model.coefficients.rows.withColumns(names))
+            else:
+                rows += [(*setting, None, *own) for own in matrix_rows(model.coefficients)]
+        entry = local_table(self._spark, rows, self._schema).coalesce(1)
+        for table in tables:
+            entry = entry.unionByName(table, allowMissingColumns=True)
+        self._table.append(entry)
 
     def classifier(self, setting: Setting, features: FeatureModel) -> Classifier:
-        rows = self._table.read()
+        rows = self._table.read().where("label_idx IS NOT NULL")
         for name, value in setting._asdict().items():
             rows = rows.where(F.col(name) == value)
         shape = (len(features.labels), len(features.terms) + 1)
-        return Classifier(features, np.reshape(rows.first()["coefficients"], shape))
+        return Classifier(features, from_class_rows(rows, shape))
 
 
 def _train(
@@ -170,8 +182,7 @@ def _train(
             fits.update(dict.fromkeys(descents[descent], fit))
         while fits:
             stop = min(setting.max_iter for setting in fits)
-            under_way = dict.fromkeys(fits.values())
-            solve(training, [problem for fit in under_way for problem in fit.problems], stop)
+            train(training, dict.fromkeys(fits.values()), stop)
             arrived = [setting for setting in fits if setting.max_iter == stop]
             yield {setting: fits.pop(setting).classifier() for setting in arrived}
 
@@ -187,8 +198,11 @@ def _validate(
     return {setting: scores.get(at, 0.0) for at, setting in enumerate(models)}
 
 
-def _fingerprint(vectors: DataFrame, features: FeatureModel) -> str:
-    """A digest of the search's input that does not depend on row order or partitioning."""
-    content = vectors.agg(F.sum(F.xxhash64(*vectors.columns).cast("decimal(38, 0)"))).first()[0]
-    description = repr((content, features.labels, features.terms))
-    return hashlib.sha256(description.encode()).hexdigest()[:16]
+def _describe(vectors: DataFrame, features: FeatureModel) -> tuple[str, int]:
+    """A digest of the search's input, whatever its row order, and the size of its training part."""
+    content, n_entries = vectors.agg(
+        F.sum(F.xxhash64(*vectors.columns).cast("decimal(38, 0)")),
+        F.sum(F.when(in_split(TRAIN), vector_entries())),
+    ).first()
+    description = repr((content, features.labels, features.terms, CLASS_ROW_SCHEMA))
+    return hashlib.sha256(description.encode()).hexdigest()[:16], n_entries or 0

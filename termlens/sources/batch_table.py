@@ -14,7 +14,7 @@ from termlens.sources.local import local_table
 
 COMPACT_EVERY = 16
 
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class BatchTable:
@@ -69,14 +69,13 @@ class BatchTable:
 
     def read(self, through: float = math.inf) -> DataFrame:
         """The table as it is now, or as it was after the batch ``through``."""
-        snapshots = self._finished(self._snapshots, through)
-        base = max(snapshots, default=-1)
-        changes = [path for n, path in self._finished(self._folder, through).items() if n > base]
-        rows = self._scan(self._folder, changes)
-        if snapshots:
-            rows = rows.unionByName(self._scan(self._snapshots, [snapshots[base]]))
-        needs_merge = self._merge and bool(snapshots) + len(changes) > 1
-        return (self._merge(rows) if needs_merge else rows).select(self._fields.names)
+        rows, n_parts = self._parts(through)
+        merged = self._merge(rows) if self._merge and n_parts > 1 else rows
+        return merged.select(self._fields.names)
+
+    def read_unmerged(self, through: float = math.inf) -> DataFrame:
+        """The rows that ``read`` would merge, for a caller that narrows them down first."""
+        return self._parts(through)[0]
 
     def read_last(self, through: float = math.inf) -> DataFrame:
         """Only the newest batch up to ``through``, for tables whose batches are whole versions."""
@@ -89,6 +88,20 @@ class BatchTable:
             storage.discard_own_folder(self._spark, folder)
             del self._own_folders[folder]
 
+    def keep_last(self, n_batches: int) -> None:
+        """For tables whose batches are whole versions: forget all but the newest ones."""
+        self.forget_before(min(self.batches()[-n_batches:], default=0))
+
+    def _parts(self, through: float) -> tuple[DataFrame, int]:
+        """The rows of the last snapshot and of the batches after it, and how many those are."""
+        snapshots = self._finished(self._snapshots, through)
+        base = max(snapshots, default=-1)
+        changes = [path for n, path in self._finished(self._folder, through).items() if n > base]
+        rows = self._scan(self._folder, changes)
+        if snapshots:
+            rows = rows.unionByName(self._scan(self._snapshots, [snapshots[base]]))
+        return rows, bool(snapshots) + len(changes)
+
     def _write_once(self, parent: str, batch: int, rows: DataFrame) -> None:
         folder = f"{parent}/batch={batch}"
         if storage.find_paths(self._spark, folder, "attempt=*/_SUCCESS"):
@@ -99,7 +112,7 @@ class BatchTable:
         rows = rows.select(*columns)
         if self._cluster_by:
             rows = rows.sortWithinPartitions(self._cluster_by)
-        rows.write.options(**_MARK_SUCCESS).parquet(attempt)
+        rows.write.options(**MARK_SUCCESS).parquet(attempt)
         self._own_folders[attempt if earlier_attempts else folder] = batch
 
     def _finished(self, parent: str, through: float = math.inf) -> dict[int, str]:

@@ -30,7 +30,7 @@ SCHEMAS = {
     "model_weights": "category string, term string, weight double",
 }
 
-_BATCH_BYTES_PER_CORE = 128 * 2**20
+BATCH_BYTES = 64 * 2**30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -50,14 +50,12 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Read a table's files as a stream, oldest first, about ``batch_bytes`` per micro-batch.
 
-    By default a batch gives every core one input split, however large the backlog is.
+    The size is not taken from the cluster, so a backlog is cut into the same batches everywhere.
     """
-    if batch_bytes is None:
-        batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     pattern = f"{escape_glob(str(data_dir))}/{{{name}}}.parquet"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)

@@ -43,9 +43,9 @@ class LivePredictions(StreamJob):
 class OnlineClassifier(StreamJob):
     """Predicts each message with the model as it stands, and only then learns from its label.
 
-    ``predictions`` is therefore an honest running test. The model is updated after every batch,
-    and within a backlog after every week of arrival. It is stored with each batch, and a repeated
-    batch starts from the version before it, so no message is learned twice.
+    ``predictions`` is therefore an honest running test. The model is updated after every week of
+    arrival, wherever the batches end. It is stored with each batch, and a repeated batch starts
+    from the version before it, so no message is learned twice.
     """
 
     def __init__(
@@ -70,10 +70,11 @@ class OnlineClassifier(StreamJob):
         predictions = learner.predict_then_learn(docs, period=F.unix_date("week_start"))
         self.predictions.write(batch_id, predictions)
         self._versions.write(batch_id, learner.state(self.spark))
+        self._versions.keep_last(2)
 
     def model(self) -> Classifier:
         """The classifier after everything that has been learned so far."""
-        return self._learner().classifier
+        return self._learner().classifier()
 
     def _learner(self, through: float = math.inf) -> OnlineLearner:
         learner = OnlineLearner(self._first_model)

@@ -21,7 +21,7 @@ from termlens.operators.splits import (
     in_training_share,
     split_dataset,
 )
-from tests.support import documents, rows_of, topical_corpus
+from tests.support import documents, rows_of, topical_corpus, weighted_f1
 
 BRIEF = SvmSettings(max_iter=5)
 GRID = [Setting(size, 0.01, True, steps) for size in (30, 2) for steps in (2, 5)]
@@ -65,6 +65,27 @@ def test_the_winner_equals_a_model_trained_alone(docs, search):
     assert search.scores[search.best] == pytest.approx(validation_f1)
 
 
+def test_both_feature_counts_select_from_a_wide_vocabulary(spark, tmp_path):
+    """Each of 2,400 terms gives its documents' label away, so accuracy counts the terms in use."""
+    one_word = [("AB"[n % 2], f"w{n:04d}") for n in range(2400)]
+    split = F.when(F.col("doc_id") > 2 * len(one_word), VALIDATION).otherwise(TRAIN)
+    wide = documents(spark, 3 * one_word).withColumn("split_name", split).coalesce(2)
+    grid = [Setting(500, 0.01, True, 2), Setting(2000, 0.01, True, 2)]
+    search = grid_search(wide, str(tmp_path), grid)
+    assert search.best == grid[1] and len(search.classifier.features.terms) == 2000
+    for setting, score in search.scores.items():
+        pairs = [(label, label if n < setting[0] else "A") for n, (label, _) in enumerate(one_word)]
+        assert score == pytest.approx(weighted_f1(pairs))
+
+
+def test_a_search_over_models_too_large_for_memory_ends_alike(docs, search, tmp_path, monkeypatch):
+    monkeypatch.setattr("termlens.limits.MAX_WEIGHTS", 100)
+    in_blocks = grid_search(docs, str(tmp_path), GRID)
+    assert in_blocks.scores == pytest.approx(search.scores)
+    winners = in_blocks.classifier.coefficients[:], search.classifier.coefficients
+    np.testing.assert_allclose(*winners, atol=1e-9)
+
+
 def test_a_stopped_search_fits_only_what_is_missing(docs, search, tmp_path, monkeypatch):
     validate, validated = tuning._validate, []
 
