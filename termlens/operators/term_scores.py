@@ -34,7 +34,13 @@ def contingency_cells(
     ``a`` and ``b`` count the label's documents with and without the term, ``c`` and ``d`` all other
     documents with and without it. The columns ``within`` divide the counters into separate corpora.
     """
-    counters = checkpoint(counters)
+    return stored_contingency_cells(checkpoint(counters), label_col, within)
+
+
+def stored_contingency_cells(
+    counters: DataFrame, label_col: str = "category", within: Sequence[str] = ()
+) -> DataFrame:
+    """``contingency_cells`` for counters that are stored already, and cheap to read again."""
     keys = [*within, label_col]
     pairs = category_term_freq(counters).withColumnRenamed("n_docs", "a")
     sizes = category_sizes(counters).select(*keys, F.col("n_docs").alias("_in_label"))
@@ -54,7 +60,8 @@ def contingency_cells(
         else:
             sizes = sizes.withColumn("_in_all", F.lit(n_docs))
         margins = salted_join(pairs, terms, [*within, "term"], spread_by=[label_col])
-        margins = salted_join(checkpoint(margins), sizes, keys, spread_by=["term"])
+        terms_per_label = pairs.groupBy(*keys).count()
+        margins = salted_join(margins, sizes, keys, ["term"], key_sizes=terms_per_label)
 
     return margins.select(
         *pairs.columns,

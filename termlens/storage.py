@@ -53,6 +53,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """Spell ``path`` out with its file system, so that it means the same from everywhere."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Tell whether ``path`` exists and is not a folder."""
     filesystem, location = _resolve(spark, path)

@@ -7,30 +7,38 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlens.operators.counters import add_counters, all_counter_kinds, count_documents
+from termlens.operators.counters import (
+    add_counters,
+    all_counter_kinds,
+    category_sizes,
+    category_term_freq,
+    count_documents,
+)
 from termlens.operators.documents import prepare_documents
-from termlens.operators.partitioning import spread_small_input
+from termlens.operators.partitioning import lookup_join
 from termlens.operators.versions import latest_versions, overlay
 from termlens.profiles import REPORT
 from termlens.sources.batch_table import BatchTable
+from termlens.sources.bucketed_table import BucketedTable
+from termlens.storage import checkpoint
 
-_VERSION = (
-    "review_id bigint, message_id bigint, written_at timestamp, category string, summary string,"
-    " review_text string"
-)
+_REVIEW = "review_id bigint, category string, summary string, review_text string"
+_VERSION = f"{_REVIEW}, message_id bigint, written_at timestamp"
 
 
 class CounterStore:
     """The counters of an archive, kept in ``folder`` and updated feed by feed.
 
-    Update 0 counts the archive. Every later update first records the versions that it brings, and
-    then adds their counts and takes back those of the versions they replace. If it is stopped in
-    between, the next call finishes it from the record.
+    Update 0 counts the archive, and keeps a copy in buckets where replaced reviews can be looked up
+    without a shuffle. Every later update first records the versions that it brings, and then adds
+    their counts and takes back those of the versions they replace. If it is stopped in between,
+    the next call finishes it from the record.
     """
 
     def __init__(self, archive: DataFrame, stopwords: Collection[str], folder: str) -> None:
         spark = archive.sparkSession
-        self._archive, self._stopwords = archive, stopwords
+        self._source, self._stopwords = archive, stopwords
+        self._archive = BucketedTable(spark, f"{folder}/archive", _REVIEW, "review_id")
         self._versions = BatchTable(spark, f"{folder}/versions", _VERSION, latest_versions)
         self._counters = BatchTable(
             spark, f"{folder}/counters", "category string, term string, n_docs bigint", add_counters
@@ -50,11 +58,12 @@ class CounterStore:
         update = self._finish_last_update()
 
         n_docs = F.col("n_docs")
-        before = self._counters.read(last).withColumns({"n_before": n_docs, "n_after": n_docs})
-        change = self._counters.read_last(update).withColumns(
-            {"n_before": F.lit(0), "n_after": n_docs}
+        change = self._counters.read_last(update)
+        before = _with_terms_of(change, self._counters.read_unmerged(last).drop("batch"))
+        stacked = before.withColumns({"n_before": n_docs, "n_after": n_docs}).unionByName(
+            change.withColumns({"n_before": F.lit(0), "n_after": n_docs})
         )
-        compared = all_counter_kinds(before.unionByName(change), ["n_before", "n_after"])
+        compared = all_counter_kinds(stacked, ["n_before", "n_after"])
         return compared.where(F.col("n_before") != F.col("n_after"))
 
     def counters(self) -> DataFrame:
@@ -71,11 +80,19 @@ class CounterStore:
 
     def _signed_reviews(self, update: int) -> DataFrame:
         """The reviews that an update brings, with ``sign`` 1, and those it replaces, with -1."""
+        self._archive.write_once(self._source)
         if update == 0:
-            return spread_small_input(self._archive, "review_id").withColumn("sign", F.lit(1))
+            return self._archive.read().withColumn("sign", F.lit(1))
         arriving = self._versions.read_last(update)
-        corpus = overlay(self._archive, self._versions.read(update - 1))
+        corpus = overlay(self._archive.read(), self._versions.read(update - 1))
         leaving = corpus.join(arriving.select("review_id"), "review_id", "left_semi")
         return arriving.withColumn("sign", F.lit(1)).unionByName(
             leaving.withColumn("sign", F.lit(-1)), allowMissingColumns=True
         )
+
+
+def _with_terms_of(change: DataFrame, counters: DataFrame) -> DataFrame:
+    """The category sizes among ``counters``, and the counters of terms that a change touches."""
+    touched = checkpoint(change.select("term").distinct())
+    of_terms = lookup_join(category_term_freq(counters), touched, ["term"], ["category"])
+    return of_terms.unionByName(category_sizes(counters), allowMissingColumns=True)

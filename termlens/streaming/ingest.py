@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termlens.operators.versions import latest_versions, overlay
 from termlens.sources.batch_table import BatchTable
+from termlens.sources.bucketed_table import BucketedTable
 from termlens.sources.json_reviews import accepted_reviews, rejected_lines, triage_lines
 from termlens.sources.tables import SCHEMAS
 from termlens.streaming.job import StreamJob
@@ -37,17 +38,18 @@ class ReviewUpsert(StreamJob):
     """Keeps each review's latest version, starting from a copy of the archive.
 
     Revisions hit reviews all over the archive, so rewriting the files they touch would rewrite
-    everything with every batch. They are stored apart and laid over the archive on reading.
+    everything with every batch. They are stored apart and laid over the archive on reading. The
+    archive is bucketed by review, so that only the revised ids are shuffled for that.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._archive = BatchTable(spark, f"{folder}/archive", SCHEMAS["reviews"])
+        self._archive = BucketedTable(spark, f"{folder}/archive", SCHEMAS["reviews"], "review_id")
         self._revisions = BatchTable(spark, f"{folder}/revisions", _REVISION, latest_versions)
 
     def seed(self, reviews: DataFrame) -> None:
         """Copy the archive into the table, unless an earlier run has done so."""
-        self._archive.write(0, reviews)
+        self._archive.write_once(reviews)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._revisions.write(batch_id, latest_versions(batch.drop("received_at")))

@@ -12,7 +12,13 @@ from termlens.functions.dates import utc_week
 from termlens.operators.counters import add_counters, count_documents
 from termlens.operators.documents import prepare_documents, select_documents, tokenize
 from termlens.operators.partitioning import spread_small_input
-from termlens.operators.term_scores import TOP_TERMS, rank_terms
+from termlens.operators.term_scores import (
+    TOP_TERMS,
+    chi2_scores,
+    rank_terms,
+    stored_contingency_cells,
+    top_terms,
+)
 from termlens.profiles import REPORT
 from termlens.sources.batch_table import BatchTable
 from termlens.sources.json_reviews import parse_json_strict
@@ -25,23 +31,29 @@ _RANKING = "category string, term string, a bigint, chi2 double, term_rank int"
 
 
 class LiveTopTerms(StreamJob):
-    """Each category's top terms over all raw review lines so far."""
+    """Each category's top terms over all raw review lines so far.
+
+    Every score depends on the corpus size, so each batch has to go through all counters. It stores
+    their new sum, ranks from that, and retires the versions that no reader can still be using.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, stopwords: Collection[str], k: int = TOP_TERMS
     ) -> None:
         super().__init__(spark, folder)
         self._stopwords, self._k = stopwords, k
-        self.counters = BatchTable(spark, f"{folder}/counters", _COUNTERS, add_counters)
+        self.counters = BatchTable(spark, f"{folder}/counter_totals", _COUNTERS)
         self._rankings = BatchTable(spark, f"{folder}/ranking", _RANKING)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         reviews = parse_json_strict(spread_small_input(batch))
         docs = prepare_documents(reviews, REPORT, self._stopwords)
-        self.counters.write(batch_id, count_documents(docs))
-        # Every score depends on the corpus size, so each batch publishes a whole new ranking.
-        self._rankings.write(batch_id, rank_terms(self.counters.read(batch_id), k=self._k))
-        self._rankings.forget_before(batch_id - 1)
+        before = self.counters.read_last(batch_id - 1)
+        self.counters.write(batch_id, add_counters(before.unionByName(count_documents(docs))))
+        cells = stored_contingency_cells(self.counters.read_last(batch_id))
+        self._rankings.write(batch_id, top_terms(chi2_scores(cells), ["category"], self._k))
+        for table in (self.counters, self._rankings):
+            table.keep_last(2)
 
     def ranking(self) -> DataFrame:
         """The ranking published last; ``a`` counts the category's documents with the term."""
