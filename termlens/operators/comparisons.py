@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termlens.limits import can_broadcast
 from termlens.operators.counters import category_sizes, category_term_freq, count_documents
+from termlens.operators.documents import select_documents, tokenize
 from termlens.operators.partitioning import lookup_join
 from termlens.operators.ranking import number_rows
 from termlens.operators.term_scores import (
@@ -16,6 +20,7 @@ from termlens.operators.term_scores import (
     rank_terms,
     top_terms,
 )
+from termlens.profiles import REPORT
 from termlens.storage import checkpoint
 
 _SEEDS_PER_PLACE = 4
@@ -52,18 +57,28 @@ def term_drift(docs: DataFrame, k: int = TOP_TERMS) -> DataFrame:
     )
 
 
-def error_terms(scorings: DataFrame, docs: DataFrame, k: int = TOP_TERMS) -> DataFrame:
+def error_terms(
+    scorings: DataFrame, reviews: DataFrame, stopwords: Collection[str], k: int = TOP_TERMS
+) -> DataFrame:
     """Rank, per model, the terms that are over-represented in the reviews it gets wrong.
 
-    Scorings are first counted per review, so one that is scored very often is still one row of
-    the join, and each review is tokenized once.
+    Scorings are first gathered per review, so one that is scored very often is still one row of
+    the join. Only the scored reviews are tokenized, each of them once.
     """
     is_wrong = (F.col("prediction") != F.col("label")).alias("is_wrong")
-    verdicts = scorings.groupBy("review_id", "model_name", is_wrong).count()
-    terms = docs.select("review_id", F.array_distinct("tokens").alias("tokens"))
-    counters = count_documents(
-        terms.join(verdicts, "review_id"), ["model_name", "is_wrong"], weight=F.col("count")
+    verdicts = checkpoint(
+        scorings.groupBy("review_id", "model_name", is_wrong)
+        .count()
+        .groupBy("review_id")
+        .agg(F.collect_list(F.struct("model_name", "is_wrong", "count")).alias("verdicts"))
     )
+    texts = select_documents(reviews, REPORT).select("review_id", "text")
+    n_verdicts = verdicts.agg(F.sum(F.size("verdicts"))).first()[0] or 0
+    # Both sides have one row per review, so a shuffled join needs no salt.
+    lookup = F.broadcast(verdicts) if can_broadcast(n_verdicts) else verdicts
+    scored = texts.join(lookup, "review_id")
+    rows = tokenize(scored, REPORT, stopwords).select("tokens", F.inline("verdicts"))
+    counters = count_documents(rows, ["model_name", "is_wrong"], weight=F.col("count"))
     competes = F.col("is_wrong") & is_over_represented()
     ranked = rank_terms(counters, "is_wrong", ["model_name"], k, among=competes)
     return ranked.select("model_name", "term", "chi2", "term_rank")
@@ -98,8 +113,28 @@ def rival_terms(counters: DataFrame, k: int = TOP_TERMS) -> DataFrame:
         .withColumn("min_a", min_a)
         .drop("chi2")
     )
-    contenders = lookup_join(counts, bars, ["category"], ["term"]).where("a >= min_a")
-    return rank(contenders).select("category", "rival", "term", "chi2", "term_rank")
+    return rank(_clearing(counts, bars)).select("category", "rival", "term", "chi2", "term_rank")
+
+
+def _clearing(counts: DataFrame, bars: DataFrame) -> DataFrame:
+    """Pair each term with the rivals whose ``min_a`` it reaches, without trying the others.
+
+    Terms below their category's lowest bar go first. The rest meet only the bars that lie in their
+    own power-of-two band of ``a`` or in a lower one.
+    """
+
+    def band(count: str) -> Column:
+        return F.length(F.bin(count))
+
+    lowest = checkpoint(bars.groupBy("category").agg(F.min("min_a").alias("lowest")))
+    hopefuls = lookup_join(counts, lowest, ["category"], ["term"]).where("a >= lowest")
+    bands = F.explode(F.sequence(band("min_a"), band("n_own")))
+    return lookup_join(
+        hopefuls.withColumn("band", band("a")),
+        bars.withColumn("band", bands),
+        ["category", "band"],
+        ["term"],
+    ).where("a >= min_a")
 
 
 def _matches(sizes: DataFrame) -> DataFrame:

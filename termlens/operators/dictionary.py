@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termlens.functions.expressions import constant, let
 from termlens.functions.text import fixed_decimals
-from termlens.operators.counters import count_labels, document_terms
-from termlens.operators.partitioning import lookup_join
+from termlens.functions.vectors import vector_indices
+from termlens.limits import can_broadcast
+from termlens.operators.counters import count_labels, document_terms, term_frequencies
+from termlens.operators.partitioning import salted_join
 from termlens.operators.ranking import number_rows
 from termlens.storage import checkpoint
 
@@ -47,17 +50,33 @@ def dictionary_reach(docs: DataFrame, id_col: str, ranked: DataFrame) -> DataFra
     ``n_foreign`` counts the documents of other categories that hold a term of its list.
     """
     listed = checkpoint(ranked.select("term", F.col("category").alias("listed_by")))
-    hits = lookup_join(document_terms(docs, id_col, "category"), listed, ["term"], [id_col])
-    own_or_foreign = F.when(F.col("listed_by") == F.col("category"), "n_own").otherwise("n_foreign")
-    credits = F.array(
-        F.struct(F.col("listed_by").alias("category"), own_or_foreign.alias("figure")),
-        F.struct("category", F.lit("n_any").alias("figure")),
+    if can_broadcast(listed.count()):
+        hits = _lists_hit_in_place(docs, listed)
+    else:
+        found = salted_join(document_terms(docs, id_col, "category"), listed, ["term"], [id_col])
+        or_any = F.explode(F.array("listed_by", F.lit(None))).alias("listed_by")
+        hits = found.select(id_col, "category", or_any).distinct()
+    is_own = F.col("listed_by") == F.col("category")
+    figures = {"n_own": is_own, "n_any": F.col("listed_by").isNull(), "n_foreign": ~is_own}
+    reached = hits.groupBy(F.coalesce("listed_by", "category").alias("credited")).agg(
+        *(F.count_if(counts).alias(figure) for figure, counts in figures.items())
     )
-    figures = ("n_own", "n_any", "n_foreign")
-    reached = (
-        hits.select(id_col, F.inline(credits))
-        .distinct()
-        .groupBy("category")
-        .agg(*(F.count_if(F.col("figure") == figure).alias(figure) for figure in figures))
+    reached = reached.withColumnRenamed("credited", "category")
+    return count_labels(docs).join(reached, "category", "left").fillna(0, list(figures))
+
+
+def _lists_hit_in_place(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per document, a row for each list that it has a term of, and if there is any a null row.
+
+    Each document looks its terms up in a copy of the lists, so nothing is shuffled.
+    """
+    by_term = listed.toArrow().group_by("term").aggregate([("listed_by", "list")])
+    list_type = f"array<array<{dict(listed.dtypes)['listed_by']}>>"
+    lists_of_term = constant(by_term["listed_by_list"].to_pylist(), list_type)
+    found = F.flatten(F.transform(vector_indices("tf"), lambda term: lists_of_term[term]))
+    lists = let(
+        F.array_distinct(found),
+        lambda own: F.when(F.size(own) > 0, F.concat(own, F.array(F.lit(None)))),
     )
-    return count_labels(docs).join(reached, "category", "left").fillna(0, figures)
+    counted = term_frequencies(docs, by_term["term"].to_pylist())
+    return counted.select("category", F.explode(lists).alias("listed_by"))

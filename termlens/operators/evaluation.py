@@ -6,7 +6,8 @@ hold any share of the rows. ``by`` names the columns that are evaluated separate
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -15,12 +16,16 @@ from pyspark.sql import functions as F
 
 from termlens.functions.statistics import ratio
 from termlens.functions.text import is_present
-from termlens.operators.partitioning import lookup_join
+from termlens.operators.partitioning import lookup_join, salt, shuffle_width
 from termlens.storage import checkpoint
 
 METRICS = ("f1", "accuracy", "weighted_precision", "weighted_recall")
 
-_MARGIN_DECIMALS = 9
+_CLASS_COUNTS = ("n_labelled", "n_predicted", "n_correct")
+_CELLS_PER_PART = 20_000
+_RESAMPLES_PER_TASK = 100
+
+MARGIN_DECIMALS = 9
 _MARGIN_BANDS_PER_UNIT = 1_000
 
 
@@ -66,7 +71,7 @@ def class_metrics(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         rows_where(~as_label).alias("n_predicted"),
         rows_where(as_label & (F.col("label") == F.col("prediction"))).alias("n_correct"),
     )
-    labelled, predicted, correct = map(F.col, ("n_labelled", "n_predicted", "n_correct"))
+    labelled, predicted, correct = map(F.col, _CLASS_COUNTS)
     return counts.withColumns(
         {
             "class_precision": ratio(correct, predicted),
@@ -115,30 +120,65 @@ def bootstrap_f1(
 
     Drawing rows with replacement is the same as one multinomial draw over the cells of the
     confusion matrix, so a resample costs the same for a thousand predictions as for a trillion.
+    A large matrix is cut into parts: all tasks draw the same totals for the parts, and each then
+    draws its own part's cells. The resamples are spread over tasks as well.
     """
-    tails = [(1 - level) / 2, (1 + level) / 2]
-
-    def interval(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values(["label", "prediction"])
-        codes, classes = pd.factorize(pd.concat([cells["label"], cells["prediction"]]))
-        labels, predictions = np.split(codes, 2)
-        observed = cells["n_scored"].to_numpy()
-        total = observed.sum()
-
-        def f1(counts: np.ndarray) -> float:
-            labelled = np.bincount(labels, counts, len(classes))
-            predicted = np.bincount(predictions, counts, len(classes))
-            correct = np.bincount(labels, counts * (labels == predictions), len(classes))
-            return (2 * correct / np.maximum(labelled + predicted, 1) * labelled).sum() / total
-
-        random = np.random.default_rng(seed)
-        draws = [f1(random.multinomial(total, observed / total)) for _ in range(resamples)]
-        return pd.DataFrame([(*key, total, f1(observed), *np.quantile(draws, tails))])
+    confusion = checkpoint(confusion)
+    n_parts = confusion.count() // _CELLS_PER_PART + 1
+    cells = confusion.withColumn("part", salt(["label", "prediction"], n_parts))
+    parts = cells.groupBy(*by, "part").agg(
+        F.sum("n_scored").alias("size"),
+        F.sort_array(F.collect_list(F.struct("label", "prediction", "n_scored"))).alias("cells"),
+    )
+    sizes = cells.groupBy(*by, "part").agg(F.sum("n_scored").alias("size")).groupBy(*by)
+    sizes = sizes.agg(F.sort_array(F.collect_list(F.struct("part", "size"))).alias("sizes"))
+    firsts = F.explode(F.sequence(F.lit(0), F.lit(resamples - 1), F.lit(_RESAMPLES_PER_TASK)))
+    work = parts.join(sizes, list(by)).withColumn("first", firsts)
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for task in (row for batch in batches for row in batch.to_dict("records")):
+            own, all_parts = pd.DataFrame(list(task["cells"])), pd.DataFrame(list(task["sizes"]))
+            codes, classes = pd.factorize(pd.concat([own["label"], own["prediction"]]))
+            labels, predictions = np.split(codes, 2)
+            total, place = all_parts["size"].sum(), all_parts["part"].searchsorted(task["part"])
+            part_shares = all_parts["size"].to_numpy() / total
+            cell_shares = own["n_scored"].to_numpy() / task["size"]
+            numbers = range(task["first"], min(task["first"] + _RESAMPLES_PER_TASK, resamples))
+            sums = []
+            for number in numbers:
+                size = np.random.default_rng([seed, number]).multinomial(total, part_shares)[place]
+                dice = np.random.default_rng([seed, number, task["part"] + 1])
+                counts = dice.multinomial(size, cell_shares)
+                right = counts * (labels == predictions)
+                sides = (labels, counts), (predictions, counts), (labels, right)
+                sums.append([np.bincount(*side, len(classes)) for side in sides])
+            yield pd.DataFrame(
+                {name: task[name] for name in by}
+                | {"resample": np.repeat(numbers, len(classes))}
+                | {"category": np.tile(classes, len(numbers))}
+                | dict(zip(_CLASS_COUNTS, np.hstack(sums)))
+            )
 
     schema = confusion.select(
-        *by, "n_scored", *(F.lit(0.0).alias(name) for name in ("f1", "f1_low", "f1_high"))
+        *by,
+        F.lit(0).alias("resample"),
+        F.col("label").alias("category"),
+        *(F.lit(0.0).alias(name) for name in _CLASS_COUNTS),
     ).schema
-    return confusion.groupBy(*by).applyInPandas(interval, schema)
+    labelled, predicted, correct = map(F.col, _CLASS_COUNTS)
+    f1 = F.sum(ratio(2 * correct, labelled + predicted) * labelled) / F.sum(labelled)
+    tails = {"f1_low": (1 - level) / 2, "f1_high": (1 + level) / 2}
+    intervals = (
+        work.repartition(shuffle_width(work), *by, "part", "first")
+        .mapInPandas(draw, schema)
+        .groupBy(*by, "resample", "category")
+        .agg(*(F.sum(name).alias(name) for name in _CLASS_COUNTS))
+        .groupBy(*by, "resample")
+        .agg(f1.alias("f1"))
+        .groupBy(*by)
+        .agg(*(F.percentile("f1", share).alias(name) for name, share in tails.items()))
+    )
+    return weighted_metrics(confusion, by).select(*by, "n_scored", "f1").join(intervals, list(by))
 
 
 def compare_models(scorings: DataFrame) -> DataFrame:
@@ -179,7 +219,7 @@ def binary_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     margin, is_positive = F.col("margin"), F.col("is_positive")
     hinge = F.greatest(F.lit(0.0), 1 - F.when(is_positive, margin).otherwise(-margin))
-    level = F.rint(margin * 10**_MARGIN_DECIMALS)
+    level = F.rint(margin * 10**MARGIN_DECIMALS)
     levels = scored.groupBy(*by, level.alias("level")).agg(
         F.count_if(is_positive).alias("n_positive"),
         F.count_if(~is_positive).alias("n_negative"),
@@ -193,7 +233,7 @@ def binary_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         with_wins = pieces.withColumn("wins", F.col("wins") + positives * below)
         return with_wins.groupBy(*into).agg(*sums)
 
-    band = F.floor(F.col("level") * _MARGIN_BANDS_PER_UNIT / 10**_MARGIN_DECIMALS)
+    band = F.floor(F.col("level") * _MARGIN_BANDS_PER_UNIT / 10**MARGIN_DECIMALS)
     levels = levels.withColumns({"band": band, "wins": positives * negatives / 2})
     curves = merge(merge(levels, [*by, "band"], "level"), by, "band")
     return curves.select(
@@ -205,6 +245,31 @@ def binary_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def precision_thresholds(scored: DataFrame, by: Sequence[str], precision: Fraction) -> DataFrame:
+    """The lowest ``margin`` from which on a share of ``precision`` has ``is_right``, where any has.
+
+    As in ``binary_quality``, a curve is cut into narrow bands of margins. Each band runs through
+    its own margins, starting from the total of the bands above it.
+    """
+    gain = F.col("is_right").cast("int") * precision.denominator - precision.numerator
+    levels = scored.groupBy(*by, "margin").agg(F.sum(gain).alias("surplus"))
+    band = F.floor(F.col("margin") * _MARGIN_BANDS_PER_UNIT)
+    levels = checkpoint(levels.withColumn("band", band))
+    bands = levels.groupBy(*by, "band").agg(F.sum("surplus").alias("surplus"))
+
+    def from_the_top(within: Sequence[str], order: str) -> Column:
+        return F.sum("surplus").over(Window.partitionBy(*within).orderBy(F.desc(order)))
+
+    above = bands.select(*by, "band", (from_the_top(by, "band") - F.col("surplus")).alias("above"))
+    return (
+        levels.join(above, [*by, "band"])
+        .withColumn("surplus", F.col("above") + from_the_top([*by, "band"], "margin"))
+        .where("surplus >= 0")
+        .groupBy(*by)
+        .agg(F.min("margin").alias("threshold"))
+    )
+
+
 def majority_vote(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's commonest ``prediction``, ties to the smaller, with its share of the votes."""
     votes = predictions.groupBy(*by, "prediction").count()

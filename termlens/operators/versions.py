@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from termlens.operators.partitioning import salted_join
 
 
+def once_per_message(deliveries: DataFrame, *keep: str) -> DataFrame:
+    """``message_id`` and the columns in ``keep``, without redeliveries, which are copies.
+
+    Use it after the text has been boiled down, as only the kept columns are shuffled.
+    """
+    return deliveries.select("message_id", *keep).dropDuplicates(["message_id"])
+
+
 def latest_versions(messages: DataFrame) -> DataFrame:
     """Keep each review's latest message: by ``written_at``, null being oldest, then by id.
 
