@@ -8,18 +8,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from termlens import jobs
+from termlens import jobs, model_jobs
 from termlens.features.selection import NUM_FEATURES
+from termlens.learning.classifier import Classifier
 from termlens.operators.term_scores import TOP_TERMS
 from termlens.plans.catalog import named_queries
 from termlens.session import open_session
-from termlens.sources.labelled_csv import HEADER
-from termlens.sources.lines import read_numbered_lines
+from termlens.sources.lines import read_named_lines, read_numbered_lines
+from termlens.sources.stopwords import load_stopwords
 
 _LOCATIONS = {
     "reviews": "JSON Lines reviews: a file, folder or pattern, as a path or URI",
     "records": "CSV files with a header: a file, folder or pattern, as a path or URI",
     "stopwords": "a text file with one stopword per line",
+    "model": "the folder of a stored model's three tables",
     "output": "the folder to write into",
     "data_dir": "the folder that holds the Parquet tables",
 }
@@ -58,6 +60,19 @@ def _run_query(
         result.show(truncate=80)
 
 
+def _evaluate(spark: SparkSession, reviews: str, stopwords: str, model: str, output: str) -> None:
+    """Test a stored model on reviews, and write its four metrics per file and overall."""
+    lines, words = read_named_lines(spark, reviews), load_stopwords(spark, stopwords)
+    metrics = model_jobs.run_model_evaluation(lines, words, Classifier.load(spark, model), output)
+    metrics.where("file_name IS NULL").drop("file_name").show()
+
+
+def _import_csv(spark: SparkSession, records: str, output: str) -> None:
+    """Import CSV files by their own headers into one table, and quarantine unusable records."""
+    imported = jobs.run_csv_import(read_numbered_lines(spark, records), output)
+    imported.groupBy("outcome").count().orderBy("outcome").show()
+
+
 def _audit(spark: SparkSession, reviews: str, output: str) -> None:
     """Count an export's lines by outcome and quarantine the rejected ones."""
     outcomes = jobs.run_export_audit(read_numbered_lines(spark, reviews), output)
@@ -83,11 +98,15 @@ def _parser() -> argparse.ArgumentParser:
     selection = add("select-terms", jobs.run_term_selection, *review_job)
     selection.add_argument("-k", type=_positive, default=NUM_FEATURES, help="terms to select")
     add("classify", jobs.run_classifier, *review_job)
+    add("evaluate", _evaluate, "reviews", "stopwords", "model", "output")
     csv = add("csv-features", jobs.run_csv_features, "records", "output")
     csv.add_argument("-k", type=_positive, default=NUM_FEATURES, help="terms to select")
     csv.add_argument(
-        "--header", type=lambda line: line.split(","), default=HEADER, help="the files' first line"
+        "--header",
+        type=lambda line: line.split(","),
+        help="a first line that all files share, which saves looking it up in each",
     )
+    add("csv-import", _import_csv, "records", "output")
     add("audit", _audit, "reviews", "output")
     add("list", _list_queries)
     query = add("query", _run_query, "name", "data_dir")

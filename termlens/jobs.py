@@ -11,23 +11,24 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.features.model import FeatureModel, fit_features
+from termlens.features.model import FeatureModel, fit_terms
 from termlens.features.selection import NUM_FEATURES, count_occurrences, selected_terms
+from termlens.functions.text import is_present
 from termlens.learning.tuning import DEFAULT_GRID, Setting, train_text_classifier
-from termlens.operators.documents import REVIEW_TEXT, prepare_documents, select_documents, tokenize
+from termlens.operators.documents import REVIEW_TEXT, compose_text, prepare_documents, tokenize
 from termlens.operators.splits import split_dataset
 from termlens.operators.term_scores import TOP_TERMS, discriminative_terms
 from termlens.profiles import BASIC, ML, Profile
 from termlens.sources import sinks
 from termlens.sources.json_reviews import (
     is_accepted,
-    parse_json,
+    parse_every_line,
     read_json,
     read_json_strict,
     rejected_lines,
     triage_lines,
 )
-from termlens.sources.labelled_csv import HEADER, read_labelled_csv
+from termlens.sources.labelled_csv import read_labelled_csv, triage_csv
 from termlens.sources.lines import read_numbered_lines
 from termlens.sources.stopwords import load_stopwords
 from termlens.storage import checkpoint
@@ -36,9 +37,12 @@ TERM_REPORT = "term_report.txt"
 SELECTED_TERMS = "selected_terms.txt"
 CLASSIFIER_SUMMARY = "classifier_summary.txt"
 CLASSIFIER_MODEL = "classifier_model"
+CLASSIFIER_METRICS = "classifier_metrics"
 SEARCH_JOURNAL = "search_journal"
 FEATURES = "features"
+LABELLED_TEXT = "labelled_text"
 QUARANTINE = "quarantine"
+CSV_QUARANTINE = "csv_quarantine"
 
 
 def run_term_report(
@@ -72,15 +76,12 @@ def run_classifier(
 ) -> DataFrame:
     """Tune a category classifier, write it and its summary, and return the summary as one row.
 
-    Exported reviews have no id, so each is assigned to a split by its text and line number. That
-    repeats on any cluster, and copies of one review still spread over the splits.
+    That row, which holds all four test metrics, is also written as a table.
     """
-    words = load_stopwords(spark, stopwords)
-    docs = select_documents(parse_json(read_numbered_lines(spark, reviews)), ML)
-    docs = split_dataset(docs, F.concat_ws(":", "line_no", "text"))
-    docs = checkpoint(tokenize(docs, ML, words).select("category", "tokens", "split_name"))
+    docs = read_split_reviews(spark, reviews, load_stopwords(spark, stopwords))
     model, summary = train_text_classifier(docs, f"{output}/{SEARCH_JOURNAL}", grid)
     model.save(spark, f"{output}/{CLASSIFIER_MODEL}")
+    sinks.replace_dataset(summary.coalesce(1), f"{output}/{CLASSIFIER_METRICS}", "json")
     sinks.write_model_summary(summary, f"{output}/{CLASSIFIER_SUMMARY}")
     return summary
 
@@ -103,7 +104,7 @@ def run_csv_features(
     records: str,
     output: str,
     k: int = NUM_FEATURES,
-    header: Sequence[str] = HEADER,
+    header: Sequence[str] | None = None,
 ) -> FeatureModel:
     """Turn CSV files with ``label`` and ``text`` into a JSON dataset of labels and vectors."""
     model, vectors = featurize_labelled_text(read_labelled_csv(spark, records, header), k=k)
@@ -111,6 +112,18 @@ def run_csv_features(
     return model
 
 
+def run_csv_import(lines: DataFrame, output: str) -> DataFrame:
+    """Import numbered CSV lines as one table of labelled text, and quarantine unusable records.
+
+    Each file's own header says where its columns are. Returns every record with its outcome.
+    """
+    is_ok = F.col("outcome") == "ok"
+    records = checkpoint(triage_csv(lines).withColumn("line", F.when(~is_ok, F.col("line"))))
+    sinks.replace_dataset(records.where(is_ok).drop("outcome", "line"), f"{output}/{LABELLED_TEXT}")
+    sinks.replace_dataset(records.where(~is_ok).drop("label", "text"), f"{output}/{CSV_QUARANTINE}")
+    return records.drop("line")
+
+
 def run_export_audit(lines: DataFrame, output: str) -> DataFrame:
     """Quarantine the rejected ones of numbered lines, and count each file's lines by outcome.
 
@@ -126,6 +139,24 @@ def run_export_audit(lines: DataFrame, output: str) -> DataFrame:
     )
 
 
+def read_split_reviews(spark: SparkSession, path: str, stopwords: Collection[str]) -> DataFrame:
+    """The ``category``, ``tokens`` and ``split_name`` of exported reviews, stored once.
+
+    Exported reviews have no id, so each is assigned to a split by its content and line number. That
+    repeats on any cluster, and copies of one review still spread over the splits.
+    """
+
+    def tokenized(lines: DataFrame) -> DataFrame:
+        rows = compose_text(parse_every_line(lines), REVIEW_TEXT, ML)
+        usable = is_present(F.col("category"), ML.label) & is_present(F.col("text"), ML.text)
+        rows = rows.withColumn("category", F.when(usable, F.col("category")))
+        return tokenize(rows, ML, stopwords).drop("line", "is_object", "text", *REVIEW_TEXT)
+
+    docs = read_numbered_lines(spark, path, tokenized).where(F.col("category").isNotNull())
+    docs = split_dataset(docs, F.xxhash64("line_no", "tokens"))
+    return docs.select("category", "tokens", "split_name")
+
+
 def select_corpus_terms(
     df: DataFrame,
     label_col: str,
@@ -144,5 +175,5 @@ def featurize_labelled_text(
 ) -> tuple[FeatureModel, DataFrame]:
     """Fit ``k`` features on general English text and add them, not normalised, to the same rows."""
     docs = prepare_documents(df, BASIC, None, label_col, [text_col])
-    model = fit_features(docs, label_col, k, BASIC.vocabulary)
+    model = fit_terms(docs, label_col, k, BASIC.vocabulary)
     return model, model.vectorize(docs, normalize=False)

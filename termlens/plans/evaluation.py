@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from termlens.operators import evaluation
 from termlens.operators.comparisons import error_terms
 from termlens.plans.inputs import Inputs
-from termlens.profiles import REPORT
 
 _PER_MODEL = ("model_name",)
 
@@ -42,7 +41,7 @@ def misclassification_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 75 terms most typical of the reviews that each model gets wrong."""
     inputs = Inputs(spark, data_dir)
     scorings = evaluation.distinct_scorings(inputs.table("prediction_log"), "review_id")
-    return error_terms(scorings, inputs.reviews(REPORT))
+    return error_terms(scorings, inputs.texts(), inputs.stopwords)
 
 
 def _confusion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.features import insights, selection
-from termlens.features.model import FeatureModel, fit_features
+from termlens.features.model import FeatureModel, fit_terms
 from termlens.functions.dates import utc_week
 from termlens.operators.counters import count_documents
 from termlens.operators.dictionary import merged_dictionary
-from termlens.operators.documents import prepare_documents, select_documents
-from termlens.operators.partitioning import spread_small_input
+from termlens.operators.documents import select_documents
 from termlens.operators.splits import TRAIN, fold_of, in_split, split_dataset
 from termlens.operators.term_scores import rank_terms
+from termlens.operators.versions import once_per_message
 from termlens.plans.inputs import Inputs
 from termlens.profiles import ML, REPORT
 from termlens.storage import new_work_folder
@@ -64,16 +64,20 @@ def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled review as a unit-length TF-IDF vector over the selected terms."""
     docs = Inputs(spark, data_dir).reviews(ML)
-    model = fit_features(docs)
-    return model.unnest(_labelled_vectors(docs, model), "review_id", "label_idx")
+    model, labels = fit_terms(docs), selection.index_labels(docs)
+    vectors = model.vectorize(docs).select("review_id", "category", "features")
+    indexed = selection.with_label_idx(vectors, labels, "review_id")
+    return model.unnest(indexed, "review_id", "label_idx")
 
 
 def split_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors of all three splits, fitted on the training split and stored split by split."""
     docs = Inputs(spark, data_dir).split_reviews()
-    model = fit_features(docs.where(in_split(TRAIN)))
+    training = docs.where(in_split(TRAIN))
+    model, labels = fit_terms(training), selection.index_labels(training)
     keys = ("review_id", "split_name", "label_idx")
-    vectors = _labelled_vectors(docs, model).select(*keys, "features")
+    indexed = selection.with_label_idx(model.vectorize(docs), labels, "review_id")
+    vectors = indexed.select(*keys, "features")
     folder = new_work_folder(spark, "split_vectors")
     vectors.write.parquet(folder, partitionBy="split_name")
     return model.unnest(spark.read.schema(vectors.schema).parquet(folder), *keys)
@@ -82,20 +86,23 @@ def split_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's vectors, made by feature stages that were fitted on the archive and saved."""
     inputs = Inputs(spark, data_dir)
-    folder = new_work_folder(spark, "feature_model")
-    fit_features(inputs.reviews(ML)).save(spark, folder)
-    model = FeatureModel.load(spark, folder)
-    vectors = _labelled_vectors(inputs.messages(ML, label_col=None), model)
-    return model.unnest(vectors, "message_id", "label_idx")
+    archive, folder = inputs.reviews(ML), new_work_folder(spark, "feature_model")
+    fit_terms(archive).save(spark, folder)
+    selection.index_labels(archive).write.parquet(f"{folder}/label_index")
+
+    model, labels = FeatureModel.load(spark, folder), spark.read.parquet(f"{folder}/label_index")
+    vectors = model.vectorize(inputs.deliveries(ML, label_col=None))
+    messages = once_per_message(vectors, "category", "features")
+    indexed = selection.with_label_idx(messages, labels, "message_id")
+    return model.unnest(indexed, "message_id", "label_idx")
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how much of the feed's text the vocabulary and the selected terms miss."""
     inputs = Inputs(spark, data_dir)
-    vocabulary = fit_features(inputs.reviews(ML), k=ML.vocabulary.size)
+    vocabulary = fit_terms(inputs.reviews(ML), k=ML.vocabulary.size)
     selected = vocabulary.strongest(selection.NUM_FEATURES)
-    feed = spread_small_input(inputs.table("review_feed"))
-    docs = prepare_documents(feed, ML, inputs.stopwords, label_col=None)
+    docs = inputs.deliveries(ML, label_col=None)
     docs = insights.count_known_tokens(docs, vocabulary.terms, "n_known")
     docs = insights.count_known_tokens(docs, selected.terms, "n_selected")
     # Redeliveries are dropped after counting, so that a few numbers are shuffled and no text.
@@ -141,8 +148,10 @@ def selection_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike every two categories look in feature space, and so how easily they are confused."""
     docs = Inputs(spark, data_dir).reviews(ML)
-    return insights.centroid_similarity(docs, fit_features(docs))
+    return insights.centroid_similarity(docs, fit_terms(docs))
 
 
-def _labelled_vectors(docs: DataFrame, model: FeatureModel) -> DataFrame:
-    return model.vectorize(docs).withColumn("label_idx", model.label_idx(F.col("category")))
+def redundant_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each selected term, the five other selected terms that most often come with it."""
+    docs = Inputs(spark, data_dir).reviews(ML)
+    return insights.correlated_features(docs, fit_terms(docs))

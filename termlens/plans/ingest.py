@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termlens.jobs import run_export_audit
+from termlens.jobs import run_csv_import, run_export_audit
 from termlens.operators.documents import filter_labelled, select_documents
 from termlens.plans.inputs import Inputs
 from termlens.profiles import ML, REPORT
 from termlens.sources.json_reviews import profile_field_types, read_json, read_json_strict
-from termlens.sources.labelled_csv import read_labelled_csv
+from termlens.sources.labelled_csv import HEADER, read_labelled_csv
 from termlens.sources.stopwords import read_stopwords
 from termlens.storage import new_work_folder
 
@@ -28,7 +28,13 @@ def lenient_json_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and text of every CSV record, ragged ones included."""
-    return read_labelled_csv(spark, Inputs(spark, data_dir).files("csv_lines"))
+    return read_labelled_csv(spark, Inputs(spark, data_dir).files("csv_lines"), HEADER)
+
+
+def csv_import_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every CSV record, read by its own file's header, and whether it was imported or set aside."""
+    lines = Inputs(spark, data_dir).texts("csv_lines")
+    return run_csv_import(lines, output or new_work_folder(spark, "csv_import"))
 
 
 def stopword_set(spark: SparkSession, data_dir: str) -> DataFrame:

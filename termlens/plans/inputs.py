@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.learning.classifier import Classifier
-from termlens.operators.documents import REVIEW_TEXT, prepare_documents
-from termlens.operators.partitioning import is_small_input
+from termlens.operators.documents import prepare_documents
+from termlens.operators.partitioning import is_small_input, lookup_join, spread_small_input
 from termlens.operators.splits import split_dataset
 from termlens.profiles import ML, Profile
-from termlens.sources.lines import write_lines
+from termlens.sources.lines import file_key, read_named_lines, restore_files, write_lines
 from termlens.sources.stopwords import collect_stopwords
 from termlens.sources.tables import read_table, read_text_table, stream_table
-from termlens.storage import new_work_folder
+from termlens.storage import checkpoint, new_work_folder
 
 
 class Inputs:
@@ -48,6 +48,20 @@ class Inputs:
         write_lines(self.table(name), folder)
         return folder
 
+    def original_files(self, name: str) -> str:
+        """Like ``files``, for jobs to which it matters in which file and place a line stands."""
+        folder = new_work_folder(self._spark, name)
+        restore_files(self.table(name), folder)
+        return folder
+
+    def lines_by_file(self, name: str) -> DataFrame:
+        """Read ``original_files`` back as ``line`` and the ``file_name`` that the table gives."""
+        names = self.table(name).select("file_name").distinct()
+        names = checkpoint(names.withColumn("file", file_key(F.col("file_name"))))
+        key = F.regexp_extract("file_name", r"/file=(\w+)/[^/]+/[^/]+$", 1).alias("file")
+        lines = read_named_lines(self._spark, self.original_files(name)).select(key, "line")
+        return lookup_join(lines, names, ["file"], ["line"]).drop("file")
+
     @cached_property
     def stopwords(self) -> frozenset[str]:
         """The cleaned stopword list."""
@@ -65,8 +79,7 @@ class Inputs:
         """The archive's documents for learning, each with the split that its id assigns it to."""
         return split_dataset(self.reviews(ML), F.col("review_id"))
 
-    def messages(self, profile: Profile, label_col: str | None = "category") -> DataFrame:
-        """The feed's documents with their tokens. Redeliveries are copies and count once."""
-        columns = ("message_id", "review_id", "category", "received_at", *REVIEW_TEXT)
-        delivered_once = self.table("review_feed").select(*columns).distinct()
-        return prepare_documents(delivered_once, profile, self.stopwords, label_col)
+    def deliveries(self, profile: Profile, label_col: str | None = "category") -> DataFrame:
+        """The feed's documents with their tokens, one row per delivery of a message."""
+        feed = spread_small_input(self.table("review_feed"))
+        return prepare_documents(feed, profile, self.stopwords, label_col)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from termlens import jobs
 from termlens.operators.dictionary import number_terms
 from termlens.plans.inputs import Inputs
+from termlens.sources.labelled_csv import HEADER
 from termlens.sources.sinks import read_features_json, read_text_file
 from termlens.storage import new_work_folder
 
@@ -34,13 +35,14 @@ def selected_terms_job(spark: SparkSession, data_dir: str, output: str | None =
 def classifier_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The best of 24 classifier settings with its validation and test scores, as one row."""
     output = output or new_work_folder(spark, "reports")
-    return jobs.run_classifier(spark, *_review_and_stopword_files(spark, data_dir), output)
+    files = _review_and_stopword_files(spark, data_dir, in_place=True)
+    return jobs.run_classifier(spark, *files, output)
 
 
 def all_reports_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lines of the term report, the term file and the classifier summary, from one call."""
     output = output or new_work_folder(spark, "reports")
-    jobs.run_all_reports(spark, *_review_and_stopword_files(spark, data_dir), output)
+    jobs.run_all_reports(spark, *_review_and_stopword_files(spark, data_dir, in_place=True), output)
 
     def lines_of(file_name: str) -> DataFrame:
         report = F.lit(file_name.removesuffix(".txt")).alias("report")
@@ -53,12 +55,17 @@ def all_reports_job(spark: SparkSession, data_dir: str, output: str | None = Non
 def csv_features_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The JSON dataset of labels and selected TF-IDF features, one row per non-zero weight."""
     output = output or new_work_folder(spark, "csv_features")
-    model = jobs.run_csv_features(spark, Inputs(spark, data_dir).files("csv_lines"), output)
+    records = Inputs(spark, data_dir).files("csv_lines")
+    model = jobs.run_csv_features(spark, records, output, header=HEADER)
     written = read_features_json(spark, f"{output}/{jobs.FEATURES}")
     rows = model.unnest(written, "label", vector_col="selectedFeatures")
     return rows.select("label", "feature_idx", "term", "weight")
 
 
-def _review_and_stopword_files(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+def _review_and_stopword_files(
+    spark: SparkSession, data_dir: str, in_place: bool = False
+) -> tuple[str, str]:
+    """The two inputs as files; ``in_place`` keeps each review's line number, which splits use."""
     inputs = Inputs(spark, data_dir)
-    return inputs.files("review_lines"), inputs.files("stopword_lines")
+    write = inputs.original_files if in_place else inputs.files
+    return write("review_lines"), inputs.files("stopword_lines")

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termlens import model_jobs
+from termlens.functions.text import is_present
 from termlens.learning import diagnostics
 from termlens.learning.solver import SvmSettings
-from termlens.learning.svm import retrain
+from termlens.learning.svm import fit_classifier, retrain
 from termlens.operators.evaluation import majority_vote
+from termlens.operators.versions import once_per_message, without_archived
 from termlens.plans.inputs import Inputs
 from termlens.profiles import ML
 from termlens.sources.local import local_table
-from termlens.storage import new_work_folder
+from termlens.storage import checkpoint, new_work_folder
 
-RETRAINING = SvmSettings(reg_param=0.01, standardization=False, max_iter=1_000, tol=1e-4)
+RETRAINING = SvmSettings(reg_param=0.01, standardization=False, max_iter=math.inf, tol=1e-4)
 
 
 def stored_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +55,20 @@ def stored_model_class_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain the stored model from its own weights, publish it, and report each class's gain."""
+    """Retrain the stored model from its own weights, publish it, and report each class's gain.
+
+    Nothing is published unless every class has converged.
+    """
     inputs = Inputs(spark, data_dir)
     docs, model = inputs.reviews(ML), inputs.stored_model()
     fit = retrain(docs, model, RETRAINING)
+    labels, descents = model.features.labels, fit.descents()
+    if stalled := [name for name, descent in zip(labels, descents) if not descent.converged]:
+        raise ArithmeticError(f"retraining stalled before convergence for {stalled}")
     fit.classifier().save(spark, new_work_folder(spark, "retrained_model"))
     rows = []
-    for category, n_positive, problem in zip(model.features.labels, fit.class_sizes, fit.problems):
-        history = problem.solver.history or [None]
+    for category, n_positive, descent in zip(labels, fit.class_sizes, descents):
+        history = descent.history or [None]
         rows.append((category, n_positive, history[0], history[-1], len(history) - 1))
     return local_table(
         spark,
@@ -65,3 +76,31 @@ def stored_model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
         "category string, n_positive bigint, objective_before double, objective_after double,"
         " n_iterations int",
     )
+
+
+def model_evaluation_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The stored model's four metrics on each raw export file, and on all of them together."""
+    inputs = Inputs(spark, data_dir)
+    lines = inputs.lines_by_file("review_lines")
+    output = output or new_work_folder(spark, "model_metrics")
+    return model_jobs.run_model_evaluation(lines, inputs.stopwords, inputs.stored_model(), output)
+
+
+def model_promotion_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A model of the whole archive against the stored one on new reviews; the winner goes live."""
+    inputs = Inputs(spark, data_dir)
+    messages = once_per_message(inputs.deliveries(ML), "review_id", "category", "tokens")
+    unseen = without_archived(checkpoint(messages), inputs.table("reviews"))
+    candidate, output = fit_classifier(inputs.reviews(ML)), output or new_work_folder(spark, "live")
+    return model_jobs.run_model_promotion(inputs.stored_model(), candidate, unseen, output)
+
+
+def label_triage_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each unlabelled message's prediction, accepted at 90% precision or else left to people."""
+    inputs = Inputs(spark, data_dir)
+    is_labelled = is_present(F.col("category"), ML.label)
+    incoming = inputs.deliveries(ML, label_col=None).where(~is_labelled)
+    output = output or new_work_folder(spark, "triage")
+    return model_jobs.run_label_triage(inputs.stored_model(), inputs.reviews(ML), incoming, output)

@@ -18,6 +18,7 @@ from termlens.operators.term_scores import (
     is_over_represented,
     rank_terms,
 )
+from termlens.operators.versions import once_per_message
 from termlens.plans.inputs import Inputs
 from termlens.profiles import REPORT
 
@@ -88,7 +89,9 @@ def feed_term_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the 75 terms whose use differs most between the archive and the feed."""
     inputs = Inputs(spark, data_dir)
     old = inputs.reviews(REPORT).select("category", "tokens", F.lit(False).alias("is_new"))
-    new = inputs.messages(REPORT).select("category", "tokens", F.lit(True).alias("is_new"))
+    feed = inputs.deliveries(REPORT).withColumn("tokens", F.array_distinct("tokens"))
+    messages = once_per_message(feed, "category", "tokens")
+    new = messages.select("category", "tokens", F.lit(True).alias("is_new"))
     return comparisons.term_drift(old.unionByName(new))
 
 

@@ -11,6 +11,14 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Training repeats a few dozen plans many times, and each should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# On one machine most tasks are tiny, so setting up their memory and sockets is what counts.
+LOCAL_DEFAULTS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
@@ -19,6 +27,7 @@ def open_session(name: str = "termlens") -> SparkSession:
     # Only once the JVM is up does a new configuration hold what the cluster has set.
     SparkContext._ensure_initialized()
     conf = SparkConf()
-    for key, value in {"spark.app.name": name, **DEFAULTS}.items():
+    local = LOCAL_DEFAULTS if conf.get("spark.master", "local").startswith("local") else {}
+    for key, value in {"spark.app.name": name, **DEFAULTS, **local}.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

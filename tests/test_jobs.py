@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 import re
 from collections import Counter
 
@@ -12,11 +13,20 @@ import pytest
 from termlens import cli, jobs
 from termlens.learning.classifier import Classifier
 from termlens.learning.tuning import Setting
-from termlens.plans import reports, text
+from termlens.plans import ingest, reports, text
 from termlens.plans.catalog import named_queries
+from termlens.plans.inputs import Inputs
+from termlens.sources.tables import table_path
 from tests import awkward
 from tests.selection_by_hand import select_by_hand
-from tests.support import assert_same_rows, rows_of, topical_corpus
+from tests.support import (
+    assert_same_rows,
+    rows_of,
+    session_settings,
+    topical_corpus,
+    write_rows,
+    write_tables,
+)
 
 GRID = [Setting(40, 0.01, True, 8), Setting(1, 1.0, False, 8)]
 
@@ -68,6 +78,52 @@ def test_the_classifier_job_repeats_its_split_and_spreads_copies(spark, location
     assert first.test_f1 > 0.75
     published = Classifier.load(spark, f"{locations[-1]}/{jobs.CLASSIFIER_MODEL}")
     assert len(published.features.terms) == 40
+    written = spark.read.json(f"{locations[-1]}/{jobs.CLASSIFIER_METRICS}").first()
+    assert written.asDict() == first.asDict()
+
+
+def test_the_split_of_a_table_of_lines_ignores_how_it_is_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("termlens.sources.lines.LINES_PER_PART", 70)
+    lines = [
+        (n, f"export {n % 2}", n // 2 + 1, json.dumps({"category": f"c{n}", "summary": "same"}))
+        for n in range(400)
+    ]
+
+    def splits(name, rows, n_files, split_bytes):
+        for part in range(n_files):
+            path = f"{table_path(str(tmp_path / name), 'review_lines')}/{part}.parquet"
+            write_rows(path, "review_lines", rows[part::n_files])
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            files = Inputs(spark, str(tmp_path / name)).original_files("review_lines")
+            return rows_of(jobs.read_split_reviews(spark, files, ()))
+
+    plain = splits("plain", lines, 1, "128m")
+    assert len(plain) == 400 and len({split for *_, split in plain}) == 3
+    assert splits("shuffled", random.Random(0).sample(lines, 400), 5, "1500") == plain
+
+
+def test_csv_files_are_imported_by_their_own_headers(spark, tmp_path):
+    files = {
+        "a": ["", "id,text,label", '1,"x, \\"y\\"",A', "id,text,label", " ", "2,z", "3,,B,extra"],
+        "b": ["label,text,label", "A,x,A"],
+        "c": ["label,text"],
+    }
+    lines = [(name, n, line) for name, own in files.items() for n, line in enumerate(own, 1)]
+    data_dir = write_tables(tmp_path, csv_lines=[(n, *line) for n, line in enumerate(lines[::-1])])
+    for _ in range(2):
+        records = rows_of(ingest.csv_import_job(spark, data_dir, str(tmp_path / "out")))
+    assert records == [
+        ("a", 3, "A", 'x, "y"', "ok"),
+        ("a", 6, None, "z", "no_label"),
+        ("a", 7, "B", None, "no_text"),
+        ("b", 2, None, None, "bad_header"),
+    ]
+    imported, set_aside = (
+        rows_of(spark.read.parquet(str(tmp_path / "out" / name)))
+        for name in (jobs.LABELLED_TEXT, jobs.CSV_QUARANTINE)
+    )
+    assert imported == [records[0][:4]]
+    assert set_aside == [(name, n, why, files[name][n - 1]) for name, n, *_, why in records[1:]]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -93,9 +149,8 @@ def test_csv_features_equal_those_worked_out_from_the_tokens(spark, request, fol
 
 def test_the_csv_command_writes_sparse_vectors_as_json_lines(spark, tmp_path):
     (tmp_path / "in.csv").write_text("text,label\nPlot plot cable,A\nplot,A\ncable,B\nthe,B\n,B\n")
-    for _ in range(2):
-        arguments = [str(tmp_path / "in.csv"), str(tmp_path), "-k", "1", "--header", "text,label"]
-        cli.main(["csv-features", *arguments])
+    for header in (["--header", "text,label"], []):
+        cli.main(["csv-features", str(tmp_path / "in.csv"), str(tmp_path), "-k", "1", *header])
     lines = "".join(path.read_text() for path in (tmp_path / jobs.FEATURES).glob("part-*"))
     idf = math.log(5 / 3)
     assert [json.loads(line) for line in sorted(lines.splitlines())] == [

@@ -143,6 +143,23 @@ def test_all_three_feature_sets_are_compared(spark, review_dir):
     assert max(scores) > USEFUL_F1
 
 
+def test_the_feature_sets_differ_on_a_wide_vocabulary(spark, sample_dir, monkeypatch):
+    def sizes(docs, candidates):
+        return {name: len(model.terms) for name, model in candidates.items()}
+
+    monkeypatch.setattr(training.experiments, "compare_feature_sets", sizes)
+    compared = training.feature_set_comparison(spark, sample_dir)
+    assert compared["vocabulary"] == len(sql_rows(vocabulary(TRAINING_DOCS), sample_dir))
+    assert compared["vocabulary"] > compared["selected"] == 2000 > compared["dictionary"]
+
+
+def test_a_model_of_the_archive_replaces_a_worse_stored_one(spark, review_dir):
+    candidate, stored = rows_of(scoring.model_promotion_job(spark, review_dir))
+    new = f"SELECT count(*) FROM ({ml_documents(MESSAGES)}) ANTI JOIN reviews USING (review_id)"
+    assert [candidate[3:4]] == [stored[3:4]] == sql_rows(new, review_dir)
+    assert candidate[4] > max(stored[4], USEFUL_F1) and (candidate[-1], stored[-1]) == (True, False)
+
+
 def test_unlabelled_reviews_get_the_category_that_their_words_suggest(spark, awkward_dir):
     rows = rows_of(training.unlabelled_review_categories(spark, awkward_dir))
     assert [row[:2] for row in rows] == [(10, 2), (11, 2), (12, 1), (19, 0)]
