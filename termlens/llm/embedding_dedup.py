@@ -30,7 +30,6 @@ _RECOMPUTED_VALUES = 2**20
 # Covers the rounding of the doubles in which the bounds themselves are computed.
 _ROUNDING_ERROR = 1e-9
 
-_KEY = "key struct<a: bigint NOT NULL, b: bigint NOT NULL>"
 _TILE = ("label", "dimension", "low", "high")
 
 
@@ -63,7 +62,8 @@ def embedding_components(
         "id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x != 0)"
         " AND forall(vector, x -> abs(x) < double('inf'))"
     )
-    key = F.struct(*(F.xxhash64(F.lit(name), "label", "vector").alias(name) for name in "ab"))
+    halves = (F.hex(F.xxhash64(F.lit(seed), "label", "vector")) for seed in (1, 2))
+    key = F.unhex(F.concat(*(F.lpad(half, 16, "0") for half in halves)))
     distinct = (
         rows.where(usable)
         .groupBy("label", "vector")
@@ -107,7 +107,7 @@ def _link_tiles(distinct: DataFrame, threshold: float, block_rows: int) -> DataF
     n_blocks = F.ceil(F.count("*") / block_rows).alias("n_blocks")
     groups = checkpoint(distinct.groupBy("label", "dimension").agg(n_blocks))
     blocked = lookup_join(distinct, groups, ["label", "dimension"], ["id"])
-    blocked = blocked.withColumn("block", F.pmod("key.a", "n_blocks"))
+    blocked = blocked.withColumn("block", F.pmod(F.xxhash64("key"), "n_blocks"))
     coded = F.arrow_udf(quantise, "codes binary, step double, error double")("vector")
     suspects = (
         blocked.withColumn("coded", coded)
@@ -115,13 +115,13 @@ def _link_tiles(distinct: DataFrame, threshold: float, block_rows: int) -> DataF
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select(*_TILE, "block", "key", "coded")
         .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _screen(tile, threshold), f"{_KEY}, low bigint, high bigint")
+        .applyInArrow(lambda tile: _screen(tile, threshold), "key binary, low long, high long")
     )
     return (
         suspects.join(blocked, "key")
         .groupBy(*_TILE)
         .applyInArrow(
-            lambda tile: _verify(tile, threshold), f"{_KEY}, id bigint, n_links bigint, root bigint"
+            lambda tile: _verify(tile, threshold), "key binary, id long, n_links long, root long"
         )
     )
 

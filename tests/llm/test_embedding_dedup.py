@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from termlens import limits
 from termlens.llm.arrays import unpack
 from termlens.llm.embedding_dedup import embedding_components, quantise
 from termlens.sources.local import local_table
@@ -31,15 +32,17 @@ def by_hand(rows, threshold):
         yield vec_id, n_links[row], roots.get(vec_id, vec_id), roots.get(vec_id, vec_id) == vec_id
 
 
-@pytest.mark.parametrize("block_rows", [70, 4096])
-def test_links_near_the_threshold_equal_brute_force(spark, block_rows):
+@pytest.mark.parametrize(("block_rows", "broadcast_rows"), [(70, 0), (4096, 10_000)])
+def test_links_near_the_threshold_equal_brute_force(spark, monkeypatch, block_rows, broadcast_rows):
+    monkeypatch.setattr(limits, "MAX_BROADCAST_ROWS", broadcast_rows)
     dice = np.random.default_rng(0)
     centres = dice.normal(size=(40, 16))[np.minimum(dice.geometric(0.3, size=600), 39)]
     vectors = centres + dice.normal(size=(600, 16)) * dice.uniform(0.1, 0.25, size=(600, 1))
     rows = [(n, (vector * 3 ** (n % 5)).tolist(), n % 7 // 5) for n, vector in enumerate(vectors)]
     rows += [(1000 + n, *rows[3][1:]) for n in range(200)] + [rows[599]]
-    result = embedding_components(local_table(spark, rows, SCHEMA), 0.98, block_rows)
-    assert_same_rows(result, by_hand(rows, 0.98))
+    missing = [(2000 + n, None, 0) for n in range(300)]
+    result = embedding_components(local_table(spark, rows + missing, SCHEMA), 0.98, block_rows)
+    assert_same_rows(result, [*by_hand(rows, 0.98), *((n, 0, n, True) for n, _, _ in missing)])
 
 
 def test_odd_vectors_link_with_nothing(spark):
