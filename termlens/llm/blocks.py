@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termlens.llm.frames import ROW_OVERHEAD_BYTES
 from termlens.operators.partitioning import shuffle_width
@@ -22,6 +23,7 @@ from termlens.operators.partitioning import shuffle_width
 BLOCK_BYTES = 8 * 2**20
 
 _MIN_PART_BYTES = 2**18
+_BLOCKS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,10 @@ class Blocks:
         return grouped.applyInArrow(lambda rows: function(_in_order(rows)), schema)
 
     def map_with(
-        self, replies: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema
+        self,
+        replies: DataFrame,
+        function: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: T.StructType | str,
     ) -> DataFrame:
         """Like ``map``, with the rows of ``replies`` for that ``block`` as a second argument."""
         paired = self._grouped(self.rows, "block").cogroup(self._grouped(replies, "block"))
@@ -56,7 +61,7 @@ class Blocks:
         return self._grouped(requests, "shard").applyInArrow(lambda rows: function(rows), schema)
 
     def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
-        tasks = min(self.count, shuffle_width(rows))
+        tasks = min(self.count, max(shuffle_width(rows), self.count // _BLOCKS_PER_TASK))
         return rows.repartitionById(tasks, F.col(number)).groupBy(number)
 
 

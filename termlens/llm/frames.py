@@ -1,4 +1,4 @@
-"""What the operators share on the Spark side: text columns, models in tasks and samples."""
+"""What the operators share on the Spark side: a caller's columns, and models in tasks."""
 
 from __future__ import annotations
 
@@ -7,19 +7,14 @@ from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.limits import MAX_BROADCAST_ROWS, collect_bounded
 from termlens.llm.arrays import SLICE_BYTES, text_slices
 
 # What a row weighs besides its text, so that a budget of bytes also bounds the number of rows.
 ROW_OVERHEAD_BYTES = 64
 
-# A sample is cut from a random draw of this many times its size, plus a few rows.
-_OVERDRAW = 1.25
-_SPARE_ROWS = 32
-
 
 def named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
@@ -84,30 +79,3 @@ def map_texts(
         return pa.concat_arrays([shared.value(part) for part in text_slices(texts, slice_bytes)])
 
     return F.arrow_udf(apply, data_type)(text_of(text_col))
-
-
-def sample_texts(rows: DataFrame, max_bytes: int) -> DataFrame:
-    """Draw whole rows of ``label`` and ``text``, with an equal share of ``max_bytes`` per label.
-
-    A label within its share is taken whole; any other exceeds it by one text at most. The draw is
-    a hash of the text, so it repeats on any cluster. Equal texts of a label become one row.
-    ``label_rows`` tells how many rows the label had.
-    """
-    size = F.octet_length("text") + ROW_OVERHEAD_BYTES
-    totals = rows.groupBy("label").agg(
-        F.count("*").alias("label_rows"), F.sum(size).alias("label_bytes")
-    )
-    totals = collect_bounded(totals, MAX_BROADCAST_ROWS, "labels to sample")
-    share_bytes = max_bytes / max(1, totals.num_rows)
-    chance = _OVERDRAW * share_bytes / F.col("label_bytes") + _SPARE_ROWS / F.col("label_rows")
-    drawn = (
-        rows.select("label", "text", F.xxhash64("text").alias("draw"))
-        .join(F.broadcast(rows.sparkSession.createDataFrame(totals)), "label")
-        .where(F.col("draw") / 2.0**64 + 0.5 <= chance)
-        .select("label", "text", "draw", "label_rows")
-        .distinct()
-    )
-    before = F.sum(size).over(Window.partitionBy("label").orderBy("draw", "text")) - size
-    sample = drawn.withColumn("before", before).where(F.col("before") < share_bytes)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return sample.repartition(cores, "draw").select("label", "text", "label_rows")

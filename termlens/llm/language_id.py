@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.llm.arrays import equal_runs, offsets_of, run_sums, text_slices
-from termlens.llm.frames import map_texts, named, sample_texts, text_of
+from termlens.llm.frames import map_texts, named, text_of
+from termlens.llm.sampling import sample_texts
 from termlens.llm.words import folded_words
 
 UNDETERMINED = "und"

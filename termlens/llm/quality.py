@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.llm.arrays import mix, owners_of, pack, run_sums, sigmoid, unpack
-from termlens.llm.frames import map_texts, sample_texts, text_of
+from termlens.llm.frames import map_texts, text_of
+from termlens.llm.sampling import sample_texts
 from termlens.llm.words import byte_in, spaced_words, window_hashes
 
 FEATURES = (

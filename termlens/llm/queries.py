@@ -11,14 +11,15 @@ from termlens.llm.jaccard_join import jaccard_components
 from termlens.llm.language_id import fit_language_model, identify_languages
 from termlens.llm.packing import pack_documents
 from termlens.llm.quality import fit_quality_model, score_quality
+from termlens.llm.sampling import labelled_texts
 from termlens.llm.sharding import assign_shards
 from termlens.llm.substring_dedup import remove_repeated_passages
 from termlens.llm.token_store import read_token_store, write_token_store
 from termlens.llm.tokenizing import DocumentEncoder, tokenizer_file
 from termlens.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
-from termlens.operators.partitioning import lookup_join, spread_small_input
+from termlens.operators.partitioning import spread_small_input
 from termlens.sources.tables import table_path
-from termlens.storage import checkpoint, new_work_folder
+from termlens.storage import new_work_folder
 
 END_ID = 2
 SEQUENCE_TOKENS = 4096
@@ -144,8 +145,5 @@ def _held_out(n_folds: int, fold: int) -> Column:
 
 
 def _with_label(spark: SparkSession, data_dir: str, label: str, wanted: Column) -> DataFrame:
-    """The texts of the wanted label rows. A document with several takes the highest label."""
-    labels = read_corpus_table(spark, data_dir, "labels").where(wanted & F.col(label).isNotNull())
-    labels = checkpoint(labels.groupBy("doc_id").agg(F.max(label).alias(label)))
-    texts = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return lookup_join(texts, labels, ["doc_id"], ["text"])
+    labels = read_corpus_table(spark, data_dir, "labels").where(wanted)
+    return labelled_texts(read_corpus_table(spark, data_dir, "documents"), labels, label)

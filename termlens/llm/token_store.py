@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from termlens.limits import MAX_BROADCAST_ROWS
 from termlens.llm.arrays import equal_runs, offsets_of, pack, row_slices, unpack
 from termlens.llm.blocks import count_parts
-from termlens.llm.frames import map_texts, named, sample_texts, share, text_of
+from termlens.llm.frames import map_texts, named, share, text_of
+from termlens.llm.sampling import sample_texts
 from termlens.llm.tokenizing import ID_DTYPE, DocumentEncoder
 from termlens.sources.local import local_table
 

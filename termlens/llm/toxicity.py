@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.llm.arrays import offsets_of, ranges, run_sums, sigmoid, text_slices
-from termlens.llm.frames import map_texts, named, sample_texts, text_of
+from termlens.llm.frames import map_texts, named, text_of
+from termlens.llm.sampling import sample_texts
 from termlens.llm.words import folded_words, window_hashes
 from termlens.storage import checkpoint
 

@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from termlens.llm.frames import sample_texts
 from termlens.llm.language_id import fit_language_model, identify_languages
 from termlens.llm.quality import fit_quality_model, risk_slopes, score_quality
+from termlens.llm.sampling import labelled_texts, sample_texts
 from termlens.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from termlens.sources.local import local_table
 from tests.llm.corpora import ODD_TEXTS, corpus, odd_rows, prose, with_extra_columns
@@ -52,6 +52,15 @@ def test_a_sample_is_bounded_fair_and_repeatable(spark):
     assert rows_of(sample_texts(labelled(spark, rows[::-1], "label string"), 20_000)) == sample
 
 
+def test_very_many_labels_are_thinned_evenly_and_the_corpus_is_not_shuffled(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text")
+    labels = docs.selectExpr("doc_id", "if(doc_id % 10 = 1, NULL, int(doc_id % 10 = 0)) AS toxic")
+    thinned = labelled_texts(docs, labels, "toxic", rows_per_class=4000)
+    assert "Exchange hash" not in plan_of(thinned)
+    sizes = dict(rows_of(thinned.groupBy("toxic").count()))
+    assert sizes == pytest.approx({0: 4000, 1: 500}, rel=0.15)
+
+
 def ppm_bits(training, text, order):
     """Method C with exclusions, symbol by symbol."""
 
