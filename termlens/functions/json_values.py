@@ -36,14 +36,21 @@ _TYPE_BY_START = {
 }
 _SEAL = "_seal"
 _UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
-_MAY_HOLD_NUMBER = r'\A(?:[-0-9\[{]|"-?Infinity"\z)'
-_LOOKS_LIKE_JSON = r"\A(?:[-0-9\[{]|(?:true|false)\z)"
+
+# How the parser spells values that are no strings; a number beyond the doubles is "Infinity".
+_LOOKS_LIKE_JSON = r'\A(?:[-0-9\[{]|(?:true|false|"-?Infinity")\z)'
 
 
 @cache
 def is_json(line_col: str) -> Column:
     """True if the line is exactly one JSON value of any type."""
-    return _parse(F.col(line_col), T.StringType()).isNotNull()
+    line, only_seal = strip(F.col(line_col)), T.StructType().add(_SEAL, T.StringType())
+
+    def is_valid_between(before: str, after: str) -> Column:
+        return _parse(F.concat(F.lit(before), line, F.lit(after)), only_seal).isNotNull()
+
+    # An ignored field is checked without being copied. Only a single value fits both places.
+    return is_valid_between('{"value":', "}") & is_valid_between('{"value":[', "]}")
 
 
 @cache
@@ -61,11 +68,10 @@ def fields_as_text(line_col: str, *names: str) -> Column:
         return F.struct(*(text.alias(name) for text, name in zip(texts, names)))
 
     def with_own_numbers(fields: Column) -> Column:
-        # Few lines need the second parse, in which numbers pass as marked strings.
-        in_doubt = reduce(operator.or_, (fields[name].rlike(_MAY_HOLD_NUMBER) for name in names))
+        # In a second parse, numbers pass as marked strings.
         as_string = F.concat(F.lit("$1"), opening, F.lit("$2"), closing)
         quoted = _fields(F.regexp_replace(line, F.lit(_UP_TO_NUMBER), as_string), names)
-        return F.when(in_doubt, let(quoted, unquoted)).otherwise(fields)
+        return F.when(_in_doubt(fields, names), let(quoted, unquoted)).otherwise(fields)
 
     return let(_fields(line, names), with_own_numbers)
 
@@ -82,10 +88,8 @@ def string_fields(line_col: str, *names: str) -> Column:
                 *(F.when(keep, fields[name]).alias(name) for name, keep in zip(names, is_string))
             )
 
-        # Prose cannot be the text of another type, so few lines need the second parse.
-        in_doubt = reduce(operator.or_, (fields[name].rlike(_LOOKS_LIKE_JSON) for name in names))
         marked = _fields(_mark_strings(line), [_STRING_MARK + name for name in names])
-        return F.when(in_doubt, let(marked, masked)).otherwise(fields)
+        return F.when(_in_doubt(fields, names), let(marked, masked)).otherwise(fields)
 
     return let(_fields(line, names), only_strings)
 
@@ -104,6 +108,11 @@ def field_types(line_col: str) -> Column:
     return F.transform(let(F.map_entries(record), _last_of_each_name), describe)
 
 
+def _in_doubt(fields: Column, names: Sequence[str]) -> Column:
+    """Whether a line needs a second parse. Few do, as prose cannot be the text of another type."""
+    return reduce(operator.or_, (fields[name].rlike(_LOOKS_LIKE_JSON) for name in names))
+
+
 def _last_of_each_name(members: Column) -> Column:
     def run_ends(places: Column) -> Column:
         return F.filter(places, lambda one, n: ~one["key"].eqNullSafe(F.get(places, n + 1)["key"]))

@@ -97,6 +97,9 @@ def test_huge_numbers_and_deep_nesting_in_other_fields_do_not_matter(spark, tmp_
     (tmp_path / "a.jsonl").write_text("\n".join(lines))
     for read in (read_json, read_json_strict):
         assert rows_of(read(spark, str(tmp_path))) == [("A", "7", None)] * len(lines)
+    triaged = triage_lines(local_table(spark, zip(lines + others), "line string"))
+    outcomes = dict(rows_of(triaged.groupBy("outcome").count()))
+    assert outcomes == {"ok": 4, "not_object": 3, "no_category": 1}
 
 
 def test_numbers_taken_as_text_are_not_rewritten(spark, tmp_path):
@@ -105,6 +108,7 @@ def test_numbers_taken_as_text_are_not_rewritten(spark, tmp_path):
     lines = [f'{{"id":-1.5,"category": {value},"summary":"1.50 \\"x\\""}}' for value in values]
     (tmp_path / "a.jsonl").write_text("\n".join(lines))
     assert_same_rows(read_json(spark, str(tmp_path)), [(v, '1.50 "x"', None) for v in values])
+    assert set(rows_of(read_json_strict(spark, str(tmp_path)))) == {(None, '1.50 "x"', None)}
 
 
 def test_json_files_may_be_compressed_and_use_any_field_names(spark, tmp_path):
