@@ -8,6 +8,9 @@ Hamming distance. A key is a hash of a few sampled places of the embedding.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+
 import numpy as np
 
 from termlens.llm.arrays import mix, scale
@@ -18,11 +21,11 @@ _PLACES_PER_KEY = 3
 _STEPS_PER_SYMBOL = 2
 _WALKS_PER_TRIAL = 2
 _TRIAL_COPIES = 1000
-_MAX_EMBEDDED_SYMBOLS = 2**21
+_TRIAL_SYMBOLS_PER_EDIT = 20
 
 
-def embed(sequences: np.ndarray, walks: np.ndarray) -> np.ndarray:
-    """Embed rows of 64-bit symbols, once per walk number; the axes are step, walk and row.
+def embed(sequences: np.ndarray, walks: np.ndarray) -> Iterator[np.ndarray]:
+    """Embed rows of 64-bit symbols: for each step, the symbol that each walk writes for each row.
 
     A walk moves on with every second step on average. Past the end it writes 0.
     """
@@ -31,38 +34,37 @@ def embed(sequences: np.ndarray, walks: np.ndarray) -> np.ndarray:
     pointer = np.tile(np.arange(n_rows) * (length + 1), (len(walks), 1))
     last = pointer[0] + length
     steps = np.arange(_STEPS_PER_SYMBOL * length)
-    multipliers = mix((walks + 1 << 32) + steps[:, None]) | 1
-    embedded = np.empty((len(steps), *pointer.shape), np.uint64)
-    for step in steps:
-        embedded[step] = symbols[pointer]
-        pointer += (embedded[step] * multipliers[step, :, None] >> 63).view(np.int64)
+    for multipliers in mix((walks + 1 << 32) + steps[:, None]) | 1:
+        yield (written := symbols[pointer])
+        pointer += (written * multipliers[:, None] >> 63).view(np.int64)
         np.minimum(pointer, last, out=pointer)
-    return embedded
 
 
 def lsh_keys(sequences: np.ndarray, walks: np.ndarray) -> np.ndarray:
     """``KEYS_PER_WALK`` keys from each walk, for each row."""
-    n_steps = _STEPS_PER_SYMBOL * sequences.shape[1]
-    walk = np.repeat(np.arange(len(walks)), KEYS_PER_WALK)
-    names = mix(1 + KEYS_PER_WALK * walks[:, None] + np.arange(KEYS_PER_WALK)).ravel()
-    keys = np.tile(names, (len(sequences), 1))
-    rows_at_once = 1 + _MAX_EMBEDDED_SYMBOLS // (n_steps * len(walks))
-    for first in range(0, len(sequences), rows_at_once):
-        rows = slice(first, first + rows_at_once)
-        embedded = embed(sequences[rows], walks)
-        for place in range(_PLACES_PER_KEY):
-            keys[rows] = mix(keys[rows] + embedded[scale(mix(names + place), n_steps), walk].T)
-    return keys
+    per_walk = KEYS_PER_WALK * _PLACES_PER_KEY
+    names = mix(1 + per_walk * walks[:, None] + np.arange(per_walk)).ravel()
+    samples_at = defaultdict(list)
+    for sample, step in enumerate(scale(names, _STEPS_PER_SYMBOL * sequences.shape[1]).tolist()):
+        samples_at[step].append(sample)
+    sampled = np.empty((len(names), len(sequences)), np.uint64)
+    for step, written in enumerate(embed(sequences, walks)):
+        for sample in samples_at.get(step, ()):
+            sampled[sample] = written[sample // per_walk]
+    hashed = mix(sampled + names[:, None])
+    return sum(hashed[place::_PLACES_PER_KEY] for place in range(_PLACES_PER_KEY)).T
 
 
 def walks_for_recall(items: np.ndarray, edits: int, recall: float) -> int:
     """How many walks it takes until copies with ``edits`` random edits share a key with their item.
 
-    Walks are added until a seeded trial misses at most half of what ``recall`` allows.
+    Walks are added until a seeded trial misses at most half of what ``recall`` allows. For long
+    items the trial crowds all edits into a shorter stretch, which is the harder case.
     """
     dice = np.random.default_rng(0)
     n_copies = max(_TRIAL_COPIES, round(10 / (1 - recall)))
-    originals = items[dice.integers(len(items), size=n_copies)]
+    stretch = _TRIAL_SYMBOLS_PER_EDIT * (edits + 1)
+    originals = items[dice.integers(len(items), size=n_copies), :stretch]
     copies = _edited(originals, edits, dice)
     n_walks = 0
     while len(copies) > n_copies * (1 - recall) / 2:
@@ -72,18 +74,24 @@ def walks_for_recall(items: np.ndarray, edits: int, recall: float) -> int:
     return n_walks
 
 
-def best_alignment(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
-    """The exact edit distance from ``item`` to its closest stretch of ``text``, and its bounds."""
-    # A cell holds its cost in units of ``one``, plus the place where its alignment starts.
-    one = len(text) + 1
+def best_alignment(item: np.ndarray, text: np.ndarray, shifts: range) -> tuple[int, int, int]:
+    """The exact edit distance from ``item`` to its closest stretch of ``text``, and its bounds.
+
+    Alignments stay within ``shifts``, the distances from a symbol's place in the item to its place
+    in the text. The work is the item's length times their number.
+    """
+    places = np.arange(shifts.start, shifts.stop + len(item))
+    nearby = text.take(places, mode="clip") * ((places >= 0) & (places < len(text)))
+    # A cell holds its cost in units of ``one``, plus the shift at which its alignment starts.
+    one = len(shifts)
     row, insertions = np.arange(one), one * np.arange(one)
-    for symbol in item:
-        replaced = row[:-1] + one * (text != symbol)
-        row += one
-        np.minimum(row[1:], replaced, out=row[1:])
+    for at, symbol in enumerate(item):
+        deleted = row[1:] + one
+        row += one * (nearby[at : at + one] != symbol)
+        np.minimum(row[:-1], deleted, out=row[:-1])
         row = np.minimum.accumulate(row - insertions) + insertions
-    end = int(row.argmin())
-    return *divmod(int(row[end]), one), end
+    edits, first = divmod(int(row.min()), one)
+    return edits, max(0, shifts[first]), min(len(text), shifts[row.argmin()] + len(item))
 
 
 def _edited(items: np.ndarray, edits: int, dice: np.random.Generator) -> np.ndarray:

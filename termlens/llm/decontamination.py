@@ -29,6 +29,10 @@ _GRAM_WORDS = 3
 _SIEVE_CELLS_PER_GRAM = 32
 _SLICE_BYTES = 4 * 2**20
 
+# Windows are embedded in lots of so many 64-bit cells, of which making a key takes a few.
+_CELLS_AT_ONCE = 2**22
+_CELLS_PER_KEY = 8
+
 # Roughly what an index takes for each item's keys, and for each of its words.
 _ITEM_BYTES = 3000
 _WORD_BYTES = 24 + _SIEVE_CELLS_PER_GRAM
@@ -91,20 +95,20 @@ class ItemsOfLength:
         text = np.searchsorted(offsets, start, "right") - 1
         is_bound = np.ones(len(start) + 1, bool)
         is_bound[1:-1] = (np.diff(item) > 0) | (np.diff(text) > 0) | (np.diff(start) > self.length)
+        # A match begins within a few edits of a window that holds its grams, and drifts by its own.
+        reach = (self.gram_words + 1) * self.edits
         for first, last in zip(np.flatnonzero(is_bound[:-1]), np.flatnonzero(is_bound[1:])):
-            text_start, text_end = offsets[text[first] : text[first] + 2]
-            low = max(text_start, start[first] - self.length)
-            high = min(text_end, start[last] + 2 * self.length)
-            edits, begin, end = best_alignment(self.words[item[first]], words[low:high])
+            low, high = offsets[text[first] : text[first] + 2]
+            shifts = range(start[first] - low - reach, start[last] - low + reach + 1)
+            edits, *span = best_alignment(self.words[item[first]], words[low:high], shifts)
             if edits <= self.edits:
-                shift = int(low - text_start)
-                yield text[first], (edits, self.ids[item[first]], shift + begin, shift + end)
+                yield text[first], (edits, self.ids[item[first]], *span)
 
     def _candidates(self, words: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Sorted ``item * len(words) + start`` for each item and window that share a key."""
         found = []
-        cells = len(starts) * max(self.length, KEYS_PER_WALK * len(self.walks))
-        for some in np.array_split(starts, 1 + cells // 2**18):
+        per_window = self.length + _CELLS_PER_KEY * KEYS_PER_WALK * len(self.walks)
+        for some in np.array_split(starts, 1 + (len(starts) - 1) * per_window // _CELLS_AT_ONCE):
             places = some[:, None] + np.arange(self.length)
             in_text = places < offsets[np.searchsorted(offsets, some, "right"), None]
             keys = lsh_keys(words.take(places, mode="clip") * in_text, self.walks)

@@ -80,6 +80,14 @@ def test_unchanged_items_are_found_in_any_case_and_place(spark, max_index_bytes)
     ]
 
 
+def test_a_very_long_item_is_compared_whole(spark):
+    words = prose(random.Random(9), 20_000).split()
+    texts = [words[:700] + words[703:], words[:-20] + ["changed"] * 20]
+    docs = corpus(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    result = find_contamination(docs, benchmark(spark, [(5, " ".join(words))]))
+    assert rows_of(result.selectExpr("doc_id", "inline(matches)")) == [(0, 3, 5, 0, 19_997)]
+
+
 def test_dropping_keeps_clean_rows_as_they_are_without_a_shuffle(spark):
     item = prose(random.Random(7), 25)
     docs = with_extra_columns(corpus(spark, [(1, f"See: {item}"), *odd_rows()]), "matches")
@@ -99,6 +107,6 @@ def test_empty_tables(spark):
 def test_alignments_have_the_least_edits():
     dice = np.random.default_rng(0)
     for _ in range(300):
-        item, text = (dice.integers(3, size=dice.integers(1, limit)) for limit in (9, 20))
-        edits, start, end = best_alignment(item, text)
+        item, text = (dice.integers(1, 4, size=dice.integers(1, limit)) for limit in (9, 20))
+        edits, start, end = best_alignment(item, text, range(-len(item), len(text) + 1))
         assert edits == distance_within(item, text) == distance_within(item, text[start:end])
