@@ -242,7 +242,8 @@ def _shared_unless(telling: np.ndarray, counts: np.ndarray, shares: np.ndarray)
 def _calibrate(judged: pa.Table, n_toxic: int, n_ordinary: int) -> tuple[float, float]:
     """Fit a logistic curve to margins, and shift it from the sample's class odds to the corpus's.
 
-    Margins are clipped to the two class medians, so that a few wrong labels cannot flatten it.
+    Margins are clipped to the range from the ordinary median to the upper toxic quartile, so that
+    a few wrong labels cannot flatten it.
     """
     judged = judged.sort_by([("margin", "ascending"), ("label", "ascending")])
     margins, labels = judged["margin"].to_numpy(), judged["label"].to_numpy().astype(bool)
@@ -250,7 +251,7 @@ def _calibrate(judged: pa.Table, n_toxic: int, n_ordinary: int) -> tuple[float,
     if labels.all() or not labels.any():
         return 0.0, corpus_odds
     low = np.median(margins[~labels])
-    width = np.median(margins[labels]) - low
+    width = np.quantile(margins[labels], 0.75) - low
     if width <= 0:
         return 0.0, corpus_odds
     inputs = np.column_stack([np.clip((margins - low) / width, 0, 1), np.ones(len(margins))])
