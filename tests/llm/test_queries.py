@@ -37,7 +37,8 @@ PLANTED = CLEAN | TOXIC | COPIES | QUOTING | LEAKING
 @pytest.fixture(scope="module")
 def planted_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("planted")
-    docs = corpus(spark, [*PLANTED.items(), *odd_rows()]).selectExpr("*", "long(len(text)) n_chars")
+    docs = corpus(spark, [*PLANTED.items(), *odd_rows()])
+    docs = docs.withColumn("n_chars", F.length("text").cast("bigint"))
     labels = [(n, int(n in TOXIC)) for n in CLEAN | TOXIC] + [(9000, None), (None, 1), (0, 0)]
     vectors = [(n, [1.0, n % 40 / 8], n % 3 or None) for n in range(90)] + [(90, [0.0, 0.0], 1)]
     tables = {
