@@ -79,4 +79,6 @@ def addressed(block: pa.Table, shards: np.ndarray, **payload: pa.Array) -> pa.Ta
 
 
 def _in_order(rows: pa.Table) -> pa.Table:
+    # Workers are reused, and would otherwise hold on to what any earlier task has freed.
+    pa.default_memory_pool().release_unused()
     return rows.sort_by([("id", "ascending"), ("text", "ascending")])

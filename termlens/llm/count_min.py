@@ -8,17 +8,20 @@ ceiling at which counters saturate.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from termlens.llm.arrays import equal_runs, mix, offsets_of, pack, scale, unpack
+from termlens.llm.arrays import equal_runs, mix, offsets_of, pack, row_slices, scale, unpack
 from termlens.llm.blocks import addressed
 
 SKETCH_SCHEMA = "block int, shard int, gaps binary, counts binary"
 MERGED_SCHEMA = "block int, shard int, counts binary"
 
+_KEYS_AT_ONCE = 2**16
+
 # A gap between cells takes one 16-bit word, or two if the first has its top bit set.
 _GAP_BITS = 15
 
@@ -38,36 +41,55 @@ class CountMin:
 
     def sketch(self, block: pa.Table, keys: np.ndarray) -> pa.Table:
         """The sketch of a block's 64-bit ``keys``, as rows of ``SKETCH_SCHEMA``."""
-        cells, runs = equal_runs(np.sort(self._cells(keys)))
-        counts = np.minimum(np.diff(runs), self.ceiling).astype(np.uint8)
-        shards, bounds = equal_runs(cells // (self.depth * self.width))
-        gaps = np.diff(cells, prepend=0)
-        gaps[bounds[:-1]] = cells[bounds[:-1]] % (self.depth * self.width)
-        return addressed(block, shards, gaps=_pack_gaps(gaps, bounds), counts=pack(counts, bounds))
+        parts, per_shard = [], self.depth * self.width
+        for _, touched in self._cells(np.sort(keys)):
+            cells, runs = equal_runs(np.sort(touched))
+            shards, bounds = equal_runs(cells // per_shard)
+            counts = pack(np.minimum(np.diff(runs), self.ceiling).astype(np.uint8), bounds)
+            gaps = np.diff(cells, prepend=0)
+            gaps[bounds[:-1]] = cells[bounds[:-1]] % per_shard
+            parts.append(addressed(block, shards, gaps=_pack_gaps(gaps, bounds), counts=counts))
+        return pa.concat_tables(parts)
 
     def merge(self, sketches: pa.Table) -> pa.Table:
         """Add up one shard of all sketches, and answer each with a row of ``MERGED_SCHEMA``."""
         counts, bounds = unpack(sketches["counts"])
-        reached = offsets_of(_unpack_gaps(sketches["gaps"]))
-        cells = reached[1:] - np.repeat(reached[bounds[:-1]], np.diff(bounds))
         counters = np.zeros(self.depth * self.width, np.min_scalar_type(len(bounds) * self.ceiling))
-        np.add.at(counters, cells, counts.astype(counters.dtype))
-        merged = np.minimum(counters[cells], self.ceiling).astype(np.uint8)
-        return sketches.select(["block", "shard"]).append_column("counts", pack(merged, bounds))
+        cells = []
+        for rows in row_slices(bounds, _KEYS_AT_ONCE):
+            own_counts, own_bounds = unpack(sketches["counts"][rows])
+            reached = offsets_of(_unpack_gaps(sketches["gaps"][rows]))
+            own = reached[1:] - np.repeat(reached[own_bounds[:-1]], np.diff(own_bounds))
+            np.add.at(counters, own, own_counts.astype(counters.dtype))
+            cells.append(own.astype(np.int32))
+        merged = np.concatenate([np.minimum(counters[own], self.ceiling) for own in cells])
+        answers = pack(merged.astype(counts.dtype), bounds)
+        return sketches.select(["block", "shard"]).append_column("counts", answers)
 
     def estimates(self, keys: np.ndarray, merged: pa.Table) -> np.ndarray:
         """The corpus-wide estimate for each of the keys that a block had sketched."""
-        cells = self._cells(keys)
-        order = np.argsort(cells)
-        uses = np.diff(equal_runs(cells[order])[1])
-        counters = np.empty(len(cells), np.uint8)
-        counters[order] = np.repeat(unpack(merged.sort_by("shard")["counts"])[0], uses)
-        return counters.reshape(self.depth, len(keys)).min(axis=0)
-
-    def _cells(self, keys: np.ndarray) -> np.ndarray:
-        first_row = scale(keys, self.shards) * self.depth
-        columns = (scale(mix(keys + row), self.width) for row in range(self.depth))
-        return np.concatenate([(first_row + row) * self.width + c for row, c in enumerate(columns)])
+        answers = unpack(merged.sort_by("shard")["counts"])[0]
+        by_key, estimates = np.argsort(keys), np.empty(len(keys), np.uint8)
+        for some, cells in self._cells(keys[by_key]):
+            by_cell = np.argsort(cells)
+            uses = np.diff(equal_runs(cells[by_cell])[1])
+            counters = np.empty(len(cells), np.uint8)
+            counters[by_cell], answers = np.repeat(answers[: len(uses)], uses), answers[len(uses) :]
+            estimates[by_key[some]] = np.minimum.reduce(np.split(counters, self.depth))
+        return estimates
+
+    def _cells(self, sorted_keys: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """A few whole shards at a time: which keys are theirs, and these keys' cells row by row."""
+        bounds = equal_runs(scale(sorted_keys, self.shards))[1]
+        for shards in list(row_slices(bounds, _KEYS_AT_ONCE)) or [slice(0, 0)]:
+            some = slice(bounds[shards.start], bounds[shards.stop])
+            keys = sorted_keys[some]
+            first_row = scale(keys, self.shards) * self.depth
+            cells = [
+                (first_row + row) * self.width + scale(mix(keys + row), self.width)
+                for row in range(self.depth)
+            ]
+            yield some, np.concatenate(cells)
 
 
 def _pack_gaps(gaps: np.ndarray, bounds: np.ndarray) -> pa.Array:

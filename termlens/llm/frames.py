@@ -15,6 +15,9 @@ from termlens.llm.arrays import SLICE_BYTES, text_slices
 # What a row weighs besides its text, so that a budget of bytes also bounds the number of rows.
 ROW_OVERHEAD_BYTES = 64
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7 * 2**20
+
 
 def named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
@@ -61,7 +64,13 @@ class _WithCode:
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
-    """Send an object of bounded size once to each Python worker, which keeps it between tasks."""
+    """Send a model of bounded size once to each Python worker, which keeps it between tasks.
+
+    Texts will be streamed past it. Spark's usual batches of 10,000 rows are far too large for
+    whole documents, so their bytes are limited too, unless the session has a limit of its own.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return spark.sparkContext.broadcast(_WithCode(value))
 
 

@@ -13,6 +13,7 @@ id is null. Rows with the same id count as one document, which has all their lin
 from __future__ import annotations
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termlens.llm.arrays import lists, offsets_of, pack, ranges, whole
+from termlens.llm.arrays import (
+    SLICE_BYTES,
+    lists,
+    offsets_of,
+    pack,
+    ranges,
+    row_slices,
+    unpack,
+    whole,
+)
 from termlens.llm.blocks import BLOCK_BYTES, Blocks, count_parts
 from termlens.llm.components import connected_components, with_root
 from termlens.llm.count_min import MERGED_SCHEMA, SKETCH_SCHEMA, CountMin
@@ -121,6 +131,29 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new[:-1]], offsets_of(is_new)[bounds]
 
 
+class _Signed(NamedTuple):
+    """Some documents with their shingles, and the signatures of those that are no copies."""
+
+    ids: pa.ChunkedArray
+    shingles: np.ndarray
+    sizes: np.ndarray
+    signatures: Signatures
+
+    def shortlist(self, frequencies: np.ndarray) -> pa.Table:
+        """A row per document, with shingles and signatures only if it may have a partner."""
+        shared, bounds = self.signatures.shared_prefixes(frequencies)
+        needed = np.diff(bounds) > 0
+        kept = self.shingles[np.repeat(needed, self.sizes)]
+        return pa.table(
+            {
+                "id": self.ids,
+                "n_shingles": self.sizes,
+                "elements": pack(kept, offsets_of(self.sizes * needed)),
+                "signatures": lists(shared.view(np.int64), bounds),
+            }
+        )
+
+
 def _join(
     docs: DataFrame,
     threshold: float,
@@ -140,26 +173,27 @@ def _join(
     copies = _copies(blocks.rows)
     count_min = CountMin(n_blocks, width=block_bytes)
 
-    def signed(block: pa.Table, its_copies: pa.Table) -> tuple[np.ndarray, np.ndarray, Signatures]:
-        shingles, bounds = shingle_sets(whole(block["text"]), width)
-        skipped = set(_row_keys(its_copies))
-        signs = np.array([key[0] is not None and key not in skipped for key in _row_keys(block)])
-        sizes = np.diff(bounds)
-        own = shingles[np.repeat(signs, sizes)], offsets_of(sizes * signs)
-        return shingles, sizes, Signatures(*own, exact_threshold)
+    def signed(block: pa.Table, its_copies: pa.Table) -> list[_Signed]:
+        skipped, parts = set(_row_keys(its_copies)), []
+        for some in (block[span] for span in row_slices(unpack(block["text"])[1], SLICE_BYTES)):
+            shingles, bounds = shingle_sets(whole(some["text"]), width)
+            sizes = np.diff(bounds)
+            signs = np.array([key[0] is not None and key not in skipped for key in _row_keys(some)])
+            own = shingles[np.repeat(signs, sizes)], offsets_of(sizes * signs)
+            parts.append(_Signed(some["id"], shingles, sizes, Signatures(*own, exact_threshold)))
+        return parts
 
     def sketch(block: pa.Table, its_copies: pa.Table) -> pa.Table:
-        return count_min.sketch(block, signed(block, its_copies)[2].keys)
+        keys = np.concatenate([part.signatures.keys for part in signed(block, its_copies)])
+        return count_min.sketch(block, keys)
 
     def shortlist(block: pa.Table, mail: pa.Table) -> pa.Table:
         is_copy = pc.is_null(mail["shard"])
-        shingles, sizes, signatures = signed(block, mail.filter(is_copy))
-        frequencies = count_min.estimates(signatures.keys, mail.filter(pc.invert(is_copy)))
-        shared, bounds = signatures.shared_prefixes(frequencies)
-        needed = np.diff(bounds) > 0
-        elements = pack(shingles[np.repeat(needed, sizes)], offsets_of(sizes * needed))
-        columns = [block["id"], sizes, elements, lists(shared.view(np.int64), bounds)]
-        return pa.table(columns, ["id", "n_shingles", "elements", "signatures"])
+        parts = signed(block, mail.filter(is_copy))
+        keys = [part.signatures.keys for part in parts]
+        frequencies = count_min.estimates(np.concatenate(keys), mail.filter(pc.invert(is_copy)))
+        of_parts = np.split(frequencies, np.cumsum([len(own) for own in keys])[:-1])
+        return pa.concat_tables(map(_Signed.shortlist, parts, of_parts))
 
     copy_notes = copies.select("block", "id", "digest")
     sketches = blocks.map_with(copy_notes, sketch, SKETCH_SCHEMA)

@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from termlens.llm.arrays import equal_runs, lists, offsets_of, pack, run_sums, scale, unpack, whole
+from termlens.llm.arrays import (
+    equal_runs,
+    lists,
+    offsets_of,
+    pack,
+    run_sums,
+    scale,
+    text_slices,
+    unpack,
+    whole,
+)
 from termlens.llm.blocks import BLOCK_BYTES, Blocks, addressed, count_parts
 from termlens.llm.count_min import MERGED_SCHEMA, SKETCH_SCHEMA, CountMin
 from termlens.llm.frames import named, other_columns, text_of, unwrap, wrap
@@ -25,8 +35,8 @@ _CUT_SCHEMA = (
     " removed array<struct<start: bigint, end: bigint>>"
 )
 
-# With the bits that choose the shard, a fingerprint has 96 bits more than the number of shards
-# needs. ``mark`` is twice the window's place in its block, plus 1 if it repeats there.
+# A fingerprint has 96 bits besides those that choose its shard. ``mark`` is twice the window's
+# place in its block, plus 1 if it repeats there.
 _CANDIDATE = np.dtype([("high", "<u8"), ("low", "<u4"), ("mark", "<u4")])
 
 
@@ -62,22 +72,21 @@ def remove_repeated_passages(
     count_min = CountMin(n_blocks, width=block_bytes, ceiling=2)
 
     def sketch(block: pa.Table) -> pa.Table:
-        words = spaced_words(whole(block["text"]))
-        keys = window_hashes(words.hashes(), window)[words.window_starts(window)]
-        return count_min.sketch(block, keys)
+        return count_min.sketch(block, _window_keys(block["text"], window, [0])[0])
 
     def candidates(block: pa.Table, merged: pa.Table) -> pa.Table:
-        words = spaced_words(whole(block["text"]))
-        hashes, places = words.hashes(), words.window_starts(window)
-        keys = window_hashes(hashes, window)
-        places = places[count_min.estimates(keys[places], merged) > 1]
-        checks = window_hashes(hashes, window, seed=1)
+        keys, checks = _window_keys(block["text"], window, [0, 1])
+        places = np.flatnonzero(count_min.estimates(keys, merged) > 1)
         return _requests(block, places, keys[places], checks[places], n_blocks)
 
     def cut(block: pa.Table, confirmed: pa.Table) -> pa.Table:
-        places = np.sort(unpack(confirmed["places"], np.uint32)[0]).astype(np.int64)
-        result = _cut_windows(spaced_words(whole(block["text"])), places, window)
-        return result.append_column("carried", block["carried"])
+        places, parts = np.sort(unpack(confirmed["places"], np.uint32)[0]), []
+        for words in map(spaced_words, text_slices(block["text"])):
+            starts = words.window_starts(window)
+            own, later = np.split(places, [np.searchsorted(places, len(starts))])
+            parts.append(_cut_windows(words, starts[own], window))
+            places = later - len(starts)
+        return pa.concat_tables(parts).append_column("carried", block["carried"])
 
     merged = blocks.ask_shards(blocks.map(sketch, SKETCH_SCHEMA), count_min.merge, MERGED_SCHEMA)
     requests = blocks.map_with(
@@ -92,6 +101,15 @@ def remove_repeated_passages(
     return result.select(*map(named, kept), *_RESULTS)
 
 
+def _window_keys(texts: pa.ChunkedArray, window: int, seeds: list[int]) -> list[np.ndarray]:
+    """For each seed, a hash of every window. A window's place is its number in this order."""
+    parts = []
+    for words in map(spaced_words, text_slices(texts)):
+        hashes, starts = words.hashes(), words.window_starts(window)
+        parts.append([window_hashes(hashes, window, seed)[starts] for seed in seeds])
+    return [np.concatenate(keys) for keys in zip(*parts)]
+
+
 def _requests(
     block: pa.Table, places: np.ndarray, keys: np.ndarray, checks: np.ndarray, n_shards: int
 ) -> pa.Table:
@@ -133,12 +151,12 @@ def _equal_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-def _cut_windows(words: Words, places: np.ndarray, window: int) -> pa.Table:
-    """Rows of ``_CUT_SCHEMA``, given the sorted places of the windows to remove."""
-    owner = np.searchsorted(words.offsets, places, "right") - 1
-    is_bound = np.ones(len(places) + 1, bool)
-    is_bound[1:-1] = (np.diff(places) > window) | (np.diff(owner) > 0)
-    first, end, owner = places[is_bound[:-1]], places[is_bound[1:]] + window, owner[is_bound[:-1]]
+def _cut_windows(words: Words, starts: np.ndarray, window: int) -> pa.Table:
+    """Rows of ``_CUT_SCHEMA``, given the sorted first words of the windows to remove."""
+    owner = np.searchsorted(words.offsets, starts, "right") - 1
+    is_bound = np.ones(len(starts) + 1, bool)
+    is_bound[1:-1] = (np.diff(starts) > window) | (np.diff(owner) > 0)
+    first, end, owner = starts[is_bound[:-1]], starts[is_bound[1:]] + window, owner[is_bound[:-1]]
     span_offsets = np.searchsorted(owner, np.arange(len(words.offsets)))
 
     # A passage takes the white space after it along, up to the next word or the end of its text.

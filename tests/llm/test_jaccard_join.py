@@ -73,6 +73,7 @@ def test_components_equal_brute_force(spark, monkeypatch, percent, width, crampe
     if cramped:
         monkeypatch.setattr(set_links, "HOME_WEIGHT", 8000)
         monkeypatch.setattr(limits, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr("termlens.llm.jaccard_join.SLICE_BYTES", 10_000)
     rows = families()
     rows += [(1000 + n, rows[0][1]) for n in range(100)]
     rows += [(None, rows[0][1]), (999, ""), (998, ""), *odd_rows()]

@@ -51,6 +51,15 @@ def test_removal_equals_brute_force(spark, window, block_bytes):
     assert_same_rows(described, by_hand(rows, window))
 
 
+def test_a_block_is_worked_through_in_slices(spark, monkeypatch):
+    monkeypatch.setattr("termlens.llm.substring_dedup.count_parts", lambda *_: 2)
+    passage = " ".join(f"shared{n}" for n in range(40))
+    rows = [(n, " ".join(f"w{n}.{k}" for k in range(9000)) + f" {passage}") for n in range(40)]
+    result = remove_repeated_passages(corpus(spark, rows))
+    spans = [{"start": 9000, "end": 9040}]
+    assert rows_of(result) == [(n, text.removesuffix(passage), 9040, 40, spans) for n, text in rows]
+
+
 def test_what_is_left_keeps_its_layout_and_columns(spark):
     rows = [(1, " Top\n\na b c\tend\n"), (2, "a  b c"), (3, None), (4, " a b\nC ")]
     docs = with_extra_columns(corpus(spark, rows), "carried", "N_WORDS")
@@ -73,7 +82,8 @@ def test_a_corpus_without_windows(spark, rows):
 
 
 @pytest.mark.parametrize(("width", "most_too_high"), [(50, 1), (20_000, 0.02), (2**24, 0)])
-def test_merged_sketches_never_underestimate(width, most_too_high):
+def test_merged_sketches_never_underestimate(monkeypatch, width, most_too_high):
+    monkeypatch.setattr("termlens.llm.count_min._KEYS_AT_ONCE", 1700)
     dice, count_min = np.random.default_rng(0), CountMin(shards=3, width=width)
     keys = [mix(np.append(dice.integers(20_000, size=2000), [7] * 200)) for _ in range(4)]
     blocks = [pa.table({"block": [number]}) for number in range(4)]
