@@ -115,6 +115,12 @@ def fit_terms(
     return _collect_models(selected_terms(count_occurrences(docs, label_col, rules), k), [()])[0]
 
 
+def fit_terms_and_labels(docs: DataFrame, k: int = NUM_FEATURES) -> tuple[FeatureModel, DataFrame]:
+    """``fit_terms``, and from the same pass a table of the categories with their ``label_idx``."""
+    histogram = count_occurrences(docs)
+    return _collect_models(selected_terms(histogram, k), [()])[0], histogram.label_index()
+
+
 def fit_features(
     docs: DataFrame,
     label_col: str = "category",

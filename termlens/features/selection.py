@@ -23,6 +23,7 @@ from termlens.operators.counters import count_labels, term_occurrences
 from termlens.operators.partitioning import lookup_join, salted_join
 from termlens.operators.ranking import number_rows, top_k_per_group
 from termlens.profiles import VocabularyRules
+from termlens.sources.local import local_table
 from termlens.storage import checkpoint
 
 NUM_FEATURES = 2_000
@@ -74,6 +75,15 @@ class TermHistogram:
             names[row["run"]].append(row["label"])
         return names
 
+    def label_index(self) -> DataFrame:
+        """The first run's labels as ``index_labels`` numbers them, without another scan of text."""
+        if self.labels_per_run[0] <= min(limits.MAX_BROADCAST_ROWS, limits.MAX_CLASSES):
+            numbered = enumerate(self.classes()[0])
+            return local_table(self.labels.sparkSession, numbered, "label_idx int, label string")
+        sizes = self.labels.where("run = 0")
+        numbered = number_rows(sizes, [F.desc("size"), "label"], "label_idx", start=0)
+        return numbered.select("label_idx", "label")
+
 
 def index_labels(docs: DataFrame, label_col: str = "category") -> DataFrame:
     """Number the labels from 0 by descending ``n_docs``, ties to the smaller label."""
@@ -84,11 +94,11 @@ def index_labels(docs: DataFrame, label_col: str = "category") -> DataFrame:
 def with_label_idx(
     docs: DataFrame, labels: DataFrame, id_col: str, label_col: str = "category"
 ) -> DataFrame:
-    """Add the ``label_idx`` from a stored table of ``index_labels``, however large that is.
+    """Add the ``label_idx`` from a histogram's ``label_index``, however large that is.
 
     Unseen labels get the next free index, and missing ones null.
     """
-    n_labels, lookup = labels.count(), labels.select(label_col, "label_idx")
+    n_labels, lookup = labels.count(), labels.withColumnRenamed("label", label_col)
     found = lookup_join(docs, lookup, [label_col], [id_col], "left", max_lookup_rows=n_labels)
     unseen = F.when(is_present(F.col(label_col)), n_labels)
     return found.withColumn("label_idx", F.coalesce("label_idx", unseen))

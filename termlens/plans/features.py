@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.features import insights, selection
-from termlens.features.model import FeatureModel, fit_terms
+from termlens.features.model import FeatureModel, fit_terms, fit_terms_and_labels
 from termlens.functions.dates import utc_week
 from termlens.operators.counters import count_documents
 from termlens.operators.dictionary import merged_dictionary
@@ -64,7 +64,7 @@ def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled review as a unit-length TF-IDF vector over the selected terms."""
     docs = Inputs(spark, data_dir).reviews(ML)
-    model, labels = fit_terms(docs), selection.index_labels(docs)
+    model, labels = fit_terms_and_labels(docs)
     vectors = model.vectorize(docs).select("review_id", "category", "features")
     indexed = selection.with_label_idx(vectors, labels, "review_id")
     return model.unnest(indexed, "review_id", "label_idx")
@@ -73,8 +73,7 @@ def normalized_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors of all three splits, fitted on the training split and stored split by split."""
     docs = Inputs(spark, data_dir).split_reviews()
-    training = docs.where(in_split(TRAIN))
-    model, labels = fit_terms(training), selection.index_labels(training)
+    model, labels = fit_terms_and_labels(docs.where(in_split(TRAIN)))
     keys = ("review_id", "split_name", "label_idx")
     indexed = selection.with_label_idx(model.vectorize(docs), labels, "review_id")
     vectors = indexed.select(*keys, "features")
@@ -86,9 +85,10 @@ def split_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's vectors, made by feature stages that were fitted on the archive and saved."""
     inputs = Inputs(spark, data_dir)
-    archive, folder = inputs.reviews(ML), new_work_folder(spark, "feature_model")
-    fit_terms(archive).save(spark, folder)
-    selection.index_labels(archive).write.parquet(f"{folder}/label_index")
+    folder = new_work_folder(spark, "feature_model")
+    fitted, categories = fit_terms_and_labels(inputs.reviews(ML))
+    fitted.save(spark, folder)
+    categories.write.parquet(f"{folder}/label_index")
 
     model, labels = FeatureModel.load(spark, folder), spark.read.parquet(f"{folder}/label_index")
     vectors = model.vectorize(inputs.deliveries(ML, label_col=None))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from termlens import storage
 from termlens.functions.text import escape_line_breaks, fixed_decimals
 from termlens.operators.dictionary import category_lines, term_line
-from termlens.sources.lines import read_numbered_lines
+from termlens.sources.lines import read_numbered_lines, scan_lines
 
 FEATURES_SCHEMA = T.StructType().add("label", T.StringType()).add("selectedFeatures", VectorUDT())
 
@@ -53,7 +53,10 @@ def write_text_file(lines: DataFrame, path: str, order: Sequence[str] = ("line",
 
 def read_text_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a written report back as ``line_no`` (from 1) and ``line``."""
-    return read_numbered_lines(spark, path).select(F.col("line_no").cast("int"), "line")
+    lines = scan_lines(spark, path).withColumn("line_no", F.monotonically_increasing_id() + 1)
+    if lines.rdd.getNumPartitions() > 1:
+        lines = read_numbered_lines(spark, path)
+    return lines.select(F.col("line_no").cast("int"), "line")
 
 
 def write_term_report(ranked: DataFrame, path: str) -> None:
