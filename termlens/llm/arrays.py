@@ -115,3 +115,9 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, budget: int = SLICE_BYTES) ->
     """Cut a column into one or more slices of whole texts, of about ``budget`` bytes each."""
     texts = whole(texts)
     return [texts[rows] for rows in row_slices(unpack(texts)[1], budget)] or [texts]
+
+
+def release_memory() -> None:
+    """Give freed memory back. Workers are reused, and would otherwise keep their highest level."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from termlens.llm.arrays import release_memory
 from termlens.llm.frames import ROW_OVERHEAD_BYTES
 from termlens.operators.partitioning import shuffle_width
 
@@ -79,6 +80,5 @@ def addressed(block: pa.Table, shards: np.ndarray, **payload: pa.Array) -> pa.Ta
 
 
 def _in_order(rows: pa.Table) -> pa.Table:
-    # Workers are reused, and would otherwise hold on to what any earlier task has freed.
-    pa.default_memory_pool().release_unused()
+    release_memory()
     return rows.sort_by([("id", "ascending"), ("text", "ascending")])

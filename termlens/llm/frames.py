@@ -10,7 +10,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.llm.arrays import SLICE_BYTES, text_slices
+from termlens.llm.arrays import SLICE_BYTES, release_memory, text_slices
 
 # What a row weighs besides its text, so that a budget of bytes also bounds the number of rows.
 ROW_OVERHEAD_BYTES = 64
@@ -85,6 +85,7 @@ def map_texts(
     shared = share(spark, function)
 
     def apply(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.concat_arrays([shared.value(part) for part in text_slices(texts, slice_bytes)])
 
     return F.arrow_udf(apply, data_type)(text_of(text_col))

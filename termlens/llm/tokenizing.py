@@ -15,13 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from termlens.llm.arrays import offsets_of, pack, row_slices, text_slices, unpack
+from termlens.llm.arrays import offsets_of, pack, release_memory, row_slices, text_slices, unpack
 from termlens.llm.words import byte_in
 
 # Ids leave this package as binary values in this form.
 ID_DTYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
 _CACHE_ENTRIES = 600_000
 _CACHE_TEXT_BYTES = 12 * 2**20
 _TOKENIZER_CALL_BYTES = 2**14
@@ -80,6 +80,7 @@ class DocumentEncoder:
         for batch in batches:
             for rows in row_slices(unpack(batch["text"])[1], _SLICE_BYTES):
                 yield batch[rows], self.encode(batch["text"][rows])
+                release_memory()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
