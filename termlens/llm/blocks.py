@@ -7,7 +7,6 @@ row back. So the text is shuffled once, and a key that is everywhere costs one e
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,12 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termlens.llm.arrays import release_memory
-from termlens.llm.frames import ROW_OVERHEAD_BYTES
+from termlens.llm.dealing import draw_texts
 from termlens.operators.partitioning import shuffle_width
 
 BLOCK_BYTES = 8 * 2**20
 
-_MIN_PART_BYTES = 2**18
 _BLOCKS_PER_TASK = 32
 
 
@@ -35,10 +33,11 @@ class Blocks:
     count: int
 
     @classmethod
-    def deal(cls, rows: DataFrame, count: int) -> Blocks:
-        """Assign blocks by id and text, so that copies of a text spread out like any other rows."""
-        block = F.pmod(F.xxhash64("id", "text"), F.lit(count)).cast("int")
-        return cls(rows.withColumn("block", block), count)
+    def deal(cls, rows: DataFrame, block_bytes: int) -> Blocks:
+        """Fill blocks of about ``block_bytes``; copies and equal rows spread like any others."""
+        drawn, count = draw_texts(rows, block_bytes)
+        block = F.pmod("draw", F.lit(count)).cast("int")
+        return cls(drawn.withColumn("block", block).drop("draw"), count)
 
     def map(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``function`` to each block, whose rows come in the same order in every pass."""
@@ -52,6 +51,8 @@ class Blocks:
         schema: T.StructType | str,
     ) -> DataFrame:
         """Like ``map``, with the rows of ``replies`` for that ``block`` as a second argument."""
+        # Replies stem from the same rows, and Spark refuses columns that it sees on both sides.
+        replies = replies.toDF(*replies.columns)
         paired = self._grouped(self.rows, "block").cogroup(self._grouped(replies, "block"))
         return paired.applyInArrow(lambda rows, mail: function(_in_order(rows), mail), schema)
 
@@ -66,13 +67,6 @@ class Blocks:
         return rows.repartitionById(tasks, F.col(number)).groupBy(number)
 
 
-def count_parts(rows: DataFrame, part_bytes: int) -> int:
-    """How many parts keep the ``text`` of each near ``part_bytes`` and give every core a share."""
-    total = rows.agg(F.sum(F.octet_length("text") + ROW_OVERHEAD_BYTES)).first()[0] or 1
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return math.ceil(max(total / part_bytes, min(cores, total / _MIN_PART_BYTES)))
-
-
 def addressed(block: pa.Table, shards: np.ndarray, **payload: pa.Array) -> pa.Table:
     """One row from ``block`` to each of ``shards``."""
     sender = pa.repeat(block["block"][0], len(shards))

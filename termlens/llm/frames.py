@@ -36,10 +36,12 @@ def other_columns(df: DataFrame, *names: str) -> list[str]:
 
 
 def row_hash(df: DataFrame) -> Column:
-    """A hash of all values of a row. Spark does not hash maps, so their text stands in."""
-    return F.xxhash64(
-        *(named(name).cast("string") if "map<" in kind else named(name) for name, kind in df.dtypes)
-    )
+    """A hash of all values of a row. Spark hashes no maps or variants, so their text stands in."""
+    values = [
+        named(name).cast("string") if "map<" in kind or "variant" in kind else named(name)
+        for name, kind in df.dtypes
+    ]
+    return F.xxhash64(*values)
 
 
 def wrap(columns: Iterable[str]) -> Column:

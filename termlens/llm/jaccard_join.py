@@ -31,7 +31,7 @@ from termlens.llm.arrays import (
     unpack,
     whole,
 )
-from termlens.llm.blocks import BLOCK_BYTES, Blocks, count_parts
+from termlens.llm.blocks import BLOCK_BYTES, Blocks
 from termlens.llm.components import connected_components, with_root
 from termlens.llm.count_min import MERGED_SCHEMA, SKETCH_SCHEMA, CountMin
 from termlens.llm.frames import named, row_hash, text_of, unwrap, wrap
@@ -168,17 +168,17 @@ def _join(
     if not 0 < exact_threshold <= 1 or width < 1:
         raise ValueError("threshold must be in (0, 1] and shingle_words at least 1")
     rows = docs.select(named(id_col).cast("bigint").alias("id"), text_of(text_col).alias("text"))
-    n_blocks = count_parts(rows, block_bytes)
-    blocks = Blocks.deal(rows.withColumn("digest", F.unhex(F.md5("text"))), n_blocks)
+    dealt = Blocks.deal(rows, block_bytes)
+    blocks = Blocks(dealt.rows.withColumn("digest", F.unhex(F.md5("text"))), dealt.count)
     copies = _copies(blocks.rows)
-    count_min = CountMin(n_blocks, width=block_bytes)
+    count_min = CountMin(blocks.count, width=block_bytes)
 
     def signed(block: pa.Table, its_copies: pa.Table) -> list[_Signed]:
-        skipped, parts = set(_row_keys(its_copies)), []
+        seen, parts = set(_row_keys(its_copies)), []
         for some in (block[span] for span in row_slices(unpack(block["text"])[1], SLICE_BYTES)):
             shingles, bounds = shingle_sets(whole(some["text"]), width)
             sizes = np.diff(bounds)
-            signs = np.array([key[0] is not None and key not in skipped for key in _row_keys(some)])
+            signs = _first_sightings(some, seen)
             own = shingles[np.repeat(signs, sizes)], offsets_of(sizes * signs)
             parts.append(_Signed(some["id"], shingles, sizes, Signatures(*own, exact_threshold)))
         return parts
@@ -206,17 +206,31 @@ def _join(
         )
     )
     links = similar_sets(sets.where(F.size("signatures") > 0), exact_threshold, all_links)
-    copy_links = copies.select("id", "original", F.lit(1.0))
+    copy_links = copies.where("id != original").select("id", "original", F.lit(1.0))
     return sets.select("id", "n_shingles"), links.union(copy_links)
 
 
 def _copies(rows: DataFrame) -> DataFrame:
-    """The rows whose text also stands under a smaller id, with the smallest as ``original``."""
+    """The rows whose text also stands under a smaller id, with the smallest as ``original``.
+
+    A row that is repeated in several blocks is a copy of itself in all but the first of them.
+    """
     can_link = F.col("id").isNotNull() & F.col("text").rlike(r"[^\x20\x09-\x0D]")
     digests = checkpoint(rows.where(can_link).select("block", "id", "digest"))
-    groups = digests.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
-    originals = checkpoint(groups.where("original < last").drop("last"))
-    return checkpoint(lookup_join(digests, originals, ["digest"], ["id"]).where("id > original"))
+    place, first = F.struct("id", "block"), F.col("first")
+    groups = digests.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    originals = checkpoint(groups.where("first < last").drop("last"))
+    later = lookup_join(digests, originals, ["digest"], ["id", "block"]).where(place > first)
+    return checkpoint(later.select(*digests.columns, first["id"].alias("original")))
+
+
+def _first_sightings(rows: pa.Table, seen: set[tuple]) -> np.ndarray:
+    """Mark the rows that have an id and are not yet in ``seen``, and add them to it."""
+    is_first = np.zeros(len(rows), bool)
+    for row, key in enumerate(_row_keys(rows)):
+        is_first[row] = key[0] is not None and key not in seen
+        seen.add(key)
+    return is_first
 
 
 def _row_keys(rows: pa.Table) -> zip:

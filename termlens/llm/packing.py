@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.llm.arrays import owners_of, pack, ranges, row_slices, unpack
+from termlens.llm.dealing import with_draw
 from termlens.llm.frames import named, share, text_of
 from termlens.llm.tokenizing import ID_DTYPE, DocumentEncoder
 from termlens.operators.partitioning import shuffle_width
@@ -186,9 +187,10 @@ def _rank_by_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFram
     per_bucket = 1 + sum(tokens.values()) // (_BUCKETS_PER_TASK * shuffle_width(pieces))
     shifts = [(length, 63 - (n // per_bucket).bit_length()) for length, n in tokens.items()]
     shifts = local_table(pieces.sparkSession, shifts, "length bigint, shift int")
+    drawn, _ = with_draw(pieces, F.octet_length("ids"))
     bucketed = (
-        pieces.join(F.broadcast(shifts), "length")
-        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "start", "ids"), 1))
+        drawn.join(F.broadcast(shifts), "length")
+        .withColumn("draw", F.shiftrightunsigned("draw", 1))
         .withColumn("bucket", F.expr("shiftright(draw, shift)"))
     )
     up_to = F.sum("count").over(Window.partitionBy("length").orderBy("bucket"))

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions.expressions import let
-from termlens.llm.frames import named, other_columns, row_hash, unwrap, wrap
+from termlens.llm.dealing import with_draw
+from termlens.llm.frames import named, other_columns, unwrap, wrap
 from termlens.operators.ranking import number_rows
 
 _FEISTEL_STEPS = 8
@@ -31,10 +32,8 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
     kept = other_columns(rows, "shard", "slot")
-    keyed = rows.select(
-        named(id_col).alias("id"), row_hash(rows).alias("tie"), wrap(kept).alias("row")
-    )
-    numbered = number_rows(keyed, ["id", "tie"], "number", start=0, data_type="bigint")
+    keyed, _ = with_draw(rows.select(named(id_col).alias("id"), wrap(kept).alias("row")), F.lit(0))
+    numbered = number_rows(keyed, ["id", "draw"], "number", start=0, data_type="bigint")
     place = permuted(F.col("number"), numbered.count(), seed)
     return numbered.withColumn("place", place).select(
         *unwrap("row", kept),

@@ -24,7 +24,7 @@ from termlens.llm.arrays import (
     unpack,
     whole,
 )
-from termlens.llm.blocks import BLOCK_BYTES, Blocks, addressed, count_parts
+from termlens.llm.blocks import BLOCK_BYTES, Blocks, addressed
 from termlens.llm.count_min import MERGED_SCHEMA, SKETCH_SCHEMA, CountMin
 from termlens.llm.frames import named, other_columns, text_of, unwrap, wrap
 from termlens.llm.words import Words, spaced_words, window_hashes
@@ -66,10 +66,9 @@ def remove_repeated_passages(
         text_of(text_col).alias("text"),
         wrap(carried).withField("has_text", named(text_col).isNotNull()).alias("carried"),
     )
-    n_blocks = count_parts(rows, block_bytes)
-    blocks = Blocks.deal(rows, n_blocks)
+    blocks = Blocks.deal(rows, block_bytes)
     # A counter per byte of text in each row leaves about 2% of single windows as candidates.
-    count_min = CountMin(n_blocks, width=block_bytes, ceiling=2)
+    count_min = CountMin(blocks.count, width=block_bytes, ceiling=2)
 
     def sketch(block: pa.Table) -> pa.Table:
         return count_min.sketch(block, _window_keys(block["text"], window, [0])[0])
@@ -77,7 +76,7 @@ def remove_repeated_passages(
     def candidates(block: pa.Table, merged: pa.Table) -> pa.Table:
         keys, checks = _window_keys(block["text"], window, [0, 1])
         places = np.flatnonzero(count_min.estimates(keys, merged) > 1)
-        return _requests(block, places, keys[places], checks[places], n_blocks)
+        return _requests(block, places, keys[places], checks[places], count_min.shards)
 
     def cut(block: pa.Table, confirmed: pa.Table) -> pa.Table:
         places, parts = np.sort(unpack(confirmed["places"], np.uint32)[0]), []

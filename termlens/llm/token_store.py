@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from termlens.limits import MAX_BROADCAST_ROWS
 from termlens.llm.arrays import equal_runs, offsets_of, pack, row_slices, unpack
-from termlens.llm.blocks import count_parts
+from termlens.llm.dealing import draw_texts
 from termlens.llm.frames import map_texts, named, share, text_of
 from termlens.llm.sampling import sample_texts
 from termlens.llm.tokenizing import ID_DTYPE, DocumentEncoder
@@ -114,10 +114,9 @@ def write_token_store(
                 bytes_before += byte_bounds[-1]
                 tokens_before += token_bounds[-1]
 
-    order = "id", F.xxhash64("text")
-    n_shards = min(count_parts(texts, shard_text_bytes), MAX_BROADCAST_ROWS)
-    ordered = texts.repartitionByRange(n_shards, *order)
-    index = ordered.sortWithinPartitions(*order).mapInArrow(write_shard, _INDEX)
+    drawn, n_shards = draw_texts(texts, shard_text_bytes)
+    ordered = drawn.repartitionByRange(min(n_shards, MAX_BROADCAST_ROWS), "id", "draw")
+    index = ordered.sortWithinPartitions("id", "draw").mapInArrow(write_shard, _INDEX)
     index.write.parquet(f"{path}/index")
 
     sizes = sorted(_read_index(spark, path).groupBy("shard").sum("n_tokens").collect())
