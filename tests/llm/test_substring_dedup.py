@@ -12,6 +12,7 @@ import pytest
 
 from termlens.llm.arrays import mix
 from termlens.llm.count_min import CountMin
+from termlens.llm.dealing import draw_texts
 from termlens.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import corpus, odd_rows, prose, split_words, with_extra_columns
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -52,7 +53,7 @@ def test_removal_equals_brute_force(spark, window, block_bytes):
 
 
 def test_a_block_is_worked_through_in_slices(spark, monkeypatch):
-    monkeypatch.setattr("termlens.llm.substring_dedup.count_parts", lambda *_: 2)
+    monkeypatch.setattr("termlens.llm.blocks.draw_texts", lambda *args: (draw_texts(*args)[0], 2))
     passage = " ".join(f"shared{n}" for n in range(40))
     rows = [(n, " ".join(f"w{n}.{k}" for k in range(9000)) + f" {passage}") for n in range(40)]
     result = remove_repeated_passages(corpus(spark, rows))
