@@ -3,11 +3,16 @@
 Items are indexed by their CGK keys. In a document, item-sized windows are embedded alike, and every
 item that shares a key with a window is verified there by its exact edit distance. Windows with too
 few of the benchmark's word trigrams cannot be close to any item, and are not embedded.
+
+Keys survive only a few edits, so a long item is indexed as consecutive pieces. A copy within the
+allowed share of edits has a piece within that share too, and around each piece that is found the
+whole item is verified against all the edits that its length allows.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +29,9 @@ from termlens.storage import checkpoint
 
 _MATCH_FIELDS = ("edits", "item_id", "start", "end")
 _MATCHES = "array<struct<edits: bigint, item_id: bigint, start: bigint, end: bigint>>"
+_KEYED = "digest string, item_id bigint, offset bigint, length bigint, words binary, keys binary"
 
+_PIECE_WORDS = 80
 _GRAM_WORDS = 3
 _SIEVE_CELLS_PER_GRAM = 32
 _SLICE_BYTES = 4 * 2**20
@@ -33,52 +40,53 @@ _SLICE_BYTES = 4 * 2**20
 _CELLS_AT_ONCE = 2**22
 _CELLS_PER_KEY = 8
 
-# Roughly what an index takes for each item's keys, and for each of its words.
-_ITEM_BYTES = 3000
+# Roughly what an index takes for each piece's keys, and for each of its words.
+_PIECE_BYTES = 3000
 _WORD_BYTES = 24 + _SIEVE_CELLS_PER_GRAM
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """A match may differ in ``edit_share`` of an item's words, but in no more than ``max_edits``.
+    """A match may differ in ``edit_share`` of an item's words, however long the item is.
 
     ``recall`` is the share of such matches to find if they have all those edits, at random places.
     An unchanged item is always found.
     """
 
     edit_share: float = 0.15
-    max_edits: int = 12
     recall: float = 0.99
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_share <= 0.3 and 0 < self.recall < 1 and self.max_edits >= 0):
-            raise ValueError("edit_share must be in [0, 0.3], recall in (0, 1), max_edits >= 0")
+        if not (0 <= self.edit_share <= 0.3 and 0 < self.recall < 1):
+            raise ValueError("edit_share must be in [0, 0.3] and recall in (0, 1)")
 
     def edits(self, n_words: int) -> int:
         """The edits allowed for an item of ``n_words``."""
-        return min(self.max_edits, math.floor(self.edit_share * n_words + 1e-9))
+        return math.floor(self.edit_share * n_words + 1e-9)
 
 
-class ItemsOfLength:
-    """The benchmark items with one number of words, searchable by their keys."""
+class PiecesOfLength:
+    """The pieces with one number of words, searchable by their keys. A short item is one piece."""
 
-    def __init__(self, items: pa.Table, tolerance: Tolerance) -> None:
-        self.ids = items["item_id"].to_pylist()
-        self.words = unpack(items["words"], np.uint64)[0].reshape(len(items), -1)
-        self.length = self.words.shape[1]
+    def __init__(self, pieces: pa.Table, tolerance: Tolerance) -> None:
+        self.items, self.offsets = pieces["item"].to_pylist(), pieces["offset"].to_pylist()
+        words = unpack(pieces["words"], np.uint64)[0]
+        self.length = len(words) // len(pieces)
         self.edits = tolerance.edits(self.length)
 
-        keys = unpack(items["keys"], np.uint64)[0]
-        per_item = len(keys) // len(items)
+        keys = unpack(pieces["keys"], np.uint64)[0]
+        per_piece = len(keys) // len(pieces)
         order = np.argsort(keys)
-        self.keys, self.key_items = keys[order], (order // per_item).astype(np.int32)
-        self.walks = np.arange(per_item // KEYS_PER_WALK)
+        self.keys, self.key_pieces = keys[order], (order // per_piece).astype(np.int32)
+        self.walks = np.arange(per_piece // KEYS_PER_WALK)
 
         # An edit spoils at most ``gram_words`` of a window's grams; this size leaves at least one.
         self.gram_words = min(_GRAM_WORDS, self.length // (self.edits + 1))
-        grams = window_hashes(self.words.ravel(), self.gram_words)
-        within_item = np.arange(len(grams)) % self.length <= self.length - self.gram_words
-        self.grams = np.unique(grams[within_item])
+        grams = window_hashes(words, self.gram_words)
+        within_piece = np.arange(len(grams)) % self.length <= self.length - self.gram_words
+        self.grams = np.unique(grams[within_piece])
+        # A match begins within a few edits of a window that holds its grams, and drifts by its own.
+        self.reach = (self.gram_words + 1) * self.edits
 
     def promising_starts(self, hits: np.ndarray) -> np.ndarray:
         """The starts of the windows that hold enough of the places ``hits`` of known grams."""
@@ -89,23 +97,20 @@ class ItemsOfLength:
         earliest = np.maximum(reached - last_gram, np.append(0, first + 1)[: len(first)])
         return ranges(earliest, np.maximum(first - earliest + 1, 0))
 
-    def matches(self, words: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> Iterator:
-        """For verified candidates among the windows at ``starts``: the text's number, the match."""
-        item, start = np.divmod(self._candidates(words, offsets, starts), len(words))
+    def sightings(self, words: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> Iterator:
+        """For each run of the windows at ``starts`` that share keys with a piece: the numbers of
+        the text and the piece, and where in the text the first and the last window start.
+        """
+        piece, start = np.divmod(self._candidates(words, offsets, starts), len(words))
         text = np.searchsorted(offsets, start, "right") - 1
+        start -= offsets[text]
         is_bound = np.ones(len(start) + 1, bool)
-        is_bound[1:-1] = (np.diff(item) > 0) | (np.diff(text) > 0) | (np.diff(start) > self.length)
-        # A match begins within a few edits of a window that holds its grams, and drifts by its own.
-        reach = (self.gram_words + 1) * self.edits
-        for first, last in zip(np.flatnonzero(is_bound[:-1]), np.flatnonzero(is_bound[1:])):
-            low, high = offsets[text[first] : text[first] + 2]
-            shifts = range(start[first] - low - reach, start[last] - low + reach + 1)
-            edits, *span = best_alignment(self.words[item[first]], words[low:high], shifts)
-            if edits <= self.edits:
-                yield text[first], (edits, self.ids[item[first]], *span)
+        is_bound[1:-1] = (np.diff(piece) > 0) | (np.diff(text) > 0) | (np.diff(start) > self.length)
+        first, last = is_bound[:-1], is_bound[1:]
+        return zip(text[first], piece[first], start[first], start[last])
 
     def _candidates(self, words: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Sorted ``item * len(words) + start`` for each item and window that share a key."""
+        """Sorted ``piece * len(words) + start`` for each piece and window that share a key."""
         found = []
         per_window = self.length + _CELLS_PER_KEY * KEYS_PER_WALK * len(self.walks)
         for some in np.array_split(starts, 1 + (len(starts) - 1) * per_window // _CELLS_AT_ONCE):
@@ -114,18 +119,26 @@ class ItemsOfLength:
             keys = lsh_keys(words.take(places, mode="clip") * in_text, self.walks)
             first = np.searchsorted(self.keys, keys.ravel())
             counts = np.searchsorted(self.keys, keys.ravel(), "right") - first
-            items = self.key_items[ranges(first, counts)].astype(np.int64)
-            found.append(np.unique(items * len(words) + some[owners_of(counts) // keys.shape[1]]))
+            pieces = self.key_pieces[ranges(first, counts)].astype(np.int64)
+            found.append(np.unique(pieces * len(words) + some[owners_of(counts) // keys.shape[1]]))
         return np.sort(np.concatenate(found))
 
 
 class BenchmarkIndex:
     """Items of all lengths, behind a sieve that lets only their grams through."""
 
-    def __init__(self, items: pa.Table, tolerance: Tolerance) -> None:
-        items = items.sort_by([("length", "ascending"), ("item_id", "ascending")])
-        bounds = equal_runs(items["length"].to_numpy())[1]
-        self.groups = [ItemsOfLength(items[a:b], tolerance) for a, b in zip(bounds, bounds[1:])]
+    def __init__(self, pieces: pa.Table, tolerance: Tolerance) -> None:
+        self.tolerance = tolerance
+        pieces = pieces.sort_by([("digest", "ascending"), ("offset", "ascending")])
+        is_first = pieces["offset"].to_numpy() == 0
+        self.ids = pieces["item_id"].filter(is_first).to_pylist()
+        self.words, piece_bounds = unpack(pieces["words"], np.uint64)
+        self.bounds = piece_bounds[np.append(is_first, True)]
+
+        pieces = pieces.append_column("item", [np.cumsum(is_first) - 1]).sort_by("length")
+        bounds = equal_runs(pieces["length"].to_numpy())[1]
+        self.groups = [PiecesOfLength(pieces[a:b], tolerance) for a, b in zip(bounds, bounds[1:])]
+        self.reach = max(group.reach for group in self.groups)
         self.grams = np.unique(np.concatenate([group.grams for group in self.groups]))
         self.sieve = np.zeros(_SIEVE_CELLS_PER_GRAM * len(self.grams), bool)
         self.sieve[scale(self.grams, len(self.sieve))] = True
@@ -134,15 +147,48 @@ class BenchmarkIndex:
         """Each text's matches."""
         words = folded_words(texts)
         hashes = words.hashes()
-        known = {n: self._known_grams(hashes, n) for n in {g.gram_words for g in self.groups}}
         matches = [[] for _ in range(len(texts))]
+        in_part = defaultdict(list)
+
+        def align(wanted: np.ndarray, text: int, first: int, last: int, reach: int) -> tuple:
+            low, high = words.offsets[text : text + 2]
+            return best_alignment(wanted, hashes[low:high], range(first - reach, last + reach + 1))
+
+        for group, starts in self._promising(hashes):
+            for text, piece, first, last in group.sightings(hashes, words.offsets, starts):
+                item, offset = group.items[piece], group.offsets[piece]
+                whole = self._words_of(item)
+                edits, *span = align(whole[offset:][: group.length], text, first, last, group.reach)
+                if edits > group.edits:
+                    continue
+                if len(whole) == group.length:
+                    matches[text].append((edits, self.ids[item], *span))
+                else:
+                    in_part[text, item].append((first - offset, last - offset))
+
+        n_words = words.counts
+        for (text, item), item_starts in in_part.items():
+            whole = self._words_of(item)
+            allowed = self.tolerance.edits(len(whole))
+            if n_words[text] < len(whole) - allowed:
+                continue
+            for first, last in _joined(item_starts, len(whole)):
+                edits, *span = align(whole, text, first, last, self.reach + allowed)
+                if edits <= allowed:
+                    matches[text].append((edits, self.ids[item], *span))
+        return pa.array(matches, pa.list_(pa.struct([(f, pa.int64()) for f in _MATCH_FIELDS])))
+
+    def _words_of(self, item: int) -> np.ndarray:
+        return self.words[self.bounds[item] : self.bounds[item + 1]]
+
+    def _promising(self, hashes: np.ndarray) -> Iterator[tuple[PiecesOfLength, np.ndarray]]:
+        """Each group for which some windows are worth embedding, and their starts."""
+        known = {n: self._known_grams(hashes, n) for n in {g.gram_words for g in self.groups}}
         for group in self.groups:
             places, grams = known[group.gram_words]
             starts = group.promising_starts(places[_holds(group.grams, grams)])
             if len(starts):
-                for text, match in group.matches(hashes, words.offsets, starts):
-                    matches[text].append(match)
-        return pa.array(matches, pa.list_(pa.struct([(f, pa.int64()) for f in _MATCH_FIELDS])))
+                yield group, starts
 
     def _known_grams(self, hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
         grams = window_hashes(hashes, n_words)
@@ -165,9 +211,9 @@ def find_contamination(
     overlapping or adjoining matches of one item, the closest stands for all.
 
     The corpus is not shuffled. It is searched once for every ``max_index_bytes`` of index, which
-    suffices for about 25,000 items. Null and wordless texts match nothing, on either side. Items
-    with the same words count once, under their smallest id; any other counts, however short. Every
-    row is returned, and columns named like the new ones are replaced.
+    suffices for about 25,000 short items. Null and wordless texts match nothing, on either side.
+    Items with the same words count once, under their smallest id; any other counts, however short.
+    Every row is returned, and columns named like the new ones are replaced.
     """
     docs = docs.withColumn("matches", F.array().cast(_MATCHES))
     for number, index in enumerate(_indexes(items, tolerance, max_index_bytes)):
@@ -193,7 +239,7 @@ def drop_contaminated(
 
 
 def _indexes(items: DataFrame, tolerance: Tolerance, max_bytes: int) -> Iterator[BenchmarkIndex]:
-    """Key all items on the cluster, and fetch them in parts of about ``max_bytes``."""
+    """Key all pieces on the cluster, and fetch whole items in parts of about ``max_bytes``."""
 
     def with_keys(group: pa.Table) -> pa.Table:
         group = group.sort_by("words")
@@ -209,22 +255,49 @@ def _indexes(items: DataFrame, tolerance: Tolerance, max_bytes: int) -> Iterator
         .groupBy("words")
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("length", F.expr("octet_length(words) div 8"))
+        .withColumn("n_pieces", F.ceil(F.col("length") / _PIECE_WORDS))
+        .withColumn("digest", F.sha2("words", 256))
     ).where("length > 0")
-    size = distinct.agg(F.sum(_ITEM_BYTES + _WORD_BYTES * F.col("length"))).first()[0] or 0
+    item_bytes = _PIECE_BYTES * F.col("n_pieces") + _WORD_BYTES * F.col("length")
+    size = distinct.agg(F.sum(item_bytes)).first()[0] or 0
     n_parts = math.ceil(size / max_bytes)
     cores = items.sparkSession.sparkContext.defaultParallelism
     for part in range(n_parts):
         keyed = (
-            distinct.where(F.pmod(F.xxhash64("words"), F.lit(n_parts)) == part)
+            _pieces(distinct.where(F.pmod(F.xxhash64("words"), F.lit(n_parts)) == part))
             .repartition(cores, "length")
             .groupBy("length")
-            .applyInArrow(with_keys, "words binary, item_id bigint, length bigint, keys binary")
+            .applyInArrow(with_keys, _KEYED)
             .toArrow()
         )
         if keyed.num_rows:
             yield BenchmarkIndex(keyed, tolerance)
 
 
+def _pieces(items: DataFrame) -> DataFrame:
+    """Cut items into pieces of nearly equal length. Ids may repeat, so ``digest`` names an item."""
+    offset = F.expr("piece * length div n_pieces")
+    length = F.expr("(piece + 1) * length div n_pieces") - offset
+    return items.withColumn("piece", F.expr("explode(sequence(0, n_pieces - 1))")).select(
+        "digest",
+        "item_id",
+        offset.alias("offset"),
+        length.alias("length"),
+        F.substring("words", 8 * offset + 1, 8 * length).alias("words"),
+    )
+
+
+def _joined(spans: list[tuple[int, int]], max_gap: int) -> Iterator[tuple[int, int]]:
+    """Merge the spans that lie no more than ``max_gap`` apart."""
+    (low, high), *later = sorted(spans)
+    for first, last in later:
+        if first - high > max_gap:
+            yield low, high
+            low = first
+        high = max(high, last)
+    yield low, high
+
+
 def _packed_words(texts: pa.Array) -> pa.Array:
     words = folded_words(texts)
     return pack(words.hashes(), words.offsets)

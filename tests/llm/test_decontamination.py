@@ -85,7 +85,49 @@ def test_a_very_long_item_is_compared_whole(spark):
     texts = [words[:700] + words[703:], words[:-20] + ["changed"] * 20]
     docs = corpus(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
     result = find_contamination(docs, benchmark(spark, [(5, " ".join(words))]))
-    assert rows_of(result.selectExpr("doc_id", "inline(matches)")) == [(0, 3, 5, 0, 19_997)]
+    assert rows_of(result.selectExpr("doc_id", "inline(matches)")) == [
+        (0, 3, 5, 0, 19_997),
+        (1, 20, 5, 0, 19_980),
+    ]
+
+
+def test_long_items_may_differ_in_their_whole_share_of_words(spark):
+    # The items and their corrupted copies are made up for the test.
+    dice = random.Random(10)
+    items = [prose(dice, n_words) for n_words in (87, 200, 333, 500)]
+    rows, expected = [], []
+    for item_id, item in enumerate(map(words_of, items)):
+        allowed = 15 * len(item) // 100
+        for n in (13, allowed, allowed + 1):
+            edited = list(item)
+            for place in sorted(dice.sample(range(len(item)), n), reverse=True):
+                kind = dice.randrange(3)
+                edited[place : place + (kind > 0)] = ["changed"] * (kind < 2)
+            padded = item[:40] + ["added"] * n + item[40:]
+            framed = ["before"] * 30 + edited + ["after"] * 30
+            for words in (item[:-n], item[n:], item[:40] + item[40 + n :], padded, framed):
+                if (edits := distance_within(item, words)) <= allowed:
+                    expected.append((len(rows), item_id, edits))
+                rows.append((len(rows), " ".join(words)))
+    result = find_contamination(corpus(spark, rows), benchmark(spark, enumerate(items)))
+    matches = result.selectExpr("doc_id", "inline(matches)").select("doc_id", "item_id", "edits")
+    assert 40 <= len(expected) < len(rows)
+    assert rows_of(matches) == expected
+
+
+@pytest.mark.parametrize("max_index_bytes", [20_000, 2**20])
+def test_long_items_with_one_id_and_opening_match_once_per_copy(spark, max_index_bytes):
+    dice = random.Random(11)
+    opening, filler = prose(dice, 80), prose(dice, 300)
+    first, second = (f"{opening} {prose(dice, 160)}" for _ in range(2))
+    docs = corpus(spark, enumerate([f"{first} {filler} {first}", second, f"{opening} {filler}"]))
+    items = benchmark(spark, [(None, first), (None, second)])
+    result = find_contamination(docs, items, max_index_bytes=max_index_bytes)
+    assert rows_of(result.selectExpr("doc_id", "inline(matches)")) == [
+        (0, 0, None, 0, 240),
+        (0, 0, None, 540, 780),
+        (1, 0, None, 0, 240),
+    ]
 
 
 def test_dropping_keeps_clean_rows_as_they_are_without_a_shuffle(spark):
