@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from termlens.llm.arrays import mix, owners_of, pack, run_sums, sigmoid, unpack
 from termlens.llm.frames import map_texts, text_of
-from termlens.llm.sampling import sample_texts
+from termlens.llm.sampling import weighted_sample
 from termlens.llm.words import byte_in, spaced_words, window_hashes
+from termlens.storage import checkpoint
 
 FEATURES = (
     "log_words",
@@ -45,6 +46,7 @@ _STEPS = 400
 _LEARNING_RATE = 0.05
 _PENALTY = 2e-4
 _PRIOR_RANGE = (0.01, 0.99)
+_MARGIN_BIN_WIDTH = 2**-10
 
 
 @dataclass(frozen=True)
@@ -72,32 +74,38 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from good texts and from texts of unknown quality; no bad text needs a label.
 
-    Each side gives a sample of half of ``max_sample_bytes``, in which a repeated text counts once;
-    only its features are collected. ``prior`` is estimated unless it is given. If a side is empty
-    there is nothing to learn, and every text scores 0.5.
+    Every row counts, also if its text is repeated. ``prior`` is estimated from all rows unless it
+    is given. The weights are fitted on a sample of about half of ``max_sample_bytes`` from each
+    side, weighted to stand for all its rows; only its features are collected. ``trusted`` should
+    be like the good part of ``unlabelled``: a text that is very common only there counts as bad.
+    If a side is empty there is nothing to learn, and every text scores 0.5.
     """
     sides = [
         side.select(F.lit(side_is_trusted).alias("label"), text_of(text_col).alias("text"))
         for side, side_is_trusted in ((trusted, True), (unlabelled, False))
     ]
-    packed = map_texts(trusted.sparkSession, _packed_features, "text", "binary")
+    counted = _counted_features(sides[0].union(sides[1]))
     sample = (
-        sample_texts(sides[0].union(sides[1]), max_sample_bytes)
-        .select("label", F.crc32("text").alias("order"), packed.alias("features"))
+        weighted_sample(counted, max_sample_bytes)
         .toArrow()
-        .sort_by([(name, "ascending") for name in ("order", "label", "features")])
+        .sort_by([(name, "ascending") for name in ("order", "label", "draw")])
     )
-    features = unpack(sample["features"], np.float32)[0].reshape(-1, len(FEATURES))
+    features = _unpacked_features(sample["features"])
     is_trusted = sample["label"].to_numpy().astype(bool)
     if is_trusted.all() or not is_trusted.any():
         return QualityModel(np.zeros((len(FEATURES), 1)), np.zeros(1), 0.5)
 
-    knots = _knots(features[is_trusted], features[~is_trusted])
+    rows = sample["stands_for"].to_numpy()
+    knots = _knots(features[is_trusted], features[~is_trusted], rows[~is_trusted])
     inputs = _ramps(features, knots)
     if prior is None:
-        half = sample["order"].to_numpy() % 2 == 0
-        prior = _estimate_prior(inputs, is_trusted, half)
-    weights = _descend(inputs, lambda margins: risk_slopes(margins, is_trusted, prior))
+        half, shares = sample["order"].to_numpy() % 2, _side_shares(is_trusted, rows)
+        rankers = [
+            _descend(inputs[fitted], _logistic_slopes(is_trusted[fitted], shares[fitted]))
+            for fitted in (half != 0, half != 1)
+        ]
+        prior = _estimate_prior(counted, knots, np.array(rankers))
+    weights = _descend(inputs, lambda margins: risk_slopes(margins, is_trusted, prior, rows))
     return QualityModel(knots, weights, prior)
 
 
@@ -161,36 +169,67 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.column_stack(columns).astype(np.float32)
 
 
-def risk_slopes(margins: np.ndarray, is_trusted: np.ndarray, prior: float) -> np.ndarray:
+def risk_slopes(
+    margins: np.ndarray, is_trusted: np.ndarray, prior: float, rows: np.ndarray | float = 1.0
+) -> np.ndarray:
     """The derivative of the non-negative logistic risk by each example's margin.
 
     While the estimated loss on bad text is below zero, the model has overfitted, and the slopes
-    serve only to raise that estimate again.
+    serve only to raise that estimate again. Each example stands for so many ``rows``.
     """
-    good_weight = is_trusted * (prior / is_trusted.sum())
-    bad_weight = ~is_trusted / (~is_trusted).sum() - good_weight
+    shares = _side_shares(is_trusted, rows)
+    good_weight = is_trusted * prior * shares
+    bad_weight = ~is_trusted * shares - good_weight
     chance = sigmoid(margins)
     if bad_weight @ np.logaddexp(0, margins) < 0:
         return -bad_weight * chance
     return good_weight * (chance - 1) + bad_weight * chance
 
 
-def _estimate_prior(inputs: np.ndarray, is_trusted: np.ndarray, half: np.ndarray) -> float:
-    """The share of good text among the unlabelled.
+def _side_shares(is_trusted: np.ndarray, rows: np.ndarray | float) -> np.ndarray:
+    """The share of its side's rows that each example stands for."""
+    return rows / np.where(is_trusted, np.sum(rows * is_trusted), np.sum(rows * ~is_trusted))
 
-    A classifier of trusted against unlabelled text scores the half that it was not fitted on.
+
+def _counted_features(texts: DataFrame) -> DataFrame:
+    """The features and ``copies`` of each label's distinct texts, which are not shuffled."""
+    described = texts.select(
+        "label",
+        F.crc32("text").alias("order"),
+        F.xxhash64("text").alias("draw"),
+        F.octet_length("text").alias("n_bytes"),
+        map_texts(texts.sparkSession, _packed_features, "text", "binary").alias("features"),
+    )
+    return checkpoint(described.groupBy(*described.columns).agg(F.count("*").alias("copies")))
+
+
+def _estimate_prior(counted: DataFrame, knots: np.ndarray, rankers: np.ndarray) -> float:
+    """The share of good text among all unlabelled rows.
+
+    Two ``rankers`` of trusted against unlabelled text each score the half they were not fitted on.
     Above a high enough score there is only good text, so the two sides' shares above it stand in
     the wanted ratio. The score with the lowest upper confidence bound on that ratio is taken.
+    Only a histogram is collected, which stays small because the margins are bounded.
     """
-    margins = np.zeros(len(inputs))
-    balance = np.where(is_trusted, 1 / is_trusted.sum(), 1 / (~is_trusted).sum())
-    for fitted in (half, ~half):
-        weights = _descend(inputs[fitted], _logistic_slopes(is_trusted[fitted], balance[fitted]))
-        margins[~fitted] = inputs[~fitted] @ weights
-    good, web = np.sort(margins[is_trusted]), np.sort(margins[~is_trusted])
-    good_above = 1 - np.searchsorted(good, good) / len(good)
-    web_above = 1 - np.searchsorted(web, good) / len(web)
-    uncertainty = sum(np.sqrt(np.log(40) / (2 * len(side))) for side in (good, web))
+
+    def margins(features: pa.Array, order: pa.Array) -> pa.Array:
+        inputs = _ramps(_unpacked_features(features), knots)
+        return pa.array((inputs * rankers[order.to_numpy() % 2]).sum(axis=1))
+
+    margin = F.arrow_udf(margins, "double")("features", "order")
+    histogram = (
+        counted.withColumn("bin", F.floor(margin / _MARGIN_BIN_WIDTH))
+        .groupBy("bin")
+        .agg(
+            F.expr("sum(if(label, copies, 0))").alias("good"),
+            F.expr("sum(if(label, 0, copies))").alias("web"),
+        )
+        .toArrow()
+        .sort_by([("bin", "descending")])
+    )
+    good, web = (np.cumsum(histogram[side].to_numpy()) for side in ("good", "web"))
+    good_above, web_above = (side[good > 0] / side[-1] for side in (good, web))
+    uncertainty = sum(np.sqrt(np.log(40) / (2 * side[-1])) for side in (good, web))
     best = np.argmin((web_above + uncertainty) / good_above)
     return float(np.clip(web_above[best] / good_above[best], *_PRIOR_RANGE))
 
@@ -211,10 +250,10 @@ def _descend(inputs: np.ndarray, slopes: Callable[[np.ndarray], np.ndarray]) ->
     return weights
 
 
-def _knots(good: np.ndarray, web: np.ndarray) -> np.ndarray:
+def _knots(good: np.ndarray, web: np.ndarray, web_rows: np.ndarray) -> np.ndarray:
     """Per feature, quantiles of the trusted texts, and on each side the reach of the web texts."""
     inner = np.quantile(good, _KNOT_QUANTILES, axis=0)
-    low, high = np.quantile(web, [0.01, 0.99], axis=0)
+    low, high = np.quantile(web, [0.01, 0.99], axis=0, weights=web_rows, method="inverted_cdf")
     margin = (inner[-1] - inner[0]) / 2 + 0.05
     outer = np.minimum(low, inner[0] - margin), np.maximum(high, inner[-1] + margin)
     return np.vstack([outer[0], inner, outer[1]]).T
@@ -231,3 +270,7 @@ def _ramps(features: np.ndarray, knots: np.ndarray) -> np.ndarray:
 
 def _packed_features(texts: pa.Array) -> pa.Array:
     return pack(text_features(texts).ravel(), len(FEATURES) * np.arange(len(texts) + 1))
+
+
+def _unpacked_features(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return unpack(packed, np.float32)[0].reshape(-1, len(FEATURES))

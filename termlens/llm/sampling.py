@@ -59,5 +59,26 @@ def sample_texts(rows: DataFrame, max_bytes: int) -> DataFrame:
     return sample.repartition(cores, "draw").select("label", "text", "label_rows")
 
 
+def weighted_sample(counted: DataFrame, max_bytes: int) -> DataFrame:
+    """Draw about an equal share of ``max_bytes`` per ``label``, so that it stands for all rows.
+
+    ``counted`` has a row per distinct text, with its ``n_bytes``, its ``copies`` and a 64-bit hash
+    to ``draw`` it by. A text's chance grows with its copies, so a large group is never missed.
+    The new column ``stands_for`` is the number of rows that a drawn text represents.
+    """
+    size = F.col("copies") * (F.col("n_bytes") + ROW_OVERHEAD_BYTES)
+    totals = counted.groupBy("label").agg(
+        F.sum("copies").alias("label_rows"), F.sum(size).alias("label_bytes")
+    )
+    totals = collect_bounded(totals, MAX_BROADCAST_ROWS, "labels to sample")
+    share_bytes = max_bytes / max(1, totals.num_rows)
+    chance = F.greatest(share_bytes / F.col("label_bytes"), _SPARE_ROWS / F.col("label_rows"))
+    return (
+        counted.join(F.broadcast(counted.sparkSession.createDataFrame(totals)), "label")
+        .where(_as_fraction(F.col("draw")) <= chance * F.col("copies"))
+        .select(*counted.columns, F.greatest("copies", 1 / chance).alias("stands_for"))
+    )
+
+
 def _as_fraction(draw: Column) -> Column:
     return draw / 2.0**64 + 0.5

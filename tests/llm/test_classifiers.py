@@ -173,6 +173,26 @@ def test_quality_is_learned_without_a_bad_label(spark, good_share):
     assert_scores_odd_rows(spark, lambda docs: score_quality(docs, model))
 
 
+@pytest.mark.parametrize("max_sample_bytes", [2**20, 2**26])
+@pytest.mark.parametrize("copies_are_good", [False, True])
+def test_quality_counts_every_copy_of_a_text(spark, copies_are_good, max_sample_bytes):
+    dice = random.Random(3)
+
+    def text(is_good):
+        # The spoiled text is made up for the test.
+        good = prose(dice, dice.randint(20, 200))
+        return good if is_good else good.upper()
+
+    copied = text(copies_are_good)
+    truth = [n % 5 > 0 for n in range(2000)]
+    web = corpus(spark, enumerate([*map(text, truth), *[copied] * 1000]))
+    truth += [copies_are_good] * 1000
+    good = [text(True) for _ in range(800)] + [copied] * (500 * copies_are_good)
+    model = fit_quality_model(corpus(spark, enumerate(good)), web, None, max_sample_bytes)
+    assert model.prior == pytest.approx(np.mean(truth), abs=0.03)
+    assert accuracy(score_quality(web, model), truth, "predicted") > 0.97
+
+
 @pytest.mark.parametrize(("lift", "overfitted"), [(-1.0, False), (6.0, True)])
 def test_slopes_descend_the_risk_unless_its_estimate_is_negative(lift, overfitted):
     is_trusted, prior = np.arange(20) < 8, 0.6
