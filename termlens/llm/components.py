@@ -22,15 +22,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Only nodes that differ from this ``root`` are returned; ``with_root`` fills in the others.
     In each step every node hooks on to its smallest neighbour and the resulting trees are
     contracted, which at least halves the nodes in two steps. Minima are taken before the shuffle
-    and lookups are salted, so a hub's links never meet in one task.
+    and lookups are salted, so a hub's links never meet in one task. A graph of any size takes at
+    least one such step, and one task finishes only what is left of it.
     """
-    links = _simplified(links)
-    if links.count() <= MAX_TASK_LINKS:
-        return checkpoint(links.coalesce(1).mapInArrow(_finish, "node bigint, root bigint"))
-    roots = _flattened(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
-    contracted = with_root(with_root(links, roots, "a", "a", "b"), roots, "b", "b", "a")
-    later = connected_components(contracted)
-    return checkpoint(later.unionByName(with_root(roots, later, "root", "root", "node")))
+    return _contracted_roots(_simplified(links))
 
 
 def with_root(df: DataFrame, roots: DataFrame, node: str, name: str, spread_by: str) -> DataFrame:
@@ -61,6 +56,19 @@ def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             root = higher
 
 
+def _contracted_roots(links: DataFrame) -> DataFrame:
+    roots = _flattened(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
+    left = _simplified(with_root(with_root(links, roots, "a", "a", "b"), roots, "b", "b", "a"))
+    n_left = left.count()
+    if not n_left:
+        return roots
+    if n_left <= MAX_TASK_LINKS:
+        later = checkpoint(left.coalesce(1).mapInArrow(_finish, "node bigint, root bigint"))
+    else:
+        later = _contracted_roots(left)
+    return checkpoint(later.unionByName(with_root(roots, later, "root", "root", "node")))
+
+
 def _simplified(links: DataFrame) -> DataFrame:
     ordered = links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
     return checkpoint(ordered.distinct())

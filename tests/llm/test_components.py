@@ -22,5 +22,20 @@ def test_components_of_a_path_a_hub_and_odd_links(spark, monkeypatch, max_task_l
     assert rows_of(components.connected_components(table)) == expected
 
 
+def test_one_task_gets_only_the_contracted_links_of_a_small_graph(spark, monkeypatch):
+    finish, finished = components._finish, spark.sparkContext.accumulator(0)
+
+    def counting_finish(batches):
+        batches = list(batches)
+        finished.add(sum(batch.num_rows for batch in batches))
+        return finish(batches)
+
+    monkeypatch.setattr(components, "_finish", counting_finish)
+    links = [*((n % 2, n) for n in range(2, 500)), (498, 499)]
+    roots = components.connected_components(local_table(spark, links, "a bigint, b bigint"))
+    assert rows_of(roots) == [(n, 0) for n in range(1, 500)]
+    assert finished.value == 1
+
+
 def test_no_links(spark):
     assert rows_of(components.connected_components(local_table(spark, [], "a long, b long"))) == []
