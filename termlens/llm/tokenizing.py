@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import string
 from collections.abc import Iterator
@@ -16,6 +17,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from termlens.llm.arrays import offsets_of, pack, release_memory, row_slices, text_slices, unpack
+from termlens.llm.chunk_cache import ChunkCache
+from termlens.llm.spelling import Speller, spells_letterwise
 from termlens.llm.words import byte_in
 
 # Ids leave this package as binary values in this form.
@@ -46,27 +49,29 @@ class DocumentEncoder:
     shows, gets its texts uncut. The vocabulary travels with the encoder, so only the submitting
     machine needs the file. Special tokens are not added; where a text spells one out, it becomes
     that token unless ``specials_as_text`` is set.
+
+    Rare words miss any cache. Those that a ``Speller`` knows go straight to the tokenizer's model.
     """
 
     def __init__(self, path: str, end_id: int, specials_as_text: bool = False) -> None:
         self.definition = Path(path).read_text(encoding="utf-8")
         self.sha256 = hashlib.sha256(self.definition.encode()).hexdigest()
         self.end_id, self.specials_as_text = end_id, specials_as_text
+        self.may_spell = spells_letterwise(json.loads(self.definition))
         largest = max(end_id, *self._tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2") if largest < 2**16 else ID_DTYPE
 
         specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         signs = set(string.punctuation).difference("'_", *specials)
         self._cuts_before = np.isin(np.arange(256), [ord(sign) for sign in signs])
-        self._chunks = pa.array([], pa.string())
-        self._chunk_ids = pa.array([], pa.binary())
 
         probe = pa.array(["".join(map("".join, product(_PROBE_FRAGMENTS, repeat=3)))])
         in_chunks = unpack(self._tokenize(self._cut(probe)[0]))[0]
         self.may_cut = np.array_equal(in_chunks, unpack(self._tokenize(probe))[0])
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
+        rebuilt = ("_tokenizer", "_speller", "_cache")
+        return {name: value for name, value in vars(self).items() if name not in rebuilt}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids and the end id, as a binary value of ``self.dtype`` integers."""
@@ -92,10 +97,19 @@ class DocumentEncoder:
         tokenizer.encode_special_tokens = self.specials_as_text
         return tokenizer
 
+    @cached_property
+    def _speller(self) -> Speller:
+        return Speller(self._tokenizer)
+
+    @cached_property
+    def _cache(self) -> ChunkCache:
+        return ChunkCache(_CACHE_ENTRIES, _CACHE_TEXT_BYTES)
+
     def _tokenize_in_chunks(self, texts: pa.Array) -> pa.Array:
         chunks, chunk_offsets = self._cut(texts)
         coded = pc.dictionary_encode(chunks)
-        ids, id_offsets = unpack(self._look_up(coded.dictionary).take(coded.indices))
+        distinct_ids = self._cache.look_up(coded.dictionary, self._tokenize_new)
+        ids, id_offsets = unpack(distinct_ids.take(coded.indices))
         return pack(ids, id_offsets[chunk_offsets])
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -112,21 +126,20 @@ class DocumentEncoder:
         cuts = np.flatnonzero(is_cut)
         return pack(data, cuts).view(pa.string()), np.searchsorted(cuts, text_offsets)
 
-    def _look_up(self, chunks: pa.Array) -> pa.Array:
-        """The ids of distinct chunks, which then move to the front of the cache."""
-        wanted_as = pc.index_in(self._chunks, value_set=chunks).fill_null(-1).to_numpy()
-        unused = wanted_as < 0
-        place = np.full(len(chunks), -1)
-        place[wanted_as[~unused]] = np.flatnonzero(~unused)
-        new = np.flatnonzero(place < 0)
-        place[new] = len(self._chunks) + np.arange(len(new))
-        ids = pa.concat_arrays([self._chunk_ids, self._tokenize(chunks.take(new))]).take(place)
-
-        cached = pa.concat_arrays([chunks, self._chunks.filter(unused)])
-        size = min(_CACHE_ENTRIES, int(np.searchsorted(unpack(cached)[1], _CACHE_TEXT_BYTES)) - 1)
-        self._chunks = cached[:size]
-        self._chunk_ids = pa.concat_arrays([ids, self._chunk_ids.filter(unused)])[:size]
-        return ids
+    def _tokenize_new(self, chunks: pa.Array) -> pa.Array:
+        if not self.may_spell:
+            return self._tokenize(chunks)
+        is_plain, words = self._speller.spell(chunks)
+        ids = [self._tokenize_spelled(words), self._tokenize(chunks.filter(~is_plain))]
+        place = np.where(is_plain, np.cumsum(is_plain), len(words) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays(ids).take(place)
+
+    def _tokenize_spelled(self, words: pa.Array) -> pa.Array:
+        ids, offsets = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, words.to_numpy(zero_copy_only=False)):
+            ids += [token.id for token in tokens]
+            offsets.append(len(ids))
+        return pack(np.array(ids, self.dtype), np.array(offsets))
 
     def _tokenize(self, texts: pa.Array) -> pa.Array:
         ids, counts = [], []

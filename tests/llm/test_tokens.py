@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from termlens.llm import tokenizing
+from termlens.llm.chunk_cache import ChunkCache
 from termlens.llm.packing import assemble_sequences, minimum_slack_patterns, pack_documents
 from termlens.llm.token_store import DamagedStore, read_token_store, write_token_store
 from termlens.llm.tokenizing import DocumentEncoder, tokenizer_file
@@ -76,6 +77,52 @@ def test_a_tokenizer_that_would_notice_cuts_gets_whole_texts(tmp_path, encoder):
     assert_encodes_like_its_file(spaced, str(tmp_path / "spaced.json"))
 
 
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_rare_plain_words_go_straight_to_the_model(monkeypatch, name):
+    encoder = DocumentEncoder(tokenizer_file(name), 2)
+    assert encoder.may_cut
+    tokenize, one_by_one = encoder._tokenize, []
+
+    def recording(texts):
+        one_by_one.extend(texts.to_pylist())
+        return tokenize(texts)
+
+    monkeypatch.setattr(encoder, "_tokenize", recording)
+    encoder.encode(pa.array(["Seldom übliche Слова 42"]))
+    assert one_by_one == [" 42"]
+
+
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_words_of_any_letters_keep_their_ids(name):
+    letters = [chr(code) for code in range(0x11000) if chr(code).isalpha()]
+    words = [f"{a}{b} {a}\n{b}x" for a, b in zip(letters, letters[1:])]
+    texts = [" ".join(words[n::50]) for n in range(50)] + ["\u1100\u1161\u11a8 \uac00\u11a8 ΟΔΟΣ"]
+    encoder = DocumentEncoder(tokenizer_file(name), 2)
+    whole = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
+    encoded = encoder.encode(pa.array(texts)).to_pylist()
+    assert [as_ids(ids, encoder.dtype) for ids in encoded] == [[*text.ids, 2] for text in whole]
+
+
+def test_a_tokenizer_that_rewrites_letter_pairs_gets_whole_words(tmp_path, encoder):
+    definition = json.loads(encoder.definition)
+    definition["normalizer"] = {"type": "Replace", "pattern": {"String": "Th"}, "content": "Z"}
+    (tmp_path / "pairs.json").write_text(json.dumps(definition))
+    rewriting = DocumentEncoder(str(tmp_path / "pairs.json"), end_id=2)
+    assert rewriting.may_cut and not rewriting.may_spell
+    assert_encodes_like_its_file(rewriting, str(tmp_path / "pairs.json"))
+
+
+@pytest.mark.parametrize(("max_entries", "max_bytes"), [(50, 10**6), (1000, 200)])
+def test_the_cache_stays_bounded_and_tells_similar_texts_apart(max_entries, max_bytes):
+    cache, dice = ChunkCache(max_entries, max_bytes), random.Random(0)
+    words = [*(f"{n:04}" for n in range(200)), *(f"the same {n} at both ends" for n in range(9))]
+    for _ in range(100):
+        texts = dice.sample(words, 20)
+        values = cache.look_up(pa.array(texts), lambda missing: missing.cast(pa.binary()))
+        assert values.to_pylist() == [text.encode() for text in texts]
+        assert 0 < len(cache) <= 50
+
+
 def test_each_window_has_the_least_possible_slack():
     dice = random.Random(0)
     for _ in range(150):
