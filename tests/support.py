@@ -129,6 +129,20 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def fetched_totals(df: DataFrame, monkeypatch) -> list[int]:
+    """A list that from now on gains the number of sums that each training pass fetches."""
+    fetched, to_arrow = [], type(df).toArrow
+
+    def recording(frame: DataFrame) -> pa.Table:
+        rows = to_arrow(frame)
+        if ("total", "binary") in frame.dtypes:
+            fetched.append(sum(len(np.frombuffer(row)) for row in rows["total"].to_pylist()))
+        return rows
+
+    monkeypatch.setattr(type(df), "toArrow", recording)
+    return fetched
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     """Change session settings for the length of a ``with`` block."""
