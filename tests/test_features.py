@@ -21,6 +21,7 @@ from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import functions as F
 
 from termlens import limits
+from termlens.features import selection
 from termlens.features.model import FeatureModel, fit_features, fit_features_per_run
 from termlens.features.selection import (
     TermHistogram,
@@ -212,3 +213,20 @@ def test_splits_and_folds_have_the_right_sizes_and_ignore_other_rows(spark):
     folds = everything["fold"].value_counts(normalize=True).to_dict()
     assert folds == pytest.approx(dict.fromkeys(range(5), 0.2), abs=0.01)
     assert assigned(500, 7).toPandas().equals(everything[:500])
+
+
+def test_a_larger_histogram_is_tested_in_more_tasks_with_the_same_result(spark, docs, monkeypatch):
+    histogram = count_occurrences(docs, runs=[F.col("doc_id") % 3 != fold for fold in range(3)])
+    expected = rows_of(chi2_feature_test(histogram))
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(selection, "_CELLS_PER_TASK", histogram.n_cells // n_tasks)
+    assert selection._deviations(histogram).rdd.getNumPartitions() >= n_tasks
+    assert rows_of(chi2_feature_test(histogram)) == expected
+
+
+def test_overlapping_runs_have_the_cells_of_their_own_documents(docs):
+    runs = [F.col("doc_id") > 100, F.when(F.col("doc_id") % 2 == 0, True), F.lit(False)]
+    cells, columns = count_occurrences(docs, runs=runs).cells, ("label", "term", "tf", "n_docs")
+    for run, is_member in enumerate(runs):
+        alone = count_occurrences(docs.where(is_member)).cells.select(*columns)
+        assert rows_of(cells.where(F.col("run") == run).select(*columns)) == rows_of(alone)
