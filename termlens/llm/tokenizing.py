@@ -57,17 +57,25 @@ class DocumentEncoder:
         self.definition = Path(path).read_text(encoding="utf-8")
         self.sha256 = hashlib.sha256(self.definition.encode()).hexdigest()
         self.end_id, self.specials_as_text = end_id, specials_as_text
-        self.may_spell = spells_letterwise(json.loads(self.definition))
-        largest = max(end_id, *self._tokenizer.get_vocab().values())
+
+        # A tokenizer never gives its memory back, so only a process that encodes builds one.
+        parsed = json.loads(self.definition)
+        self.may_spell = spells_letterwise(parsed)
+        vocabulary, added = parsed["model"]["vocab"], parsed.get("added_tokens", ())
+        ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+        largest = max(end_id, *ids, *(token["id"] for token in added))
         self.dtype = np.dtype("<u2") if largest < 2**16 else ID_DTYPE
 
-        specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        specials = [token["content"] for token in added]
         signs = set(string.punctuation).difference("'_", *specials)
         self._cuts_before = np.isin(np.arange(256), [ord(sign) for sign in signs])
 
+    @cached_property
+    def may_cut(self) -> bool:
+        """Whether the probe text gets the same ids in chunks as it does whole."""
         probe = pa.array(["".join(map("".join, product(_PROBE_FRAGMENTS, repeat=3)))])
         in_chunks = unpack(self._tokenize(self._cut(probe)[0]))[0]
-        self.may_cut = np.array_equal(in_chunks, unpack(self._tokenize(probe))[0])
+        return np.array_equal(in_chunks, unpack(self._tokenize(probe))[0])
 
     def __getstate__(self) -> dict:
         rebuilt = ("_tokenizer", "_speller", "_cache")

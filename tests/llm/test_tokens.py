@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import pickle
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
@@ -123,6 +124,14 @@ def test_the_cache_stays_bounded_and_tells_similar_texts_apart(max_entries, max_
         assert 0 < len(cache) <= 50
 
 
+def test_only_the_process_that_encodes_builds_a_tokenizer(monkeypatch, ids_of):
+    with monkeypatch.context() as submitting:
+        submitting.setattr(tokenizing, "Tokenizer", None)
+        sent = pickle.dumps(DocumentEncoder(tokenizer_file(BYTE_BPE), end_id=2))
+    (ids,) = pickle.loads(sent).encode(pa.array(["Two words"])).to_pylist()
+    assert as_ids(ids, "<u2") == ids_of("Two words")
+
+
 def test_each_window_has_the_least_possible_slack():
     dice = random.Random(0)
     for _ in range(150):
