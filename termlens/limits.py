Keep each product's term counts in one task when ranking

Symptom: top_terms_per_product shuffled 261 MB to rank 0.05 GB of reviews, and broadcast the size of every product.
Evidence: Small products hardly repeat a term, so 5 to 6 million product-term counts were shuffled three times: to add them up (88 MB), to total each term (81 MB) and to rank (91 MB).
Fix: Send each small product's reviews to one task and count them there; the largest products are still counted where they are read. Totals of at most 100,000 common terms are broadcast, so only rare terms' counts move, and lists are cut to 75 before the last shuffle.
Effect: at 1 GB of input CPU 787 -> 719 s, shuffle 2.63 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.92 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 687 -> 168 MB; at 6 GB of input CPU 4206 -> 2410 s, shuffle 18.01 -> 8.57 GB, spill 4.63 -> 0.00 GB, read 2.73 -> 5.51 GB, longest task 44 -> 13 s, peak JVM execution memory of a task 1107 -> 436 MB; with hot keys, at 1 GB of input CPU 645 -> 674 s, shuffle 2.26 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.92 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 620 -> 168 MB.

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 # A larger lookup table is joined by a salted shuffle instead.
 MAX_BROADCAST_ROWS = 300_000
 
+# Of labels or terms that grow with the corpus, only this many of the most common are broadcast.
+MAX_COMMON_KEYS = 100_000
+
 # More weights than these 200 MB stay in a table, and are trained and applied in blocks of classes.
 MAX_WEIGHTS = 25_000_000
 

@@ -8,12 +8,22 @@ separate batches can simply be added up, and every other count is a view of one.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termlens.limits import MAX_COMMON_KEYS
+from termlens.operators.partitioning import largest_keys, shuffle_width
+from termlens.storage import checkpoint
+
+# The column in which gathered counters carry the number of their label's documents.
+LABEL_SIZE = "_in_label"
+
+# A label that is gathered into one task then fills only a small part of it.
+_LARGE_LABELS_PER_TASK = 8
+
 
 def document_terms(docs: DataFrame, *keep: str, mark_documents: bool = False) -> DataFrame:
     """One row per document and distinct ``term``, with the columns in ``keep``.
@@ -73,6 +83,30 @@ def count_documents(
     return rows.groupBy(*keys, "term").agg(F.sum("n_docs").alias("n_docs"))
 
 
+def gather_counters(
+    rows: DataFrame, label_col: str, prepare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The counter table of ``prepare(rows)`` for very many labels, with their ``LABEL_SIZE``.
+
+    A small label hardly repeats a term within one task, so there is little to add up before a
+    shuffle. Its rows are brought together first, and tokenized and counted where they meet. The
+    largest labels would overload a task, so they are counted where they are read.
+    """
+    width = shuffle_width(rows)
+    sizes = checkpoint(count_labels(prepare(rows), label_col).toDF("_label", LABEL_SIZE))
+    n_large = min(_LARGE_LABELS_PER_TASK * width, MAX_COMMON_KEYS)
+    large = F.broadcast(largest_keys(sizes, LABEL_SIZE, n_large))
+    same_label = F.col(label_col).eqNullSafe(F.col("_label"))
+    of_large = count_documents(prepare(rows.join(large, same_label, "left_semi")), [label_col])
+
+    # Both halves of the aggregation run in the same task, so it gets half the usual share.
+    gathered = rows.join(large, same_label, "left_anti").repartition(2 * width, label_col)
+    label_size = F.count("*").over(Window.partitionBy(label_col))
+    docs = prepare(gathered).withColumn(LABEL_SIZE, label_size)
+    of_small = count_documents(docs, [label_col, LABEL_SIZE])
+    return of_small.unionByName(of_large.join(large, same_label).drop("_label"))
+
+
 def count_labels(docs: DataFrame, label_col: str = "category") -> DataFrame:
     """Documents per label, straight from the documents and without looking at their tokens."""
     return docs.groupBy(label_col).agg(F.count("*").alias("n_docs"))

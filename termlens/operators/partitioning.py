@@ -15,6 +15,8 @@ _SMALL_BYTES_PER_CORE = 32 * 2**20
 _BUCKETS_PER_TASK = 8
 _MIN_BUCKET_ROWS = 64
 
+_SIZE_STEP = 1.1
+
 
 def shuffle_width(df: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
@@ -43,6 +45,20 @@ def spread_small_input(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if is_small_input(scan) else scan
 
 
+def largest_keys(key_sizes: DataFrame, size_col: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows of a stored table of positive sizes: the largest, found unsorted.
+
+    Sizes are compared in steps of a tenth, and a step is taken whole or not at all. So a key that
+    is left out has at most ``1.1 / limit`` of the total size.
+    """
+    step, n_keys = F.floor(F.log(_SIZE_STEP, size_col)), 0
+    for value, count in sorted(key_sizes.groupBy(step).count().collect(), reverse=True):
+        n_keys += count
+        if n_keys > limit:
+            return key_sizes.where(step > value)
+    return key_sizes
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -8,16 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.functions.statistics import association, chi_square_2x2
-from termlens.limits import can_broadcast
+from termlens.limits import MAX_COMMON_KEYS, can_broadcast
 from termlens.operators.counters import (
+    LABEL_SIZE,
+    add_counters,
     category_sizes,
     category_term_freq,
     corpus_size,
     count_documents,
+    gather_counters,
     term_doc_freq,
 )
 from termlens.operators.documents import prepare_documents
-from termlens.operators.partitioning import salted_join
+from termlens.operators.partitioning import largest_keys, salted_join
 from termlens.operators.ranking import top_k_per_group
 from termlens.profiles import REPORT, Profile
 from termlens.storage import checkpoint
@@ -33,6 +36,7 @@ def contingency_cells(
 
     ``a`` and ``b`` count the label's documents with and without the term, ``c`` and ``d`` all other
     documents with and without it. The columns ``within`` divide the counters into separate corpora.
+    Counters from ``gather_counters`` need no lookup by label, and mostly stay in their tasks.
     """
     return stored_contingency_cells(checkpoint(counters), label_col, within)
 
@@ -43,6 +47,10 @@ def stored_contingency_cells(
     """``contingency_cells`` for counters that are stored already, and cheap to read again."""
     keys = [*within, label_col]
     pairs = category_term_freq(counters).withColumnRenamed("n_docs", "a")
+    if LABEL_SIZE in counters.columns and not within:
+        margins = _with_totals(pairs, checkpoint(add_counters(counters, keys=())))
+        return _cells(margins.where(F.col(label_col).isNotNull()), pairs.drop(LABEL_SIZE).columns)
+
     sizes = category_sizes(counters).select(*keys, F.col("n_docs").alias("_in_label"))
     n_labels, n_docs = sizes.agg(F.count("*"), F.sum("_in_label")).first()
 
@@ -63,8 +71,26 @@ def stored_contingency_cells(
         terms_per_label = pairs.groupBy(*keys).count()
         margins = salted_join(margins, sizes, keys, ["term"], key_sizes=terms_per_label)
 
+    return _cells(margins, pairs.columns)
+
+
+def _with_totals(pairs: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the documents per term and in all, leaving most pairs in the task that has them.
+
+    ``totals`` is a stored counter table without keys. The most common terms make up most pairs, and
+    are broadcast. Only the other pairs are shuffled, and no term of theirs can overload a task.
+    """
+    (n_docs,) = corpus_size(category_sizes(totals)).first()
+    common = largest_keys(category_term_freq(totals), "n_docs", MAX_COMMON_KEYS)
+    common = F.broadcast(common.withColumnRenamed("n_docs", "_with_term"))
+    with_term = F.sum("a").over(Window.partitionBy("term"))
+    rare = pairs.join(common, "term", "left_anti").withColumn("_with_term", with_term)
+    return pairs.join(common, "term").unionByName(rare).withColumn("_in_all", F.lit(n_docs))
+
+
+def _cells(margins: DataFrame, columns: Sequence[str]) -> DataFrame:
     return margins.select(
-        *pairs.columns,
+        *columns,
         F.expr("_in_label - a AS b"),
         F.expr("_with_term - a AS c"),
         F.expr("_in_all - _in_label - _with_term + a AS d"),
@@ -110,10 +136,20 @@ def discriminative_terms(
     stopwords: Collection[str] | None,
     k: int = TOP_TERMS,
     profile: Profile = REPORT,
+    many_labels: bool = False,
 ) -> DataFrame:
     """Find the ``k`` terms that best distinguish each label of a table of labelled text.
 
-    Returns the label, ``term``, ``chi2`` and ``term_rank``.
+    Returns the label, ``term``, ``chi2`` and ``term_rank``. Set ``many_labels`` if most labels have
+    few documents, as products do. The result is the same and far less is shuffled, but ``df`` is
+    read twice, and its labels once more.
     """
-    docs = prepare_documents(df, profile, stopwords, label_col, text_cols)
-    return rank_terms(count_documents(docs, [label_col]), label_col, k=k).drop(*CELLS)
+
+    def prepare(rows: DataFrame) -> DataFrame:
+        return prepare_documents(rows, profile, stopwords, label_col, text_cols)
+
+    if many_labels:
+        counters = gather_counters(df, label_col, prepare)
+    else:
+        counters = count_documents(prepare(df), [label_col])
+    return rank_terms(counters, label_col, k=k).drop(*CELLS)

@@ -50,7 +50,9 @@ def top_terms_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_terms_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 75 terms that best distinguish each product, however many and uneven products are."""
     inputs = Inputs(spark, data_dir)
-    return discriminative_terms(inputs.texts(), "product_id", REVIEW_TEXT, inputs.stopwords)
+    return discriminative_terms(
+        inputs.texts(), "product_id", REVIEW_TEXT, inputs.stopwords, many_labels=True
+    )
 
 
 def merged_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,20 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from termlens.plans.catalog import named_queries
 from termlens.sources.local import local_table
@@ -129,6 +131,17 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_by(query: Callable[[], DataFrame], metric: str) -> int:
+    """Run a query, and add up a metric of the shuffles behind its checkpoints and its result."""
+    checkpoint = ClassicDataFrame.checkpoint
+    with patch.object(ClassicDataFrame, "checkpoint", autospec=True, side_effect=checkpoint) as spy:
+        result = query()
+    result.collect()
+    frames = [result, *(call.args[0] for call in spy.call_args_list)]
+    plans = [frame._jdf.queryExecution().executedPlan() for frame in frames]
+    return sum(node.metrics().apply(metric).value() for plan in plans for node in _shuffles(plan))
+
+
 def fetched_totals(df: DataFrame, monkeypatch) -> list[int]:
     """A list that from now on gains the number of sums that each training pass fetches."""
     fetched, to_arrow = [], type(df).toArrow
@@ -159,6 +172,18 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+def _shuffles(node) -> Iterator:
+    kind = node.getClass().getSimpleName()
+    if kind == "ShuffleExchangeExec":
+        yield node
+    if kind == "AdaptiveSparkPlanExec":
+        yield from _shuffles(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        yield from _shuffles(node.plan())
+    for child in range(node.children().size()):
+        yield from _shuffles(node.children().apply(child))
+
+
 def _same_row(got: tuple, wanted: tuple) -> bool:
     return len(got) == len(wanted) and all(
         math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-8)

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from termlens import limits
 from termlens.functions.statistics import repeatable_sum
-from termlens.operators.partitioning import lookup_join, salted_join, spread_small_input
+from termlens.operators.partitioning import (
+    largest_keys,
+    lookup_join,
+    salted_join,
+    spread_small_input,
+)
 from termlens.operators.ranking import number_rows, top_k_per_group
 from termlens.sources.local import local_table
 from tests.support import assert_same_rows, plan_of, rows_of, session_settings
@@ -53,6 +58,13 @@ def test_rows_are_numbered_across_partitions(spark, skewed):
     assert_same_rows(numbered, [(*row, n) for n, row in enumerate(ordered)])
 
 
+@pytest.mark.parametrize(("limit", "n_kept"), [(0, 0), (2, 2), (99, 3), (100, 100)])
+def test_the_largest_keys_stay_within_their_limit_despite_ties(spark, limit, n_kept):
+    sizes = [9000, 500, 20, *[1] * 97]
+    key_sizes = local_table(spark, enumerate(sizes), "key int, size bigint")
+    assert rows_of(largest_keys(key_sizes, "size", limit)) == [*enumerate(sizes[:n_kept])]
+
+
 def test_a_salted_join_spreads_the_hot_key(spark, skewed):
     lookup = spark.range(50).selectExpr("id AS key", "-id AS value")
     with session_settings(spark, PLAIN_SHUFFLES):

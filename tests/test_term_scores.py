@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import random
+from dataclasses import replace
 from fractions import Fraction
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from termlens import limits
+from termlens.operators import term_scores
 from termlens.operators.comparisons import rival_terms
-from termlens.operators.counters import add_counters, count_documents
+from termlens.operators.counters import add_counters, count_documents, gather_counters
 from termlens.operators.dictionary import dictionary_reach
 from termlens.operators.documents import REVIEW_TEXT, prepare_documents
 from termlens.operators.term_scores import (
@@ -18,12 +22,21 @@ from termlens.operators.term_scores import (
     discriminative_terms,
     rank_terms,
 )
-from termlens.profiles import REPORT
+from termlens.plans.terms import top_terms_per_product
+from termlens.profiles import BASIC, ML, REPORT, Presence
 from termlens.sources.local import local_table
 from termlens.sources.sinks import write_term_report
 from termlens.sources.tables import SCHEMAS
 from tests import awkward
-from tests.support import assert_same_rows, documents, rows_of, topical_corpus
+from tests.support import (
+    assert_same_rows,
+    documents,
+    rows_of,
+    session_settings,
+    shuffled_by,
+    topical_corpus,
+    write_tables,
+)
 
 COUNTERS = "category string, term string, n_docs bigint"
 STOPWORDS = {"the", "was"}
@@ -34,6 +47,15 @@ def six_reviews(spark):
     return local_table(spark, awkward.REVIEWS[:6], SCHEMAS["reviews"])
 
 
+def product_reviews(n_products: int, n_words: int) -> list[tuple[int, str]]:
+    """Reviews made up for the test: four of each product, and a fifth of all of product 0."""
+    dice = random.Random(5)
+    words = ["".join(letters) for letters in permutations("abcdefghijkl", 3)]
+    popularity = [rank**-0.5 for rank in range(1, len(words) + 1)]
+    products = [*range(1, n_products + 1)] * 4 + [0] * n_products
+    return [(product, " ".join(dice.choices(words, popularity, k=n_words))) for product in products]
+
+
 def test_six_reviews_give_the_tables_worked_out_by_hand(six_reviews):
     ranked = rank_terms(count_documents(prepare_documents(six_reviews, REPORT, STOPWORDS)))
     assert_same_rows(
@@ -89,6 +111,48 @@ def test_labels_too_many_to_broadcast_give_the_same_cells(spark, monkeypatch, wi
     assert_same_rows(contingency_cells(counters, within=within), expected)
 
 
+@pytest.mark.parametrize(
+    ("profile", "max_common_terms"),
+    [(REPORT, 10_000), (ML, 100), (BASIC, 0), (replace(REPORT, label=Presence.OPTIONAL), 100)],
+)
+def test_many_labels_rank_alike_with_odd_rows(spark, monkeypatch, profile, max_common_terms):
+    monkeypatch.setattr(term_scores, "MAX_COMMON_KEYS", max_common_terms)
+    plain = product_reviews(150, 8)
+    odd = [(None, "abc unlabelled"), (0, None), (1, None), (2, ""), (900, None), (901, "the  was")]
+    rows = local_table(spark, [*plain, *plain[:9], *odd, *odd], "product bigint, body string")
+    usual, gathered = (
+        discriminative_terms(rows, "product", ["body"], STOPWORDS, 5, profile, many_labels)
+        for many_labels in (False, True)
+    )
+    assert gathered.schema == usual.schema
+    assert rows_of(gathered) == rows_of(usual)
+
+
+@pytest.mark.parametrize("rows", [[], [(None, "no label")], [(1, None)]])
+def test_many_labels_without_any_term_rank_nothing(spark, rows):
+    rows = local_table(spark, rows, "product bigint, body string")
+    assert rows_of(discriminative_terms(rows, "product", ["body"], (), many_labels=True)) == []
+
+
+def test_small_labels_are_counted_in_one_task_and_a_hot_one_in_many(spark):
+    docs = documents(spark, [(str(product), text) for product, text in product_reviews(200, 8)])
+    counters = gather_counters(docs, "category", lambda rows: rows)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = counters.select("category", F.spark_partition_id().alias("task"))
+        n_tasks = dict(rows_of(placed.groupBy("category").agg(F.count_distinct("task"))))
+    assert n_tasks.pop("0") == 8
+    assert list(n_tasks.values()) == [1] * 200
+
+
+def test_ranking_products_shuffles_fewer_rows_than_they_have_terms(spark, tmp_path):
+    reviews = product_reviews(400, 100)
+    rows = [(n, product, None, None, text, 5, None) for n, (product, text) in enumerate(reviews)]
+    data_dir = write_tables(tmp_path, reviews=rows)
+    n_pairs = len({(product, term) for product, text in reviews for term in text.split()})
+    n_rows = shuffled_by(lambda: top_terms_per_product(spark, data_dir), "shuffleRecordsWritten")
+    assert 0 < n_rows < n_pairs
+
+
 def test_a_dictionary_too_large_to_broadcast_has_the_same_reach(spark, monkeypatch):
     docs = documents(spark, topical_corpus(300))
     ranked = rank_terms(count_documents(docs), k=2)
