Pack documents without shuffling their token ids

Symptom: Minimum-slack packing (op1, pack_documents) shuffled 508 MB for 0.51 GB of documents.
Evidence: 501 MB of that was one exchange, which carried every piece's token ids through the window that numbers pieces by length. The numbering never reads them.
Fix: Store the pieces once with an address, work out their positions on narrow rows, and send only the positions back to the partitions that hold the ids. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 283 -> 296 s, shuffle 0.59 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 69 -> 37 MB; at 6 GB of input CPU 1566 -> 1376 s, shuffle 5.94 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 104 -> 50 MB; with hot keys, at 0.6 GB of input CPU 210 -> 207 s, shuffle 0.37 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -2,17 +2,18 @@
 
 No salt made of a row's values can part equal rows, and a random one would deal them differently
 when a lost task is repeated. So a heavy group of equal rows is counted before the shuffle, and then
-made anew on many tasks with a number for each copy.
+made anew on many tasks with a number for each copy. Stored rows are told apart by their addresses.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.limits import can_broadcast
+from termlens.llm.addresses import ADDRESS, stored_partition
 from termlens.llm.frames import ROW_OVERHEAD_BYTES, row_hash
 from termlens.operators.partitioning import shuffle_width
 from termlens.storage import checkpoint
@@ -24,8 +25,12 @@ _MIN_PART_BYTES = 2**18
 
 
 def with_draw(rows: DataFrame, payload_bytes: Column) -> tuple[DataFrame, int]:
-    """The same rows with a ``draw`` that does not depend on partitioning, and their total bytes."""
-    drawn = rows.withColumn("draw", row_hash(rows))
+    """The same rows with a ``draw`` that does not depend on partitioning, and their total bytes.
+
+    An ``ADDRESS`` is no part of a row's values: it decides only which copy gets which draw.
+    """
+    draw_copies = _draw_stored_copies if ADDRESS in rows.columns else _draw_each_copy
+    drawn = rows.withColumn("draw", row_hash(rows.drop(ADDRESS)))
     size = payload_bytes + ROW_OVERHEAD_BYTES
     groups = drawn.groupBy("draw").agg(
         F.sum(size).alias("bytes"), (F.sum(size) - F.max(size) > MAX_REPEAT_BYTES).alias("heavy")
@@ -34,9 +39,9 @@ def with_draw(rows: DataFrame, payload_bytes: Column) -> tuple[DataFrame, int]:
     if not n_heavy:
         return drawn, total or 0
     if not can_broadcast(n_heavy):
-        return _draw_each_copy(drawn), total
+        return draw_copies(drawn), total
     heavy = F.broadcast(checkpoint(groups.where("heavy").select("draw")))
-    copies = _draw_each_copy(drawn.join(heavy, "draw", "left_semi"))
+    copies = draw_copies(drawn.join(heavy, "draw", "left_semi"))
     return drawn.join(heavy, "draw", "left_anti").unionByName(copies).select(drawn.columns), total
 
 
@@ -50,6 +55,25 @@ def draw_texts(rows: DataFrame, part_bytes: int) -> tuple[DataFrame, int]:
     return drawn, math.ceil(max(1, total / part_bytes, min(cores, total / _MIN_PART_BYTES)))
 
 
+def rank_in_buckets(rows: DataFrame, group: str, bucket: str, *order: str) -> DataFrame:
+    """Add each row's ``rank`` in its group, from 0, by ``bucket`` and then by ``order``.
+
+    Each bucket is numbered on its own, after the count of the buckets before it.
+    """
+    up_to = F.sum("count").over(Window.partitionBy(group).orderBy(bucket))
+    counts = rows.groupBy(group, bucket).count()
+    before = counts.select(group, bucket, (up_to - F.col("count")).alias("before"))
+    nth = F.row_number().over(Window.partitionBy(group, bucket).orderBy(*order))
+    joined = rows.join(before.hint("shuffle_hash"), [group, bucket])
+    return joined.withColumn("rank", F.col("before") + nth - 1).drop("before")
+
+
+def _draw_stored_copies(rows: DataFrame) -> DataFrame:
+    """The draws of ``_draw_each_copy``, for copies that have to keep their addresses."""
+    ranked = rank_in_buckets(rows.withColumn("_part", stored_partition()), "draw", "_part", ADDRESS)
+    return ranked.withColumn("draw", F.xxhash64("draw", F.col("rank") + 1)).select(rows.columns)
+
+
 def _draw_each_copy(rows: DataFrame) -> DataFrame:
     """Hash each copy's number into its draw. Of ``n`` copies, a lot holds about ``sqrt(n)``."""
     counted = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))

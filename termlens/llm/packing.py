@@ -2,7 +2,8 @@
 
 Pieces of equal length are interchangeable, so the packing is planned on the histogram of their
 lengths, whose size is the capacity and not the corpus. Each piece then finds its place from its
-length and its rank among the pieces of that length.
+length and its rank among the pieces of that length. Token ids take no part in that, so they stay
+where they were stored and only the places are sent to them.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termlens.llm.addresses import ADDRESS, attach, store_with_addresses
 from termlens.llm.arrays import owners_of, pack, ranges, row_slices, unpack
-from termlens.llm.dealing import with_draw
+from termlens.llm.dealing import rank_in_buckets, with_draw
 from termlens.llm.frames import named, share, text_of
 from termlens.llm.tokenizing import ID_DTYPE, DocumentEncoder
 from termlens.operators.partitioning import shuffle_width
@@ -54,20 +56,22 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     texts = docs.select(named(id_col).cast("bigint").alias("id"), text_of(text_col).alias("text"))
-    pieces = checkpoint(_cut_documents(texts, encoder, capacity))
-    histogram = dict(pieces.groupBy("length").count().collect())
+    pieces = store_with_addresses(_cut_documents(texts, encoder, capacity))
+    drawn, _ = with_draw(pieces, F.octet_length("ids"))
+    drawn = checkpoint(drawn.drop("ids"))
+    histogram = dict(drawn.groupBy("length").count().collect())
     slots = local_table(docs.sparkSession, _lay_out(histogram, capacity, max_slack), _SLOTS)
     nth = "(rank - first_rank)"
-    placed = (
-        _rank_by_length(pieces, histogram)
+    positions = (
+        _rank_by_length(drawn, histogram)
         .join(F.broadcast(slots), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
-            *pieces.columns,
+            ADDRESS,
             f"base + {nth} div copies * stride + {nth} % copies * length AS position",
         )
     )
-    return _cut_at_sequence_ends(placed, encoder.dtype, capacity)
+    return _cut_at_sequence_ends(attach(pieces, positions), encoder.dtype, capacity)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -177,28 +181,22 @@ def _cut_documents(texts: DataFrame, encoder: DocumentEncoder, capacity: int) ->
     return texts.mapInArrow(cut, f"{_PIECES}, ids binary")
 
 
-def _rank_by_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0, in the order of a hash.
+def _rank_by_length(drawn: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0, in the order of their draws.
 
-    A length is split into ranges of that hash in proportion to its tokens. Each range is numbered
-    on its own, after the count of the ranges before it.
+    A length is split into ranges of draws in proportion to its pieces. The address settles the
+    order of equal pieces, so that a repeated task gives them the same ranks.
     """
-    tokens = {length: length * count for length, count in histogram.items()}
-    per_bucket = 1 + sum(tokens.values()) // (_BUCKETS_PER_TASK * shuffle_width(pieces))
-    shifts = [(length, 63 - (n // per_bucket).bit_length()) for length, n in tokens.items()]
-    shifts = local_table(pieces.sparkSession, shifts, "length bigint, shift int")
-    drawn, _ = with_draw(pieces, F.octet_length("ids"))
+    per_bucket = 1 + sum(histogram.values()) // (_BUCKETS_PER_TASK * shuffle_width(drawn))
+    shifts = [(length, 63 - (n // per_bucket).bit_length()) for length, n in histogram.items()]
+    shifts = local_table(drawn.sparkSession, shifts, "length bigint, shift int")
     bucketed = (
         drawn.join(F.broadcast(shifts), "length")
         .withColumn("draw", F.shiftrightunsigned("draw", 1))
         .withColumn("bucket", F.expr("shiftright(draw, shift)"))
     )
-    up_to = F.sum("count").over(Window.partitionBy("length").orderBy("bucket"))
-    counts = bucketed.groupBy("length", "bucket").count()
-    before = counts.select("length", "bucket", (up_to - F.col("count")).alias("before"))
-    order = Window.partitionBy("length", "bucket").orderBy("draw", "doc_id", "start", "doc_tokens")
-    ranked = bucketed.join(before.hint("shuffle_hash"), ["length", "bucket"])
-    return ranked.withColumn("rank", F.col("before") + F.row_number().over(order) - 1)
+    order = ("draw", "doc_id", "start", "doc_tokens", ADDRESS)
+    return rank_in_buckets(bucketed, "length", "bucket", *order)
 
 
 def _cut_at_sequence_ends(placed: DataFrame, dtype: np.dtype, capacity: int) -> DataFrame:

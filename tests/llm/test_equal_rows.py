@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from termlens import limits
 from termlens.llm import dealing, jaccard_join
+from termlens.llm.addresses import ADDRESS, store_with_addresses
 from termlens.llm.blocks import Blocks
 from termlens.llm.packing import pack_documents
 from termlens.llm.queries import packing_encoder
@@ -43,6 +44,16 @@ def test_each_copy_has_its_own_draw_in_any_partitioning(spark, monkeypatch, max_
     assert set(drawn) == set(again)
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
+def test_stored_copies_get_those_draws_and_keep_addresses(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(limits, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    docs = corpus(spark, ROWS)
+    stored = store_with_addresses(docs.repartition(5))
+    drawn, _ = dealing.with_draw(stored, F.lit(0))
+    assert rows_of(drawn.drop(ADDRESS)) == rows_of(dealing.with_draw(docs, F.lit(0))[0])
+    assert rows_of(drawn.drop("draw")) == rows_of(stored)
+
+
 def test_blocks_stay_near_their_size(spark):
     blocks = Blocks.deal(corpus(spark, ROWS).toDF("id", "text").fillna(""), BLOCK_BYTES)
     sizes = dict(rows_of(blocks.rows.groupBy("block").agg(F.sum(F.octet_length("text")))))

@@ -20,7 +20,7 @@ from termlens.llm.packing import assemble_sequences, minimum_slack_patterns, pac
 from termlens.llm.token_store import DamagedStore, read_token_store, write_token_store
 from termlens.llm.tokenizing import DocumentEncoder, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, corpus, odd_rows, prose, with_extra_columns
-from tests.support import assert_same_rows, random_texts, rows_of, session_settings
+from tests.support import assert_same_rows, random_texts, rows_of, session_settings, shuffled_by
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = (
@@ -174,6 +174,21 @@ def test_documents_that_fit_badly_are_cut_again(spark, encoder, max_slack, n_seq
     assert rows_of(filled) == [(n, 128 * 66 // n_sequences) for n in range(n_sequences)]
 
 
+def test_packing_shuffles_no_token_ids(spark, encoder):
+    dice = random.Random(4)
+    docs = corpus(spark, [(doc_id, prose(dice, 3000)) for doc_id in range(100)])
+    ((n_tokens,),) = rows_of(pack_documents(docs, encoder).agg(F.sum("length")))
+    n_bytes = shuffled_by(lambda: pack_documents(docs, encoder), "dataSize")
+    assert 0 < n_bytes < 0.1 * n_tokens * encoder.dtype.itemsize
+
+
+@pytest.mark.parametrize("n_partitions", [1, 9])
+def test_odd_rows_pack_alike_in_single_or_empty_partitions(spark, encoder, n_partitions):
+    docs = corpus(spark, [(None, None), (1, ""), (1, "one two"), (2, "three"), (2, "three")])
+    packed = pack_documents(docs.repartition(n_partitions, "doc_id"), encoder, capacity=2)
+    assert rows_of(packed) == rows_of(pack_documents(docs, encoder, capacity=2))
+
+
 def test_no_documents(spark, tmp_path, encoder):
     assert rows_of(pack_documents(corpus(spark, []), encoder)) == []
     write_token_store(corpus(spark, []), str(tmp_path), encoder)
